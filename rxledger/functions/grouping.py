@@ -1,0 +1,12 @@
+"""Several groupings in one aggregation."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once_per_dimension(dimensions: Mapping[str, str | Column]) -> Column:
+    """A generator that repeats a row for each entry, with its name as ``dimension`` and value as ``category``."""
+    pairs = [part for name, value in dimensions.items() for part in (F.lit(name), value)]
+    return F.stack(F.lit(len(dimensions)), *pairs).alias("dimension", "category")
