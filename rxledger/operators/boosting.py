@@ -198,11 +198,12 @@ def _blocks(rows: DataFrame, key: str, models: Mapping[int, _Growth], model_rows
 
 def _residuals(blocks: RDD, models: Mapping[int, _Growth]) -> RDD:
     """Cache the blocks with all finished trees applied. A lost partition is rebuilt from storage in one step."""
-    finished = blocks.context.broadcast({model: growth.ensemble.trees for model, growth in models.items()})
+    plain_trees = {model: [tuple(tree) for tree in growth.ensemble.trees] for model, growth in models.items()}
+    finished = blocks.context.broadcast(plain_trees)
 
     def apply_trees(block: tuple) -> tuple:
         model, chance, bins, residual = block
-        return model, chance, bins, residual - sum_of_trees(finished.value[model], bins)
+        return model, chance, bins, residual - sum_of_trees(map(Tree._make, finished.value[model]), bins)
 
     return blocks.map(apply_trees).persist(StorageLevel.MEMORY_AND_DISK)
 
