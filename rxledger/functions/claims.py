@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxledger.functions.numbers import ratio
+from rxledger.functions.numbers import ratio, round_half_up
 from rxledger.functions.text import has_visible_text
 
 SUPPRESSED = "suppressed"
@@ -28,7 +28,7 @@ def senior_claim_rate(null_flag_is_clear: bool = False) -> Column:
     """
     flag = F.col("senior_suppression_flag")
     clear = ~flag.eqNullSafe(SUPPRESSED) if null_flag_is_clear else flag != SUPPRESSED
-    return F.when(clear, F.round(ratio(F.col("senior_total_claims"), F.col("total_claims")), 4))
+    return F.when(clear, round_half_up(ratio(F.col("senior_total_claims"), F.col("total_claims")), 4))
 
 
 def drug_type(ignore_white_space: bool = False) -> Column:

@@ -11,10 +11,19 @@ DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9
 
 def nan_to_null(value: Column) -> Column:
     """Turn NaN into null. Spark would otherwise sort it above every number and spread it through sums."""
-    # Unlike nanvl, this form lets a later filter on the value reach the Parquet scan.
     return F.when(~F.isnan(value), value)
 
 
+def is_known(value: Column) -> Column:
+    """Whether a double is neither null nor NaN."""
+    return value.isNotNull() & ~F.isnan(value)
+
+
+def exceeds(value: Column, limit: float) -> Column:
+    """Whether a double is strictly above ``limit`` and not NaN. As a filter it reaches the Parquet scan."""
+    return (value > limit) & ~F.isnan(value)
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is neither infinite nor NaN."""
     return F.abs(value) < math.inf
@@ -31,6 +40,17 @@ def ratio(numerator: Column, divisor: Column) -> Column:
     return F.when(divisor > 0, F.try_divide(numerator, divisor))
 
 
+def round_half_up(value: Column, scale: int) -> Column:
+    """The result of Spark's ``round``, which rounds a double's shortest decimal form, at a fraction of its cost.
+
+    ``round`` prints and parses every value. That only matters close to a tie, so arithmetic does the rest.
+    """
+    scaled = value * 10**scale
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e11) & (nearest != 0)
+    return F.when(is_clear, nearest / 10**scale).otherwise(F.round(value, scale))
+
+
 def round_half_even(value: Column, scale: int) -> Column:
     """Round as NumPy and pandas do: scale up, go to the nearest even whole number on a tie, scale down."""
     return F.rint(value * 10**scale) / 10**scale

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.money import money_sum, spend
 from rxledger.operators.curation import (
-    as_claims,
     claim_fault,
     clean_claims,
+    coerce_numeric,
     dedupe_claims,
+    rename_columns,
     standardize_text,
 )
 from rxledger.operators.keys import join_on_key
@@ -22,7 +23,7 @@ def removed_claims(raw: DataFrame) -> DataFrame:
     The rows of repeated keys are found by a join, not a window: adaptive execution splits a hot key's
     side of a join over many tasks, and only the few keys that repeat are on the other side.
     """
-    claims = as_claims(raw).withColumn("reason", claim_fault())
+    claims = coerce_numeric(rename_columns(raw)).withColumn("reason", claim_fault())
     repeated_keys = (
         clean_claims(raw)
         .groupBy("prescriber_npi", F.col("generic_name").alias("drug"))
@@ -46,7 +47,7 @@ def reconcile_counts(raw: DataFrame, written: DataFrame) -> DataFrame:
     validity = F.when(claim_fault().isNull(), "valid").otherwise("invalid")
     stages = union_all(
         [
-            standardize_text(as_claims(raw)).select(state, validity.alias("stage")),
+            standardize_text(rename_columns(raw)).select(state, validity.alias("stage")),
             dedupe_claims(clean_claims(raw)).select(state, F.lit("clean").alias("stage")),
             written.select(state, F.lit("output").alias("stage")),
         ]

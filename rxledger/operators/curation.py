@@ -12,16 +12,16 @@ from rxledger.functions.claims import (
     drug_type,
     senior_claim_rate,
 )
-from rxledger.functions.numbers import nan_to_null, parse_decimal
+from rxledger.functions.numbers import exceeds, is_known, nan_to_null, parse_decimal, round_half_up
 from rxledger.operators.keys import first_per_key
 from rxledger.runtime import utc_now
-from rxledger.schema import CLAIM_KEY, CURATED_NAMES, CURATED_TYPES, RAW_MEASURES
+from rxledger.schema import CLAIM_KEY, CURATED_NAMES, CURATED_TYPES, MEASURES
 
 JOB_VERSION = "2.0.0"
 JOB_PLATFORM = "apache-spark"
 
 
-def coerce_numeric(df: DataFrame, columns: Iterable[str] = RAW_MEASURES) -> DataFrame:
+def coerce_numeric(df: DataFrame, columns: Iterable[str] = MEASURES) -> DataFrame:
     """Make doubles of those ``columns`` that ``df`` has. NaN and text that is no number become null."""
     wanted = {name.lower() for name in columns}
     return df.withColumns(
@@ -34,15 +34,10 @@ def coerce_numeric(df: DataFrame, columns: Iterable[str] = RAW_MEASURES) -> Data
 
 
 def rename_columns(raw: DataFrame) -> DataFrame:
-    """Give the columns of a claims file their curated names. Other columns stay."""
+    """Give the columns of a claims file their curated names, which the operators on ``claims`` expect."""
     return raw.withColumnsRenamed(CURATED_NAMES)
 
 
-def as_claims(raw: DataFrame) -> DataFrame:
-    """Raw rows in the form that all other operators take: curated names and no NaN, but not cleaned."""
-    return rename_columns(coerce_numeric(raw))
-
-
 def standardize_text(claims: DataFrame) -> DataFrame:
     """Trim spaces from the grouping columns, upper-case the state and capitalize the city."""
     return claims.withColumns(
@@ -62,23 +57,23 @@ def decode_suppression(claims: DataFrame) -> DataFrame:
 
 def claim_fault() -> Column:
     """Why ``filter_valid_claims`` drops a row: 'missing_npi' or 'no_claims'. Null for a valid row."""
-    has_claims = F.coalesce(F.col("total_claims") > 0, F.lit(False))
+    has_claims = F.coalesce(exceeds(F.col("total_claims"), 0), F.lit(False))
     return F.when(F.col("prescriber_npi").isNull(), "missing_npi").when(~has_claims, "no_claims")
 
 
 def filter_valid_claims(claims: DataFrame) -> DataFrame:
     """Keep rows that name a prescriber and have claims. The cost may be missing."""
-    return claims.where(F.col("prescriber_npi").isNotNull() & (F.col("total_claims") > 0))
+    return claims.where(F.col("prescriber_npi").isNotNull() & exceeds(F.col("total_claims"), 0))
 
 
 def filter_costed_claims(claims: DataFrame) -> DataFrame:
     """Keep rows that have claims and a cost. The prescriber may be missing."""
-    return claims.where((F.col("total_claims") > 0) & F.col("total_drug_cost").isNotNull())
+    return claims.where(exceeds(F.col("total_claims"), 0) & is_known(F.col("total_drug_cost")))
 
 
 def clean_claims(raw: DataFrame) -> DataFrame:
-    """The valid rows with clean text, duplicates still among them."""
-    return filter_valid_claims(decode_suppression(standardize_text(as_claims(raw))))
+    """The valid rows with clean text and no NaN, duplicates still among them."""
+    return decode_suppression(standardize_text(coerce_numeric(filter_valid_claims(rename_columns(raw)))))
 
 
 def dedupe_claims(claims: DataFrame, position: str = "row_id", within: Sequence[str] = ()) -> DataFrame:
@@ -90,8 +85,8 @@ def add_measures(claims: DataFrame) -> DataFrame:
     """Add cost per claim and per patient, the senior claim rate and the drug type."""
     return claims.withColumns(
         {
-            "cost_per_claim": F.round(cost_per_claim(), 2),
-            "cost_per_beneficiary": F.round(cost_per_beneficiary(), 2),
+            "cost_per_claim": round_half_up(cost_per_claim(), 2),
+            "cost_per_beneficiary": round_half_up(cost_per_beneficiary(), 2),
             "senior_claim_rate": senior_claim_rate(),
             "drug_type": drug_type(),
         }

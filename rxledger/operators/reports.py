@@ -10,8 +10,8 @@ brand of white space  is a brand                       is no brand
 rounding              half up, before sorting          half even, after sorting
 ====================  ===============================  =========================================
 
-All take rows with the curated column names, cleaned or not. Distinct counts are exact: Spark first groups
-by the counted value too, which also spreads a hot drug or state over all tasks.
+All take rows with the curated column names, cleaned or not, and treat NaN as null. Distinct counts are
+exact: Spark first groups by the counted value too, which also spreads a hot drug or state over all tasks.
 """
 
 from collections.abc import Sequence
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.claims import cost_per_claim, drug_type
 from rxledger.functions.money import money_sum
-from rxledger.functions.numbers import round_half_even
-from rxledger.operators.curation import filter_costed_claims
+from rxledger.functions.numbers import exceeds, round_half_even
+from rxledger.operators.curation import coerce_numeric, filter_costed_claims
 from rxledger.operators.ranking import sort_report, top_k
 from rxledger.schema import CURATED_NAMES
 
@@ -39,12 +39,12 @@ _OUTLIER = ("generic_name", "brand_name", "prescriber_specialty", "prescriber_st
 
 def filter_high_volume(claims: DataFrame, above: float = HIGH_VOLUME_CLAIMS) -> DataFrame:
     """Keep rows with strictly more than ``above`` claims."""
-    return claims.where(F.col("total_claims") > above)
+    return claims.where(exceeds(F.col("total_claims"), above))
 
 
 def filter_high_cost(claims: DataFrame, above: float = HIGH_COST_PER_CLAIM) -> DataFrame:
     """Keep rows that cost strictly more than ``above`` per claim. A reversal of such a row counts too."""
-    return claims.where(F.try_divide("total_drug_cost", "total_claims") > above)
+    return claims.where(exceeds(F.try_divide("total_drug_cost", "total_claims"), above))
 
 
 def _prescribers(name: str) -> Column:
@@ -63,7 +63,8 @@ def _weighted(
     average: str = "avg_cost_per_claim",
 ) -> DataFrame:
     cost = money_sum("total_drug_cost")
-    return claims.groupBy(*keys).agg(
+    without_nan = coerce_numeric(claims, ["total_claims", "total_drug_cost", per])
+    return without_nan.groupBy(*keys).agg(
         *counts,
         F.round(F.sum("total_claims")).alias("total_claims"),
         F.round(cost, 2).alias("total_spend"),

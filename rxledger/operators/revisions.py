@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.operators.curation import add_lineage, add_measures, as_claims, claim_fault, clean_claims
+from rxledger.operators.curation import add_lineage, add_measures, claim_fault, clean_claims, rename_columns
 from rxledger.operators.keys import first_per_key, join_on_key
 from rxledger.schema import CLAIM_KEY, CURATED_TYPES, REVISION_TYPES
 
 
 def ignored_revisions(revisions: DataFrame) -> DataFrame:
     """The revisions that change nothing because they aren't valid claims, once each, with the ``reason``."""
-    judged = as_claims(revisions).withColumn("reason", claim_fault())
+    judged = rename_columns(revisions).withColumn("reason", claim_fault())
     return judged.where(F.col("reason").isNotNull()).dropDuplicates(["revision_id"])
 
 

@@ -10,8 +10,9 @@ from rxledger.operators.curation import filter_costed_claims
 from rxledger.operators.ranking import overall
 from rxledger.runtime import materialize
 
-# 2**14 HyperLogLog registers give a standard error of 0.8%. Small sets are counted almost exactly.
-DISTINCT_SKETCH_BITS = 14
+# The relative standard error of a HyperLogLog++ count. Its registers have a fixed size, so Spark keeps a
+# hash aggregation where a variable-sized sketch would make it sort the rows.
+DISTINCT_COUNT_ERROR = 0.015
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2_000
 
@@ -19,12 +20,10 @@ QUANTILE_ACCURACY = 2_000
 def approx_prescriber_counts(claims: DataFrame) -> DataFrame:
     """Exact rows and spend, and estimated prescribers, of every drug, state and specialty, and overall."""
     costed = filter_costed_claims(claims)
-    # The sketch skips empty text, so it is given a hash of the number instead.
-    prescriber = F.when(F.col("prescriber_npi").isNotNull(), F.xxhash64("prescriber_npi"))
     measures = [
         F.count("*").alias("row_count"),
         money_sum("total_drug_cost").alias("total_spend"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(prescriber, DISTINCT_SKETCH_BITS)).alias("approx_prescribers"),
+        F.approx_count_distinct("prescriber_npi", DISTINCT_COUNT_ERROR).alias("approx_prescribers"),
     ]
     dimensions = {"drug": "generic_name", "state": "prescriber_state", "specialty": "prescriber_specialty"}
     groups = (

@@ -12,7 +12,6 @@ from rxledger.runtime import run_together
 from rxledger.sources import files
 from rxledger.sources.claim_csv import scan_typed_csv
 from rxledger.sources.lake import Lake
-from rxledger.sources.raw_zone import LandingError
 from rxledger.sources.results import write_by_outcome
 
 
@@ -75,10 +74,8 @@ def curate_year(raw: DataFrame, lake: Lake, year: int, sample_rows: int = 0) ->
 
 def curate_landed_year(lake: Lake, year: int, sample: bool = False) -> CurationSummary:
     """``curate_year`` for the verified file, or its sample, in the year's slot of the raw zone."""
-    manifest = lake.raw.manifest(year, sample)
-    if manifest is None:
-        raise LandingError(f"No verified file is landed at {lake.raw.data_path(year, sample)}.")
-    return _build(scan_typed_csv(lake.spark, manifest.landed_path, "position"), "position", lake, year)
+    raw = scan_typed_csv(lake.spark, lake.raw.verified_path(year, sample), position="position")
+    return _build(raw, "position", lake, year)
 
 
 def quarantine_year(raw: DataFrame, lake: Lake, year: int) -> DataFrame:

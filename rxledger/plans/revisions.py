@@ -17,11 +17,11 @@ def _distinct_states(states: DataFrame) -> list[str | None]:
     return [state for (state,) in states.distinct().collect()]
 
 
-def merge_revisions(revisions: DataFrame, lake: Lake, year: int, batch: str = "0") -> None:
+def merge_revisions(revisions: DataFrame, lake: Lake, year: int, batch: str = "0") -> list[str | None]:
     """Upsert revisions into a year's curated table, unless the stored row comes from a newer one.
 
-    Only the states that gain or lose a row are rewritten, so merging the same revisions again writes
-    nothing. Invalid revisions are kept in the quarantine under the name ``batch``.
+    Only the states that gain or lose a row are rewritten, and returned; merging the same revisions again
+    writes nothing. Invalid revisions are kept in the quarantine under the name ``batch``.
     """
     table = lake.revised(year)
     ignored = ignored_revisions(revisions).write.mode("overwrite")
@@ -42,11 +42,12 @@ def merge_revisions(revisions: DataFrame, lake: Lake, year: int, batch: str = "0
     if states:
         affected = table.read().where(table.in_partitions(states))
         table.replace_partitions(apply_revisions(affected, changes.drop("states"), keys), states)
+    return states
 
 
-def store_profiles(curated: DataFrame, lake: Lake, year: int) -> None:
-    """Build a year's profile table from scratch."""
-    lake.profiles(year).overwrite(prescriber_profiles(curated))
+def store_profiles(curated: DataFrame, lake: Lake, year: int) -> int:
+    """Build a year's profile table from scratch, and return its number of prescribers."""
+    return lake.profiles(year).overwrite(prescriber_profiles(curated))
 
 
 def refresh_profiles(merged: DataFrame, revisions: DataFrame, lake: Lake, year: int) -> DataFrame:

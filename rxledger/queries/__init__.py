@@ -4,3 +4,20 @@ A query needs no other set-up. Whatever it has to write goes to a new folder und
 to choose the places yourself, call the job in ``plans`` or ``streaming`` instead. The ``*_sql`` modules state
 the same results in plain DuckDB SQL, which the tests compare the queries with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rxledger.queries import cohorts, cost_model, curation, deliveries, reports, requests, segments, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (deliveries, curation, reports, cohorts, segments, cost_model, requests, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

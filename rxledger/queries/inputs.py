@@ -1,12 +1,13 @@
 """The starting points that several queries share."""
 
 import hashlib
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.operators.curation import as_claims, curate
+from rxledger.operators.curation import curate, rename_columns
 from rxledger.plans.curation import curate_year
 from rxledger.plans.training import train_model
 from rxledger.runtime import shared_folder
@@ -20,6 +21,8 @@ from rxledger.sources.tables import read_table, table_path
 # The year that the raw_claims and claim_revisions tables cover.
 CLAIMS_YEAR = 2023
 
+_FIRST_TRAINING = threading.Lock()
+
 
 def raw_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The claims as they were delivered."""
@@ -28,7 +31,7 @@ def raw_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def uncleaned_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All raw rows under the curated column names."""
-    return as_claims(raw_claims(spark, tables_dir))
+    return rename_columns(raw_claims(spark, tables_dir))
 
 
 def curated_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,6 +72,8 @@ def model_folder(spark: SparkSession, tables_dir: str) -> str:
 def trained_model_folder(spark: SparkSession, tables_dir: str) -> str:
     """``model_folder``, after training the model if no query of this application has done so yet."""
     folder = model_folder(spark, tables_dir)
-    if not has_cost_model(spark, folder):
-        train_model(uncleaned_claims(spark, tables_dir), folder, table_path(tables_dir, "raw_claims"), folds=0)
+    with _FIRST_TRAINING:
+        if not has_cost_model(spark, folder):
+            source = table_path(tables_dir, "raw_claims")
+            train_model(uncleaned_claims(spark, tables_dir), folder, source, folds=0)
     return folder

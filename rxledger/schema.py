@@ -32,6 +32,7 @@ RAW_TYPES = {raw: kind for raw, _, kind in CLAIM_FIELDS}
 RAW_COLUMNS = tuple(RAW_TYPES)
 RAW_MEASURES = tuple(raw for raw, _, kind in CLAIM_FIELDS if kind == "double")
 CLAIM_COLUMNS = tuple(name for _, name, _ in CLAIM_FIELDS)
+MEASURES = tuple(name for _, name, kind in CLAIM_FIELDS if kind == "double")
 CURATED_NAMES = dict(zip(RAW_COLUMNS, CLAIM_COLUMNS))
 
 # The curated table has one row for each value of this key. A null drug is a value like any other.

@@ -45,6 +45,13 @@ class PartitionedTable:
         """Read the table by its catalog name. A filter on the partition column skips the other folders."""
         return self.spark.table(self.name).select(*self.columns)
 
+    def open(self) -> DataFrame:
+        """``read`` a table that another application wrote, which this catalog may not know yet."""
+        if files.read_json(self.spark, self._intent_path):
+            raise RuntimeError(f"A change to {self.path} is unfinished. If its job was stopped, run it again.")
+        self.register()
+        return self.read()
+
     def in_partitions(self, values: Collection) -> Column:
         """A filter for the given partitions, among which None is the partition of nulls."""
         column = F.col(self.partition_by)
@@ -53,6 +60,8 @@ class PartitionedTable:
 
     def register(self) -> None:
         """Create the database and the table if absent, and list exactly the partitions that have a folder."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no table at {self.path}.")
         location = files.qualified(self.spark, self.path)
         root = files.qualified(self.spark, self.root)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_literal(root)}")
@@ -89,8 +98,6 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Register the table, and finish a ``replace_partitions`` that was stopped midway."""
-        if not files.exists(self.spark, self.path):
-            raise FileNotFoundError(f"There is no table at {self.path}.")
         self.register()
         intent = files.read_json(self.spark, self._intent_path)
         if intent:

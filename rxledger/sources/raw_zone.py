@@ -53,7 +53,11 @@ class RawZone:
 
     def manifest_path(self, year: int, sample: bool = False) -> str:
         """The manifest of a year's file, or of its sample."""
-        return f"{self.root}/raw/manifests/source={self.source}/{self._stem(year, sample)}.json"
+        return f"{self._manifests}/{self._stem(year, sample)}.json"
+
+    @property
+    def _manifests(self) -> str:
+        return f"{self.root}/raw/manifests/source={self.source}"
 
     @staticmethod
     def _stem(year: int, sample: bool) -> str:
@@ -64,6 +68,17 @@ class RawZone:
         document = files.read_json(self.spark, self.manifest_path(year, sample))
         return Manifest(**document) if document else None
 
+    def years(self) -> list[int]:
+        """The years whose whole file is landed and verified."""
+        documents = (files.read_json(self.spark, file.path) for file in files.data_files(self.spark, self._manifests))
+        return sorted(document["data_year"] for document in documents if document and not document["is_sample"])
+
+    def verified_path(self, year: int, sample: bool = False) -> str:
+        """``data_path``, provided that a manifest vouches for what lies there."""
+        if self.manifest(year, sample) is None:
+            raise LandingError(f"No verified file is landed at {self.data_path(year, sample)}.")
+        return self.data_path(year, sample)
+
     def write_manifest(self, manifest: Manifest) -> None:
         """Record a verified landing."""
         path = self.manifest_path(manifest.data_year, manifest.is_sample)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rxledger.operators.curation import as_claims
+from rxledger.operators.curation import rename_columns
 from rxledger.operators.reports import drug_spend
 from rxledger.operators.requests import hourly_outcomes, request_outcomes
 from rxledger.streaming.common import StreamedTable, first_arrivals, start
@@ -21,7 +21,7 @@ def _keep_totals(totals: DataFrame, output: str, checkpoint: str, every: str | N
 
 def track_drug_spend(raw: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamedTable:
     """Keep claims and spend per drug and drug type. The state has one row for each of these."""
-    return _keep_totals(drug_spend(as_claims(raw)), output, checkpoint, every)
+    return _keep_totals(drug_spend(rename_columns(raw)), output, checkpoint, every)
 
 
 def track_request_outcomes(
