@@ -17,15 +17,19 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: Column) -> Column:
-    """The variant in ``text``, or null unless the whole text is exactly one JSON value."""
-    # Spark stops at the end of the first value and ignores what follows. So the text is parsed as the first
-    # element of an array, and counts only if the second is the marker that was put right behind it.
-    marker = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    ends_at_marker = F.try_variant_get(F.get(elements, 1), "$", "bigint") == marker
-    return F.get(elements, F.when(ends_at_marker, 0))
+def parse_with_marker(text: Column) -> Column:
+    """Parse ``text`` as the first element of an array that has a marker right behind it, for ``sole_value``.
+
+    On its own, Spark would stop at the end of the first JSON value and accept whatever follows.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.try_parse_json(marked)
+
+
+def sole_value(parsed: Column, text: Column) -> Column:
+    """The variant in ``parse_with_marker(text)``, or null unless the whole text is exactly one JSON value."""
+    ends_at_marker = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(ends_at_marker, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def as_object(value: Column, keys: Iterable[str]) -> Column:

@@ -1,4 +1,6 @@
-"""White space. Spark's ``trim`` knows only the space character; these also know tabs and no-break spaces."""
+"""Text. Spark's ``trim`` knows only the space character; Unicode white space includes tabs and no-break spaces."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +21,9 @@ def has_visible_text(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or holds only space characters."""
     return F.trim(text) == ""
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the names whose condition is true, in the given order."""
+    # array_compact would take the whole projection out of generated code.
+    return F.array_remove(F.array(*(F.when(holds, name).otherwise("") for name, holds in conditions.items())), "")

@@ -95,8 +95,9 @@ def fit_clusterings(
     points = materialize(ordered.select(array_to_vector(F.array(*SCALED_FEATURES)).alias("features")))
 
     def fit(k: int, init_steps: int) -> Clustering:
-        model = KMeans(k=k, seed=seed, initSteps=init_steps, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
-        return _describe(scaled, k, [center.tolist() for center in model.clusterCenters()])
+        # The default block solver fails when it starts with fewer than k centers.
+        kmeans = KMeans(k=k, seed=seed, initSteps=init_steps, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+        return _describe(scaled, k, [center.tolist() for center in kmeans.fit(points).clusterCenters()])
 
     def fit_all_clusters(k: int) -> Clustering:
         # One far outlier can use up a whole sampling step of the start, and leave too few centers.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.claims import DRUG_TYPES
 from rxledger.functions.draws import DEFAULT_SEED, draw
-from rxledger.functions.grouping import once_per_dimension
+from rxledger.functions.generators import once_per_dimension
 from rxledger.functions.money import money_sum
 from rxledger.functions.numbers import ratio
 from rxledger.functions.predictions import fixed_band, quoted_cost

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.claims import cost_per_claim, drug_type
 from rxledger.functions.draws import DEFAULT_SEED, draw
+from rxledger.functions.text import names_where
 from rxledger.operators.curation import filter_costed_claims
 from rxledger.operators.selection import exact_quantile
 
@@ -91,5 +92,4 @@ def encode(df: DataFrame, code_book: DataFrame, by: Sequence[str] = ()) -> DataF
 
 def unseen_features() -> Column:
     """The names of the categorical features that ``encode`` found no code for."""
-    names = [F.when(F.col("features")[i] == UNSEEN_CODE, name) for i, name in enumerate(CATEGORICAL_FEATURES)]
-    return F.array_compact(F.array(*names))
+    return names_where({name: F.col("features")[at] == UNSEEN_CODE for at, name in enumerate(CATEGORICAL_FEATURES)})

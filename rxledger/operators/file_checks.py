@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.numbers import parse_decimal
-from rxledger.functions.text import is_blank
+from rxledger.functions.text import is_blank, names_where
 from rxledger.schema import CLAIM_COLUMNS, CLAIM_KEY, RAW_COLUMNS, RAW_MEASURES
 from rxledger.sources.claim_csv import BYTE_ORDER_MARK, split_lines
 from rxledger.sources.deliveries import Delivery, lines_of
@@ -99,12 +99,12 @@ def curated_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     before, after = F.col("old"), F.col("new")
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     in_both = before.isNotNull() & after.isNotNull()
-    differing = [F.when(in_both & ~before[name].eqNullSafe(after[name]), name) for name in compared]
+    differing = {name: in_both & ~before[name].eqNullSafe(after[name]) for name in compared}
     pairs = side(old, "old").join(side(new, "new"), "key", "full")
     return pairs.where(~before.eqNullSafe(after)).select(
         "key.*",
         change_type.alias("change_type"),
-        F.array_compact(F.array(*differing)).alias("changed_columns"),
+        names_where(differing).alias("changed_columns"),
         before["total_claims"].alias("old_claims"),
         after["total_claims"].alias("new_claims"),
         before["total_drug_cost"].alias("old_cost"),

@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.claims import DRUG_TYPES
+from rxledger.functions.generators import computed_once
 from rxledger.functions.json_values import (
     accept_repeated_keys,
     as_array,
     as_number,
     as_object,
     as_string,
-    parse_document,
+    parse_with_marker,
+    sole_value,
 )
-from rxledger.functions.text import strip
+from rxledger.functions.text import names_where, strip
 from rxledger.operators.features import UNKNOWN
 
 # The fields of a request, in the order in which their faults are reported.
@@ -49,13 +51,19 @@ def _faulty_fields() -> Column:
         "total_claims": F.col("total_claims") >= 1,
         "total_beneficiaries": F.col("total_beneficiaries") >= 0,
     }
-    return F.array_compact(F.array(*(F.when(rule, None).otherwise(name) for name, rule in rules.items())))
+    return names_where({name: ~rule.eqNullSafe(True) for name, rule in rules.items()})
+
+
+def _with_document(calls: DataFrame) -> DataFrame:
+    accept_repeated_keys(calls.sparkSession)
+    parsed = calls.withColumn("document", parse_with_marker(F.col("body")))
+    return parsed.withColumn("document", sole_value(F.col("document"), F.col("body")))
 
 
 def _validate(rows: DataFrame, request: Column, keep: Sequence[str]) -> DataFrame:
     fields = rows.select(*keep, as_object(request, REQUEST_FIELDS).alias("sent"))
     errors = F.when(F.col("sent").isNull(), F.array(F.lit("body"))).otherwise(_faulty_fields())
-    judged = fields.withColumns(_normalized(F.col("sent"))).withColumn("errors", errors)
+    judged = fields.withColumns(_normalized(F.col("sent"))).select("*", computed_once(F.struct(errors.alias("errors"))))
     is_valid = F.size("errors") == 0
     values = [F.when(is_valid, F.col(name)).alias(name) for name in REQUEST_FIELDS]
     return judged.select(*keep, is_valid.alias("is_valid"), "errors", *values)
@@ -67,14 +75,12 @@ def validate_requests(calls: DataFrame) -> DataFrame:
     ``errors`` names the faulty fields, or is ['body'] if the body is no JSON object. An explicit null is a
     fault even where the field has a default.
     """
-    accept_repeated_keys(calls.sparkSession)
-    return _validate(calls, parse_document(F.col("body")), calls.columns)
+    return _validate(_with_document(calls), F.col("document"), calls.columns)
 
 
 def parse_batches(calls: DataFrame) -> DataFrame:
     """Add the ``items`` of each batch ``body``, or null if it is no object with an array under "requests"."""
-    accept_repeated_keys(calls.sparkSession)
-    return calls.withColumn("items", as_array(parse_document(F.col("body")), "requests"))
+    return _with_document(calls).withColumn("items", as_array(F.col("document"), "requests")).drop("document")
 
 
 def validate_items(batches: DataFrame) -> DataFrame:

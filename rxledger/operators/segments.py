@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.grouping import once_per_dimension
+from rxledger.functions.generators import once_per_dimension
 from rxledger.functions.money import spend, spend_cents
 from rxledger.operators.clustering import Clustering, fit_clusterings, nearest, squared_distances
 from rxledger.operators.cohorts import NAME_COLUMNS, previous_year

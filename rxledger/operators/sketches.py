@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.claims import cost_per_claim
-from rxledger.functions.grouping import once_per_dimension
+from rxledger.functions.generators import once_per_dimension
 from rxledger.functions.money import money_sum, spend
 from rxledger.operators.curation import filter_costed_claims
 from rxledger.operators.ranking import overall

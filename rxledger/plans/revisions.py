@@ -10,6 +10,7 @@ from rxledger.operators.revisions import apply_revisions, ignored_revisions, lat
 from rxledger.runtime import materialize, run_together
 from rxledger.schema import CLAIM_KEY
 from rxledger.sources.lake import Lake
+from rxledger.sources.results import append_new
 
 
 def _distinct_states(states: DataFrame) -> list[str | None]:
@@ -17,18 +18,17 @@ def _distinct_states(states: DataFrame) -> list[str | None]:
     return [state for (state,) in states.distinct().collect()]
 
 
-def merge_revisions(revisions: DataFrame, lake: Lake, year: int, batch: str = "0") -> list[str | None]:
+def merge_revisions(revisions: DataFrame, lake: Lake, year: int) -> list[str | None]:
     """Upsert revisions into a year's curated table, unless the stored row comes from a newer one.
 
     Only the states that gain or lose a row are rewritten, and returned; merging the same revisions again
-    writes nothing. Invalid revisions are kept in the quarantine under the name ``batch``.
+    writes nothing. Invalid revisions are kept in the quarantine.
     """
     table = lake.revised(year)
-    ignored = ignored_revisions(revisions).write.mode("overwrite")
     latest, *_ = run_together(
         lake.spark,
         lambda: materialize(latest_revisions(revisions, year)),
-        lambda: ignored.parquet(f"{lake.ignored_revisions_path(year)}/batch={batch}"),
+        lambda: append_new(ignored_revisions(revisions), lake.ignored_revisions_path(year), "revision_id"),
         table.recover,
     )
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.functions.generators import computed_once
 from rxledger.functions.numbers import parse_decimal
 from rxledger.functions.text import is_blank
 from rxledger.schema import RAW_COLUMNS, RAW_MEASURES
@@ -97,8 +98,7 @@ def scan_header_csv(
 
 def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the fields of ``line_text`` as text columns with the given names."""
-    # A generator is a barrier to the optimizer, which would otherwise parse the line again for each filter.
-    return lines.select("*", F.inline(F.array(F.from_csv("line_text", _text_schema(names), CSV_OPTIONS))))
+    return lines.select("*", computed_once(F.from_csv("line_text", _text_schema(names), CSV_OPTIONS)))
 
 
 def parse_typed_lines(lines: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ class Lake:
         return f"{self.root}/quarantine/claims/year={year}"
 
     def ignored_revisions_path(self, year: int) -> str:
-        """The revisions that were not valid claims, in one ``batch=`` folder per merge."""
+        """The revisions that were not valid claims."""
         return f"{self.root}/quarantine/revisions/year={year}"
 
     def log_path(self, run_id: str) -> str:

@@ -1,7 +1,9 @@
-"""Result tables that are split by outcome, such as answered and rejected requests."""
+"""Writing result tables in ways that are safe to repeat."""
 
 from pyspark.sql import DataFrame
 
+from rxledger.sources import files
+
 
 def write_by_outcome(rows: DataFrame, path: str, outcome: str, format: str = "parquet") -> DataFrame:
     """Replace ``path`` by ``rows``, in one folder per value of ``outcome``, and return them as read back.
@@ -11,3 +13,11 @@ def write_by_outcome(rows: DataFrame, path: str, outcome: str, format: str = "pa
     writer = rows.write.format(format).partitionBy(outcome)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     return rows.sparkSession.read.format(format).schema(rows.schema).load(path).select(rows.columns)
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append to the Parquet table at ``path`` those ``rows`` whose key it doesn't hold yet."""
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).select(key), key, "left_anti")
+    rows.write.mode("append").parquet(path)

@@ -35,7 +35,7 @@ def merge_arriving_revisions(
 ) -> StreamingQuery:
     """Upsert a stream of revisions into a year's curated table."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_revisions(batch, lake, year, batch=f"stream-{batch_id}")
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        merge_revisions(batch, lake, year)
 
     return start(lake.spark, revisions.writeStream.foreachBatch(merge), checkpoint, every)

@@ -9,10 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rxledger.operators.boosting import Ensemble
+from rxledger.operators.cost_model import CostModel
+from rxledger.operators.trees import Tree
 from rxledger.queries import all_queries
-from rxledger.runtime import new_id
+from rxledger.runtime import new_id, small_frame
 from rxledger.session import build_session
 from rxledger.sources.lake import Lake
+from rxledger.sources.model_store import save_cost_model
 from tests.builders import add_file
 from tests.compare import rows
 from tests.odd_rows import ODD_ROWS
@@ -75,6 +79,18 @@ def results(spark, tables_dir, pool) -> Results:
     return Results(spark, tables_dir, pool)
 
 
+@pytest.fixture(scope="session")
+def price_list_model(spark, tmp_path_factory) -> str:
+    """The folder of a one-tree model: above 75 claims a brand costs 510 and a generic 70, else 505 and -5."""
+    codes = [{"feature": "drug_type", "category": name, "code": code} for code, name in enumerate(["brand", "generic"])]
+    code_book = small_frame(spark, codes, "feature string, category string, code int, row_count bigint")
+    tree = Tree(features=[2, 4, 4], thresholds=[0, 0, 0], leaves=[505.0, 510.001, -5.0, 70.0])
+    ensemble = Ensemble(edges=[[], [], [0.5], [], [75.0], []], base=0.0, gains=[0.0] * 6, trees=[tree])
+    folder = str(tmp_path_factory.mktemp("model"))
+    save_cost_model(CostModel(code_book, ensemble, {"model_version": "0.0.1-test"}), folder)
+    return folder
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "the lake"), f"test_{new_id()}")
