@@ -31,7 +31,7 @@ _OPTIONS = {
     "--year": {"type": int, "default": CLAIMS_YEAR, "help": "the year that the claims cover"},
     "--years": {"type": int, "nargs": "+", "help": "by default, all delivered years"},
     "--sample-rows": {"type": int, "default": 0, "help": "take only the first so many rows; 0 takes all"},
-    "--output": {"required": True, "help": "folder for the results, which replace earlier ones"},
+    "--output": {"required": True, "help": "folder in which the job writes or replaces its own results"},
     "--row-mean": {"action": "store_true", "help": "average cost per claim over rows instead of claims"},
     "--model": {"required": True, "help": "folder of the cost model"},
     "--trees": {"type": int, "default": BoostingSettings.trees, "help": "number of boosted trees"},
@@ -237,8 +237,9 @@ def _stream_merge(spark: SparkSession, args: Arguments) -> None:
 @_command("query", "name", "--tables", "--output")
 def _query(spark: SparkSession, args: Arguments) -> dict:
     """Run any query and write its result as Parquet."""
-    all_queries()[args.name](spark, args.tables).write.mode("overwrite").parquet(args.output)
-    return {"rows": spark.read.parquet(args.output).count(), "output_path": args.output}
+    path = f"{args.output}/{args.name}"
+    all_queries()[args.name](spark, args.tables).write.mode("overwrite").parquet(path)
+    return {"rows": spark.read.parquet(path).count(), "output_path": path}
 
 
 def build_parser() -> argparse.ArgumentParser:

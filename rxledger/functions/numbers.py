@@ -41,7 +41,7 @@ def ratio(numerator: Column, divisor: Column) -> Column:
 
 
 def round_half_up(value: Column, scale: int) -> Column:
-    """The result of Spark's ``round``, which rounds a double's shortest decimal form, at a fraction of its cost.
+    """A double's shortest decimal form, rounded half up: the result of Spark's ``round``, but faster.
 
     ``round`` prints and parses every value. That only matters close to a tie, so arithmetic does the rest.
     """

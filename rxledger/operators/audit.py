@@ -12,16 +12,16 @@ from rxledger.operators.curation import (
     rename_columns,
     standardize_text,
 )
-from rxledger.operators.keys import join_on_key
-from rxledger.runtime import union_all
+from rxledger.operators.keys import broadcast_if_small, join_on_key
+from rxledger.runtime import materialize, union_all
 from rxledger.schema import CLAIM_KEY, CURATED_NAMES
 
 
 def removed_claims(raw: DataFrame) -> DataFrame:
     """Every row that curation drops, as it came, with the ``reason`` and, for a duplicate, ``kept_row_id``.
 
-    The rows of repeated keys are found by a join, not a window: adaptive execution splits a hot key's
-    side of a join over many tasks, and only the few keys that repeat are on the other side.
+    A window would send all copies of a key to one task. Here the keys that repeat are found from three
+    columns and joined back: by broadcast if they are few, else by a join that Spark splits where it is skewed.
     """
     claims = coerce_numeric(rename_columns(raw)).withColumn("reason", claim_fault())
     repeated_keys = (
@@ -32,7 +32,7 @@ def removed_claims(raw: DataFrame) -> DataFrame:
     )
     valid = claims.where(F.col("reason").isNull()).withColumn("drug", F.trim("generic_name"))
     duplicates = (
-        join_on_key(valid, repeated_keys, ["prescriber_npi", "drug"], "inner")
+        join_on_key(valid, broadcast_if_small(materialize(repeated_keys)), ["prescriber_npi", "drug"], "inner")
         .where(F.col("row_id") > F.col("kept_row_id"))
         .withColumn("reason", F.lit("duplicate"))
     )

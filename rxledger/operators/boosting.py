@@ -29,7 +29,7 @@ from rxledger.functions.draws import DEFAULT_SEED, draw, draw_one_of
 from rxledger.operators.trees import NO_SPLIT, Tree, best_splits, histogram, sum_of_trees, to_bins
 from rxledger.runtime import materialize, run_together
 
-MIN_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 200_000
 MAX_ROWS_PER_TASK = 4_000_000
 ARROW_BATCHES_PER_BLOCK = 6
 # The cached residuals are brought up to date after this many trees; until then tasks apply the newer ones.
@@ -71,22 +71,33 @@ class Ensemble:
         """Each feature's share of the gains; all 0 if there is no split."""
         return [gain / (sum(self.gains) or 1.0) for gain in self.gains]
 
-    def predict(self, features: str | Column) -> Column:
+    def predict(self, features: str) -> Column:
         """The prediction for an array of feature values."""
-        edges, base, trees = [np.array(cuts) for cuts in self.edges], self.base, self.trees
+        return predict_with({0: self}, F.lit(0), features)
 
-        @F.arrow_udf("double")
-        def boosted_trees(rows: pa.Array) -> pa.Array:
-            values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(edges))
-            return pa.array(base + sum_of_trees(trees, to_bins(values, edges)))
 
-        return boosted_trees(features)
+def predict_with(ensembles: Mapping[int, Ensemble], model: Column, features: str) -> Column:
+    """The prediction for an array of feature values, by the ensemble that the row's ``model`` names."""
+    parts = {number: (list(map(np.array, each.edges)), each.base, each.trees) for number, each in ensembles.items()}
+
+    @F.arrow_udf("double")
+    def boosted_trees(models: pa.Array, rows: pa.Array) -> pa.Array:
+        values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+        predictions = np.empty(len(rows))
+        for number, (edges, base, trees) in parts.items():
+            own = models.to_numpy() == number
+            predictions[own] = base + sum_of_trees(trees, to_bins(values[own], edges))
+        return pa.array(predictions)
+
+    return boosted_trees(model, features)
 
 
 class _Growth:
     """One model while it is fitted: its finished trees, and the ones that still lack levels."""
 
     def __init__(self, edges: list[list[float]], mean: float, largest: float, settings: BoostingSettings):
+        if not math.isfinite(largest):
+            raise ValueError("The labels must be finite.")
         self.settings = settings
         # Labels and leaves are multiples of this power of two, which makes their sums exact in any order.
         self.unit = math.ldexp(1.0, math.frexp(largest)[1] - 28)
@@ -154,7 +165,8 @@ def _bin_edges(rows: DataFrame, max_bins: int) -> dict[int, list[list[float]]]:
     value = F.col("value")
     # Counting values at 13 significant bits bounds the result, and keeps whole numbers up to 8,192 apart.
     step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value))) - 12)
-    coarse = F.coalesce(F.rint(F.try_divide(value, step)) * step, F.lit(0.0)).alias("value")
+    is_small_and_whole = (value == F.rint(value)) & (F.abs(value) <= 2**13)
+    coarse = F.when(is_small_and_whole, value).otherwise(F.rint(value / step) * step).alias("value")
     counts = rows.select("model", F.posexplode("features").alias("feature", "value"))
     table = counts.groupBy("model", "feature", coarse).count().toArrow().to_pandas().sort_values("value")
 

@@ -42,14 +42,23 @@ def nearest(centers: Sequence[Sequence[float]]) -> Column:
 
 @dataclass(frozen=True)
 class Clustering:
-    """Clusters numbered by falling mean spend. ``centers`` define them; ``means`` are their members' means."""
+    """Clusters, numbered by falling mean spend.
+
+    ``centers`` define them. ``means`` are their members' means, and ``variances`` the members' mean squared
+    distances from these. There are fewer than ``k`` only if there are fewer distinct profiles.
+    """
 
     k: int
     centers: list[list[float]]
     means: list[list[float]]
+    variances: list[float]
     sizes: list[int]
     names: list[str]
-    within_ss: float
+
+    @property
+    def within_ss(self) -> float:
+        """The sum of all squared distances to the own cluster's mean."""
+        return math.fsum(variance * size for variance, size in zip(self.variances, self.sizes))
 
     def cluster(self) -> Column:
         """The cluster of a scaled profile."""
@@ -123,9 +132,9 @@ def _describe(scaled: DataFrame, k: int, centers: list[list[float]]) -> Clusteri
         k=k,
         centers=[centers[row.center] for row in clusters],
         means=[row.mean for row in clusters],
+        variances=[row.variance for row in clusters],
         sizes=sizes,
         names=name_clusters(
             [row.cost_per_claim for row in clusters], [row.brand_ratio for row in clusters], typical_brand_ratio
         ),
-        within_ss=math.fsum(row.variance * row.size for row in clusters),
     )

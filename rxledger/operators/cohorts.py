@@ -83,6 +83,19 @@ def state_cohort(curated: DataFrame) -> DataFrame:
     )
 
 
+def withheld_patients_by_state(curated: DataFrame) -> DataFrame:
+    """Per state: how much spend comes without a patient count, and how far that inflates spend per patient."""
+    withheld, patients = F.col("total_beneficiaries").isNull(), F.sum("total_beneficiaries")
+    cost = F.col("total_drug_cost")
+    return curated.groupBy("prescriber_state").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(withheld).alias("withheld_rows"),
+        ratio(spend(F.when(withheld, cost)), spend()).alias("withheld_spend_share"),
+        ratio(spend(), patients).alias("spend_per_patient"),
+        ratio(spend(F.when(~withheld, cost)), patients).alias("disclosed_spend_per_patient"),
+    )
+
+
 def specialty_drug_mix(curated: DataFrame) -> DataFrame:
     """Every drug's rank and share of claims and spend within each specialty."""
     known = curated.where(F.col("prescriber_specialty").isNotNull() & F.col("generic_name").isNotNull())

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import draw_one_of
-from rxledger.operators.boosting import BoostingSettings, Ensemble, fit_ensembles
+from rxledger.operators.boosting import BoostingSettings, Ensemble, fit_ensembles, predict_with
 from rxledger.operators.features import FEATURES, TARGET, category_codes, encode
 from rxledger.operators.keys import broadcast_if_small
-from rxledger.runtime import materialize, small_frame, union_all
+from rxledger.runtime import materialize, small_frame
 
 FOLDS = 5
 # Models are numbered by the fold that they leave out. The final model leaves none out.
@@ -60,6 +60,8 @@ def fit_cost_model(
 
     Every model gets its own code book and bins, made only from the rows that it is fitted on.
     """
+    if folds < 2 and (folds or not final):
+        raise ValueError("Cross-validation takes at least two folds.")
     numbers = [_FINAL] * final + list(range(folds))
     folded = train.withColumn("fold", draw_one_of(max(folds, 1), "row_id", "fold", settings.seed))
     copies = folded.withColumn("model", F.explode(F.lit(numbers))).where(F.col("model") != F.col("fold"))
@@ -69,9 +71,9 @@ def fit_cost_model(
     if len(ensembles) < len(numbers):
         raise ValueError("There are too few rows with claims and a cost to fit the model.")
 
-    models = {
-        number: CostModel(code_books.where(F.col("model") == number).drop("model"), ensemble)
-        for number, ensemble in ensembles.items()
-    }
-    predictions = [models[fold].predict(folded.where(F.col("fold") == fold)) for fold in range(folds)]
-    return Fit(models.get(_FINAL), union_all(predictions) if folds else None)
+    final_codes = code_books.where(F.col("model") == _FINAL).drop("model")
+    left_out = encode(folded.withColumn("model", F.col("fold")), code_books, by=["model"])
+    return Fit(
+        CostModel(final_codes, ensembles[_FINAL]) if final else None,
+        left_out.withColumn("prediction", predict_with(ensembles, F.col("model"), "features")) if folds else None,
+    )

@@ -68,12 +68,15 @@ def train_test_split(
     return df.withColumn("split", F.when(draw(key, "split", seed) < test_share, "test").otherwise("train"))
 
 
+def _category_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    values = df.unpivot(list(by), list(CATEGORICAL_FEATURES), "feature", "category")
+    return values.groupBy(*by, "feature", "category").agg(F.count("*").alias("row_count"))
+
+
 def category_codes(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The code book: each feature's categories, numbered from 0 in sorted order. One book per ``by`` group."""
-    values = df.unpivot(list(by), list(CATEGORICAL_FEATURES), "feature", "category")
-    categories = values.groupBy(*by, "feature", "category").agg(F.count("*").alias("row_count"))
     code = F.row_number().over(Window.partitionBy(*by, "feature").orderBy("category")) - 1
-    return categories.select(*by, "feature", "category", code.alias("code"), "row_count")
+    return _category_counts(df, by).select(*by, "feature", "category", code.alias("code"), "row_count")
 
 
 def encode(df: DataFrame, code_book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -93,3 +96,8 @@ def encode(df: DataFrame, code_book: DataFrame, by: Sequence[str] = ()) -> DataF
 def unseen_features() -> Column:
     """The names of the categorical features that ``encode`` found no code for."""
     return names_where({name: F.col("features")[at] == UNSEEN_CODE for at, name in enumerate(CATEGORICAL_FEATURES)})
+
+
+def unseen_categories(df: DataFrame, code_book: DataFrame) -> DataFrame:
+    """Each ``feature`` and ``category`` of ``df`` that the code book lacks, with its ``row_count``."""
+    return _category_counts(df).join(code_book, ["feature", "category"], "left_anti")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.functions.money import spend_cents
 from rxledger.operators.curation import add_lineage, add_measures, claim_fault, clean_claims, rename_columns
-from rxledger.operators.keys import first_per_key, join_on_key
+from rxledger.operators.keys import broadcast_if_small, first_per_key, join_on_key
+from rxledger.runtime import materialize
 from rxledger.schema import CLAIM_KEY, CURATED_TYPES, REVISION_TYPES
 
 
@@ -40,3 +42,26 @@ def apply_revisions(curated: DataFrame, latest: DataFrame, keys: DataFrame | Non
     """``curated`` with the rows of ``latest`` put in. ``keys`` are those of ``latest``, with a join hint."""
     untouched = join_on_key(curated, latest if keys is None else keys, CLAIM_KEY, "left_anti")
     return untouched.unionByName(latest, allowMissingColumns=True)
+
+
+def revision_impact(curated: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per state: rows and spend before and after ``apply_revisions``, without building the merged table."""
+    columns = [*CLAIM_KEY, "prescriber_state", "total_drug_cost"]
+    incoming = materialize(latest.select(columns))
+    revised_keys = broadcast_if_small(incoming.select(*CLAIM_KEY, F.lit("replaced").alias("fate")))
+    stored = join_on_key(curated.select(columns), revised_keys, CLAIM_KEY, "left").fillna({"fate": "kept"})
+    before, after = F.col("fate") != "incoming", F.col("fate") != "replaced"
+    old, new = (spend_cents(F.when(counts, F.col("total_drug_cost"))) for counts in (before, after))
+    return (
+        stored.unionByName(incoming.withColumn("fate", F.lit("incoming")))
+        .groupBy("prescriber_state")
+        .agg(
+            F.count_if(before).alias("rows_before"),
+            F.count_if(~after).alias("replaced_rows"),
+            F.count_if(~before).alias("incoming_rows"),
+            F.count_if(after).alias("rows_after"),
+            (old / 100).alias("spend_before"),
+            (new / 100).alias("spend_after"),
+            ((new - old) / 100).alias("spend_change"),
+        )
+    )

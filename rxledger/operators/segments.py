@@ -140,3 +140,12 @@ def assign_segments_by_year(yearly_profiles: DataFrame, segmentation: Segmentati
     assigned = segmentation.assign(yearly_profiles)
     before = previous_year("segment", "prescriber_npi").alias("previous_segment")
     return assigned.select("data_year", "prescriber_npi", "total_spend", "cluster", "distance", "segment", before)
+
+
+def segment_transitions(assigned: DataFrame) -> DataFrame:
+    """Where each year's segments got their prescribers from. A null ``previous_segment`` stands for newcomers."""
+    moves = assigned.groupBy("data_year", "segment", "previous_segment").agg(
+        F.count("*").alias("prescriber_count"), spend("total_spend").alias("total_spend")
+    )
+    in_segment = F.sum("prescriber_count").over(Window.partitionBy("data_year", "segment"))
+    return moves.withColumn("segment_share", F.col("prescriber_count") / in_segment)

@@ -6,6 +6,7 @@ thousandfold per step. Only aggregates leave the tasks.
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -18,48 +19,60 @@ TOP_K_LIMIT = 5_000
 SKETCH_ACCURACY = 10_000
 
 
-def kth_smallest(df: DataFrame, column: str, k: int, count: int, top_k_limit: int = TOP_K_LIMIT):
+def _at_ranks(values: DataFrame, ranks: Sequence[int], count: int) -> list:
+    """The ``value`` at each of a few close, rising ranks among the ``count`` rows of ``values``."""
+    value = F.col("value")
+    from_bottom, from_top = ranks[-1], count - ranks[0] + 1
+    if from_bottom <= min(from_top, TOP_K_LIMIT):
+        lowest = values.orderBy(value).take(from_bottom)
+        return [lowest[rank - 1].value for rank in ranks]
+    if from_top <= TOP_K_LIMIT:
+        highest = values.orderBy(value.desc()).take(from_top)
+        return [highest[count - rank].value for rank in ranks]
+
+    margin = 2 / SKETCH_ACCURACY
+    shares = [max(0.0, ranks[0] / count - margin), min(1.0, ranks[-1] / count + margin)]
+    low, high = values.agg(F.percentile_approx(value, shares, SKETCH_ACCURACY)).first()[0]
+    # The bracket's ends are zones of their own, so a value that fills most of the table ends the search.
+    zones = [
+        (value < low, None),
+        (value == low, low),
+        ((value > low) & (value < high), None),
+        ((value > low) & (value == high), high),
+        (value > high, None),
+    ]
+    sizes = values.agg(*(F.count_if(in_zone) for in_zone, _ in zones)).first()
+    found, before = [], 0
+    for (in_zone, only_value), size in zip(zones, sizes):
+        own = [rank - before for rank in ranks if before < rank <= before + size]
+        if only_value is not None:
+            found += [only_value] * len(own)
+        elif own:
+            found += _at_ranks(materialize(values.where(in_zone)), own, size)
+        before += size
+    return found
+
+
+def _values(df: DataFrame, column: str) -> DataFrame:
+    return df.where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
+
+
+def kth_smallest(df: DataFrame, column: str, k: int, count: int) -> float:
     """The k-th smallest, from 1, of the ``count`` non-null values in a numeric column."""
     if not 1 <= k <= count:
         raise ValueError(f"There is no rank {k} among {count} values.")
-    value = F.col(column)
-    candidates = df.select(value).where(value.isNotNull())
-    while min(k, count - k + 1) > top_k_limit:
-        margin = 2 / SKETCH_ACCURACY
-        shares = [max(0.0, k / count - margin), min(1.0, k / count + margin)]
-        low, high = candidates.agg(F.percentile_approx(value, shares, SKETCH_ACCURACY)).first()[0]
-        tests = (value < low, value <= low, value < high, value <= high)
-        below_low, through_low, below_high, through_high = candidates.agg(*map(F.count_if, tests)).first()
-        # The bracket's ends are never searched again, so a value that fills most of the table ends the loop.
-        if k <= below_low:
-            candidates, count = candidates.where(value < low), below_low
-        elif k <= through_low:
-            return low
-        elif k <= below_high:
-            candidates = materialize(candidates.where((value > low) & (value < high)))
-            k, count = k - through_low, below_high - through_low
-        elif k <= through_high:
-            return high
-        else:
-            candidates, k, count = candidates.where(value > high), k - through_high, count - through_high
-    if k <= count - k + 1:
-        return candidates.orderBy(value).limit(k).agg(F.max(value)).first()[0]
-    return candidates.orderBy(value.desc()).limit(count - k + 1).agg(F.min(value)).first()[0]
+    return _at_ranks(_values(df, column), [k], count)[0]
 
 
 def exact_quantile(df: DataFrame, column: str, q: float) -> float | None:
     """The quantile of a column's non-null values, interpolated linearly. None if there are none."""
-    value = F.col(column)
-    count = df.agg(F.count(value)).first()[0]
+    values = _values(df, column)
+    count = values.count()
     if count == 0:
         return None
     position = Fraction(str(q)) * (count - 1)
-    k, weight = math.floor(position) + 1, float(position % 1)
-    lower = kth_smallest(df, column, k, count)
-    if weight == 0:
-        return lower
-    above, upper = df.where(value > lower).agg(F.count(value), F.min(value)).first()
-    return lower if above < count - k else lower + (upper - lower) * weight
+    lower, upper = _at_ranks(values, [math.floor(position) + 1, math.ceil(position) + 1], count)
+    return lower if lower == upper else lower + (upper - lower) * float(position % 1)
 
 
 def head_sample(df: DataFrame, n: int, position: str) -> DataFrame:

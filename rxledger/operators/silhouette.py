@@ -2,6 +2,7 @@
 
 The Euclidean silhouette compares a prescriber with every other, so it is defined on a sample of fixed
 size. That bounds what is broadcast. Tasks sum distances block by block, and no pairs are ever rows.
+With squared distances no pairs are needed at all, so that silhouette covers every prescriber.
 """
 
 import math
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import DEFAULT_SEED, draw
+from rxledger.functions.numbers import ratio
+from rxledger.operators.clustering import Clustering, squared_distances
 from rxledger.operators.scaling import SCALED_FEATURES
 from rxledger.runtime import materialize
 
@@ -33,9 +36,8 @@ def sampled_silhouettes(
     if not 0 < sample_size <= MAX_SAMPLE_SIZE:
         raise ValueError(f"The sample size must be from 1 to {MAX_SAMPLE_SIZE}.")
     drawn = scaled.orderBy(draw("prescriber_npi", "silhouette", seed), "prescriber_npi").limit(sample_size)
-    sample = materialize(
-        drawn.select("prescriber_npi", F.array(*SCALED_FEATURES).alias("point"), F.array(*clusterings).alias("clusters"))
-    )
+    arrays = {"point": F.array(*SCALED_FEATURES), "clusters": F.array(*clusterings)}
+    sample = materialize(drawn.withColumns(arrays).select("prescriber_npi", *arrays))
     table = sample.select("point", "clusters").toArrow()
     shared = scaled.sparkSession.sparkContext.broadcast([np.stack(column.to_numpy()) for column in table.columns])
 
@@ -65,3 +67,22 @@ def sampled_silhouettes(
 
     spread = sample.repartition(math.ceil(len(table) / MIN_ROWS_PER_TASK), "prescriber_npi")
     return spread.mapInArrow(score, "prescriber_npi string, clusters array<int>, silhouettes array<double>")
+
+
+def cluster_separation(segmented: DataFrame, clustering: Clustering) -> DataFrame:
+    """Per cluster: the mean squared-Euclidean silhouette of all members, and how many fit another cluster better.
+
+    A point's mean squared distance to a cluster's members is that to their mean plus their variance.
+    """
+    own = F.col("cluster")
+    apart = [F.col("to_means")[number] + variance for number, variance in enumerate(clustering.variances)]
+    size = F.lit(clustering.sizes)[own]
+    inside = ratio(F.array(*apart)[own] * size, size - 1)
+    outside = F.array_min(F.array(*(F.when(own != number, mean) for number, mean in enumerate(apart))))
+    score = F.coalesce(ratio(outside - inside, F.greatest(inside, outside)), F.lit(0.0))
+    scored = segmented.withColumn("to_means", squared_distances(clustering.means)).withColumn("score", score)
+    return scored.groupBy("cluster", "segment").agg(
+        F.count("*").alias("prescriber_count"),
+        F.avg("score").alias("mean_silhouette"),
+        F.count_if(F.col("score") < 0).alias("misfit_count"),
+    )

@@ -1,4 +1,7 @@
-"""Answering logs of cost requests. Each job writes answers and rejections in one pass and returns them."""
+"""Answering logs of cost requests.
+
+Each job writes answers and rejections in one pass, to a table of its own in ``folder``, and returns that table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,28 +12,31 @@ from rxledger.sources.model_store import load_cost_model
 from rxledger.sources.results import write_by_outcome
 
 
-def answer_requests(log: DataFrame, model_folder: str, output: str) -> DataFrame:
+def answer_requests(log: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Answer each single request once. Rejected ones are kept with their faulty fields and their body."""
     model = load_cost_model(log.sparkSession, model_folder)
-    return write_by_outcome(score_requests(distinct_calls(log, "request_id"), model), output, "status")
+    responses = score_requests(distinct_calls(log, "request_id"), model)
+    return write_by_outcome(responses, f"{folder}/responses", "status")
 
 
-def answer_batches(log: DataFrame, model_folder: str, output: str) -> DataFrame:
+def answer_batches(log: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Write one line of JSON per batch call: all its items scored, or the reason for rejecting it whole."""
     model = load_cost_model(log.sparkSession, model_folder)
-    return write_by_outcome(score_whole_batches(distinct_calls(log, "batch_id"), model), output, "status", "json")
+    responses = score_whole_batches(distinct_calls(log, "batch_id"), model)
+    return write_by_outcome(responses, f"{folder}/batch_responses", "status", "json")
 
 
-def answer_batch_items(log: DataFrame, model_folder: str, output: str) -> DataFrame:
+def answer_batch_items(log: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Answer the items of batch calls one by one, and set malformed and oversized batches aside."""
     model = load_cost_model(log.sparkSession, model_folder)
     items = add_batch_counts(score_batch_items(distinct_calls(log, "batch_id"), model))
-    return write_by_outcome(items, output, "batch_status")
+    return write_by_outcome(items, f"{folder}/item_responses", "batch_status")
 
 
-def unpack_batches(log: DataFrame, output: str) -> DataFrame:
+def unpack_batches(log: DataFrame, folder: str) -> DataFrame:
     """Validate the items of batch calls without scoring them, and set malformed and oversized batches aside."""
-    return write_by_outcome(explode_request_batches(distinct_calls(log, "batch_id")), output, "batch_status")
+    items = explode_request_batches(distinct_calls(log, "batch_id"))
+    return write_by_outcome(items, f"{folder}/batch_items", "batch_status")
 
 
 def accepted_items(stored: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def run_study(curated: DataFrame, folder: str, ks: Sequence[int] = CANDIDATE_KS)
         concentration = drug_prescriber_concentration(claims).drop("total_spend")
         table = spend_pareto(claims, "generic_name").join(concentration, "generic_name").orderBy("spend_rank")
         written = write_report(table, f"{folder}/drug_concentration")
-        return written.agg(F.count("*").alias("drug_count"), F.count_if("in_core").alias("drugs_to_80pct")).first().asDict()
+        count, core = written.agg(F.count("*"), F.count_if("in_core")).first()
+        return {"drug_count": count, "drugs_to_80pct": core}
 
     def specialties() -> dict:
         written = write_report(specialty_cohort(claims), f"{folder}/specialty_cohort")
@@ -80,7 +81,8 @@ def run_study(curated: DataFrame, folder: str, ks: Sequence[int] = CANDIDATE_KS)
         return {"top_specialty": name, "top_specialty_spend": total}
 
     def states() -> dict:
-        name, share = _leader(write_report(state_cohort(claims), f"{folder}/state_cohort"), "prescriber_state", "spend_share")
+        written = write_report(state_cohort(claims), f"{folder}/state_cohort")
+        name, share = _leader(written, "prescriber_state", "spend_share")
         return {"top_state": name, "top_state_share": share}
 
     parts = run_together(claims.sparkSession, prescribers, segments, drugs, specialties, states)

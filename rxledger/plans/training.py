@@ -5,6 +5,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.functions.draws import DEFAULT_SEED
 from rxledger.operators.boosting import BoostingSettings
 from rxledger.operators.cost_model import FOLDS, CostModel, fit_cost_model
 from rxledger.operators.curation import rename_columns
@@ -19,7 +20,7 @@ from rxledger.operators.features import (
     training_set,
     trim_upper_quantile,
 )
-from rxledger.runtime import for_each, materialize, run_together, union_all, utc_now
+from rxledger.runtime import for_each, materialize, on_all_cores, run_together, union_all, utc_now
 from rxledger.sources.claim_csv import parse_header_lines
 from rxledger.sources.deliveries import Delivery, current_deliveries, lines_of
 from rxledger.sources.model_store import save_cost_model
@@ -27,7 +28,7 @@ from rxledger.sources.model_store import save_cost_model
 MODEL_VERSION = "1.0.0"
 
 
-def split_training_set(claims: DataFrame, seed: int = BoostingSettings.seed) -> tuple[DataFrame, DataFrame]:
+def split_training_set(claims: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """The rows to fit on and the rows held out. Outliers are trimmed before the split."""
     rows = train_test_split(training_set(claims), seed=seed)
     return tuple(rows.where(F.col("split") == side).drop("split") for side in ("train", "test"))
@@ -45,7 +46,7 @@ def train_model(
     With ``folds=0`` the model is the same, but its metadata has no cross-validation scores.
     """
     train, test = split_training_set(claims, settings.seed)
-    train = materialize(train)
+    train = materialize(on_all_cores(train, "row_id"))
     fit = fit_cost_model(train, settings, folds)
     train_size, holdout, validation = run_together(
         claims.sparkSession,
@@ -84,7 +85,8 @@ def cross_validate(
 ) -> list[dict]:
     """Score ``settings`` on folds of the training split, without the held-out rows and without saving."""
     train, _ = split_training_set(claims, settings.seed)
-    return fold_scores(fit_cost_model(materialize(train), settings, folds, final=False).out_of_fold, folds)
+    fit = fit_cost_model(materialize(on_all_cores(train, "row_id")), settings, folds, final=False)
+    return fold_scores(fit.out_of_fold, folds)
 
 
 def backtest(claim_files: DataFrame, claim_lines: DataFrame, model: CostModel) -> DataFrame:

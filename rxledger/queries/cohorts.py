@@ -21,6 +21,11 @@ def state_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.state_cohort(curated_claims(spark, tables_dir))
 
 
+def withheld_patients_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each state's spend per patient is overstated, because small patient counts are withheld."""
+    return cohorts.withheld_patients_by_state(curated_claims(spark, tables_dir))
+
+
 def specialty_drug_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each specialty prescribes, drug by drug."""
     return cohorts.specialty_drug_mix(curated_claims(spark, tables_dir))

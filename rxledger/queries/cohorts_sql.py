@@ -52,6 +52,19 @@ STATE_COHORT = f"""
            claims_per_prescriber < median(total_claims / prescriber_count) OVER () AS under_penetrated
     FROM states"""
 
+WITHHELD_PATIENTS_BY_STATE = f"""
+    WITH states AS (
+        SELECT prescriber_state, count(*) AS row_count, count(*) - count(total_beneficiaries) AS withheld_rows,
+               sum(total_beneficiaries) AS patients, {spend()} AS spend,
+               {spend("if(total_beneficiaries IS NULL, total_drug_cost, 0)")} AS withheld
+        FROM {CURATED} GROUP BY 1
+    )
+    SELECT prescriber_state, row_count, withheld_rows,
+           CASE WHEN spend > 0 THEN withheld / spend END AS withheld_spend_share,
+           CASE WHEN patients > 0 THEN spend / patients END AS spend_per_patient,
+           CASE WHEN patients > 0 THEN (spend - withheld) / patients END AS disclosed_spend_per_patient
+    FROM states"""
+
 SPECIALTY_DRUG_MIX = f"""
     WITH mix AS (
         SELECT prescriber_specialty, generic_name, {VOLUME} FROM {CURATED}

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.claims import senior_claim_rate
-from rxledger.operators import audit
+from rxledger.operators import audit, revisions
 from rxledger.operators.cohorts import cohort_totals
-from rxledger.operators.revisions import apply_revisions, latest_revisions
 from rxledger.plans.curation import curate_year, quarantine_year
 from rxledger.plans.landing import SAMPLE_ROWS
 from rxledger.plans.revisions import merge_revisions, refresh_profiles, store_profiles
@@ -67,6 +66,12 @@ def senior_claim_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated.select(*CLAIM_KEY, "senior_suppression_flag", "senior_claim_rate", corrected)
 
 
+def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A dry run of the merge: what the revisions would do to each state's rows and spend."""
+    latest = revisions.latest_revisions(read_table(spark, tables_dir, "claim_revisions"), CLAIMS_YEAR)
+    return revisions.revision_impact(curated_claims(spark, tables_dir), latest)
+
+
 def merge_claim_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the curated table, upsert all revisions into it, and return it with each row's revision."""
     lake = curated_lake(spark, tables_dir)
@@ -77,7 +82,7 @@ def merge_claim_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_prescriber_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the prescriber profiles, then recompute only those that the revisions touch."""
     lake, curated = Lake.scratch(spark), curated_claims(spark, tables_dir)
-    revisions = read_table(spark, tables_dir, "claim_revisions")
+    revised = read_table(spark, tables_dir, "claim_revisions")
     store_profiles(curated, lake, CLAIMS_YEAR)
-    merged = apply_revisions(curated, latest_revisions(revisions, CLAIMS_YEAR))
-    return refresh_profiles(merged, revisions, lake, CLAIMS_YEAR)
+    merged = revisions.apply_revisions(curated, revisions.latest_revisions(revised, CLAIMS_YEAR))
+    return refresh_profiles(merged, revised, lake, CLAIMS_YEAR)

@@ -12,7 +12,8 @@ CURATE_TRIAL_RUN = f"""
     FROM (SELECT * FROM {CLAIMS} ORDER BY row_id LIMIT 500000)"""
 
 _FATES = f"""(
-    SELECT *, min(row_id) OVER same_key AS first_row, first(coalesce(trim(brand_name, ' '), '')) OVER same_key AS first_brand,
+    SELECT *, min(row_id) OVER same_key AS first_row,
+           first(coalesce(trim(brand_name, ' '), '')) OVER same_key AS first_brand,
            CASE WHEN prescriber_npi IS NULL THEN 'missing_npi'
                 WHEN total_claims IS NULL OR total_claims <= 0 THEN 'no_claims'
                 WHEN row_id > first_row THEN 'duplicate'
@@ -68,3 +69,16 @@ REFRESH_PRESCRIBER_PROFILES = f"""
            stale.total_spend AS previous_spend
     FROM ({profiles("merged")}) AS fresh
     LEFT JOIN ({profiles(CURATED)}) AS stale ON stale.prescriber_npi = fresh.prescriber_npi"""
+
+REVISION_IMPACT = f"""
+    WITH versions AS (
+        SELECT prescriber_state, total_drug_cost AS cost, NULL AS revision_id, false AS merged FROM {CURATED}
+        UNION ALL
+        SELECT prescriber_state, total_drug_cost, revision_id, true FROM ({MERGE_CLAIM_REVISIONS})
+    )
+    SELECT prescriber_state, count(*) FILTER (NOT merged) AS rows_before,
+           rows_before - count(*) FILTER (merged AND revision_id IS NULL) AS replaced_rows,
+           count(revision_id) AS incoming_rows, count(*) FILTER (merged) AS rows_after,
+           {spend("if(merged, 0, cost)")} AS spend_before, {spend("if(merged, cost, 0)")} AS spend_after,
+           {spend("if(merged, cost, -cost)")} AS spend_change
+    FROM versions GROUP BY 1"""

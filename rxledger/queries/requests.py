@@ -6,7 +6,7 @@ The queries that answer load the saved model, which is trained first if there is
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import requests
-from rxledger.operators.features import category_codes, encode, training_set, unseen_features
+from rxledger.operators.features import category_codes, encode, training_set, unseen_categories, unseen_features
 from rxledger.operators.keys import broadcast_if_small
 from rxledger.operators.scoring import REJECTION_COLUMNS
 from rxledger.plans.scoring import (
@@ -41,6 +41,13 @@ def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("request_id", "features", unseen_features().alias("unseen"))
 
 
+def unseen_request_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names that callers ask about but the claims lack, and how often. The model can only guess at these."""
+    code_book = category_codes(training_set(uncleaned_claims(spark, tables_dir)))
+    unseen = unseen_categories(validate_requests(spark, tables_dir).where("is_valid"), code_book)
+    return unseen.withColumnRenamed("row_count", "request_count")
+
+
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every single request with a predicted cost and a band around it, or reject it."""
     log = read_table(spark, tables_dir, "cost_requests")

@@ -97,3 +97,9 @@ ENCODE_REQUESTS = f"""
         SELECT request_id, [{_CODES}, total_claims, total_beneficiaries] AS features
         FROM ({VALIDATE_REQUESTS}) WHERE is_valid
     )"""
+
+UNSEEN_REQUEST_NAMES = f"""
+    SELECT feature, category, count(*) AS request_count
+    FROM (FROM ({VALIDATE_REQUESTS}) UNPIVOT (category FOR feature IN (state, specialty, drug_type, drug_name)))
+    ANTI JOIN ({CATEGORY_CODES}) USING (feature, category)
+    GROUP BY 1, 2"""

@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.operators import segments
+from rxledger.operators import segments, silhouette
 from rxledger.operators.cohorts import prescriber_profiles
 from rxledger.operators.scaling import SCALED_FEATURES, fit_components
 from rxledger.plans import study
@@ -47,6 +47,12 @@ def sampled_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.sampled_silhouette(segmented)
 
 
+def cluster_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How distinct each of the five clusters is, measured on all prescribers; a sample can miss a small one."""
+    segmented, segmentation = segments.segment(_profiles(spark, tables_dir))
+    return silhouette.cluster_separation(segmented, segmentation.clustering)
+
+
 def select_segment_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clusterings with three to seven clusters side by side, the best separated one marked."""
     scaled, scaling = segments.standardize(_profiles(spark, tables_dir))
@@ -105,6 +111,11 @@ def assign_segments_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.assign_segments_by_year(yearly_profiles, load_segmentation(spark, path))
 
 
+def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many prescribers, with how much spend, moved between each two segments from one year to the next."""
+    return segments.segment_transitions(assign_segments_by_year(spark, tables_dir))
+
+
 def segment_prescribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment with the best number of clusters, export the result, and return the segmented profiles."""
     segmented, _ = study.segment_prescribers(curated_claims(spark, tables_dir), new_folder(spark, "study"))

@@ -52,6 +52,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def on_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan with fewer partitions than there are cores. A larger one is not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at the same time, so that one's last tasks don't leave the cluster idle.
 

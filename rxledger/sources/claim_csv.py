@@ -1,7 +1,7 @@
 """Claims as CSV, in files or in a column of lines.
 
 Curation binds fields by position and ignores the header. Reports and training bind them by header name
-and know the usual tokens for a missing value. Either way nothing is inferred and no line fails the read.
+and know the usual tokens for a missing value. Either way nothing is inferred and a bad line gives a row.
 """
 
 import csv
@@ -15,8 +15,9 @@ from rxledger.functions.numbers import parse_decimal
 from rxledger.functions.text import is_blank
 from rxledger.schema import RAW_COLUMNS, RAW_MEASURES
 
-# Quotes inside a quoted field are doubled, and a backslash is an ordinary character.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Quotes inside a quoted field are doubled, and a backslash is an ordinary character. A line with more than
+# maxColumns fields fails even a permissive read.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "250000"}
 
 # What spreadsheets, databases and pandas write for a missing value.
 MISSING_TOKENS = (
@@ -31,6 +32,7 @@ ANALYSIS_COLUMNS = (
 )
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+LINE_FEED = "\n"
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
@@ -68,13 +70,21 @@ def _analysis_columns(layout: Sequence[str], missing_tokens: Sequence[str]) -> l
     return [value(name).alias(name) for name in ANALYSIS_COLUMNS]
 
 
-def scan_typed_csv(spark: SparkSession, path: str, position: str | None = None) -> DataFrame:
+def scan_typed_csv(
+    spark: SparkSession,
+    path: str,
+    position: str | None = None,
+    check_header: bool = False,
+    line_end: str | None = LINE_FEED,
+) -> DataFrame:
     """Read a CSV file or folder into the 22 claim columns, binding fields by position.
 
     Empty and missing fields are null, extra fields are dropped, and a measure that isn't a finite decimal
     number is null. ``position`` names an extra column that sorts the rows as they stand in the files.
+    With ``check_header``, a file whose header differs fails the read. A ``line_end`` of None accepts any.
     """
-    fields = spark.read.schema(_text_schema(RAW_COLUMNS)).options(header=True, **CSV_OPTIONS).csv(path)
+    reader = spark.read.schema(_text_schema(RAW_COLUMNS)).options(**CSV_OPTIONS)
+    fields = reader.csv(path, header=True, enforceSchema=not check_header, lineSep=line_end)
     if position:
         part_number = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).try_cast("int")
         block = F.col("_metadata.file_block_start")
@@ -84,15 +94,15 @@ def scan_typed_csv(spark: SparkSession, path: str, position: str | None = None)
 
 
 def scan_header_csv(
-    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS, line_end: str | None = LINE_FEED
 ) -> DataFrame:
     """Read one delivery's CSV file or folder into the analysis columns, binding fields by header name.
 
     Case and column order don't matter, and a column that the header lacks is null.
     """
-    first_line = spark.read.text(path).first()
+    first_line = spark.read.text(path, lineSep=line_end).first()
     layout = _layout(first_line.value if first_line else "")
-    fields = spark.read.schema(_text_schema(layout)).options(header=True, **CSV_OPTIONS).csv(path)
+    fields = spark.read.schema(_text_schema(layout)).options(**CSV_OPTIONS).csv(path, header=True, lineSep=line_end)
     return fields.select(_analysis_columns(layout, missing_tokens))
 
 
@@ -145,6 +155,6 @@ def write_lines(lines: DataFrame, header: str, path: str, keep_order: bool = Tru
         .select(F.explode(F.array("header", "line_text")).alias("value"))
         .where(F.col("value").isNotNull())
         .write.mode("overwrite")
-        .text(path, lineSep="\n")
+        .text(path, lineSep=LINE_FEED)
     )
     return written.get

@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.sources import files
-from rxledger.sources.claim_csv import BYTE_ORDER_MARK, line_totals
+from rxledger.sources.claim_csv import BYTE_ORDER_MARK, LINE_FEED, line_totals
 
 
 class LandingError(RuntimeError):
@@ -93,7 +93,7 @@ class RawZone:
         """Every line under ``path`` as a ``value``, blank lines and the header of each part included."""
         if next(files.data_files(self.spark, path), None) is None:
             raise LandingError(f"Nothing is landed at {path}.")
-        return self.spark.read.text(path, lineSep="\n")
+        return self.spark.read.text(path, lineSep=LINE_FEED)
 
     def verify(self, manifest: Manifest) -> None:
         """Read the landed files back, and fail unless they hold the lines that ``manifest`` describes."""

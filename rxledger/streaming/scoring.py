@@ -18,18 +18,18 @@ def _append(rows: DataFrame, outcome: str, output: str, checkpoint: str, every:
 
 
 def answer_request_stream(
-    log: DataFrame, model_folder: str, output: str, checkpoint: str, every: str | None = None
+    log: DataFrame, model_folder: str, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamedTable:
-    """Append a response per single request to ``output``. Rejected ones are kept with their faulty fields."""
+    """Append a response per single request to a table in ``folder``. Rejected ones keep their faulty fields."""
     model = load_cost_model(log.sparkSession, model_folder)
     responses = score_requests(first_arrivals(log, "request_id"), model)
-    return _append(responses, "status", output, checkpoint, every)
+    return _append(responses, "status", f"{folder}/streamed_responses", checkpoint, every)
 
 
 def answer_batch_stream(
-    log: DataFrame, model_folder: str, output: str, checkpoint: str, every: str | None = None
+    log: DataFrame, model_folder: str, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamedTable:
-    """Append a result per batch item to ``output``. Malformed and oversized batches are kept with the reason."""
+    """Append a result per batch item to a table in ``folder``. Unusable batches are kept with the reason."""
     model = load_cost_model(log.sparkSession, model_folder)
     items = score_batch_items(first_arrivals(log, "batch_id"), model)
-    return _append(items, "batch_status", output, checkpoint, every)
+    return _append(items, "batch_status", f"{folder}/streamed_item_responses", checkpoint, every)

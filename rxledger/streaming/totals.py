@@ -1,4 +1,4 @@
-"""Running totals, kept in a stored table."""
+"""Running totals, each kept in a table of its own in ``folder``."""
 
 from pyspark.sql import DataFrame
 
@@ -19,15 +19,15 @@ def _keep_totals(totals: DataFrame, output: str, checkpoint: str, every: str | N
     return StreamedTable(start(spark, writer, checkpoint, every), spark, output, totals.schema)
 
 
-def track_drug_spend(raw: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamedTable:
+def track_drug_spend(raw: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamedTable:
     """Keep claims and spend per drug and drug type. The state has one row for each of these."""
-    return _keep_totals(drug_spend(rename_columns(raw)), output, checkpoint, every)
+    return _keep_totals(drug_spend(rename_columns(raw)), f"{folder}/drug_spend", checkpoint, every)
 
 
 def track_request_outcomes(
-    log: DataFrame, output: str, checkpoint: str, every: str | None = None
+    log: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamedTable:
     """Keep hourly counts of accepted and rejected requests. A late request counts in the hour it was sent."""
     # Bodies are judged ahead of the deduplication, so only ids, hours and outcomes are shuffled.
     outcomes = first_arrivals(request_outcomes(log), "request_id")
-    return _keep_totals(hourly_outcomes(outcomes), output, checkpoint, every)
+    return _keep_totals(hourly_outcomes(outcomes), f"{folder}/request_outcomes", checkpoint, every)

@@ -21,12 +21,15 @@ WORKED_CLAIMS = [
     claim("1005", "Beta", 5, None, "TX", None),
 ]
 
+_STATES = ["", "a/b", "é", "EX\t", "01", "o'", "x=%41", "ex\xa0"]
+_NUMBERS = ["1d", "1e999", "Infinity", "+.5", "5.", " ", "0x1p3"]
+
 _CLAIMS = [
     *WORKED_CLAIMS,
     {},
-    *(claim(f"state{at}", state=state) for at, state in enumerate(["", "a/b", "é", "EX\t", "01", "o'", "x=%41", "ex\xa0"])),
-    *(claim(f"brand{at}", brand=brand) for at, brand in enumerate(["", "\t", "\xa0", "　 ", " x "])),
-    *(claim("2001", drug) for drug in [None, None, "", " ", "alpha", "Alpha\t", "\U0001d504", "Ａ"]),
+    *(claim(f"state{at}", state=state) for at, state in enumerate(_STATES)),
+    *(claim(f"brand{at}", brand=brand) for at, brand in enumerate(["", "\t", "\xa0", "\u3000 ", " x "])),
+    *(claim("2001", drug) for drug in [None, None, "", " ", "alpha", "Alpha\t", "\U0001d504", "\uff21"]),
     claim("", specialty="  ", prscrbr_city="  wINSTON-salem  o'éclair ", state="EX"),
     claim("2002", claims=math.nan),
     claim("2002", cost=math.nan, tot_benes=math.nan, ge65_sprsn_flag="#", ge65_tot_clms=math.nan),
@@ -48,7 +51,7 @@ _LINES = [
     line(npi='""', drug='"x"'),
     line(npi="10", drug='"Comma, ""quoted"""', brand='"NA"', cost='"12"', prscrbr_city='""""'),
     line(npi="11", drug="back\\slash\\", specialty='"ends in \\"', brand=" NA"),
-    *(line(npi=f"number{at}", cost=text) for at, text in enumerate(["1d", "1e999", "Infinity", "+.5", "5.", " ", "0x1p3"])),
+    *(line(npi=f"number{at}", cost=text) for at, text in enumerate(_NUMBERS)),
     line(npi="12") + "," * 30,
     "13,short",
     "13,short",
@@ -64,7 +67,7 @@ _BODIES = [
     json.dumps(json.dumps(request())),
     "null",
     {},
-    request(state="　 ny\xa0\t", specialty="", drug_type="GENERIC", total_claims="1e0", drug_name=" é "),
+    request(state="\u3000 ny\xa0\t", specialty="", drug_type="GENERIC", total_claims="1e0", drug_name=" é "),
     request(state="unknown", total_claims=1.5e300, total_beneficiaries=10**25),
     request(state=True, specialty={}, drug_type=None, total_claims=True, total_beneficiaries=[1], drug_name=1.5),
     request(total_claims=0.999, total_beneficiaries=-0.001),

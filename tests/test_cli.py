@@ -58,7 +58,7 @@ def test_cost_model(spark, run, tmp_path):
     assert run("score-requests TABLES MODEL OUTPUT") == {"success": 1, "rejected": 1}
     assert run("score-batches TABLES MODEL OUTPUT") == {"invalid": 1}
     assert run("stream-items STREAM MODEL OUTPUT") is None
-    assert spark.read.parquet(str(tmp_path / "stream-items")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "stream-items" / "streamed_item_responses")).count() == 2
 
 
 def test_an_unknown_query_is_refused(capsys):

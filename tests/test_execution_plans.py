@@ -1,16 +1,19 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.operators import audit
 from rxledger.operators.keys import broadcast_if_small
 from rxledger.plans.curation import curate_year
 from rxledger.queries import all_queries
 from rxledger.runtime import run_together, shared_folder
+from rxledger.schema import RAW_TYPES
 from tests.builders import claim, frame, numbered
 
 
@@ -75,6 +78,21 @@ def test_only_a_side_that_is_measured_to_be_small_is_broadcast(spark):
     assert "SortMergeJoin" in plan(large.join(broadcast_if_small(side, limit_bytes=10_000), "id"))
 
 
+def test_the_copies_of_a_hot_key_are_quarantined_by_many_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    monkeypatch.setattr(audit, "broadcast_if_small", partial(broadcast_if_small, limit_bytes=0))
+    npi = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    columns = {name: F.lit(None).cast(kind) for name, kind in RAW_TYPES.items()}
+    raw = session.range(30_000, numPartitions=8).withColumns(columns | {"prscrbr_npi": npi, "tot_clms": F.lit(1.0)})
+
+    removed = audit.removed_claims(raw.withColumnRenamed("id", "row_id")).select("row_id", "kept_row_id")
+    assert sorted(map(tuple, removed.collect())) == [(row_id, 0) for row_id in range(3, 30_000, 3)]
+    assert "SortMergeJoin(skew=true)" in plan(removed)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -23,13 +23,17 @@ def spenders(spark, *amounts):
 def test_kth_smallest_narrows_down_to_the_exact_value(spark, monkeypatch):
     # A coarse sketch and a small top-k make a few thousand values take several steps, as billions would.
     monkeypatch.setattr(selection, "SKETCH_ACCURACY", 40)
+    monkeypatch.setattr(selection, "TOP_K_LIMIT", 20)
     rng = random.Random(2)
     values = [rng.lognormvariate(0, 3) for _ in range(2_000)] + [1.0] * 1_000
     rng.shuffle(values)
     df = small_frame(spark, [{"x": value} for value in [*values, None]], "x double")
     ranks = [1, 400, 1_500, sum(value <= 1 for value in values) + 1, 2_900, 3_000]
-    found = for_each(spark, lambda k: kth_smallest(df, "x", k, len(values), top_k_limit=20), ranks)
+    found = for_each(spark, lambda k: kth_smallest(df, "x", k, len(values)), ranks)
     assert found == [sorted(values)[k - 1] for k in ranks]
+    at_the_edge_of_the_ties = (ranks[3] - 1.5) / (len(values) - 1)
+    expected = np.quantile(values, at_the_edge_of_the_ties)
+    assert exact_quantile(df, "x", at_the_edge_of_the_ties) == pytest.approx(expected, rel=1e-12) != 1
 
 
 def test_a_rank_out_of_range_is_refused(spark):

@@ -5,7 +5,6 @@ The requests are made up for the tests, and some are broken on purpose.
 
 import json
 from datetime import datetime, timedelta, timezone
-from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -101,7 +100,7 @@ def test_whole_batches_are_answered_as_json(batch_log, price_list_model, tmp_pat
     assert scored == [(0, 510), (1, 70), (2, 505)]
     assert (responses[2]["results"], responses[3]["results"]) == ([], None)
     assert responses[4]["reason"] == "item 1: state, total_claims"
-    written = [line for part in Path(tmp_path).glob("*/*.json") for line in part.read_text().splitlines()]
+    written = [line for part in tmp_path.glob("batch_responses/*/*.json") for line in part.read_text().splitlines()]
     assert sorted(json.loads(line)["batch_id"] for line in written) == [1, 2, 3, 4, 5]
 
 

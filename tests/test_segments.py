@@ -1,6 +1,7 @@
 """Segmentation, with every figure recomputed from the returned rows in NumPy and pandas."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -39,6 +40,8 @@ QUERIES = [
     "segment_mix_by_cohort",
     "search_prescribers",
     "assign_segments_by_year",
+    "segment_transitions",
+    "cluster_separation",
 ]
 
 
@@ -62,9 +65,9 @@ def within_ss(points: pd.DataFrame, clusters) -> float:
     return float(((points - points.groupby(clusters).transform("mean")) ** 2).sum().sum())
 
 
-def silhouettes(points: np.ndarray, clusters: np.ndarray) -> list[float]:
+def silhouettes(points: np.ndarray, clusters: np.ndarray, power: int = 1) -> list[float]:
     scores = []
-    for own, apart in zip(clusters, distances(points, points)):
+    for own, apart in zip(clusters, distances(points, points) ** power):
         peers = (clusters == own).sum() - 1
         inside = apart[clusters == own].sum() / max(peers, 1)
         outside = min(apart[clusters == other].mean() for other in set(clusters) - {own})
@@ -103,6 +106,15 @@ def test_silhouettes_equal_brute_force(results, segmented):
     assert list(set(sample["mean_silhouette"])) == [pytest.approx(np.mean(expected))]
 
 
+def test_squared_silhouettes_of_all_prescribers_equal_brute_force(results, segmented):
+    scores = silhouettes(segmented[SCALED].to_numpy(), segmented["cluster"].to_numpy(), power=2)
+    clusters = segmented.assign(score=scores, misfit=np.less(scores, 0)).groupby(["cluster", "segment"], as_index=False)
+    expected = clusters.agg(
+        prescriber_count=("score", "size"), mean_silhouette=("score", "mean"), misfit_count=("misfit", "sum")
+    )
+    assert_same_rows(results["cluster_separation"], expected.to_dict("records"))
+
+
 def test_the_best_k_has_the_best_silhouette_and_five_agrees_with_the_other_queries(results, segmented):
     candidates = by("k", results["select_segment_count"])
     assert [(k, len(row["cluster_sizes"]), sum(row["cluster_sizes"])) for k, row in candidates.items()] == [
@@ -202,6 +214,17 @@ def test_earlier_years_are_placed_with_the_current_scaling_and_means(results, se
     assert_same_rows(results["assign_segments_by_year"], expected)
 
 
+def test_transitions_count_the_moves_between_years(results, segmented):
+    assigned = results["assign_segments_by_year"]
+    moves = Counter((row["data_year"], row["segment"], row["previous_segment"]) for row in assigned)
+    sizes = Counter((row["data_year"], row["segment"]) for row in assigned)
+    found = {
+        (row["data_year"], row["segment"], row["previous_segment"]): (row["prescriber_count"], row["segment_share"])
+        for row in results["segment_transitions"]
+    }
+    assert found == {move: (count, count / sizes[move[:2]]) for move, count in moves.items()}
+
+
 def test_the_studys_summary_agrees_with_its_tables_and_the_single_queries(spark, results, segmented):
     [summary] = results["run_segmentation_study"]
     [best] = [row for row in results["select_segment_count"] if row["is_best"]]
