@@ -15,9 +15,10 @@ and subsamples are drawn by row key, so the result doesn't depend on how the row
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import islice
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.draws import DEFAULT_SEED, draw, draw_one_of
 from rxledger.operators.trees import NO_SPLIT, Tree, best_splits, histogram, sum_of_trees, to_bins
-from rxledger.runtime import materialize, run_together
+from rxledger.runtime import materialize, run_together, task_count
 
+# A histogram doubles in size with every level.
+MAX_DEPTH = 8
 MIN_ROWS_PER_TASK = 200_000
 MAX_ROWS_PER_TASK = 4_000_000
-ARROW_BATCHES_PER_BLOCK = 6
+ARROW_BATCHES_PER_BLOCK = 10
 # The cached residuals are brought up to date after this many trees; until then tasks apply the newer ones.
 TREES_PER_REFRESH = 16
 # No step of the reduction merges more histograms than this.
@@ -51,8 +54,8 @@ class BoostingSettings:
     overlap: bool = True
 
     def __post_init__(self):
-        if min(self.trees, self.depth) < 1 or not 2 <= self.max_bins <= NO_SPLIT:
-            raise ValueError(f"trees and depth must be positive, and max_bins from 2 to {NO_SPLIT}.")
+        if not (self.trees >= 1 and 1 <= self.depth <= MAX_DEPTH and 2 <= self.max_bins <= NO_SPLIT):
+            raise ValueError(f"trees must be positive, depth from 1 to {MAX_DEPTH} and max_bins from 2 to {NO_SPLIT}.")
         if not (0 < self.learning_rate <= 1 and 0 < self.subsample <= 1):
             raise ValueError("learning_rate and subsample must be above 0 and at most 1.")
 
@@ -106,12 +109,12 @@ class _Growth:
         self.growing = [Tree()]
 
     def work(self, cached_trees: int) -> tuple:
-        """What tasks need for a pass: trees yet to apply, growing trees, bin counts and the subsample limit."""
+        """What tasks need for a pass: trees yet to apply, growing trees, their subsamples and the bin counts."""
         finished = len(self.ensemble.trees)
         numbers = range(finished, finished + len(self.growing))
         multipliers = [np.random.SeedSequence([self.settings.seed, n]).generate_state(1) | 1 for n in numbers]
         limit = math.ceil(self.settings.subsample * 2**32) - 1
-        return self.ensemble.trees[cached_trees:], list(zip(self.growing, multipliers)), self.widths, limit
+        return self.ensemble.trees[cached_trees:], self.growing, multipliers, limit, self.widths
 
     def add_level(self, totals: np.ndarray) -> None:
         """Split the open nodes of all growing trees, finish the deepest, and start the next."""
@@ -188,7 +191,7 @@ def _blocks(rows: DataFrame, key: str, models: Mapping[int, _Growth], model_rows
     an RDD because it hands cached arrays to Python as they are, and needs no query planning each time.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(model_rows / MAX_ROWS_PER_TASK), min(math.ceil(model_rows / MIN_ROWS_PER_TASK), cores))
+    tasks = task_count(model_rows, cores, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
     slot = F.array_position(F.lit(list(models)), F.col("model")) - 1
     task = (slot * tasks + draw_one_of(tasks, key, "task", seed)).cast("int")
     scales = {model: (each.ensemble.edges, each.ensemble.base, each.unit) for model, each in models.items()}
@@ -223,16 +226,24 @@ def _residuals(blocks: RDD, models: Mapping[int, _Growth]) -> RDD:
 def _histograms(blocks: RDD, work: Mapping[int, tuple]) -> dict[int, np.ndarray]:
     """One pass: per model, the histogram of the open nodes of all its growing trees."""
 
-    def of_block(block: tuple) -> dict[int, np.ndarray]:
-        model, chance, bins, residual = block
-        unapplied, growing, widths, limit = work[model]
-        residual = residual - sum_of_trees(unapplied, bins)
-        # Multiplying by a tree's own odd number reshuffles the rows' 32-bit random numbers for that tree.
-        parts = [histogram(tree, bins, widths, residual, chance * odd <= limit) for tree, odd in growing]
-        return {model: np.concatenate(parts, axis=1)}
-
-    def merge(totals: dict, more: dict) -> dict:
-        return {**totals, **{model: totals.get(model, 0) + part for model, part in more.items()}}
-
-    levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), MERGE_FAN_IN)))
-    return blocks.map(of_block).treeReduce(merge, levels)
+    def sum_up(task: int, own_blocks: Iterator[tuple]) -> Iterable[tuple]:
+        sums = defaultdict(int)
+        for model, chance, bins, residual in own_blocks:
+            unapplied, growing, multipliers, limit, widths = work[model]
+            # Multiplying by a tree's own odd number reshuffles the rows' 32-bit random numbers for that tree.
+            subsamples = [chance * multiplier <= limit for multiplier in multipliers]
+            sums[task, model] += histogram(growing, subsamples, bins, widths, residual - sum_of_trees(unapplied, bins))
+        return sums.items()
+
+    def to_next_level(part: tuple) -> tuple:
+        (task, model), sums = part
+        return (task // MERGE_FAN_IN, model), sums
+
+    # Neighbouring tasks work on the same model. treeReduce would mix the models, and move several times as much.
+    parts = blocks.mapPartitionsWithIndex(sum_up)
+    while (tasks := parts.getNumPartitions()) > MERGE_FAN_IN:
+        parts = parts.map(to_next_level).reduceByKey(add, math.ceil(tasks / MERGE_FAN_IN), itemgetter(0))
+    totals = defaultdict(int)
+    for (_, model), sums in parts.collect():
+        totals[model] += sums
+    return totals

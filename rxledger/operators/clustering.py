@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.draws import DEFAULT_SEED
 from rxledger.operators.scaling import SCALED_FEATURES
-from rxledger.runtime import for_each, materialize
+from rxledger.runtime import for_each, materialize, task_count
 
 HIGH_VALUE = "High Value Writers"
 SPECIALTY_HIGH_COST = "Specialty High Cost"
 BRAND_PREFERRERS = "Brand Preferrers"
 LOW_ENGAGEMENT = "Low Engagement"
 
-PROFILES_PER_TASK = 100_000
-MAX_TASKS = 20_000
+MIN_PROFILES_PER_TASK = 20_000
+MAX_PROFILES_PER_TASK = 2_000_000
+USUAL_TASKS = 64
 MAX_ITERATIONS = 300
 # K-means stops once no center moves further than this, in standard deviations.
-TOLERANCE = 1e-3
+TOLERANCE = 0.005
 
 
 def squared_distances(centers: Sequence[Sequence[float]]) -> Column:
@@ -99,7 +100,7 @@ def fit_clusterings(
         raise ValueError("There are no prescribers to cluster.")
     # MLlib draws its starting points by partition and position. Laying the rows out by their key and number
     # alone makes a rerun find the same clusters, whatever the input files and the size of the cluster.
-    tasks = min(math.ceil(prescribers / PROFILES_PER_TASK), MAX_TASKS)
+    tasks = task_count(prescribers, USUAL_TASKS, MIN_PROFILES_PER_TASK, MAX_PROFILES_PER_TASK)
     ordered = scaled.repartition(tasks, "prescriber_npi").sortWithinPartitions("prescriber_npi")
     points = materialize(ordered.select(array_to_vector(F.array(*SCALED_FEATURES)).alias("features")))
 

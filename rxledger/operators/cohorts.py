@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.money import spend
+from rxledger.functions.money import spend, spend_cents
 from rxledger.functions.numbers import ratio
 from rxledger.operators.ranking import overall, share_of_total
 from rxledger.runtime import materialize
@@ -71,10 +71,10 @@ def specialty_cohort(curated: DataFrame) -> DataFrame:
 def state_cohort(curated: DataFrame) -> DataFrame:
     """Volume, penetration (claims per prescriber) and spend share of each state, against the median state."""
     located = curated.where(F.col("prescriber_state").isNotNull())
-    totals = located.groupBy("prescriber_state").agg(*_volume(F.count_distinct("prescriber_npi")))
-    states = materialize(totals)
+    volume = _volume(F.count_distinct("prescriber_npi"))
+    states = materialize(located.groupBy("prescriber_state").agg(*volume, spend_cents().alias("cents")))
     penetration = F.col("total_claims") / F.col("prescriber_count")
-    return share_of_total(states, "total_spend", "spend_share").withColumns(
+    return share_of_total(states, "cents", "spend_share").drop("cents").withColumns(
         {
             "claims_per_prescriber": penetration,
             "high_volume": F.col("total_claims") > overall(states, F.median("total_claims")),

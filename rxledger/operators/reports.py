@@ -23,6 +23,7 @@ from rxledger.functions.claims import cost_per_claim, drug_type
 from rxledger.functions.money import money_sum
 from rxledger.functions.numbers import exceeds, round_half_even
 from rxledger.operators.curation import coerce_numeric, filter_costed_claims
+from rxledger.operators.keys import join_on_key
 from rxledger.operators.ranking import sort_report, top_k
 from rxledger.schema import CURATED_NAMES
 
@@ -55,6 +56,16 @@ def _drugs() -> Column:
     return F.count_distinct("generic_name").alias("unique_drugs")
 
 
+def _rows_of_top(claims: DataFrame, totals: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The rows of the ``n`` groups that lead ``totals``, whose keys are all that is broadcast.
+
+    Nearly every row is a distinct pair of drug and prescriber, so counting each drug's prescribers would shuffle
+    the whole table. Plain sums hardly shuffle anything, and tell which few drugs are worth that count.
+    """
+    leaders = top_k(totals, "total_spend", keys, n).select(*keys)
+    return join_on_key(claims, F.broadcast(leaders), keys, "left_semi")
+
+
 def _weighted(
     claims: DataFrame,
     keys: Sequence[str],
@@ -75,7 +86,8 @@ def _weighted(
 def top_drugs_by_cost(claims: DataFrame, n: int = TOP_N) -> DataFrame:
     """The ``n`` drugs with the highest spend, branded and generic forms apart."""
     costed = filter_costed_claims(claims).withColumn("drug_type", drug_type())
-    return top_k(_weighted(costed, _DRUG, _prescribers("prescriber_count")), "total_spend", _DRUG, n)
+    leading = _rows_of_top(costed, _weighted(costed, _DRUG), _DRUG, n)
+    return top_k(_weighted(leading, _DRUG, _prescribers("prescriber_count")), "total_spend", _DRUG, n)
 
 
 def state_summary(claims: DataFrame) -> DataFrame:
@@ -111,7 +123,7 @@ def high_cost_outliers(claims: DataFrame, above: float = HIGH_COST_PER_CLAIM) ->
 
 
 def _row_mean(claims: DataFrame, keys: Sequence[str], *counts: Column) -> DataFrame:
-    rows = filter_costed_claims(claims).withColumn("drug_type", drug_type(ignore_white_space=True))
+    rows = filter_costed_claims(claims)
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
     return rows.groupBy(*keys).agg(
@@ -133,7 +145,8 @@ def _with_file_names(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def top_drugs_by_cost_rowmean(claims: DataFrame, n: int = TOP_N) -> DataFrame:
     """``top_drugs_by_cost`` by the row-mean rules."""
-    drugs = _row_mean(claims, _DRUG, _prescribers("prescriber_count"))
+    typed = claims.withColumn("drug_type", drug_type(ignore_white_space=True))
+    drugs = _row_mean(_rows_of_top(typed, _row_mean(typed, _DRUG), _DRUG, n), _DRUG, _prescribers("prescriber_count"))
     return _with_file_names(_to_cents(top_k(drugs, "total_spend", _DRUG, n)), _DRUG)
 
 
@@ -155,7 +168,8 @@ def specialty_analysis_rowmean(
 
 def brand_vs_generic_rowmean(claims: DataFrame) -> DataFrame:
     """``brand_vs_generic`` by the row-mean rules, brands first."""
-    return _to_cents(_row_mean(claims, _DRUG_TYPE, _drugs()).orderBy(*_DRUG_TYPE))
+    typed = claims.withColumn("drug_type", drug_type(ignore_white_space=True))
+    return _to_cents(_row_mean(typed, _DRUG_TYPE, _drugs()).orderBy(*_DRUG_TYPE))
 
 
 def high_cost_outliers_rowmean(claims: DataFrame, above: float = HIGH_COST_PER_CLAIM) -> DataFrame:

@@ -19,6 +19,7 @@ from rxledger.runtime import for_each, new_id, utc_now
 from rxledger.sources import files
 from rxledger.sources.deliveries import Delivery, current_deliveries
 from rxledger.sources.lake import Lake
+from rxledger.sources.raw_zone import LandingError, RawZone
 
 
 @dataclass(frozen=True)
@@ -55,9 +56,8 @@ class RunLog:
 
     def note(self, name: str, delivery: Delivery, status: str) -> dict:
         """Add an activity."""
-        entry = {"name": name, "data_year": delivery.data_year, "file_id": delivery.file_id}
+        entry = dict(name=name, data_year=delivery.data_year, file_id=delivery.file_id, status=status, duration_ms=0)
         self.activities.append(entry)
-        entry.update(status=status, duration_ms=0)
         return entry
 
     @contextmanager
@@ -84,6 +84,19 @@ def read_receipt(lake: Lake, year: int) -> Receipt | None:
     return Receipt(**document) if document else None
 
 
+def _is_landed(delivery: Delivery, zone: RawZone, sample_rows: int) -> bool:
+    """Whether an earlier run's copy can be used. One that has been damaged since loses its manifest."""
+    manifest = zone.manifest(delivery.data_year, sample=sample_rows > 0)
+    if manifest is None or (manifest.file_id, manifest.sample_rows) != (delivery.file_id, sample_rows):
+        return False
+    try:
+        zone.verify(manifest)
+    except LandingError:
+        zone.void_manifest(manifest.data_year, manifest.is_sample)
+        return False
+    return True
+
+
 def _load_year(claim_lines: DataFrame, delivery: Delivery, lake: Lake, sample_rows: int, log: RunLog) -> Receipt:
     year, is_sample = delivery.data_year, sample_rows > 0
     table = lake.curated(year)
@@ -94,8 +107,7 @@ def _load_year(claim_lines: DataFrame, delivery: Delivery, lake: Lake, sample_ro
             log.note(name, delivery, "skipped")
         return receipt
 
-    landed = lake.raw.manifest(year, is_sample)
-    if landed and (landed.file_id, landed.sample_rows) == (delivery.file_id, sample_rows):
+    if _is_landed(delivery, lake.raw, sample_rows):
         log.note("copy", delivery, "skipped")
     else:
         with log.activity("copy", delivery):

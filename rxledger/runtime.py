@@ -1,5 +1,6 @@
 """Helpers for jobs that take several Spark actions: shared storage, concurrency and small results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -58,6 +59,11 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
+def task_count(rows: int, preferred: int, min_rows: int, max_rows: int) -> int:
+    """``preferred``, unless that gives a task much fewer than ``min_rows`` or more than ``max_rows`` rows."""
+    return max(min(preferred, math.ceil(rows / min_rows)), math.ceil(rows / max_rows))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps at the same time, so that one's last tasks don't leave the cluster idle.
 

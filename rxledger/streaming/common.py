@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB lets state outgrow the heap. With a changelog, a commit uploads only what has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -35,16 +40,19 @@ class StreamedTable:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that triggers ``every`` interval, such as '1 minute', or with None ends once caught up.
 
-    Unless the session names a state store, state is kept in RocksDB, where it can outgrow the heap.
+    Unless the session says otherwise, state is kept in RocksDB, in one partition per core. The query takes a
+    copy of the settings when it starts, so the session is left as it was.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    configured = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, configured or _ROCKSDB)
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
-        if configured is None:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def first_arrivals(log: DataFrame, id_column: str) -> DataFrame:

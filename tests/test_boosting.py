@@ -83,7 +83,7 @@ def test_the_model_depends_on_the_seed_but_not_on_partitions_or_a_lost_cache(spa
 
     def lose_the_cache_before_each_pass(blocks, work):
         totals = histograms(blocks.unpersist(blocking=True), work)
-        drawn.append(totals[0][0, -1].sum() / 3)
+        drawn.append(totals[0][-1].real.sum() / 3)
         return totals
 
     monkeypatch.setattr(boosting, "_histograms", lose_the_cache_before_each_pass)

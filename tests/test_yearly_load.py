@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from rxledger.plans.curation import CountMismatch
+from rxledger.plans.landing import land_years
 from rxledger.plans.yearly_load import load_years, read_receipt
 from rxledger.sources.catalog import PartitionedTable
 from tests.builders import delivery, frame, line, lines
@@ -60,3 +61,12 @@ def test_a_trial_is_replaced_by_the_full_load_and_that_by_a_newer_delivery(lake)
     assert load(lake, years=[2020]) == [(1, 3, 2, 5.0)]
     assert load(lake, [*DELIVERIES, delivery(3, 2020, on_day=1)], years=[2020]) == [(3, 2, 2, 48.0)]
     assert {row.prescriber_state for row in lake.curated(2020).read().collect()} == {"CA", "TX"}
+
+
+def test_a_copy_that_was_lost_after_landing_is_made_again(spark, lake):
+    tables = frame(spark, "claim_files", DELIVERIES), frame(spark, "claim_lines", lines(TEXTS))
+    [manifest] = land_years(*tables, lake.raw, [2021])
+    for part in Path(manifest.landed_path).glob("part-*"):
+        part.unlink()
+    assert load(lake, years=[2021]) == [(2, 1, 1, 8.0)]
+    assert statuses(lake, 2021) == ["success"] * 3
