@@ -28,6 +28,7 @@ _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
     "--root": {"required": True, "help": "root folder of the raw zone and the stored tables"},
     "--database": {"default": Lake.database, "help": "catalog database of the stored tables"},
+    "--format": {"default": Lake.format, "choices": ["parquet", "orc"], "help": "file format of the stored tables"},
     "--year": {"type": int, "default": CLAIMS_YEAR, "help": "the year that the claims cover"},
     "--years": {"type": int, "nargs": "+", "help": "by default, all delivered years"},
     "--sample-rows": {"type": int, "default": 0, "help": "take only the first so many rows; 0 takes all"},
@@ -41,7 +42,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "a function of rxledger.queries"},
 }
-_LAKE = ("--root", "--database")
+_LAKE = ("--root", "--database", "--format")
 _STREAM = ("--tables", "--checkpoint", "--every", "--files-per-batch")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -56,7 +57,7 @@ def _command(name: str, *options: str) -> Callable[[Job], Job]:
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.root, args.database)
+    return Lake(spark, args.root, args.database, args.format)
 
 
 def _arriving(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
@@ -140,7 +141,7 @@ def _report_curated(spark: SparkSession, args: Arguments) -> list:
 def _report_landed(spark: SparkSession, args: Arguments) -> list:
     """Export the five row-mean reports straight from each year's landed CSV."""
     zone = _lake(spark, args).raw
-    landed = {year: zone.verified_path(year) for year in args.years or zone.years()}
+    landed = {year: zone.require(year).landed_path for year in args.years or zone.years()}
     return exports.export_file_reports(spark, landed, args.output)
 
 

@@ -13,7 +13,12 @@ from rxledger.functions.money import spend, spend_cents
 from rxledger.functions.numbers import ratio
 from rxledger.operators.ranking import overall, share_of_total
 from rxledger.runtime import materialize
+from rxledger.schema import CLAIM_KEY
 
+# The curated columns that profiles, cohorts and concentration are made from.
+STUDIED_COLUMNS = (
+    *CLAIM_KEY, "prescriber_state", "prescriber_specialty", "drug_type", "total_claims", "total_drug_cost",
+)
 NAME_COLUMNS = ("prescriber_last_name", "prescriber_first_name")
 
 

@@ -23,12 +23,14 @@ def latest_revisions(revisions: DataFrame, year: int, processed_at: str | None =
 
 
 def newer_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those of ``latest`` that are newer than the stored row of their key, or have no stored row.
+    """Those of the materialized ``latest`` that are newer than the stored row of their key, or have no stored row.
 
     Adds ``states``: the state that the revision puts the row in, and the one that it is in now.
     """
     version = F.struct(*REVISION_TYPES)
-    current = stored.select(
+    # An outer join can't broadcast its kept side, so the stored rows are first cut down to the revised keys.
+    revised = join_on_key(stored, broadcast_if_small(latest.select(*CLAIM_KEY)), CLAIM_KEY, "left_semi")
+    current = revised.select(
         *CLAIM_KEY, version.alias("stored_version"), F.col("prescriber_state").alias("stored_state")
     )
     is_new = F.col("stored_version").isNull()
@@ -38,9 +40,9 @@ def newer_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
     return newer.select(*latest.columns, F.array("prescriber_state", left_state).alias("states"))
 
 
-def apply_revisions(curated: DataFrame, latest: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """``curated`` with the rows of ``latest`` put in. ``keys`` are those of ``latest``, with a join hint."""
-    untouched = join_on_key(curated, latest if keys is None else keys, CLAIM_KEY, "left_anti")
+def apply_revisions(curated: DataFrame, latest: DataFrame) -> DataFrame:
+    """``curated`` with the rows of ``latest``, which should be materialized, put in or added."""
+    untouched = join_on_key(curated, broadcast_if_small(latest.select(*CLAIM_KEY)), CLAIM_KEY, "left_anti")
     return untouched.unionByName(latest, allowMissingColumns=True)
 
 

@@ -63,15 +63,15 @@ def compare_cluster_counts(
 ) -> list[Candidate]:
     """Cluster with each k and score all on the same sample. The best comes first, the smaller k on a tie."""
     clusterings = fit_clusterings(scaled, prescribers, ks)
-    scores = sampled_silhouettes(scaled, [each.cluster() for each in clusterings], sample_size)
+    scores = sampled_silhouettes(scaled, clusterings, sample_size)
     drawn, *means = scores.agg(F.count("*"), *(F.avg(F.col("silhouettes")[i]) for i in range(len(ks)))).first()
     candidates = [Candidate(clustering, mean, drawn) for clustering, mean in zip(clusterings, means)]
     return sorted(candidates, key=lambda each: (-each.silhouette, each.clustering.k))
 
 
-def sampled_silhouette(segmented: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def sampled_silhouette(segmented: DataFrame, clustering: Clustering, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """The silhouette of each prescriber in a sample of ``segment``'s rows, and the sample's mean."""
-    scores = sampled_silhouettes(segmented, [F.col("cluster")], sample_size)
+    scores = sampled_silhouettes(segmented, [clustering], sample_size)
     sample = materialize(
         scores.select(
             "prescriber_npi", F.col("clusters")[0].alias("cluster"), F.col("silhouettes")[0].alias("silhouette")

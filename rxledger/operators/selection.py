@@ -12,9 +12,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.runtime import materialize
+from rxledger.runtime import for_sketching, materialize
 
-# A rank this close to either end is read off a top-k, which sends at most so many values from each task.
+# The search ends with a top-k once few values are left and the rank is close to either end of them.
+TOP_K_VALUES = 1_000_000
 TOP_K_LIMIT = 5_000
 SKETCH_ACCURACY = 10_000
 
@@ -23,16 +24,16 @@ def _at_ranks(values: DataFrame, ranks: Sequence[int], count: int) -> list:
     """The ``value`` at each of a few close, rising ranks among the ``count`` rows of ``values``."""
     value = F.col("value")
     from_bottom, from_top = ranks[-1], count - ranks[0] + 1
-    if from_bottom <= min(from_top, TOP_K_LIMIT):
-        lowest = values.orderBy(value).take(from_bottom)
-        return [lowest[rank - 1].value for rank in ranks]
-    if from_top <= TOP_K_LIMIT:
+    if count <= TOP_K_VALUES and min(from_bottom, from_top) <= TOP_K_LIMIT:
+        if from_bottom <= from_top:
+            lowest = values.orderBy(value).take(from_bottom)
+            return [lowest[rank - 1].value for rank in ranks]
         highest = values.orderBy(value.desc()).take(from_top)
         return [highest[count - rank].value for rank in ranks]
 
     margin = 2 / SKETCH_ACCURACY
     shares = [max(0.0, ranks[0] / count - margin), min(1.0, ranks[-1] / count + margin)]
-    low, high = values.agg(F.percentile_approx(value, shares, SKETCH_ACCURACY)).first()[0]
+    low, high = for_sketching(values).agg(F.percentile_approx(value, shares, SKETCH_ACCURACY)).first()[0]
     # The bracket's ends are zones of their own, so a value that fills most of the table ends the search.
     zones = [
         (value < low, None),

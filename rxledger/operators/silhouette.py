@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import DEFAULT_SEED, draw
@@ -26,22 +26,30 @@ MIN_ROWS_PER_TASK = 1_000
 BLOCK_DISTANCES = 50_000
 
 
+def _uniform_sample(scaled: DataFrame, prescribers: int, size: int, seed: int) -> DataFrame:
+    """The ``size`` prescribers with the lowest random draws."""
+    if not 0 < size <= MAX_SAMPLE_SIZE:
+        raise ValueError(f"The sample size must be from 1 to {MAX_SAMPLE_SIZE}.")
+    chance = draw("prescriber_npi", "silhouette", seed)
+    # Twice as many as needed pass the filter. Without it, every task would send a whole sample to the top-k.
+    return scaled.where(chance < (2 * size + 100) / prescribers).orderBy(chance, "prescriber_npi").limit(size)
+
+
 def sampled_silhouettes(
-    scaled: DataFrame, clusterings: Sequence[Column], sample_size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
+    scaled: DataFrame, clusterings: Sequence[Clustering], sample_size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A uniform sample of prescribers, with arrays of their ``clusters`` and ``silhouettes`` per clustering.
 
-    Each distance is computed once for all clusterings.
+    Each distance is computed once for all clusterings, which must have been fitted on ``scaled``.
     """
-    if not 0 < sample_size <= MAX_SAMPLE_SIZE:
-        raise ValueError(f"The sample size must be from 1 to {MAX_SAMPLE_SIZE}.")
-    drawn = scaled.orderBy(draw("prescriber_npi", "silhouette", seed), "prescriber_npi").limit(sample_size)
-    arrays = {"point": F.array(*SCALED_FEATURES), "clusters": F.array(*clusterings)}
+    drawn = _uniform_sample(scaled, sum(clusterings[0].sizes), sample_size, seed)
+    arrays = {"point": F.array(*SCALED_FEATURES), "clusters": F.array(*(each.cluster() for each in clusterings))}
     sample = materialize(drawn.withColumns(arrays).select("prescriber_npi", *arrays))
-    table = sample.select("point", "clusters").toArrow()
+    table = sample.select(*arrays).toArrow()
     shared = scaled.sparkSession.sparkContext.broadcast([np.stack(column.to_numpy()) for column in table.columns])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Three-dimensional arrays run over prescribers, clusterings and clusters."""
         points, clusters = shared.value
         axes = np.ascontiguousarray(points.T)
         numbers = np.arange(clusters.max() + 1)
@@ -53,7 +61,7 @@ def sampled_silhouettes(
             return (np.sqrt(squares) @ weights).reshape(len(block), *sizes.shape)
 
         for batch in batches:
-            own_points, own_clusters = (np.stack(batch[name].to_numpy(False)) for name in ("point", "clusters"))
+            own_points, own_clusters = (np.array(batch[name].to_pylist()) for name in ("point", "clusters"))
             blocks = np.array_split(own_points, math.ceil(len(batch) * len(points) / BLOCK_DISTANCES))
             sums = np.concatenate([distance_sums(block) for block in blocks])
             is_own = own_clusters[:, :, None] == numbers

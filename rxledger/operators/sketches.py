@@ -8,7 +8,7 @@ from rxledger.functions.generators import once_per_dimension
 from rxledger.functions.money import money_sum, spend
 from rxledger.operators.curation import filter_costed_claims
 from rxledger.operators.ranking import overall
-from rxledger.runtime import materialize
+from rxledger.runtime import for_sketching, materialize
 
 # The relative standard error of a HyperLogLog++ count. Its registers have a fixed size, so Spark keeps a
 # hash aggregation where a variable-sized sketch would make it sort the rows.
@@ -19,7 +19,7 @@ QUANTILE_ACCURACY = 2_000
 
 def approx_prescriber_counts(claims: DataFrame) -> DataFrame:
     """Exact rows and spend, and estimated prescribers, of every drug, state and specialty, and overall."""
-    costed = filter_costed_claims(claims)
+    costed = for_sketching(filter_costed_claims(claims))
     measures = [
         F.count("*").alias("row_count"),
         money_sum("total_drug_cost").alias("total_spend"),
@@ -39,7 +39,7 @@ def approx_prescriber_counts(claims: DataFrame) -> DataFrame:
 def approx_cost_quantiles(claims: DataFrame) -> DataFrame:
     """Estimated median, 90th percentile and outlier cutoff of cost per claim, per drug and overall."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p995": 0.995}
-    costed = filter_costed_claims(claims)
+    costed = for_sketching(filter_costed_claims(claims))
     estimates = F.percentile_approx(cost_per_claim(), list(quantiles.values()), QUANTILE_ACCURACY)
     measures = [F.count("*").alias("row_count"), *(estimates[i].alias(q) for i, q in enumerate(quantiles))]
     named = costed.where(F.col("generic_name").isNotNull())
@@ -51,7 +51,7 @@ def approx_spend_deciles(curated: DataFrame) -> DataFrame:
     """Each prescriber's spend decile, 1 being the highest, from nine estimated cut points."""
     prescribers = materialize(curated.groupBy("prescriber_npi").agg(spend().alias("total_spend")))
     shares = [tenth / 10 for tenth in range(1, 10)]
-    cuts = overall(prescribers, F.percentile_approx("total_spend", shares, QUANTILE_ACCURACY))
+    cuts = overall(for_sketching(prescribers), F.percentile_approx("total_spend", shares, QUANTILE_ACCURACY))
     at_or_below = [(F.col("total_spend") <= F.col("cuts")[index]).cast("int") for index in range(len(shares))]
     deciles = prescribers.withColumn("cuts", cuts).withColumn("decile", sum(at_or_below, F.lit(1)))
     return deciles.drop("cuts").withColumn("is_top_fifth", F.col("decile") <= 2)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rxledger.operators.audit import removed_claims
 from rxledger.operators.curation import curate
 from rxledger.operators.selection import head_sample
-from rxledger.runtime import run_together
 from rxledger.sources import files
 from rxledger.sources.claim_csv import scan_typed_csv
 from rxledger.sources.lake import Lake
@@ -40,13 +39,9 @@ def check_count(table_name: str, found: int, curated: int) -> None:
         raise CountMismatch(f"{table_name} holds {found} rows, but {curated} were curated.")
 
 
-def _build(raw: DataFrame, position: str, lake: Lake, year: int) -> CurationSummary:
+def _store(curated: DataFrame, lake: Lake, year: int, input_rows: int, last_row_id: int | None) -> CurationSummary:
     table = lake.curated(year)
-    last_row = F.max("row_id") if "row_id" in raw.columns else F.lit(None)
-    # The input has a count of its own: one taken ahead of the shuffle would count retried tasks twice.
-    clean_rows, (input_rows, last_row_id) = run_together(
-        lake.spark, lambda: table.overwrite(curate(raw, year, position)), raw.agg(F.count("*"), last_row).first
-    )
+    clean_rows = table.overwrite(curated)
     output_rows = table.read().count()
     check_count(table.name, output_rows, clean_rows)
     summary = CurationSummary(
@@ -69,13 +64,17 @@ def curate_year(raw: DataFrame, lake: Lake, year: int, sample_rows: int = 0) ->
 
     For a trial, ``sample_rows`` takes only so many rows from the start of the file, before any cleaning.
     """
-    return _build(head_sample(raw, sample_rows, "row_id"), "row_id", lake, year)
+    taken = head_sample(raw, sample_rows, "row_id")
+    # This reads one column. A count observed ahead of the write's shuffle would include retried tasks twice.
+    input_rows, last_row_id = taken.agg(F.count("*"), F.max("row_id")).first()
+    return _store(curate(taken, year), lake, year, input_rows, last_row_id)
 
 
 def curate_landed_year(lake: Lake, year: int, sample: bool = False) -> CurationSummary:
     """``curate_year`` for the verified file, or its sample, in the year's slot of the raw zone."""
-    raw = scan_typed_csv(lake.spark, lake.raw.verified_path(year, sample), position="position")
-    return _build(raw, "position", lake, year)
+    manifest = lake.raw.require(year, sample)
+    raw = scan_typed_csv(lake.spark, manifest.landed_path, position="position")
+    return _store(curate(raw, year, "position"), lake, year, manifest.record_count, manifest.last_line_id)
 
 
 def quarantine_year(raw: DataFrame, lake: Lake, year: int) -> DataFrame:

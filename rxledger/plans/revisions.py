@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from rxledger.operators.cohorts import prescriber_profiles
 from rxledger.operators.curation import clean_claims
-from rxledger.operators.keys import broadcast_if_small, join_on_key
+from rxledger.operators.keys import broadcast_if_small
 from rxledger.operators.revisions import apply_revisions, ignored_revisions, latest_revisions, newer_revisions
 from rxledger.runtime import materialize, run_together
-from rxledger.schema import CLAIM_KEY
 from rxledger.sources.lake import Lake
 from rxledger.sources.results import append_new
 
@@ -31,17 +30,11 @@ def merge_revisions(revisions: DataFrame, lake: Lake, year: int) -> list[str | N
         lambda: append_new(ignored_revisions(revisions), lake.ignored_revisions_path(year), "revision_id"),
         table.recover,
     )
-
-    revised_rows = join_on_key(table.read(), broadcast_if_small(latest.select(*CLAIM_KEY)), CLAIM_KEY, "left_semi")
-    changes = materialize(newer_revisions(latest, revised_rows))
-    states, keys = run_together(
-        lake.spark,
-        lambda: _distinct_states(changes.select(F.explode("states"))),
-        lambda: broadcast_if_small(changes.select(*CLAIM_KEY)),
-    )
+    changes = materialize(newer_revisions(latest, table.read()))
+    states = _distinct_states(changes.select(F.explode("states")))
     if states:
         affected = table.read().where(table.in_partitions(states))
-        table.replace_partitions(apply_revisions(affected, changes.drop("states"), keys), states)
+        table.replace_partitions(apply_revisions(affected, changes.drop("states")), states)
     return states
 
 

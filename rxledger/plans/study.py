@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.operators.clustering import HIGH_VALUE
-from rxledger.operators.cohorts import prescriber_profiles, specialty_cohort, state_cohort
+from rxledger.operators.cohorts import STUDIED_COLUMNS, prescriber_profiles, specialty_cohort, state_cohort
 from rxledger.operators.concentration import drug_prescriber_concentration, spend_pareto, top_fraction_share
 from rxledger.operators.ranking import top_k
 from rxledger.operators.scaling import SCALED_FEATURES, fit_components
 from rxledger.operators.segments import CANDIDATE_KS, Candidate, Segmentation, compare_cluster_counts, standardize
 from rxledger.runtime import materialize, run_together
-from rxledger.schema import CLAIM_KEY
 from rxledger.sources import files
 from rxledger.sources.model_store import save_segmentation
 from rxledger.sources.report_csv import write_report
@@ -23,10 +22,6 @@ SUMMARY_SCHEMA = (
     "top_specialty_spend double, top_state string, top_state_share double"
 )
 
-_STUDIED_COLUMNS = (
-    *CLAIM_KEY, "prescriber_state", "prescriber_specialty", "drug_type", "total_claims", "total_drug_cost",
-)
-
 
 def segment_prescribers(
     curated: DataFrame, folder: str, ks: Sequence[int] = CANDIDATE_KS
@@ -57,7 +52,7 @@ def run_study(curated: DataFrame, folder: str, ks: Sequence[int] = CANDIDATE_KS)
 
     The claims are narrowed and materialized once; the study's independent parts then run side by side.
     """
-    claims = materialize(curated.select(*_STUDIED_COLUMNS))
+    claims = materialize(curated.select(*STUDIED_COLUMNS))
 
     def segments() -> dict:
         segmented, best = segment_prescribers(claims, folder, ks)

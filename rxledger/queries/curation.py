@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.claims import senior_claim_rate
 from rxledger.operators import audit, revisions
-from rxledger.operators.cohorts import cohort_totals
+from rxledger.operators.cohorts import STUDIED_COLUMNS, cohort_totals
 from rxledger.plans.curation import curate_year, quarantine_year
 from rxledger.plans.landing import SAMPLE_ROWS
 from rxledger.plans.revisions import merge_revisions, refresh_profiles, store_profiles
 from rxledger.queries.inputs import CLAIMS_YEAR, curated_claims, curated_lake, raw_claims
-from rxledger.runtime import small_frame
+from rxledger.runtime import materialize, small_frame
 from rxledger.schema import CLAIM_KEY
 from rxledger.sources.lake import Lake
 from rxledger.sources.tables import read_table
@@ -81,8 +81,8 @@ def merge_claim_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_prescriber_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the prescriber profiles, then recompute only those that the revisions touch."""
-    lake, curated = Lake.scratch(spark), curated_claims(spark, tables_dir)
-    revised = read_table(spark, tables_dir, "claim_revisions")
+    lake, revised = Lake.scratch(spark), read_table(spark, tables_dir, "claim_revisions")
+    curated = materialize(curated_claims(spark, tables_dir).select(*STUDIED_COLUMNS))
     store_profiles(curated, lake, CLAIMS_YEAR)
-    merged = revisions.apply_revisions(curated, revisions.latest_revisions(revised, CLAIMS_YEAR))
-    return refresh_profiles(merged, revised, lake, CLAIMS_YEAR)
+    latest = materialize(revisions.latest_revisions(revised, CLAIMS_YEAR).select(*STUDIED_COLUMNS))
+    return refresh_profiles(revisions.apply_revisions(curated, latest), revised, lake, CLAIMS_YEAR)

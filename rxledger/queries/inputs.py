@@ -1,6 +1,5 @@
 """The starting points that several queries share."""
 
-import hashlib
 import threading
 from collections.abc import Sequence
 
@@ -65,8 +64,7 @@ def curated_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_folder(spark: SparkSession, tables_dir: str) -> str:
     """Where this application keeps the cost model of these claims. Changed files get another folder."""
-    listing = sorted(files.data_files(spark, table_path(tables_dir, "raw_claims")))
-    return f"{shared_folder(spark)}/cost_model-{hashlib.sha256(repr(listing).encode()).hexdigest()[:16]}"
+    return f"{shared_folder(spark)}/cost_model-{files.fingerprint(spark, table_path(tables_dir, 'raw_claims'))}"
 
 
 def trained_model_folder(spark: SparkSession, tables_dir: str) -> str:

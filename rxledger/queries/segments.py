@@ -43,8 +43,8 @@ def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How clearly each of 10,000 random prescribers belongs to their own cluster."""
-    segmented, _ = segments.segment(_profiles(spark, tables_dir))
-    return segments.sampled_silhouette(segmented)
+    segmented, segmentation = segments.segment(_profiles(spark, tables_dir))
+    return segments.sampled_silhouette(segmented, segmentation.clustering)
 
 
 def cluster_separation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
+MAX_SKETCH_TASKS = 8_192
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -59,6 +60,11 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Read a very large scan in fewer, longer tasks. Each sends a sketch per group, and one task merges these."""
+    return df.coalesce(MAX_SKETCH_TASKS)
+
+
 def task_count(rows: int, preferred: int, min_rows: int, max_rows: int) -> int:
     """``preferred``, unless that gives a task much fewer than ``min_rows`` or more than ``max_rows`` rows."""
     return max(min(preferred, math.ceil(rows / min_rows)), math.ceil(rows / max_rows))

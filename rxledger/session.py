@@ -11,6 +11,7 @@ DEFAULT_SETTINGS = {
     # Adaptive execution sizes the shuffles, splits skewed joins and spreads large states over many files.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops the files of an intermediate result once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rxledger.runtime import utc_now
 from rxledger.schema import ddl
 from rxledger.sources import files
 
 
 def _sql_literal(value: object) -> str:
-    return "NULL" if value is None else "'" + re.sub(r"(['\\])", r"\\\1", str(value)) + "'"
+    # The brace is escaped so that Spark doesn't take ${...} for a variable.
+    return "NULL" if value is None else "'" + re.sub(r"(['\\{])", r"\\\1", str(value)) + "'"
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,13 @@ class PartitionedTable:
 
     def register(self) -> None:
         """Create the database and the table if absent, and list exactly the partitions that have a folder."""
-        if not files.exists(self.spark, self.path):
-            raise FileNotFoundError(f"There is no table at {self.path}.")
+        if not files.exists(self.spark, self._marker_path):
+            raise FileNotFoundError(f"There is no table at {self.path}, or the job that wrote it didn't finish.")
         location = files.qualified(self.spark, self.path)
         root = files.qualified(self.spark, self.root)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_literal(root)}")
         if self.spark.catalog.tableExists(self.name):
-            self._check_location(location)
+            self._check_location()
             known = self.spark.table(self.name).columns
             added = {column: kind for column, kind in self.columns.items() if column not in known}
             if added:
@@ -80,8 +82,11 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table and register it. Returns the number of rows handed to the writer."""
+        if self.spark.catalog.tableExists(self.name):
+            self._check_location()
         written = Observation()
         self._write(self._lay_out(rows).observe(written, F.count("*").alias("rows")), self.path, "static")
+        files.write_json(self.spark, self._marker_path, {"written_at": utc_now()})
         self.register()
         return written.get["rows"]
 
@@ -103,6 +108,10 @@ class PartitionedTable:
         if intent:
             self._publish(intent["staged"], intent["partitions"])
 
+    @property
+    def _marker_path(self) -> str:
+        return f"{self.path}/_written.json"
+
     @property
     def _intent_path(self) -> str:
         return f"{self.path}/_intent.json"
@@ -128,7 +137,8 @@ class PartitionedTable:
         writer = rows.write.format(self.format).partitionBy(self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).save(path)
 
-    def _check_location(self, location: str) -> None:
+    def _check_location(self) -> None:
+        location = files.qualified(self.spark, self.path)
         details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
         if files.qualified(self.spark, details["Location"]) != location:
             raise ValueError(f"{self.name} is registered at {details['Location']}, not at {location}.")

@@ -139,7 +139,7 @@ def write_lines(lines: DataFrame, header: str, path: str, keep_order: bool = Tru
     """Replace the folder ``path`` by files that hold ``line_text`` unchanged, each below ``header``.
 
     With ``keep_order`` the lines follow ``line_id`` through the numbered files; without it, nothing is
-    shuffled. Returns the ``line_totals`` and ``last_line_id`` of the lines that were handed to the writer.
+    shuffled. Returns the ``line_totals``, ``last_line_id`` and non-blank ``record_count`` of what was written.
     """
     # The row without text sorts first and brings about a file with a header even if there are no lines.
     opener = lines.sparkSession.sql("SELECT BIGINT(NULL) AS line_id, STRING(NULL) AS line_text")
@@ -147,10 +147,11 @@ def write_lines(lines: DataFrame, header: str, path: str, keep_order: bool = Tru
     if keep_order:
         rows = rows.orderBy("line_id")
     written = Observation()
+    records = F.count_if(~is_blank(F.col("line_text"))).alias("record_count")
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     # The text writer is used because the CSV writer would quote the lines again and drop the empty ones.
     (
-        rows.observe(written, *line_totals("line_text"), F.max("line_id").alias("last_line_id"))
+        rows.observe(written, *line_totals("line_text"), records, F.max("line_id").alias("last_line_id"))
         .select(F.when(starts_file, F.lit(header)).alias("header"), "line_text")
         .select(F.explode(F.array("header", "line_text")).alias("value"))
         .where(F.col("value").isNotNull())

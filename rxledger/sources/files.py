@@ -1,23 +1,16 @@
 """Listings and small JSON documents (manifests, summaries, run logs) on any Hadoop file system."""
 
+import hashlib
 import json
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from rxledger.runtime import new_id
 
 
-class DataFile(NamedTuple):
-    """One entry of a listing."""
-
-    path: str
-    size: int
-    modified: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -37,19 +30,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
-    """The files at or below ``path`` that Spark would read: those not hidden by a leading '_' or '.'."""
+def visible_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths in ``folder``, if it exists, except those that a leading '_' or '.' hides from Spark."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location) if system.exists(location) else ():
+        if not status.getPath().getName().startswith(("_", ".")):
+            yield status.getPath().toString()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short name for the file or folder at ``path`` that changes with its size or time of modification."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return
-    for status in system.listStatus(location):
-        entry = status.getPath().toString()
-        if entry.rpartition("/")[2].startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            yield from data_files(spark, entry)
-        else:
-            yield DataFile(entry, status.getLen(), status.getModificationTime())
+    size = system.getContentSummary(location).getLength()
+    modified = system.getFileStatus(location).getModificationTime()
+    return hashlib.sha256(f"{qualified(spark, path)} {size} {modified}".encode()).hexdigest()[:16]
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

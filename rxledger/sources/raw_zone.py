@@ -20,7 +20,7 @@ class LandingError(RuntimeError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """What was landed. Sizes count the header once, however many parts repeat it."""
+    """What was landed. Records are the lines that aren't blank. Sizes count the header once, not once per part."""
 
     data_year: int
     file_id: int
@@ -28,6 +28,7 @@ class Manifest:
     landed_path: str
     header: str
     line_count: int
+    record_count: int
     last_line_id: int | None
     checksum: int
     size_bytes: int
@@ -70,14 +71,15 @@ class RawZone:
 
     def years(self) -> list[int]:
         """The years whose whole file is landed and verified."""
-        documents = (files.read_json(self.spark, file.path) for file in files.data_files(self.spark, self._manifests))
+        documents = (files.read_json(self.spark, path) for path in files.visible_files(self.spark, self._manifests))
         return sorted(document["data_year"] for document in documents if document and not document["is_sample"])
 
-    def verified_path(self, year: int, sample: bool = False) -> str:
-        """``data_path``, provided that a manifest vouches for what lies there."""
-        if self.manifest(year, sample) is None:
+    def require(self, year: int, sample: bool = False) -> Manifest:
+        """The ``manifest`` of a file that has to be there."""
+        manifest = self.manifest(year, sample)
+        if manifest is None:
             raise LandingError(f"No verified file is landed at {self.data_path(year, sample)}.")
-        return self.data_path(year, sample)
+        return manifest
 
     def write_manifest(self, manifest: Manifest) -> None:
         """Record a verified landing."""
@@ -91,7 +93,7 @@ class RawZone:
 
     def read_lines(self, path: str) -> DataFrame:
         """Every line under ``path`` as a ``value``, blank lines and the header of each part included."""
-        if next(files.data_files(self.spark, path), None) is None:
+        if not any(files.visible_files(self.spark, path)):
             raise LandingError(f"Nothing is landed at {path}.")
         return self.spark.read.text(path, lineSep=LINE_FEED)
 

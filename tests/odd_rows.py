@@ -21,7 +21,7 @@ WORKED_CLAIMS = [
     claim("1005", "Beta", 5, None, "TX", None),
 ]
 
-_STATES = ["", "a/b", "é", "EX\t", "01", "o'", "x=%41", "ex\xa0"]
+_STATES = ["", "a/b", "é", "EX\t", "01", "o'${env:HOME}", "x=%41", "ex\xa0"]
 _NUMBERS = ["1d", "1e999", "Infinity", "+.5", "5.", " ", "0x1p3"]
 
 _CLAIMS = [

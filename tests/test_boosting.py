@@ -1,12 +1,16 @@
 """The distributed tree fitting, against a brute-force version that tries every split on the raw values."""
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from rxledger.operators import boosting
 from rxledger.operators.boosting import BoostingSettings, fit_ensembles
+from rxledger.operators.trees import Tree, histogram
 from rxledger.runtime import small_frame
 
 SCHEMA = "model int, id bigint, features array<double>, label double"
@@ -102,6 +106,11 @@ def test_many_distinct_values_are_binned_at_their_quantiles(spark):
     assert ensemble.importances == [0] and not predictions(spark, ensemble, x).any()
 
 
+def test_what_tasks_receive_loads_without_the_package(tmp_path):
+    load = "import pickle, sys; sys.modules['rxledger'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((histogram, Tree())), cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize("wrong", [{"trees": 0}, {"subsample": 0}, {"learning_rate": 2}, {"max_bins": 10**6}], ids=str)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):

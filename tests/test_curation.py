@@ -6,11 +6,13 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxledger.operators.audit import reconcile_counts
 from rxledger.operators.curation import curate
 from rxledger.plans.curation import curate_year, quarantine_year
 from rxledger.schema import CURATED_TYPES, RAW_COLUMNS
+from rxledger.sources.catalog import PartitionedTable
 from tests.builders import claim, frame, numbered
 from tests.compare import by, rows
 from tests.odd_rows import WORKED_CLAIMS
@@ -63,9 +65,18 @@ def test_a_table_of_the_same_name_elsewhere_is_not_taken_over(raw, lake, tmp_pat
     assert lake.curated(2023).read().count() == 7
 
 
-def test_opening_a_table_that_was_never_written_fails_clearly(lake):
-    with pytest.raises(FileNotFoundError, match="no table"):
-        lake.curated(1999).open()
+def test_a_table_whose_rewrite_failed_is_refused_until_it_is_written_again(raw, lake, monkeypatch):
+    def fail_in_the_writing_tasks(_table, curated):
+        return curated.withColumn("prescriber_city", F.raise_error(F.lit("stopped")).cast("string"))
+
+    curate_year(raw, lake, 2023)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(PartitionedTable, "_lay_out", fail_in_the_writing_tasks)
+        curate_year(raw, lake, 2023)
+    with pytest.raises(FileNotFoundError, match="didn't finish"):
+        lake.curated(2023).open()
+    curate_year(raw, lake, 2023)
+    assert lake.curated(2023).open().count() == 7
 
 
 def test_the_quarantine_holds_whole_raw_rows(raw, lake):

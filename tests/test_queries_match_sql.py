@@ -1,19 +1,85 @@
 """Every query whose result SQL can state returns what DuckDB makes of that SQL."""
 
-from importlib import import_module
-
 import pytest
 
-from rxledger.queries import all_queries
+from rxledger.queries import (
+    cohorts_sql,
+    cost_model_sql,
+    curation_sql,
+    deliveries_sql,
+    reports_sql,
+    requests_sql,
+    segments_sql,
+    streams_sql,
+)
 from rxledger.schema import INPUT_SCHEMAS
 from tests.builders import add_file
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import Results
 
 STATEMENTS = {
-    name: statement
-    for name, query in all_queries().items()
-    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+    "check_claim_files": deliveries_sql.CHECK_CLAIM_FILES,
+    "land_claim_files": deliveries_sql.LAND_CLAIM_FILES,
+    "land_claim_sample": deliveries_sql.LAND_CLAIM_SAMPLE,
+    "verify_landing": deliveries_sql.VERIFY_LANDING,
+    "scan_typed_csv": deliveries_sql.SCAN_TYPED_CSV,
+    "scan_header_csv": deliveries_sql.SCAN_HEADER_CSV,
+    "run_yearly_load": deliveries_sql.RUN_YEARLY_LOAD,
+    "curate_claim_files": deliveries_sql.CURATE_CLAIM_FILES,
+    "redelivery_changes": deliveries_sql.REDELIVERY_CHANGES,
+    "yearly_drug_trend": deliveries_sql.YEARLY_DRUG_TREND,
+    "curate_claims": curation_sql.CURATE_CLAIMS,
+    "curate_trial_run": curation_sql.CURATE_TRIAL_RUN,
+    "quarantine_claims": curation_sql.QUARANTINE_CLAIMS,
+    "reconcile_counts": curation_sql.RECONCILE_COUNTS,
+    "dedupe_spend_loss": curation_sql.DEDUPE_SPEND_LOSS,
+    "read_curated_state": curation_sql.READ_CURATED_STATE,
+    "senior_claim_rates": curation_sql.SENIOR_CLAIM_RATES,
+    "revision_impact": curation_sql.REVISION_IMPACT,
+    "merge_claim_revisions": curation_sql.MERGE_CLAIM_REVISIONS,
+    "refresh_prescriber_profiles": curation_sql.REFRESH_PRESCRIBER_PROFILES,
+    "top_drugs_by_cost": reports_sql.TOP_DRUGS_BY_COST,
+    "state_summary": reports_sql.STATE_SUMMARY,
+    "specialty_analysis": reports_sql.SPECIALTY_ANALYSIS,
+    "brand_vs_generic": reports_sql.BRAND_VS_GENERIC,
+    "high_cost_outliers": reports_sql.HIGH_COST_OUTLIERS,
+    "top_drugs_by_cost_rowmean": reports_sql.TOP_DRUGS_BY_COST_ROWMEAN,
+    "state_summary_costed": reports_sql.STATE_SUMMARY_COSTED,
+    "specialty_analysis_rowmean": reports_sql.SPECIALTY_ANALYSIS_ROWMEAN,
+    "brand_vs_generic_rowmean": reports_sql.BRAND_VS_GENERIC_ROWMEAN,
+    "high_cost_outliers_rowmean": reports_sql.HIGH_COST_OUTLIERS_ROWMEAN,
+    "export_spend_reports": reports_sql.EXPORT_SPEND_REPORTS,
+    "export_curated_reports": reports_sql.EXPORT_CURATED_REPORTS,
+    "export_yearly_reports": reports_sql.EXPORT_YEARLY_REPORTS,
+    "prescriber_profiles": cohorts_sql.PRESCRIBER_PROFILES,
+    "specialty_cohort": cohorts_sql.SPECIALTY_COHORT,
+    "state_cohort": cohorts_sql.STATE_COHORT,
+    "withheld_patients_by_state": cohorts_sql.WITHHELD_PATIENTS_BY_STATE,
+    "specialty_drug_mix": cohorts_sql.SPECIALTY_DRUG_MIX,
+    "brand_premium_by_drug": cohorts_sql.BRAND_PREMIUM_BY_DRUG,
+    "drug_prescriber_concentration": cohorts_sql.DRUG_PRESCRIBER_CONCENTRATION,
+    "drug_spend_pareto": cohorts_sql.DRUG_SPEND_PARETO,
+    "prescriber_spend_pareto": cohorts_sql.PRESCRIBER_SPEND_PARETO,
+    "top_prescriber_share": cohorts_sql.TOP_PRESCRIBER_SHARE,
+    "state_spend_concentration": cohorts_sql.STATE_SPEND_CONCENTRATION,
+    "top_prescribers_by_drug": cohorts_sql.TOP_PRESCRIBERS_BY_DRUG,
+    "standardize_profiles": segments_sql.STANDARDIZE_PROFILES,
+    "prepare_training_set": cost_model_sql.PREPARE_TRAINING_SET,
+    "target_stats": cost_model_sql.TARGET_STATS,
+    "category_codes": cost_model_sql.CATEGORY_CODES,
+    "validate_requests": requests_sql.VALIDATE_REQUESTS,
+    "explode_request_batches": requests_sql.EXPLODE_REQUEST_BATCHES,
+    "encode_requests": requests_sql.ENCODE_REQUESTS,
+    "unseen_request_names": requests_sql.UNSEEN_REQUEST_NAMES,
+    "score_requests": requests_sql.SCORE_REQUESTS,
+    "score_request_batches": requests_sql.SCORE_REQUEST_BATCHES,
+    "score_batch_items": requests_sql.SCORE_BATCH_ITEMS,
+    "stream_score_requests": streams_sql.STREAM_SCORE_REQUESTS,
+    "stream_score_batches": streams_sql.STREAM_SCORE_BATCHES,
+    "stream_drug_spend": streams_sql.STREAM_DRUG_SPEND,
+    "stream_request_outcomes": streams_sql.STREAM_REQUEST_OUTCOMES,
+    "stream_merge_revisions": streams_sql.STREAM_MERGE_REVISIONS,
+    "stream_load_deliveries": streams_sql.STREAM_LOAD_DELIVERIES,
 }
 WITHOUT_MODEL = [name for name in STATEMENTS if "score" not in name]
 

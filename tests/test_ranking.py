@@ -53,6 +53,10 @@ def test_head_sample_takes_the_lowest_positions_despite_gaps(spark):
     assert head_sample(df, 0, "position") is df
 
 
+def test_a_short_head_of_a_long_table_is_found_through_the_sketch(spark):
+    assert sorted(row.id for row in head_sample(spark.range(1_500_000), 3, "id").collect()) == [0, 1, 2]
+
+
 def test_running_totals_across_slices_with_a_hot_group_and_ties(tiny_partitions):
     rng = random.Random(3)
     records = [

@@ -275,7 +275,7 @@ def test_planted_clusters_are_found_and_a_sample_measures_them_among_itself(spar
     assert segmentation.clustering.sizes == [100] * 5 and not prescribers["z_spend_per_drug"].any()
     assert len(set(zip(prescribers["cluster"], planted[prescribers.index.astype(int)]))) == 5
 
-    sample = table(rows(segments.sampled_silhouette(found, sample_size=60)))
+    sample = table(rows(segments.sampled_silhouette(found, segmentation.clustering, sample_size=60)))
     expected = silhouettes(prescribers.loc[sample.index, SCALED].to_numpy(), sample["cluster"].to_numpy())
     assert len(sample) == 60 and list(sample["silhouette"]) == pytest.approx(expected)
 
@@ -283,7 +283,7 @@ def test_planted_clusters_are_found_and_a_sample_measures_them_among_itself(spar
 def test_identical_profiles_make_one_cluster_without_separation_or_variance(spark):
     found, segmentation = segments.segment(profiles_from(spark, [[0.1] * 5 + [None]] * 3))
     assert segmentation.clustering.names == [HIGH_VALUE]
-    assert [row["silhouette"] for row in rows(segments.sampled_silhouette(found))] == [0, 0, 0]
+    assert [row["silhouette"] for row in rows(segments.sampled_silhouette(found, segmentation.clustering))] == [0, 0, 0]
     assert fit_components(found).variance_ratios == [None, None]
 
 
