@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxledger.operators.boosting import BoostingSettings
 from rxledger.operators.cost_model import FOLDS
 from rxledger.operators.reports import ROW_MEAN_REPORTS, WEIGHTED_REPORTS
-from rxledger.plans import curation, exports, landing, revisions, scoring, study, training, yearly_load
+from rxledger.plans import curation, exports, intake, landing, revisions, scoring, study, training, yearly_load
 from rxledger.queries import all_queries
 from rxledger.queries.inputs import CLAIMS_YEAR, delivered_files, raw_claims, uncleaned_claims
 from rxledger.session import build_session
@@ -19,6 +19,7 @@ from rxledger.sources.lake import Lake
 from rxledger.sources.model_store import load_cost_model
 from rxledger.sources.tables import read_table, stream_table, table_path
 from rxledger.streaming import loads, totals
+from rxledger.streaming.common import StreamSettings
 from rxledger.streaming.scoring import answer_batch_stream, answer_request_stream
 
 Arguments = argparse.Namespace
@@ -26,6 +27,7 @@ Job = Callable[[SparkSession, Arguments], Any]
 
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
+    "--csv": {"required": True, "help": "a claims file with a header"},
     "--root": {"required": True, "help": "root folder of the raw zone and the stored tables"},
     "--database": {"default": Lake.database, "help": "catalog database of the stored tables"},
     "--format": {"default": Lake.format, "choices": ["parquet", "orc"], "help": "file format of the stored tables"},
@@ -39,6 +41,7 @@ _OPTIONS = {
     "--folds": {"type": int, "default": FOLDS, "help": "folds of the cross-validation; 0 skips it"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "trigger interval such as '1 minute'; by default, stop once caught up"},
+    "--remember-for": {"help": "how long to recognize copies of a call, such as '30 days'; by default, forever"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "a function of rxledger.queries"},
 }
@@ -64,10 +67,26 @@ def _arriving(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
     return stream_table(spark, args.tables, table, args.files_per_batch)
 
 
+def _stream_settings(args: Arguments) -> StreamSettings:
+    return StreamSettings(args.checkpoint, args.every, vars(args).get("remember_for"))
+
+
 def _tally(rows: DataFrame, outcome: str) -> dict[str, int]:
     return dict(rows.groupBy(outcome).count().collect())
 
 
+@_command("import", "--csv", "--tables")
+def _import(spark: SparkSession, args: Arguments) -> dict:
+    """Create the raw claims table from a CSV file."""
+    return {"rows": intake.import_claims(spark, args.csv, args.tables)}
+
+
+@_command("deliver", "--csv", "--tables", "--year")
+def _deliver(spark: SparkSession, args: Arguments) -> dict:
+    """Add a CSV file as a year's newest delivery."""
+    return {"file_id": intake.add_delivery(spark, args.csv, args.tables, args.year)}
+
+
 @_command("land", "--tables", *_LAKE, "--years", "--sample-rows")
 def _land(spark: SparkSession, args: Arguments) -> list:
     """Copy each year's current delivery, or a sample of it, to the raw zone."""
@@ -193,46 +212,46 @@ def _score_items(spark: SparkSession, args: Arguments) -> dict:
     return _tally(scoring.accepted_items(scoring.answer_batch_items(log, args.model, args.output)), "status")
 
 
-@_command("stream-requests", *_STREAM, "--model", "--output")
+@_command("stream-requests", *_STREAM, "--remember-for", "--model", "--output")
 def _stream_requests(spark: SparkSession, args: Arguments) -> None:
     """Answer single requests as they arrive."""
     log = _arriving(spark, args, "cost_requests")
-    answer_request_stream(log, args.model, args.output, args.checkpoint, args.every).query.awaitTermination()
+    answer_request_stream(log, args.model, args.output, _stream_settings(args)).query.awaitTermination()
 
 
-@_command("stream-items", *_STREAM, "--model", "--output")
+@_command("stream-items", *_STREAM, "--remember-for", "--model", "--output")
 def _stream_items(spark: SparkSession, args: Arguments) -> None:
     """Answer the items of batch calls as they arrive."""
     log = _arriving(spark, args, "cost_request_batches")
-    answer_batch_stream(log, args.model, args.output, args.checkpoint, args.every).query.awaitTermination()
+    answer_batch_stream(log, args.model, args.output, _stream_settings(args)).query.awaitTermination()
 
 
-@_command("stream-outcomes", *_STREAM, "--output")
+@_command("stream-outcomes", *_STREAM, "--remember-for", "--output")
 def _stream_outcomes(spark: SparkSession, args: Arguments) -> None:
     """Keep hourly counts of accepted and rejected requests."""
     log = _arriving(spark, args, "cost_requests")
-    totals.track_request_outcomes(log, args.output, args.checkpoint, args.every).query.awaitTermination()
+    totals.track_request_outcomes(log, args.output, _stream_settings(args)).query.awaitTermination()
 
 
 @_command("stream-spend", *_STREAM, "--output")
 def _stream_spend(spark: SparkSession, args: Arguments) -> None:
     """Keep running spend per drug."""
     raw = _arriving(spark, args, "raw_claims")
-    totals.track_drug_spend(raw, args.output, args.checkpoint, args.every).query.awaitTermination()
+    totals.track_drug_spend(raw, args.output, _stream_settings(args)).query.awaitTermination()
 
 
 @_command("stream-load", *_STREAM, *_LAKE)
 def _stream_load(spark: SparkSession, args: Arguments) -> None:
     """Load claims files as they are announced."""
     arrivals = _arriving(spark, args, "claim_files")
-    loads.load_arriving_files(arrivals, args.tables, _lake(spark, args), args.checkpoint, args.every).awaitTermination()
+    loads.load_arriving_files(arrivals, args.tables, _lake(spark, args), _stream_settings(args)).awaitTermination()
 
 
 @_command("stream-merge", *_STREAM, *_LAKE, "--year")
 def _stream_merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert claim revisions as they arrive."""
     arrivals, lake = _arriving(spark, args, "claim_revisions"), _lake(spark, args)
-    loads.merge_arriving_revisions(arrivals, lake, args.year, args.checkpoint, args.every).awaitTermination()
+    loads.merge_arriving_revisions(arrivals, lake, args.year, _stream_settings(args)).awaitTermination()
 
 
 @_command("query", "name", "--tables", "--output")

@@ -88,9 +88,7 @@ def backtest_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
-def conformal_bounds(
-    holdout: DataFrame, coverage: float = CONFORMAL_COVERAGE, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def conformal_bounds(holdout: DataFrame, coverage: float = CONFORMAL_COVERAGE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split-conformal bounds per drug type, beside the fixed band.
 
     A random half of the held-out rows sets the width; the other half shows how often the bounds hold.

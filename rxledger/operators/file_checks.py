@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.numbers import parse_decimal
 from rxledger.functions.text import is_blank, names_where
+from rxledger.operators.curation import clean_claims
 from rxledger.schema import CLAIM_COLUMNS, CLAIM_KEY, RAW_COLUMNS, RAW_MEASURES
 from rxledger.sources.claim_csv import BYTE_ORDER_MARK, split_lines
 from rxledger.sources.deliveries import Delivery, lines_of
@@ -88,21 +89,23 @@ def compare_with_landed(
     return totals.select(F.inline("deliveries")).withColumn("matches", matches)
 
 
-def curated_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys that were added, removed or changed between two versions of the yearly curated rows."""
+def curated_changes(raw: DataFrame, is_new: Column, position: str) -> DataFrame:
+    """The curated rows that differ between an old and a new delivery of each year, both of which are in ``raw``.
+
+    One aggregation picks each key's first row in either delivery, so it both deduplicates and matches them.
+    """
     keys = ["data_year", *CLAIM_KEY]
     compared = [name for name in CLAIM_COLUMNS if name not in keys]
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*keys).alias("key"), F.struct(*compared).alias(name))
-
+    sides = {"old": ~is_new, "new": is_new}
+    pairs = clean_claims(raw).groupBy(*keys).agg(
+        *(F.min_by(F.struct(*compared), F.when(own, F.col(position))).alias(side) for side, own in sides.items())
+    )
     before, after = F.col("old"), F.col("new")
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     in_both = before.isNotNull() & after.isNotNull()
     differing = {name: in_both & ~before[name].eqNullSafe(after[name]) for name in compared}
-    pairs = side(old, "old").join(side(new, "new"), "key", "full")
     return pairs.where(~before.eqNullSafe(after)).select(
-        "key.*",
+        *keys,
         change_type.alias("change_type"),
         names_where(differing).alias("changed_columns"),
         before["total_claims"].alias("old_claims"),

@@ -30,9 +30,7 @@ def share_of_total(df: DataFrame, value: str, name: str) -> DataFrame:
     return df.withColumn(name, F.try_divide(value, overall(df, F.sum(value))))
 
 
-def running_totals(
-    df: DataFrame, value: str, key: str, by: Sequence[str] = (), slices: int | None = None
-) -> DataFrame:
+def running_totals(df: DataFrame, value: str, key: str, by: Sequence[str] = (), slices: int | None = None) -> DataFrame:
     """Rank the rows of each ``by`` group by falling ``value``, then ``key``, and sum up to each rank.
 
     Adds ``rank``, ``running_total``, ``group_rows`` and ``group_total``. A plain window would sort a whole

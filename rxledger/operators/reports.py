@@ -157,9 +157,7 @@ def state_summary_costed(claims: DataFrame) -> DataFrame:
     return report.drop("avg_cost_per_claim").withColumnRenamed("prescriber_state", "state")
 
 
-def specialty_analysis_rowmean(
-    claims: DataFrame, above: float = HIGH_VOLUME_CLAIMS, n: int = TOP_N
-) -> DataFrame:
+def specialty_analysis_rowmean(claims: DataFrame, above: float = HIGH_VOLUME_CLAIMS, n: int = TOP_N) -> DataFrame:
     """``specialty_analysis`` by the row-mean rules."""
     specialties = _row_mean(filter_high_volume(claims, above), _SPECIALTY, _prescribers("prescriber_count"))
     report = _to_cents(top_k(specialties, "total_spend", _SPECIALTY, n))

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.predictions import BAND_WIDTH, fixed_band, quoted_cost
 from rxledger.operators.cost_model import CostModel
-from rxledger.operators.requests import (
-    MAX_BATCH_SIZE,
-    REQUEST_FIELDS,
-    explode_request_batches,
-    parse_batches,
-    validate_items,
-    validate_requests,
-)
+from rxledger.operators.requests import MAX_BATCH_SIZE, REQUEST_FIELDS, parse_batches, validate_items, validate_requests
 
 CONFIDENCE_NOTE = f"The bounds are a fixed {BAND_WIDTH:.0%} band around the prediction, not a confidence interval."
 
@@ -57,42 +50,45 @@ def score_requests(calls: DataFrame, model: CostModel, predicted_at: str | None
     )
 
 
-def score_batch_items(calls: DataFrame, model: CostModel, max_size: int = MAX_BATCH_SIZE) -> DataFrame:
-    """The rows of ``explode_request_batches`` with their answers. An invalid item fails alone."""
-    return _answer(explode_request_batches(calls, max_size), model).select(
+def score_items(items: DataFrame, model: CostModel) -> DataFrame:
+    """Answer the rows of ``explode_request_batches``, keeping their other columns. An invalid item fails alone."""
+    return _answer(items, model).select(
         "batch_id",
         "item_index",
         F.when(F.col("is_valid"), "success").otherwise("error").alias("status"),
         "errors",
         F.col("cost").alias("predicted_cost_per_claim"),
         "input",
-        "batch_status",
-        "rejected_body",
+        *items.drop("batch_id", "item_index", "is_valid", "errors", *REQUEST_FIELDS).columns,
     )
 
 
 def add_batch_counts(items: DataFrame) -> DataFrame:
-    """Repeat each batch's ``total``, ``succeeded`` and ``failed`` on its items, of which it has a bounded number."""
+    """Repeat each batch's ``total``, ``succeeded`` and ``failed`` on its items, of which it has a bounded number.
+
+    Every valid item can be scored, so this is done first, while the items are still partitioned by batch.
+    """
     batch = Window.partitionBy("batch_id")
-    total, succeeded = F.count("item_index").over(batch), F.count("input").over(batch)
+    total, succeeded = F.count("item_index").over(batch), F.count_if("is_valid").over(batch)
     counts = {"total": total, "succeeded": succeeded, "failed": total - succeeded}
     return items.withColumns({name: count.cast("int") for name, count in counts.items()})
 
 
-def score_whole_batches(calls: DataFrame, model: CostModel, max_size: int = MAX_BATCH_SIZE) -> DataFrame:
+def score_whole_batches(log: DataFrame, model: CostModel, max_size: int = MAX_BATCH_SIZE) -> DataFrame:
     """One response per batch: all its items scored, or none and the ``reason``.
 
     A single faulty item makes a batch 'invalid', which goes before 'too_large'. The items of an oversized
-    batch are therefore checked, but they are never gathered into a list.
+    batch are therefore checked, but they are never gathered. Copies of a call give equal items, so the one
+    shuffle that gathers the items also removes the copies.
     """
-    batches = parse_batches(calls).select("batch_id", F.array_size("items").alias("size"), "items")
+    batches = parse_batches(log).select("batch_id", F.array_size("items").alias("size"), "items")
     items = _answer(validate_items(batches), model)
     size, valid = F.col("size"), F.col("is_valid")
     result = F.struct(
         "item_index", F.lit("success").alias("status"), F.col("cost").alias("predicted_cost_per_claim"), "input"
     )
     answers = items.groupBy("batch_id", "size").agg(
-        F.sort_array(F.collect_list(F.when(valid & (size <= max_size), result))).alias("results"),
+        F.sort_array(F.collect_set(F.when(valid & (size <= max_size), result))).alias("results"),
         F.min(F.when(~valid & (size > 0), F.struct("item_index", "errors"))).alias("fault"),
     )
     faulty = F.col("fault").isNotNull()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.operators.requests import distinct_calls, explode_request_batches
-from rxledger.operators.scoring import add_batch_counts, score_batch_items, score_requests, score_whole_batches
+from rxledger.operators.scoring import add_batch_counts, score_items, score_requests, score_whole_batches
 from rxledger.sources.model_store import load_cost_model
 from rxledger.sources.results import write_by_outcome
 
@@ -22,15 +22,15 @@ def answer_requests(log: DataFrame, model_folder: str, folder: str) -> DataFrame
 def answer_batches(log: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Write one line of JSON per batch call: all its items scored, or the reason for rejecting it whole."""
     model = load_cost_model(log.sparkSession, model_folder)
-    responses = score_whole_batches(distinct_calls(log, "batch_id"), model)
+    responses = score_whole_batches(log, model)
     return write_by_outcome(responses, f"{folder}/batch_responses", "status", "json")
 
 
 def answer_batch_items(log: DataFrame, model_folder: str, folder: str) -> DataFrame:
     """Answer the items of batch calls one by one, and set malformed and oversized batches aside."""
     model = load_cost_model(log.sparkSession, model_folder)
-    items = add_batch_counts(score_batch_items(distinct_calls(log, "batch_id"), model))
-    return write_by_outcome(items, f"{folder}/item_responses", "batch_status")
+    items = add_batch_counts(explode_request_batches(distinct_calls(log, "batch_id")))
+    return write_by_outcome(score_items(items, model), f"{folder}/item_responses", "batch_status")
 
 
 def unpack_batches(log: DataFrame, folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The starting points that several queries share."""
 
 import threading
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from rxledger.plans.training import train_model
 from rxledger.runtime import shared_folder
 from rxledger.sources import files
 from rxledger.sources.claim_csv import parse_typed_lines
-from rxledger.sources.deliveries import Delivery, current_deliveries, lines_of
+from rxledger.sources.deliveries import current_deliveries, lines_of
 from rxledger.sources.lake import Lake
 from rxledger.sources.model_store import has_cost_model
 from rxledger.sources.tables import read_table, table_path
@@ -50,16 +49,11 @@ def delivered_files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return read_table(spark, tables_dir, "claim_files"), read_table(spark, tables_dir, "claim_lines")
 
 
-def curated_deliveries(claim_lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The curated rows of deliveries of different years, parsed straight from their lines."""
-    raw = parse_typed_lines(lines_of(claim_lines, deliveries))
-    return curate(raw, F.col("data_year"), "line_id", within=["data_year"])
-
-
 def curated_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated rows of every earlier year's current delivery."""
+    """The curated rows of every earlier year's current delivery, parsed straight from its lines."""
     claim_files, claim_lines = delivered_files(spark, tables_dir)
-    return curated_deliveries(claim_lines, current_deliveries(claim_files))
+    raw = parse_typed_lines(lines_of(claim_lines, current_deliveries(claim_files)))
+    return curate(raw, F.col("data_year"), "line_id", within=["data_year"])
 
 
 def model_folder(spark: SparkSession, tables_dir: str) -> str:

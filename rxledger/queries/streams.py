@@ -14,49 +14,50 @@ from rxledger.sources.deliveries import current_deliveries
 from rxledger.sources.lake import Lake
 from rxledger.sources.tables import read_table, stream_table
 from rxledger.streaming import loads, scoring, totals
+from rxledger.streaming.common import StreamSettings
 
 
-def _output_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
-    folder = new_folder(spark, "stream")
-    return f"{folder}/output", f"{folder}/checkpoint"
+def _from_the_start(spark: SparkSession) -> StreamSettings:
+    return StreamSettings(new_folder(spark, "progress"))
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer single requests as they arrive, each exactly once."""
     log, model = stream_table(spark, tables_dir, "cost_requests"), trained_model_folder(spark, tables_dir)
-    responses = scoring.answer_request_stream(log, model, *_output_and_checkpoint(spark))
+    responses = scoring.answer_request_stream(log, model, new_folder(spark, "stream"), _from_the_start(spark))
     return responses.await_rows().drop(*REJECTION_COLUMNS)
 
 
 def stream_score_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer the items of batch calls as they arrive, each exactly once."""
     log, model = stream_table(spark, tables_dir, "cost_request_batches"), trained_model_folder(spark, tables_dir)
-    return accepted_items(scoring.answer_batch_stream(log, model, *_output_and_checkpoint(spark)).await_rows())
+    items = scoring.answer_batch_stream(log, model, new_folder(spark, "stream"), _from_the_start(spark))
+    return accepted_items(items.await_rows())
 
 
 def stream_drug_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each drug's totals current while the claims are still coming in."""
     raw = stream_table(spark, tables_dir, "raw_claims")
-    return totals.track_drug_spend(raw, *_output_and_checkpoint(spark)).await_rows()
+    return totals.track_drug_spend(raw, new_folder(spark, "stream"), _from_the_start(spark)).await_rows()
 
 
 def stream_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep hourly counts of accepted requests, and of rejected ones by their first fault."""
     log = stream_table(spark, tables_dir, "cost_requests")
-    return totals.track_request_outcomes(log, *_output_and_checkpoint(spark)).await_rows()
+    return totals.track_request_outcomes(log, new_folder(spark, "stream"), _from_the_start(spark)).await_rows()
 
 
 def stream_merge_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the curated table, then upsert revisions into it as they arrive."""
     lake, revisions = curated_lake(spark, tables_dir), stream_table(spark, tables_dir, "claim_revisions")
-    loads.merge_arriving_revisions(revisions, lake, CLAIMS_YEAR, new_folder(spark, "stream")).awaitTermination()
+    loads.merge_arriving_revisions(revisions, lake, CLAIMS_YEAR, _from_the_start(spark)).awaitTermination()
     return lake.revised(CLAIMS_YEAR).read().drop("revised_at")
 
 
 def stream_load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load claims files as they are announced, and sum up the resulting tables by year and state."""
     lake, arrivals = Lake.scratch(spark), stream_table(spark, tables_dir, "claim_files")
-    loads.load_arriving_files(arrivals, tables_dir, lake, new_folder(spark, "stream")).awaitTermination()
+    loads.load_arriving_files(arrivals, tables_dir, lake, _from_the_start(spark)).awaitTermination()
     years = [delivery.data_year for delivery in current_deliveries(read_table(spark, tables_dir, "claim_files"))]
     tables = [
         lake.curated(year).read().withColumn("file_id", F.lit(read_receipt(lake, year).file_id)) for year in years

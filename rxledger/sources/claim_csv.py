@@ -34,8 +34,10 @@ ANALYSIS_COLUMNS = (
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LINE_FEED = "\n"
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION = 2**33 - 1
+
+def row_in_task() -> Column:
+    """A row's place in its task, from 0, which ``monotonically_increasing_id`` has in its lower 33 bits."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
 def header_names(header: str) -> list[str]:
@@ -86,10 +88,9 @@ def scan_typed_csv(
     reader = spark.read.schema(_text_schema(RAW_COLUMNS)).options(**CSV_OPTIONS)
     fields = reader.csv(path, header=True, enforceSchema=not check_header, lineSep=line_end)
     if position:
-        part_number = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).try_cast("int")
-        block = F.col("_metadata.file_block_start")
-        row = F.monotonically_increasing_id()
-        fields = fields.withColumn(position, F.struct(part_number.alias("part"), block, row.alias("row")))
+        part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).try_cast("int").alias("part")
+        split = F.col("_metadata.file_block_start").alias("split")
+        fields = fields.withColumn(position, F.struct(part, split, row_in_task().alias("row")))
     return _parse_measures(fields)
 
 
@@ -117,9 +118,7 @@ def parse_typed_lines(lines: DataFrame) -> DataFrame:
     return _parse_measures(fields.drop("line_text"))
 
 
-def parse_header_lines(
-    lines: DataFrame, header: str, missing_tokens: Sequence[str] = MISSING_TOKENS
-) -> DataFrame:
+def parse_header_lines(lines: DataFrame, header: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """``scan_header_csv`` for lines held in a ``line_text`` column. Other columns are kept."""
     layout = _layout(header)
     fields = split_lines(lines.where(~is_blank(F.col("line_text"))), layout)
@@ -148,11 +147,10 @@ def write_lines(lines: DataFrame, header: str, path: str, keep_order: bool = Tru
         rows = rows.orderBy("line_id")
     written = Observation()
     records = F.count_if(~is_blank(F.col("line_text"))).alias("record_count")
-    starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     # The text writer is used because the CSV writer would quote the lines again and drop the empty ones.
     (
         rows.observe(written, *line_totals("line_text"), records, F.max("line_id").alias("last_line_id"))
-        .select(F.when(starts_file, F.lit(header)).alias("header"), "line_text")
+        .select(F.when(row_in_task() == 0, F.lit(header)).alias("header"), "line_text")
         .select(F.explode(F.array("header", "line_text")).alias("value"))
         .where(F.col("value").isNotNull())
         .write.mode("overwrite")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.schema import INPUT_SCHEMAS
 
+BATCH_BYTES_PER_CORE = 2**30
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of input tables."""
@@ -17,12 +19,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of the files that appear in it."""
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a table as a stream of the files that appear in it. A backlog is worked off in several micro-batches."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A stream can't start from the plain path of a single file, but it can from a pattern that matches it.
     return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", table_path(folder, name)))

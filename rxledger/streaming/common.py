@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,19 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """Where a stream keeps its progress, and how it runs.
+
+    It triggers ``every`` interval, such as '1 minute', or with None ends once it has caught up. A stream of
+    calls recognizes a copy for ``remember_for`` after the call's first arrival, or with None forever.
+    """
+
+    checkpoint: str
+    every: str | None = None
+    remember_for: str | None = None
+
+
 @dataclass(frozen=True)
 class StreamedTable:
     """A running query and the Parquet table that it keeps."""
@@ -37,28 +51,27 @@ class StreamedTable:
         return self.read()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that triggers ``every`` interval, such as '1 minute', or with None ends once caught up.
+def start(spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
+    """Start a query.
 
     Unless the session says otherwise, state is kept in RocksDB, in one partition per core. The query takes a
     copy of the settings when it starts, so the session is left as it was.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
             spark.conf.set(name, defaults[name])
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", settings.checkpoint).trigger(**trigger).start()
     finally:
         for name in unset:
             spark.conf.unset(name)
 
 
-def first_arrivals(log: DataFrame, id_column: str) -> DataFrame:
-    """Pass on each call of a stream once.
+def first_arrivals(log: DataFrame, id_column: str, settings: StreamSettings) -> DataFrame:
+    """Pass on each call of a stream once. The state holds nothing but the ids.
 
-    A copy may arrive at any later time, so there is no watermark; the state holds nothing but the ids.
     Streaming deduplication shuffles every row it is given. Copies within an Arrow batch are therefore
     dropped first, or a retry storm of one call would all land in one task.
     """
@@ -68,4 +81,9 @@ def first_arrivals(log: DataFrame, id_column: str) -> DataFrame:
             _, firsts = np.unique(batch[id_column].to_numpy(zero_copy_only=False), return_index=True)
             yield batch.take(firsts)
 
-    return log.mapInArrow(thin_out, log.schema).dropDuplicates([id_column])
+    thinned = log.mapInArrow(thin_out, log.schema)
+    if settings.remember_for is None:
+        return thinned.dropDuplicates([id_column])
+    # The watermark follows the time of arrival, not of sending, so that no call is dropped for being late.
+    stamped = thinned.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", settings.remember_for)
+    return stamped.dropDuplicatesWithinWatermark([id_column]).drop("_arrived")

@@ -12,11 +12,11 @@ from rxledger.plans.yearly_load import load_deliveries
 from rxledger.sources.deliveries import current_deliveries
 from rxledger.sources.lake import Lake
 from rxledger.sources.tables import read_table
-from rxledger.streaming.common import start
+from rxledger.streaming.common import StreamSettings, start
 
 
 def load_arriving_files(
-    claim_files: DataFrame, tables_dir: str, lake: Lake, checkpoint: str, every: str | None = None
+    claim_files: DataFrame, tables_dir: str, lake: Lake, settings: StreamSettings
 ) -> StreamingQuery:
     """Load each delivery in the stream ``claim_files``, unless a newer one of its year is loaded.
 
@@ -27,15 +27,13 @@ def load_arriving_files(
         claim_lines = read_table(lake.spark, tables_dir, "claim_lines")
         load_deliveries(claim_lines, current_deliveries(arrivals), lake)
 
-    return start(lake.spark, claim_files.writeStream.foreachBatch(load), checkpoint, every)
+    return start(lake.spark, claim_files.writeStream.foreachBatch(load), settings)
 
 
-def merge_arriving_revisions(
-    revisions: DataFrame, lake: Lake, year: int, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def merge_arriving_revisions(revisions: DataFrame, lake: Lake, year: int, settings: StreamSettings) -> StreamingQuery:
     """Upsert a stream of revisions into a year's curated table."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         merge_revisions(batch, lake, year)
 
-    return start(lake.spark, revisions.writeStream.foreachBatch(merge), checkpoint, every)
+    return start(lake.spark, revisions.writeStream.foreachBatch(merge), settings)

@@ -6,30 +6,27 @@ with the deduplication every call is answered exactly once, also across restarts
 
 from pyspark.sql import DataFrame
 
-from rxledger.operators.scoring import score_batch_items, score_requests
+from rxledger.operators.requests import explode_request_batches
+from rxledger.operators.scoring import score_items, score_requests
 from rxledger.sources.model_store import load_cost_model
-from rxledger.streaming.common import StreamedTable, first_arrivals, start
+from rxledger.streaming.common import StreamedTable, StreamSettings, first_arrivals, start
 
 
-def _append(rows: DataFrame, outcome: str, output: str, checkpoint: str, every: str | None) -> StreamedTable:
+def _append(rows: DataFrame, outcome: str, output: str, settings: StreamSettings) -> StreamedTable:
     spark = rows.sparkSession
     writer = rows.writeStream.format("parquet").partitionBy(outcome).option("path", output)
-    return StreamedTable(start(spark, writer, checkpoint, every), spark, output, rows.schema)
+    return StreamedTable(start(spark, writer, settings), spark, output, rows.schema)
 
 
-def answer_request_stream(
-    log: DataFrame, model_folder: str, folder: str, checkpoint: str, every: str | None = None
-) -> StreamedTable:
+def answer_request_stream(log: DataFrame, model_folder: str, folder: str, settings: StreamSettings) -> StreamedTable:
     """Append a response per single request to a table in ``folder``. Rejected ones keep their faulty fields."""
     model = load_cost_model(log.sparkSession, model_folder)
-    responses = score_requests(first_arrivals(log, "request_id"), model)
-    return _append(responses, "status", f"{folder}/streamed_responses", checkpoint, every)
+    responses = score_requests(first_arrivals(log, "request_id", settings), model)
+    return _append(responses, "status", f"{folder}/streamed_responses", settings)
 
 
-def answer_batch_stream(
-    log: DataFrame, model_folder: str, folder: str, checkpoint: str, every: str | None = None
-) -> StreamedTable:
+def answer_batch_stream(log: DataFrame, model_folder: str, folder: str, settings: StreamSettings) -> StreamedTable:
     """Append a result per batch item to a table in ``folder``. Unusable batches are kept with the reason."""
     model = load_cost_model(log.sparkSession, model_folder)
-    items = score_batch_items(first_arrivals(log, "batch_id"), model)
-    return _append(items, "batch_status", f"{folder}/streamed_item_responses", checkpoint, every)
+    items = score_items(explode_request_batches(first_arrivals(log, "batch_id", settings)), model)
+    return _append(items, "batch_status", f"{folder}/streamed_item_responses", settings)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from rxledger.operators.curation import rename_columns
 from rxledger.operators.reports import drug_spend
 from rxledger.operators.requests import hourly_outcomes, request_outcomes
-from rxledger.streaming.common import StreamedTable, first_arrivals, start
+from rxledger.streaming.common import StreamedTable, StreamSettings, first_arrivals, start
 
 
-def _keep_totals(totals: DataFrame, output: str, checkpoint: str, every: str | None) -> StreamedTable:
+def _keep_totals(totals: DataFrame, output: str, settings: StreamSettings) -> StreamedTable:
     """Rewrite ``output`` from the aggregation's state after each micro-batch, so a replay changes nothing."""
 
     def store(snapshot: DataFrame, _batch_id: int) -> None:
@@ -16,18 +16,16 @@ def _keep_totals(totals: DataFrame, output: str, checkpoint: str, every: str | N
 
     spark = totals.sparkSession
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return StreamedTable(start(spark, writer, checkpoint, every), spark, output, totals.schema)
+    return StreamedTable(start(spark, writer, settings), spark, output, totals.schema)
 
 
-def track_drug_spend(raw: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamedTable:
+def track_drug_spend(raw: DataFrame, folder: str, settings: StreamSettings) -> StreamedTable:
     """Keep claims and spend per drug and drug type. The state has one row for each of these."""
-    return _keep_totals(drug_spend(rename_columns(raw)), f"{folder}/drug_spend", checkpoint, every)
+    return _keep_totals(drug_spend(rename_columns(raw)), f"{folder}/drug_spend", settings)
 
 
-def track_request_outcomes(
-    log: DataFrame, folder: str, checkpoint: str, every: str | None = None
-) -> StreamedTable:
+def track_request_outcomes(log: DataFrame, folder: str, settings: StreamSettings) -> StreamedTable:
     """Keep hourly counts of accepted and rejected requests. A late request counts in the hour it was sent."""
     # Bodies are judged ahead of the deduplication, so only ids, hours and outcomes are shuffled.
-    outcomes = first_arrivals(request_outcomes(log), "request_id")
-    return _keep_totals(hourly_outcomes(outcomes), f"{folder}/request_outcomes", checkpoint, every)
+    outcomes = first_arrivals(request_outcomes(log), "request_id", settings)
+    return _keep_totals(hourly_outcomes(outcomes), f"{folder}/request_outcomes", settings)

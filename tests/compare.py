@@ -1,7 +1,8 @@
 """Comparing results, and running the DuckDB statements."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -38,7 +39,7 @@ def run_sql(statement: str, tables_dir: str) -> list[dict]:
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
-    if isinstance(value, Mapping):
+    if isinstance(value, dict):
         return tuple(_plain(part) for _, part in sorted(value.items()))
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
@@ -61,9 +62,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ignore: Iterable[
     """Both hold the same rows in any order, in the columns of ``expected`` except those to ``ignore``."""
     assert len(actual) == len(expected)
     columns = [name for name in expected[0] if name not in ignore] if expected else []
-    sides = [
-        sorted((_plain([record[name] for name in columns]) for record in side), key=_sort_key)
-        for side in (actual, expected)
-    ]
-    for found, wanted in zip(*sides):
+    one, other = (Counter(_plain([row[name] for name in columns]) for row in side) for side in (actual, expected))
+    inexact = (sorted(rest.elements(), key=_sort_key) for rest in (one - other, other - one))
+    for found, wanted in zip(*inexact, strict=True):
         assert _same(found, wanted), f"{dict(zip(columns, found))} instead of {dict(zip(columns, wanted))}"

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from rxledger.operators import audit
 from rxledger.operators.keys import broadcast_if_small
+from rxledger.operators.requests import distinct_calls, explode_request_batches
+from rxledger.operators.scoring import add_batch_counts, score_items, score_whole_batches
 from rxledger.plans.curation import curate_year
 from rxledger.queries import all_queries
 from rxledger.runtime import run_together, shared_folder
 from rxledger.schema import RAW_TYPES
+from rxledger.sources.model_store import load_cost_model
+from rxledger.sources.tables import read_table
 from tests.builders import claim, frame, numbered
 
 
@@ -66,6 +70,17 @@ def test_text_is_parsed_once(plan_of, name, parser):
     assert plan_of(name).count(parser) == 1
 
 
+def test_batches_are_answered_with_one_shuffle(spark, tables_dir, price_list_model):
+    log, model = read_table(spark, tables_dir, "cost_request_batches"), load_cost_model(spark, price_list_model)
+    items = add_batch_counts(explode_request_batches(distinct_calls(log, "batch_id")))
+    for answers in (score_whole_batches(log, model), score_items(items, model)):
+        assert plan(answers).count("Exchange hashpartitioning") == 1
+
+
+def test_deliveries_are_compared_with_one_shuffle(plan_of):
+    assert plan_of("redelivery_changes").count("Exchange") == 1
+
+
 def test_one_state_is_read_without_the_others(spark, lake):
     curate_year(frame(spark, "raw_claims", numbered([claim("1"), claim("2", state="NY")])), lake, 2023)
     text = plan(lake.curated(2023).read().where(F.col("prescriber_state") == "NY"))

@@ -11,6 +11,7 @@ from rxledger.plans.yearly_load import read_receipt
 from rxledger.queries import streams_sql
 from rxledger.sources.model_store import ModelNotFound
 from rxledger.sources.tables import read_table, stream_table
+from rxledger.streaming.common import StreamSettings
 from rxledger.streaming.loads import load_arriving_files, merge_arriving_revisions
 from rxledger.streaming.scoring import answer_batch_stream, answer_request_stream
 from rxledger.streaming.totals import track_drug_spend, track_request_outcomes
@@ -28,12 +29,13 @@ def run_in_waves(spark, tmp_path) -> Callable:
 
     def run(table: str, waves: list[list[dict]], job: Callable):
         checkpoint = tmp_path / "checkpoint"
+        settings = StreamSettings(str(checkpoint))
         for wave in waves:
             for commit in sorted(checkpoint.glob("commits/[0-9]*"))[-1:]:
                 commit.unlink()
                 commit.with_name(f".{commit.name}.crc").unlink()
             add_file(tmp_path, table, wave)
-            outcome = job(stream_table(spark, str(tmp_path), table, files_per_batch=1), str(checkpoint))
+            outcome = job(stream_table(spark, str(tmp_path), table, files_per_batch=1), settings)
         assert len(list(checkpoint.glob("commits/[0-9]*"))) == len(waves)
         return outcome
 
@@ -41,8 +43,8 @@ def run_in_waves(spark, tmp_path) -> Callable:
 
 
 def test_each_request_is_answered_exactly_once(run_in_waves, price_list_model, tmp_path):
-    def job(log, checkpoint):
-        return answer_request_stream(log, price_list_model, str(tmp_path / "out"), checkpoint).await_rows()
+    def job(log, settings):
+        return answer_request_stream(log, price_list_model, str(tmp_path / "out"), settings).await_rows()
 
     responses = by("request_id", rows(run_in_waves("cost_requests", REQUEST_WAVES, job)))
     answers = {key: row["predicted_cost_per_claim"] or row["errors"] for key, row in responses.items()}
@@ -51,8 +53,8 @@ def test_each_request_is_answered_exactly_once(run_in_waves, price_list_model, t
 
 
 def test_each_batch_item_is_answered_exactly_once(run_in_waves, price_list_model, tmp_path):
-    def job(log, checkpoint):
-        return answer_batch_stream(log, price_list_model, str(tmp_path / "out"), checkpoint).await_rows()
+    def job(log, settings):
+        return answer_batch_stream(log, price_list_model, str(tmp_path / "out"), settings).await_rows()
 
     batches = calls("batch_id", [{"requests": [request(), request(), 5]}, "{", {"requests": [request()] * 101}])
     stored = run_in_waves("cost_request_batches", [batches[:2], batches * 2], job)
@@ -70,21 +72,32 @@ def test_a_scoring_stream_does_not_start_without_a_model(spark, tmp_path):
     add_file(tmp_path, "cost_requests", REQUESTS)
     log = stream_table(spark, str(tmp_path), "cost_requests")
     with pytest.raises(ModelNotFound):
-        answer_request_stream(log, str(tmp_path / "model"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        answer_request_stream(log, str(tmp_path / "model"), str(tmp_path / "out"), StreamSettings(str(tmp_path)))
 
 
 def test_outcomes_count_late_requests_in_their_own_hour_and_copies_once(run_in_waves, tmp_path):
-    def job(log, checkpoint):
-        return track_request_outcomes(log, str(tmp_path / "out"), checkpoint).await_rows()
+    def job(log, settings):
+        return track_request_outcomes(log, str(tmp_path / "out"), settings).await_rows()
 
     counts = rows(run_in_waves("cost_requests", REQUEST_WAVES, job))
     assert sum(row["request_count"] for row in counts) == 6
     assert_same_rows(counts, run_sql(streams_sql.STREAM_REQUEST_OUTCOMES, str(tmp_path)))
 
 
+def test_a_limited_memory_forgets_old_ids_but_drops_no_late_call(spark, tmp_path):
+    settings = StreamSettings(str(tmp_path / "checkpoint"), remember_for="1 millisecond")
+    for number in range(4):
+        add_file(tmp_path, "cost_requests", [{**REQUESTS[0], "request_id": number, "sent_at": day(-99 * number)}] * 2)
+    log = stream_table(spark, str(tmp_path), "cost_requests", files_per_batch=1)
+    counts = track_request_outcomes(log, str(tmp_path / "out"), settings)
+    assert [row["request_count"] for row in rows(counts.await_rows())] == [1] * 4
+    state = {operator.operatorName: operator.numRowsTotal for operator in counts.query.lastProgress.stateOperators}
+    assert state["dedupeWithinWatermark"] < 4
+
+
 def test_drug_totals_count_no_row_twice(run_in_waves, tmp_path):
-    def job(raw, checkpoint):
-        return track_drug_spend(raw, str(tmp_path / "out"), checkpoint).await_rows()
+    def job(raw, settings):
+        return track_drug_spend(raw, str(tmp_path / "out"), settings).await_rows()
 
     claims = numbered([claim(), claim(drug=None), claim(cost=None), claim(), claim(claims=1, cost=2e5)])
     totals = rows(run_in_waves("raw_claims", [claims[:3], claims[3:]], job))
@@ -93,8 +106,8 @@ def test_drug_totals_count_no_row_twice(run_in_waves, tmp_path):
 
 
 def test_a_late_revision_does_not_undo_a_newer_one(spark, run_in_waves, lake, tmp_path):
-    def job(revisions, checkpoint):
-        merge_arriving_revisions(revisions, lake, 2023, checkpoint).awaitTermination()
+    def job(revisions, settings):
+        merge_arriving_revisions(revisions, lake, 2023, settings).awaitTermination()
 
     add_file(tmp_path, "raw_claims", numbered([claim("1"), claim("2", None, state="NY")]))
     curate_year(read_table(spark, str(tmp_path), "raw_claims"), lake, 2023)
@@ -110,8 +123,8 @@ def test_a_late_revision_does_not_undo_a_newer_one(spark, run_in_waves, lake, tm
 
 
 def test_an_older_delivery_is_skipped_and_a_newer_one_replaces_its_year(run_in_waves, lake, tmp_path):
-    def job(arrivals, checkpoint):
-        load_arriving_files(arrivals, str(tmp_path), lake, checkpoint).awaitTermination()
+    def job(arrivals, settings):
+        load_arriving_files(arrivals, str(tmp_path), lake, settings).awaitTermination()
 
     add_file(tmp_path, "claim_lines", lines({file_id: [line(state=f"S{file_id}")] for file_id in range(1, 5)}))
     first = [delivery(1, 2020, on_day=5), delivery(2, 2021, on_day=1)]
