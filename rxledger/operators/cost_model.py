@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from rxledger.functions.draws import draw_one_of
 from rxledger.operators.boosting import BoostingSettings, Ensemble, fit_ensembles, predict_with
 from rxledger.operators.features import FEATURES, TARGET, category_codes, encode
-from rxledger.operators.keys import broadcast_if_small
 from rxledger.runtime import materialize, small_frame
 
 FOLDS = 5
@@ -19,7 +18,7 @@ _FINAL = -1
 
 @dataclass(frozen=True)
 class CostModel:
-    """A fitted model. Its ``code_book`` carries the join hint that suits its size."""
+    """A fitted model: the codes of the categories that it has seen, its trees, and what is known about it."""
 
     code_book: DataFrame
     ensemble: Ensemble
@@ -65,7 +64,7 @@ def fit_cost_model(
     numbers = [_FINAL] * final + list(range(folds))
     folded = train.withColumn("fold", draw_one_of(max(folds, 1), "row_id", "fold", settings.seed))
     copies = folded.withColumn("model", F.explode(F.lit(numbers))).where(F.col("model") != F.col("fold"))
-    code_books = broadcast_if_small(materialize(category_codes(copies, by=["model"])))
+    code_books = materialize(category_codes(copies, by=["model"]))
     encoded = encode(copies, code_books, by=["model"]).withColumnRenamed(TARGET, "label")
     ensembles = fit_ensembles(encoded.select("model", "row_id", "features", "label"), "row_id", settings)
     if len(ensembles) < len(numbers):

@@ -9,7 +9,9 @@ from rxledger.functions.claims import cost_per_claim, drug_type
 from rxledger.functions.draws import DEFAULT_SEED, draw
 from rxledger.functions.text import names_where
 from rxledger.operators.curation import filter_costed_claims
+from rxledger.operators.keys import broadcast_if_small
 from rxledger.operators.selection import exact_quantile
+from rxledger.runtime import for_each
 
 CATEGORICAL_FEATURES = ("state", "specialty", "drug_type", "drug_name")
 NUMERICAL_FEATURES = ("total_claims", "total_beneficiaries")
@@ -82,13 +84,16 @@ def category_codes(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def encode(df: DataFrame, code_book: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``features``, an array of the four codes (-1 for a value without one) and the two numbers.
 
-    The code book is joined, so it may be of any size; pass it through ``broadcast_if_small`` first.
+    The code book, which should be materialized, may be of any size: each feature's part is measured and joined.
     """
+
+    def codes_of(name: str) -> DataFrame:
+        entries = code_book.where(F.col("feature") == name).select(*by, "category", "code")
+        return broadcast_if_small(entries.withColumnsRenamed({"category": name, "code": f"_{name}_code"}))
+
     coded = df
-    for name in CATEGORICAL_FEATURES:
-        entries = code_book.where(F.col("feature") == name)
-        codes = entries.select(*by, F.col("category").alias(name), F.col("code").alias(f"_{name}_code"))
-        coded = coded.join(codes, [*by, name], "left")
+    for name, entries in zip(CATEGORICAL_FEATURES, for_each(df.sparkSession, codes_of, CATEGORICAL_FEATURES)):
+        coded = coded.join(entries, [*by, name], "left")
     codes = [F.coalesce(f"_{name}_code", F.lit(UNSEEN_CODE)) for name in CATEGORICAL_FEATURES]
     return coded.select(*df.columns, F.array(*codes, *NUMERICAL_FEATURES).alias("features"))
 

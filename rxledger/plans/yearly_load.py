@@ -4,10 +4,8 @@ A step leaves its record only once it has succeeded: the copy its manifest, the
 the table's folder, which goes when the table is overwritten. A new run skips what these records vouch for.
 """
 
-import time
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +13,12 @@ from pyspark.sql import functions as F
 from rxledger.functions.money import spend
 from rxledger.plans.curation import check_count, curate_landed_year
 from rxledger.plans.landing import land
-from rxledger.runtime import for_each, new_id, utc_now
+from rxledger.runtime import for_each
 from rxledger.sources import files
 from rxledger.sources.deliveries import Delivery, current_deliveries
 from rxledger.sources.lake import Lake
 from rxledger.sources.raw_zone import LandingError, RawZone
+from rxledger.sources.run_log import RunLog
 
 
 @dataclass(frozen=True)
@@ -44,36 +43,6 @@ class Receipt:
         return loaded > delivery.recency or (loaded == delivery.recency and self.sample_rows == sample_rows)
 
 
-@dataclass
-class RunLog:
-    """The parameters of one run, and the outcome and duration of each of its activities."""
-
-    parameters: dict
-    run_id: str = field(default_factory=new_id)
-    triggered_at: str = field(default_factory=utc_now)
-    status: str = "running"
-    activities: list[dict] = field(default_factory=list)
-
-    def note(self, name: str, delivery: Delivery, status: str) -> dict:
-        """Add an activity."""
-        entry = dict(name=name, data_year=delivery.data_year, file_id=delivery.file_id, status=status, duration_ms=0)
-        self.activities.append(entry)
-        return entry
-
-    @contextmanager
-    def activity(self, name: str, delivery: Delivery) -> Iterator[None]:
-        """Time the block and record how it ends."""
-        entry, started = self.note(name, delivery, "running"), time.monotonic()
-        try:
-            yield
-            entry.update(status="success")
-        except Exception as error:
-            entry.update(status="failed", error=str(error))
-            raise
-        finally:
-            entry.update(duration_ms=round((time.monotonic() - started) * 1000))
-
-
 def _receipt_path(lake: Lake, year: int) -> str:
     return f"{lake.curated(year).path}/_receipt.json"
 
@@ -99,22 +68,22 @@ def _is_landed(delivery: Delivery, zone: RawZone, sample_rows: int) -> bool:
 
 def _load_year(claim_lines: DataFrame, delivery: Delivery, lake: Lake, sample_rows: int, log: RunLog) -> Receipt:
     year, is_sample = delivery.data_year, sample_rows > 0
-    table = lake.curated(year)
+    table, subject = lake.curated(year), {"data_year": year, "file_id": delivery.file_id}
     receipt = read_receipt(lake, year)
     if receipt and receipt.covers(delivery, sample_rows):
         table.register()
         for name in ("copy", "transform", "validate"):
-            log.note(name, delivery, "skipped")
+            log.skip(name, **subject)
         return receipt
 
     if _is_landed(delivery, lake.raw, sample_rows):
-        log.note("copy", delivery, "skipped")
+        log.skip("copy", **subject)
     else:
-        with log.activity("copy", delivery):
+        with log.activity("copy", **subject):
             land(claim_lines, delivery, lake.raw, sample_rows)
-    with log.activity("transform", delivery):
+    with log.activity("transform", **subject):
         summary = curate_landed_year(lake, year, is_sample)
-    with log.activity("validate", delivery):
+    with log.activity("validate", **subject):
         output_rows, total_spend = table.read().agg(F.count("*"), spend()).first()
         check_count(table.name, output_rows, summary.clean_rows)
         receipt = Receipt(
@@ -141,22 +110,10 @@ def load_deliveries(
 
     A year that fails doesn't stop the others; its error is raised when they are done.
     """
-    log = RunLog({"years": [delivery.data_year for delivery in deliveries], "sample_rows": sample_rows})
-    started = time.monotonic()
-
-    def save_log(status: str) -> None:
-        log.status = status
-        document = {**asdict(log), "duration_ms": round((time.monotonic() - started) * 1000)}
-        files.write_json(lake.spark, lake.log_path(log.run_id), document)
-
-    save_log("running")
-    try:
-        receipts = for_each(lake.spark, lambda each: _load_year(claim_lines, each, lake, sample_rows, log), deliveries)
-    except Exception:
-        save_log("failed")
-        raise
-    save_log("success")
-    return receipts
+    parameters = {"years": [delivery.data_year for delivery in deliveries], "sample_rows": sample_rows}
+    log = RunLog(lake.spark, lake.logs_path, "load", parameters)
+    with log.run():
+        return for_each(lake.spark, lambda each: _load_year(claim_lines, each, lake, sample_rows, log), deliveries)
 
 
 def load_years(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import requests
 from rxledger.operators.features import category_codes, encode, training_set, unseen_categories, unseen_features
-from rxledger.operators.keys import broadcast_if_small
 from rxledger.operators.scoring import REJECTION_COLUMNS
 from rxledger.plans.scoring import (
     accepted_items,
@@ -37,8 +36,7 @@ def encode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid request as the six numbers that a model sees, and which of its names have no code."""
     code_book = materialize(category_codes(training_set(uncleaned_claims(spark, tables_dir))))
     valid = validate_requests(spark, tables_dir).where("is_valid")
-    encoded = encode(valid, broadcast_if_small(code_book))
-    return encoded.select("request_id", "features", unseen_features().alias("unseen"))
+    return encode(valid, code_book).select("request_id", "features", unseen_features().alias("unseen"))
 
 
 def unseen_request_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ class PartitionedTable:
         if not files.exists(self.spark, self._marker_path):
             raise FileNotFoundError(f"There is no table at {self.path}, or the job that wrote it didn't finish.")
         location = files.qualified(self.spark, self.path)
-        root = files.qualified(self.spark, self.root)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_literal(root)}")
+        # Dropping a database deletes its folder, so it gets one that holds no data.
+        home = files.qualified(self.spark, f"{self.root}/catalog/{self.database}.db")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_literal(home)}")
         if self.spark.catalog.tableExists(self.name):
             self._check_location()
             known = self.spark.table(self.name).columns

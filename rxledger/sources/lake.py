@@ -49,9 +49,10 @@ class Lake:
         """The revisions that were not valid claims."""
         return f"{self.root}/quarantine/revisions/year={year}"
 
-    def log_path(self, run_id: str) -> str:
-        """The run log of one load."""
-        return f"{self.root}/logs/load_{run_id}.json"
+    @property
+    def logs_path(self) -> str:
+        """The run logs."""
+        return f"{self.root}/logs"
 
     def _table(self, name: str, year: int, columns: dict[str, str], partition_by: str) -> PartitionedTable:
         folder = f"processed/{name}/year={year}"

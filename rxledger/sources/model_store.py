@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from rxledger.operators.boosting import Ensemble
 from rxledger.operators.clustering import Clustering
 from rxledger.operators.cost_model import CostModel
-from rxledger.operators.keys import broadcast_if_small
 from rxledger.operators.scaling import Scaling
 from rxledger.operators.segments import Segmentation
 from rxledger.operators.trees import Tree
@@ -52,7 +51,7 @@ def load_cost_model(spark: SparkSession, folder: str) -> CostModel:
         raise ModelNotFound(f"No cost model is saved in {folder}. Train one with `python -m rxledger train`.")
     ensemble = Ensemble(**{**saved, "trees": [Tree(*parts) for parts in saved["trees"]]})
     code_book = spark.read.schema(_CODE_BOOK_SCHEMA).parquet(f"{folder}/code_book")
-    return CostModel(broadcast_if_small(materialize(code_book)), ensemble, load_metadata(spark, folder))
+    return CostModel(materialize(code_book), ensemble, load_metadata(spark, folder))
 
 
 def save_segmentation(spark: SparkSession, segmentation: Segmentation, path: str) -> None:

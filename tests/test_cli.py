@@ -5,7 +5,7 @@ import json
 import pytest
 
 from rxledger.cli import build_parser, main
-from tests.builders import add_file, calls, claim, delivery, line, lines, numbered, request, revision
+from tests.builders import HEADER, add_file, calls, claim, delivery, line, lines, numbered, request, revision
 
 
 @pytest.fixture
@@ -61,6 +61,15 @@ def test_cost_model(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "stream-items" / "streamed_item_responses")).count() == 2
 
 
+def test_plain_files(run, tmp_path):
+    path = tmp_path / "claims.csv"
+    path.write_text(f"{HEADER}\n{line()}\n")
+    assert run(f"deliver TABLES --year 2020 --csv {path}") == {"file_id": 3}
+    assert run(f"import --tables {tmp_path}/imported --csv {path}") == {"rows": 1}
+    reports = run(f"report-raw --tables {tmp_path}/imported OUTPUT --row-mean")
+    assert [report["row_count"] for report in reports] == [1, 1, 0, 1, 0]
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "nonsense", "--tables", "in", "--output", "out"])
