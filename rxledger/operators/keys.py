@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+BROADCAST_LIMIT_SETTING = "spark.rxledger.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 
@@ -25,12 +27,26 @@ def join_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a flat join side, and mark it for broadcast if it is small, else for a shuffled join.
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a join's hash table."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, x: total + _bytes_of(x, kind.elementType))
+    else:
+        return F.lit(16)
+    return 16 + F.coalesce(content, F.lit(0))
 
-    Measuring reads ``df``, so it should be stored or materialized.
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+    """Measure a join side, and mark it for broadcast if it is small, else for a shuffled join.
+
+    Measuring reads ``df``, so it should be stored or materialized. The limit defaults to the session's
+    ``spark.rxledger.broadcastLimitBytes``. In the shuffled join, adaptive execution splits hot keys.
     """
-    fixed_bytes = F.lit(16 * (len(df.columns) + 1))
-    text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
-    size = df.agg(F.sum(sum(text_bytes, fixed_bytes))).first()[0] or 0
+    if limit_bytes is None:
+        limit_bytes = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
+    size = df.agg(F.sum(_bytes_of(F.struct(*df.columns), df.schema))).first()[0] or 0
     return F.broadcast(df) if size <= limit_bytes else df.hint("merge")

@@ -30,15 +30,17 @@ def share_of_total(df: DataFrame, value: str, name: str) -> DataFrame:
     return df.withColumn(name, F.try_divide(value, overall(df, F.sum(value))))
 
 
-def running_totals(df: DataFrame, value: str, key: str, by: Sequence[str] = (), slices: int | None = None) -> DataFrame:
-    """Rank the rows of each ``by`` group by falling ``value``, then ``key``, and sum up to each rank.
+def running_totals(
+    df: DataFrame, value: str, key: str, by: Sequence[str] = (), slices: int | None = None, rank_by: str | None = None
+) -> DataFrame:
+    """Rank each ``by`` group by falling ``value`` (or rising ``rank_by``), then ``key``, and sum up to each rank.
 
     Adds ``rank``, ``running_total``, ``group_rows`` and ``group_total``. A plain window would sort a whole
     group in one task. Here the order is cut into even slices, regardless of group sizes and ties; each
     slice is ranked on its own and then shifted by the totals of the slices before it. Spark picks the
     number of ``slices`` from the size of the data unless it is given.
     """
-    order = [F.desc(value), F.asc(key)]
+    order = [F.asc(rank_by) if rank_by else F.desc(value), F.asc(key)]
     ranges = df.repartitionByRange(*([slices] if slices else []), *by, *order)
     # The cuts come from a sample, so they are fixed here: the totals and the ranks must see the same ones.
     sliced = materialize(
