@@ -46,23 +46,31 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(f"{qualified(spark, path)} {size} {modified}".encode()).hexdigest()[:16]
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     system, location = _locate(spark, path)
-    content = json.dumps(document, indent=2).encode() + b"\n"
     with closing(system.create(location, True)) as stream:
         stream.write(content)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read one JSON document. None if it is absent, or was cut short by a stop while it was written."""
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """Read one small file. None if it is absent."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
     with closing(system.open(location)) as stream:
-        content = stream.readAllBytes()
+        return bytes(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode() + b"\n")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one JSON document. None if it is absent, or was cut short by a stop while it was written."""
     try:
-        return json.loads(content)
+        return json.loads(read_bytes(spark, path) or b"null")
     except json.JSONDecodeError:
         return None
 
