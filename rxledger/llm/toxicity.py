@@ -16,28 +16,32 @@ from pyspark.sql import functions as F
 
 from rxledger.llm.arrays import Words, text_chunks
 from rxledger.llm.rows import text_of, with_computed
+from rxledger.operators.keys import first_per_key
 from rxledger.runtime import materialize
 
-STEM_LETTERS = 5
-# Counts are scaled by the root of this over the text's words. A few insults then condemn a short text, and
-# neither drown in a long one nor add up by chance.
-TYPICAL_WORDS = 100
+STEM_LETTERS = (4, 6)
+# A feature's value is its count to this power, over the root of the text's length in typical texts. A few insults
+# then condemn a short text, and neither drown in a long one nor add up by chance.
+COUNT_POWER = 0.75
+TYPICAL_WORDS, FEWEST_WORDS = 100, 30
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model is fitted on at most ``max_rows`` labelled texts, chosen by the hash of their id.
 
-    It has at most ``max_features``: those in ``min_texts`` or more whose presence goes most with a higher grade.
-    ``l1`` and ``l2`` penalise the weights, which are never negative, so no padding can excuse an insult.
+    It has at most ``max_features``, each in ``min_texts`` or more and with a trend to higher grades of at least
+    ``min_trend`` standard errors. ``l1`` and ``l2`` penalise the weights, which are never negative, so no polite
+    word can excuse an insult.
     """
 
     max_rows: int = 40_000
     max_features: int = 2_000
     min_texts: int = 3
-    l1: float = 0.5
-    l2: float = 0.02
-    steps: int = 400
+    min_trend: float = 3.0
+    l1: float = 0.1
+    l2: float = 0.01
+    steps: int = 300
 
 
 @dataclass(frozen=True)
@@ -74,10 +78,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
-def _feature_names(words: Words) -> list[pa.Array]:
-    """Each distinct word as a feature, and its stem as another."""
-    stems = pc.utf8_replace_slice(words.vocabulary, STEM_LETTERS, 2**31 - 1, "*")
-    return [words.vocabulary, pc.if_else(pc.greater_equal(pc.utf8_length(words.vocabulary), STEM_LETTERS), stems, None)]
+def _feature_names(words: Words) -> Iterator[pa.Array]:
+    """Each distinct word as a feature, and then its stem of each length, null if it is shorter."""
+    yield words.vocabulary
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_replace_slice(words.vocabulary, letters, 2**31 - 1, "*")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(words.vocabulary), letters), stems, None)
 
 
 def _feature_values(words: Words, features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,18 +94,18 @@ def _feature_values(words: Words, features: pa.Array) -> tuple[np.ndarray, np.nd
         cells.append(owners[columns >= 0] * width + columns[columns >= 0])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(cells, width)
-    return rows, columns, np.sqrt(counts * TYPICAL_WORDS / np.maximum(words.counts[rows], TYPICAL_WORDS))
+    return rows, columns, counts**COUNT_POWER / np.sqrt(np.maximum(words.counts[rows], FEWEST_WORDS) / TYPICAL_WORDS)
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """A bounded sample of distinct pairs of ``text`` and ``grade``. Copies of a text would all count as evidence."""
     known = labels.dropna().groupBy("id").agg(F.max("grade").alias("grade")).join(docs.select("id"), "id", "left_semi")
     sample = known.orderBy(F.xxhash64("id")).limit(max_rows)
-    texts = docs.join(F.broadcast(sample), "id").groupBy("id", "grade").agg(F.min("text").alias("text"))
-    return materialize(texts.select("text", "grade").distinct())
+    texts = first_per_key(docs.join(F.broadcast(sample), "id"), ["id"], "text").select("text", "grade")
+    return materialize(texts.distinct())
 
 
-def _telling_features(sample: DataFrame, rows: int, mean_grade: float, settings: ToxicitySettings) -> list[str]:
+def _telling_features(sample: DataFrame, grades: np.ndarray, settings: ToxicitySettings) -> list[str]:
     """The features with the strongest upward trend over the grades (the Cochran-Armitage statistic)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,16 +120,16 @@ def _telling_features(sample: DataFrame, rows: int, mean_grade: float, settings:
 
     counts = sample.mapInArrow(count, "feature string, texts bigint, grades double").dropna()
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("grades").alias("grades"))
-    texts = F.col("texts")
-    trend = F.try_divide(F.col("grades") - texts * mean_grade, F.sqrt(texts * (1 - texts / rows)))
-    best = totals.where((texts >= settings.min_texts) & (trend > 0)).orderBy(trend.desc(), "feature")
+    texts, mean, variance = F.col("texts"), float(grades.mean()), float(grades.var())
+    trend = F.try_divide(F.col("grades") - texts * mean, F.sqrt(variance * texts * (1 - texts / len(grades))))
+    best = totals.where((texts >= settings.min_texts) & (trend >= settings.min_trend)).orderBy(trend.desc(), "feature")
     return [row.feature for row in best.limit(settings.max_features).collect()]
 
 
 def fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, ranks: np.ndarray, width: int, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest penalised likelihood, by projected AdaGrad on a sparse matrix.
+    """The weights and thresholds of greatest penalised likelihood, by projected RMSprop on a sparse matrix.
 
     ``ranks`` numbers each row's grade from 0 without gaps. Thresholds are fitted as the first one and the
     logarithms of the steps between them, which keeps them in order.
@@ -132,7 +138,7 @@ def fit_cumulative_link(
     thresholds = np.log(below / (1 - below))
     point = np.concatenate([np.zeros(width), thresholds[:1], np.log(np.diff(thresholds))])
     weights, steps, history = point[:width], point[width:], np.ones(len(point))
-    for _ in range(settings.steps):
+    for step_size in np.linspace(1, 0, settings.steps):
         scores = np.bincount(rows, values * weights[columns], len(ranks))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         lower, upper = _sigmoid(edges[ranks] - scores), _sigmoid(edges[ranks + 1] - scores)
@@ -142,7 +148,7 @@ def fit_cumulative_link(
         by_step = by_threshold[::-1].cumsum()[::-1] * np.append(1, np.exp(steps[1:]))
         gradient = np.concatenate([np.where((weights > 0) | (by_weight < 0), by_weight, 0), by_step])
         history = 0.98 * history + gradient**2
-        point -= gradient / np.sqrt(history + 1)
+        point -= step_size * gradient / np.sqrt(history + 1)
         np.maximum(weights, 0, out=weights)
         thresholds = np.append(steps[0], np.exp(steps[1:])).cumsum()
     return weights, thresholds
@@ -167,8 +173,7 @@ def fit_severity_model(
     sizes = dict(sorted(sample.groupBy("grade").count().collect()))
     if len(sizes) < 2:
         return SeverityModel(list(sizes) or [0], [], [], [])
-    total = sum(sizes.values())
-    features = _telling_features(sample, total, sum(grade * size for grade, size in sizes.items()) / total, settings)
+    features = _telling_features(sample, np.repeat(list(sizes), list(sizes.values())), settings)
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
