@@ -22,6 +22,13 @@ from tests.compare import rows
 from tests.odd_rows import ODD_ROWS
 
 
+def given_tables(scale: str) -> Path:
+    """The folder of the given tables at a scale such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 class Results:
     """The rows of queries on one folder of tables. Each query runs once, and several may run at a time."""
 
@@ -63,7 +70,7 @@ def tables_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     for name, records in ODD_ROWS.items():
         add_file(folder, name, records)
-        shutil.copy(Path(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"), folder / f"{name}.parquet")
+        shutil.copy(given_tables("sf0.01") / f"{name}.parquet", folder / f"{name}.parquet")
     return str(folder)
 
 
