@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rxledger.schema import INPUT_SCHEMAS
 
 BATCH_BYTES_PER_CORE = 2**30
+# By default a stream skips any file that was last modified over a week before the newest one it has seen.
+ANY_FILE_AGE = "365000d"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,8 +22,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files that appear in it. A backlog is worked off in several micro-batches."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    """Stream the files that appear in a table, however old. A backlog is worked off in several micro-batches."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

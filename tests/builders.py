@@ -1,6 +1,7 @@
 """Building small input tables. All names, numbers and requests here are made up for the tests."""
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -91,8 +92,11 @@ def frame(spark: SparkSession, name: str, records: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, records))
 
 
-def add_file(tables_dir: Path, name: str, records: Iterable[dict]) -> None:
-    """Let one more file arrive in an input table."""
+def add_file(tables_dir: Path, name: str, records: Iterable[dict], days_old: int = 0) -> None:
+    """Let one more file arrive in an input table, which was last modified so many days ago."""
     folder = tables_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, records), path)
+    modified = path.stat().st_mtime - timedelta(days=days_old).total_seconds()
+    os.utime(path, (modified, modified))

@@ -25,16 +25,19 @@ REQUEST_WAVES = [REQUESTS[:3] * 2, [*REQUESTS, {**REQUESTS[0], "request_id": 0,
 
 @pytest.fixture
 def run_in_waves(spark, tmp_path) -> Callable:
-    """Deliver each wave of rows and run the job anew, as if it had died just before its last commit."""
+    """Deliver each wave of rows and run the job anew, as if it had died just before its last commit.
+
+    Each wave's file was last modified 40 days before the one that came ahead of it.
+    """
 
     def run(table: str, waves: list[list[dict]], job: Callable):
         checkpoint = tmp_path / "checkpoint"
         settings = StreamSettings(str(checkpoint))
-        for wave in waves:
+        for number, wave in enumerate(waves):
             for commit in sorted(checkpoint.glob("commits/[0-9]*"))[-1:]:
                 commit.unlink()
                 commit.with_name(f".{commit.name}.crc").unlink()
-            add_file(tmp_path, table, wave)
+            add_file(tmp_path, table, wave, days_old=40 * number)
             outcome = job(stream_table(spark, str(tmp_path), table, files_per_batch=1), settings)
         assert len(list(checkpoint.glob("commits/[0-9]*"))) == len(waves)
         return outcome
