@@ -1,23 +1,19 @@
-"""Gradient-boosted regression trees with squared loss, in few passes over the data.
+"""Gradient-boosted regression trees with squared loss.
 
-MLlib's ``GBTRegressor`` makes a pass for every level of every tree of every model: 4,800 passes for 200
-trees of depth 4 with five-fold cross-validation. The same work takes 203 passes here, for two reasons.
+Trees grow one after another, each on the residuals of all before it. For every level of a tree, each task sums
+its rows into histograms, whose size doesn't depend on the number of rows. All models, such as the final one and
+those of the folds, share these passes, where MLlib's ``GBTRegressor`` would make them anew for each.
 
-- All models, such as the final one and those of the folds, are fitted in the same passes.
-- A new tree starts in every pass, so ``depth`` trees grow at once, one level apart. A tree's upper splits
-  are thus chosen before its last few predecessors are finished. Its last splits and its leaves are fitted
-  to the residuals of all its predecessors, as usual.
-
-In a pass each task sums its rows into histograms, whose size depends only on the settings. Sums are exact
-and subsamples are drawn by row key, so the result doesn't depend on how the rows are partitioned.
+Sums are exact and subsamples are drawn by row key, so the result doesn't depend on how the rows are partitioned.
+A model whose rows need only one task has no histograms to merge, so that task goes through all levels by itself.
 """
 
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import islice
+from itertools import groupby, islice
 from operator import add, itemgetter
 
 import numpy as np
@@ -27,39 +23,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import DEFAULT_SEED, draw, draw_one_of
-from rxledger.operators.trees import NO_SPLIT, Tree, best_splits, histogram, sum_of_trees, to_bins
+from rxledger.operators.trees import Block, Growth, Level, Subsample, Tree, sum_of_trees, to_bins
 from rxledger.runtime import materialize, run_together, task_count
 
 # A histogram doubles in size with every level.
 MAX_DEPTH = 8
-MIN_ROWS_PER_TASK = 200_000
+MIN_ROWS_PER_TASK = 500_000
 MAX_ROWS_PER_TASK = 4_000_000
 ARROW_BATCHES_PER_BLOCK = 10
-# The cached residuals are brought up to date after this many trees; until then tasks apply the newer ones.
-TREES_PER_REFRESH = 16
+# The residuals are stored after this many trees, so a lost executor has at most so many to apply again.
+TREES_PER_CHECKPOINT = 25
 # No step of the reduction merges more histograms than this.
 MERGE_FAN_IN = 64
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How to fit. Without ``overlap`` trees grow strictly one after another, in ``depth`` times the passes."""
+    """How to fit. Every category code has a bin of its own, however many there are.
+
+    A numerical feature's values are told apart to 13 significant bits, so whole numbers up to 8,192 exactly. If
+    that leaves more than ``numerical_bins``, splits are tried at so many quantiles.
+    """
 
     trees: int = 200
     depth: int = 4
     learning_rate: float = 0.1
     subsample: float = 0.8
     seed: int = DEFAULT_SEED
-    max_bins: int = 4096
-    overlap: bool = True
+    numerical_bins: int = 4096
 
     def __post_init__(self):
-        if not (self.trees >= 1 and 1 <= self.depth <= MAX_DEPTH and 2 <= self.max_bins <= NO_SPLIT):
-            raise ValueError(f"trees must be positive, depth from 1 to {MAX_DEPTH} and max_bins from 2 to {NO_SPLIT}.")
+        if not (self.trees >= 1 and 1 <= self.depth <= MAX_DEPTH and self.numerical_bins >= 2):
+            raise ValueError(f"trees must be positive, depth from 1 to {MAX_DEPTH} and numerical_bins at least 2.")
         if not (0 < self.learning_rate <= 1 and 0 < self.subsample <= 1):
             raise ValueError("learning_rate and subsample must be above 0 and at most 1.")
 
 
+@dataclass(frozen=True)
+class Outline:
+    """What has to be known of a model's rows before the fit: their number, their labels, and the edges of the bins."""
+
+    rows: int
+    mean_label: float
+    largest_label: float
+    edges: list[list[float]]
+
+    @property
+    def unit(self) -> float:
+        """The power of two to which labels and leaves are rounded."""
+        return math.ldexp(1.0, math.frexp(self.largest_label)[1] - 28)
+
+    @property
+    def base(self) -> float:
+        """The prediction before the first tree."""
+        return round(self.mean_label / self.unit) * self.unit
+
+
 @dataclass
 class Ensemble:
     """A fitted model. ``gains`` is the squared error that the splits on each feature removed."""
@@ -95,72 +114,47 @@ def predict_with(ensembles: Mapping[int, Ensemble], model: Column, features: str
     return boosted_trees(model, features)
 
 
-class _Growth:
-    """One model while it is fitted: its finished trees, and the ones that still lack levels."""
-
-    def __init__(self, edges: list[list[float]], mean: float, largest: float, settings: BoostingSettings):
-        if not math.isfinite(largest):
-            raise ValueError("The labels must be finite.")
-        self.settings = settings
-        # Labels and leaves are multiples of this power of two, which makes their sums exact in any order.
-        self.unit = math.ldexp(1.0, math.frexp(largest)[1] - 28)
-        self.ensemble = Ensemble(edges, round(mean / self.unit) * self.unit, [0.0] * len(edges))
-        self.widths = [len(cuts) + 1 for cuts in edges]
-        self.growing = [Tree()]
-
-    def work(self, cached_trees: int) -> tuple:
-        """What tasks need for a pass: trees yet to apply, growing trees, their subsamples and the bin counts."""
-        finished = len(self.ensemble.trees)
-        numbers = range(finished, finished + len(self.growing))
-        multipliers = [np.random.SeedSequence([self.settings.seed, n]).generate_state(1) | 1 for n in numbers]
-        limit = math.ceil(self.settings.subsample * 2**32) - 1
-        return self.ensemble.trees[cached_trees:], self.growing, multipliers, limit, self.widths
-
-    def add_level(self, totals: np.ndarray) -> None:
-        """Split the open nodes of all growing trees, finish the deepest, and start the next."""
-        splits = best_splits(totals, self.widths)
-        gained = np.bincount(splits.features, splits.gains, len(self.widths))
-        self.ensemble.gains = (self.ensemble.gains + gained).tolist()
-        leaves = np.rint(splits.means * self.settings.learning_rate / self.unit) * self.unit
-        waiting, start = [], 0
-        for tree in self.growing:
-            end = start + len(tree.features) + 1
-            features = [*tree.features, *splits.features[start:end].tolist()]
-            thresholds = [*tree.thresholds, *splits.thresholds[start:end].tolist()]
-            if len(features) + 1 == 2**self.settings.depth:
-                self.ensemble.trees.append(Tree(features, thresholds, leaves[2 * start : 2 * end].tolist()))
-            else:
-                waiting.append(Tree(features, thresholds))
-            start = end
-        more_to_start = len(self.ensemble.trees) + len(waiting) < self.settings.trees
-        self.growing = waiting + [Tree()] if more_to_start and (self.settings.overlap or not waiting) else waiting
-
-
-def fit_ensembles(rows: DataFrame, key: str, settings: BoostingSettings) -> dict[int, Ensemble]:
-    """Fit an ensemble for each ``model`` in ``rows`` to its ``label``, from its ``features`` array.
+def outline_models(
+    rows: DataFrame, settings: BoostingSettings, categories: Mapping[int, Sequence[int]] | None = None
+) -> dict[int, Outline]:
+    """Outline each ``model`` in ``rows`` from its ``label`` and its array of numerical ``features``.
 
-    ``key`` identifies a row within a model. Features and labels must be finite.
+    ``categories`` gives per model the number of codes of each categorical feature. These come before the numerical
+    ones in the fit, but the rows needn't be coded yet.
     """
     labels = rows.groupBy("model").agg(F.count("*"), F.avg("label"), F.max(F.abs("label")))
-    summary, edges = run_together(rows.sparkSession, labels.collect, lambda: _bin_edges(rows, settings.max_bins))
-    models = {model: _Growth(edges[model], mean, largest, settings) for model, _, mean, largest in summary}
-    if not models:
-        return {}
-    blocks = _blocks(rows, key, models, max(count for _, count, _, _ in summary), settings.seed)
+    summary, edges = run_together(rows.sparkSession, labels.collect, lambda: _bin_edges(rows, settings.numerical_bins))
+    if not all(math.isfinite(largest) for *_, largest in summary):
+        raise ValueError("The labels must be finite.")
+    for model, counts in (categories or {}).items():
+        edges[model][:0] = [np.arange(0.5, count - 1).tolist() for count in counts]
+    return {model: Outline(*figures, edges[model]) for model, *figures in summary}
 
-    leader = next(iter(models.values()))
-    cached, cached_trees = _residuals(blocks, models), 0
-    try:
-        while leader.growing:
-            if len(leader.ensemble.trees) - cached_trees == TREES_PER_REFRESH:
-                cached.unpersist()
-                cached, cached_trees = _residuals(blocks, models), len(leader.ensemble.trees)
-            totals = _histograms(cached, {model: growth.work(cached_trees) for model, growth in models.items()})
-            for model, growth in models.items():
-                growth.add_level(totals[model])
-    finally:
-        cached.unpersist()
-    return {model: growth.ensemble for model, growth in models.items()}
+
+def fit_ensembles(
+    rows: DataFrame, key: str, settings: BoostingSettings, outlines: Mapping[int, Outline] | None = None
+) -> dict[int, Ensemble]:
+    """Fit an ensemble for each ``model`` in ``rows`` to its ``label``, from its ``features`` array.
+
+    ``key`` identifies a row within a model. Features and labels must be finite. Without ``outlines``, all
+    features are numerical.
+    """
+    outlines = outline_models(rows, settings) if outlines is None else outlines
+    if not outlines:
+        return {}
+    first = Subsample(settings.seed, 0, settings.subsample)
+    models = {
+        model: Growth([len(cuts) + 1 for cuts in each.edges], each.unit, settings.depth, settings.learning_rate, first)
+        for model, each in outlines.items()
+    }
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    most_rows = max(each.rows for each in outlines.values())
+    tasks = task_count(most_rows, math.lcm(cores, len(models)) // len(models), MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+    grow = _grow_within_tasks if tasks == 1 else _grow_across_tasks
+    return {
+        model: Ensemble(outlines[model].edges, outlines[model].base, gains.tolist(), list(map(Tree._make, trees)))
+        for model, gains, trees in grow(_blocks(rows, key, outlines, tasks, settings.seed), models, settings.trees)
+    }
 
 
 def _bin_edges(rows: DataFrame, max_bins: int) -> dict[int, list[list[float]]]:
@@ -184,17 +178,15 @@ def _bin_edges(rows: DataFrame, max_bins: int) -> dict[int, list[list[float]]]:
     return edges
 
 
-def _blocks(rows: DataFrame, key: str, models: Mapping[int, _Growth], model_rows: int, seed: int) -> RDD:
-    """The rows as stored blocks of arrays: model, random number, bins and residual from the base value.
+def _blocks(rows: DataFrame, key: str, outlines: Mapping[int, Outline], tasks: int, seed: int) -> RDD:
+    """The rows as stored blocks of arrays, each a plain tuple of the fields of a ``Block``.
 
-    Each model gets tasks of its own, so a task makes the histograms of a single model. The passes run on
+    Each model gets ``tasks`` of its own, so a task makes the histograms of a single model. The passes run on
     an RDD because it hands cached arrays to Python as they are, and needs no query planning each time.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = task_count(model_rows, cores, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
-    slot = F.array_position(F.lit(list(models)), F.col("model")) - 1
+    slot = F.array_position(F.lit(list(outlines)), F.col("model")) - 1
     task = (slot * tasks + draw_one_of(tasks, key, "task", seed)).cast("int")
-    scales = {model: (each.ensemble.edges, each.ensemble.base, each.unit) for model, each in models.items()}
+    scales = {model: (each.edges, each.base, each.unit) for model, each in outlines.items()}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, ARROW_BATCHES_PER_BLOCK)):
@@ -206,33 +198,58 @@ def _blocks(rows: DataFrame, key: str, models: Mapping[int, _Growth], model_rows
             residual = np.rint(table["label"].to_numpy() / unit) * unit - base
             yield pa.record_batch({"block": [pickle.dumps((model, chance, to_bins(values, edges), residual))]})
 
-    spread = rows.repartitionById(tasks * len(models), task)
+    spread = rows.repartitionById(tasks * len(outlines), task)
     columns = spread.select("model", "features", "label", draw(key, "subsample", seed).alias("chance"))
     return materialize(columns.mapInArrow(pack, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _residuals(blocks: RDD, models: Mapping[int, _Growth]) -> RDD:
-    """Cache the blocks with all finished trees applied. A lost partition is rebuilt from storage in one step."""
-    plain_trees = {model: [tuple(tree) for tree in growth.ensemble.trees] for model, growth in models.items()}
-    finished = blocks.context.broadcast(plain_trees)
+def _grow_within_tasks(blocks: RDD, models: Mapping[int, Growth], trees: int) -> list[tuple]:
+    """Each model with its gains and trees, if each has a single task."""
+
+    def grow(stored: Iterator[tuple]) -> Iterator[tuple]:
+        for model, own in groupby(stored, itemgetter(0)):
+            growth, own = models[model], list(map(Block._make, own))
+            for _ in range(trees):
+                for _ in range(growth.depth):
+                    growth.add_level(sum(map(growth.level.histogram, own)))
+                own = [block.after(growth.trees[-1]) for block in own]
+            yield model, growth.gains, list(map(tuple, growth.trees))
+
+    return blocks.mapPartitions(grow).collect()
+
+
+def _grow_across_tasks(blocks: RDD, models: Mapping[int, Growth], trees: int) -> list[tuple]:
+    """Each model with its gains and trees. Every finished tree is applied to the cached rows once."""
+    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        for number in range(trees):
+            if number:
+                cached.append(_after(cached[-1], {model: growth.trees[-1] for model, growth in models.items()}))
+                if number % TREES_PER_CHECKPOINT == 0:
+                    cached[-1].checkpoint()
+            for _ in range(max(growth.depth for growth in models.values())):
+                totals = _histograms(cached[-1], {model: growth.level for model, growth in models.items()})
+                for model, growth in models.items():
+                    growth.add_level(totals[model])
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+    finally:
+        for each in cached:
+            each.unpersist()
+    return [(model, growth.gains, growth.trees) for model, growth in models.items()]
 
-    def apply_trees(block: tuple) -> tuple:
-        model, chance, bins, residual = block
-        return model, chance, bins, residual - sum_of_trees(map(Tree._make, finished.value[model]), bins)
 
-    return blocks.map(apply_trees).persist(StorageLevel.MEMORY_AND_DISK)
+def _after(blocks: RDD, trees: Mapping[int, Tree]) -> RDD:
+    return blocks.map(lambda block: tuple(Block(*block).after(trees[block[0]]))).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _histograms(blocks: RDD, work: Mapping[int, tuple]) -> dict[int, np.ndarray]:
-    """One pass: per model, the histogram of the open nodes of all its growing trees."""
+def _histograms(blocks: RDD, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
+    """One pass: per model, the sum of all its blocks' histograms."""
 
     def sum_up(task: int, own_blocks: Iterator[tuple]) -> Iterable[tuple]:
         sums = defaultdict(int)
-        for model, chance, bins, residual in own_blocks:
-            unapplied, growing, multipliers, limit, widths = work[model]
-            # Multiplying by a tree's own odd number reshuffles the rows' 32-bit random numbers for that tree.
-            subsamples = [chance * multiplier <= limit for multiplier in multipliers]
-            sums[task, model] += histogram(growing, subsamples, bins, widths, residual - sum_of_trees(unapplied, bins))
+        for block in map(Block._make, own_blocks):
+            sums[task, block.model] += levels[block.model].histogram(block)
         return sums.items()
 
     def to_next_level(part: tuple) -> tuple:

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import draw_one_of
-from rxledger.operators.boosting import BoostingSettings, Ensemble, fit_ensembles, predict_with
-from rxledger.operators.features import FEATURES, TARGET, category_codes, encode
+from rxledger.operators.boosting import BoostingSettings, Ensemble, fit_ensembles, outline_models, predict_with
+from rxledger.operators.features import (
+    CATEGORICAL_FEATURES,
+    FEATURES,
+    NUMERICAL_FEATURES,
+    TARGET,
+    category_codes,
+    encode,
+)
 from rxledger.runtime import materialize, small_frame
 
 FOLDS = 5
@@ -65,10 +72,13 @@ def fit_cost_model(
     folded = train.withColumn("fold", draw_one_of(max(folds, 1), "row_id", "fold", settings.seed))
     copies = folded.withColumn("model", F.explode(F.lit(numbers))).where(F.col("model") != F.col("fold"))
     code_books = materialize(category_codes(copies, by=["model"]))
-    encoded = encode(copies, code_books, by=["model"]).withColumnRenamed(TARGET, "label")
-    ensembles = fit_ensembles(encoded.select("model", "row_id", "features", "label"), "row_id", settings)
-    if len(ensembles) < len(numbers):
+    sizes = {(model, feature): size for model, feature, size in code_books.groupBy("model", "feature").count().collect()}
+    if len(sizes) < len(numbers) * len(CATEGORICAL_FEATURES):
         raise ValueError("There are too few rows with claims and a cost to fit the model.")
+    categories = {model: [sizes[model, feature] for feature in CATEGORICAL_FEATURES] for model in numbers}
+    labelled = copies.withColumnRenamed(TARGET, "label")
+    outlines = outline_models(labelled.withColumn("features", F.array(*NUMERICAL_FEATURES)), settings, categories)
+    ensembles = fit_ensembles(encode(labelled, code_books, by=["model"]), "row_id", settings, outlines)
 
     final_codes = code_books.where(F.col("model") == _FINAL).drop("model")
     left_out = encode(folded.withColumn("model", F.col("fold")), code_books, by=["model"])

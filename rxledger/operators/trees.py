@@ -3,6 +3,7 @@
 ``bins`` always has one row per feature and one column per data row.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -11,7 +12,7 @@ import numpy as np
 from pyspark import cloudpickle
 
 # No bin lies above this one, so a node with it as threshold sends all its rows left.
-NO_SPLIT = 2**16 - 1
+NO_SPLIT = 2**32 - 1
 
 
 class Tree(NamedTuple):
@@ -24,7 +25,8 @@ class Tree(NamedTuple):
 
 def to_bins(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     """Bin a matrix of rows by features. A value's bin is the number of its feature's edges below it."""
-    return np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, values.T)], dtype=np.uint16)
+    bins = [np.searchsorted(cuts, column) for cuts, column in zip(edges, values.T)]
+    return np.array(bins, dtype=np.min_scalar_type(max(map(len, edges))))
 
 
 def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
@@ -50,24 +52,55 @@ def sum_of_trees(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     return total
 
 
-def histogram(
-    trees: Sequence[Tree], subsamples: Sequence[np.ndarray], bins: np.ndarray, widths: list[int], residual: np.ndarray
-) -> np.ndarray:
-    """Sum up each growing tree's subsample: one row per open node, one column per bin of each feature in turn.
+class Block(NamedTuple):
+    """Some rows of one ``model``: a 32-bit random number each, their bins, and what the trees so far leave over."""
 
-    A cell's real part counts its rows and its imaginary part sums their residuals, so one scatter does both.
-    """
-    amounts, columns = 1 + 1j * residual, sum(widths)
-    # Row 0 takes what is outside a subsample. The index buffers are reused, which halves the time.
-    cells = np.zeros((1 + sum(len(tree.features) + 1 for tree in trees)) * columns, complex)
-    row_start, index = np.empty((2, len(residual)), np.intp)
-    first_row = 1
-    for tree, drawn in zip(trees, subsamples):
-        np.multiply(np.add(route(tree, bins), first_row, dtype=np.uint16) * drawn, columns, row_start, dtype=np.intp)
-        for feature, first_column in zip(bins, np.cumsum([0, *widths])):
-            np.add.at(cells[first_column:], np.add(row_start, feature, index), amounts)
-        first_row += len(tree.features) + 1
-    return cells.reshape(-1, columns)[1:]
+    model: int
+    chance: np.ndarray
+    bins: np.ndarray
+    residual: np.ndarray
+
+    def after(self, tree: Tree) -> "Block":
+        """The block with one more finished tree taken off its residuals."""
+        return self._replace(residual=self.residual - sum_of_trees([tree], self.bins))
+
+
+class Subsample(NamedTuple):
+    """The ``share`` of the rows that the tree with this ``number`` is fitted on."""
+
+    seed: int
+    number: int
+    share: float
+
+    def holds(self, chance: np.ndarray) -> np.ndarray:
+        """Which rows are drawn. Multiplying by a tree's own odd number reshuffles their random numbers."""
+        multiplier = np.random.SeedSequence([self.seed, self.number]).generate_state(1) | 1
+        return chance * multiplier <= math.ceil(self.share * 2**32) - 1
+
+
+class Level(NamedTuple):
+    """The work of one pass: the histograms of some ``nodes`` below the last level of a growing ``tree``."""
+
+    tree: Tree
+    nodes: Sequence[int]
+    subsample: Subsample
+    widths: Sequence[int]
+
+    def histogram(self, block: Block) -> np.ndarray:
+        """Sum up a block's drawn rows: one row per node, one column per bin of each feature in turn.
+
+        A cell's real part counts its rows and its imaginary part sums their residuals, so one scatter does both.
+        """
+        columns = sum(self.widths)
+        row_starts = np.full(len(self.tree.features) + 1, -1)
+        row_starts[self.nodes] = np.arange(len(self.nodes)) * columns
+        row_start = row_starts[route(self.tree, block.bins)]
+        wanted = np.flatnonzero((row_start >= 0) & self.subsample.holds(block.chance))
+        row_start, amounts = row_start[wanted], 1 + 1j * block.residual[wanted]
+        cells = np.zeros(len(self.nodes) * columns, complex)
+        for feature, first_column in zip(block.bins, np.cumsum([0, *self.widths])):
+            np.add.at(cells[first_column:], row_start + feature[wanted], amounts)
+        return cells.reshape(-1, columns)
 
 
 class Splits(NamedTuple):
@@ -77,6 +110,7 @@ class Splits(NamedTuple):
     thresholds: np.ndarray
     gains: np.ndarray
     means: np.ndarray
+    right_is_smaller: np.ndarray
 
 
 def best_splits(totals: np.ndarray, widths: Sequence[int]) -> Splits:
@@ -91,7 +125,44 @@ def best_splits(totals: np.ndarray, widths: Sequence[int]) -> Splits:
     features = np.searchsorted(starts, best[1], side="right") - 1
     helps = gain[best] > 0
     means = np.column_stack([np.where(helps, left_mean[best], left_mean[:, -1]), right_mean[best]])
-    return Splits(features, np.where(helps, best[1] - starts[features], NO_SPLIT), gain[best], means.ravel())
+    thresholds = np.where(helps, best[1] - starts[features], NO_SPLIT)
+    return Splits(features, thresholds, gain[best], means.ravel(), ~helps | (right.real[best] < left.real[best]))
+
+
+class Growth:
+    """One model while it is fitted: its finished ``trees``, and the one that still lacks levels.
+
+    ``gains`` is the squared error that the splits on each feature removed from their trees' subsamples. Leaves
+    are multiples of ``unit``, as the labels are, which makes sums of residuals exact in any order.
+    """
+
+    def __init__(self, widths: Sequence[int], unit: float, depth: int, learning_rate: float, first: Subsample):
+        self.unit, self.depth, self.learning_rate = unit, depth, learning_rate
+        self.trees: list[Tree] = []
+        self.gains = np.zeros(len(widths))
+        self.level = Level(Tree(), [0], first, widths)
+        self._parents = None
+
+    def add_level(self, measured: np.ndarray) -> None:
+        """Split the open nodes, given the sum of all blocks' histograms for ``level``, and set the next ``level``.
+
+        Only the smaller child of each split is measured. The other is its parent less that one.
+        """
+        tree, nodes, subsample, widths = self.level
+        totals = measured
+        if tree.features:
+            totals = np.repeat(self._parents - measured, 2, axis=0)
+            totals[nodes] = measured
+        splits = best_splits(totals, widths)
+        self.gains += np.bincount(splits.features, splits.gains, len(widths))
+        tree = Tree([*tree.features, *splits.features.tolist()], [*tree.thresholds, *splits.thresholds.tolist()])
+        if len(tree.features) + 1 < 2**self.depth:
+            smaller = 2 * np.arange(len(totals)) + splits.right_is_smaller
+            self._parents, self.level = totals, Level(tree, smaller, subsample, widths)
+        else:
+            leaves = np.rint(splits.means * self.learning_rate / self.unit) * self.unit
+            self.trees.append(tree._replace(leaves=leaves.tolist()))
+            self._parents, self.level = None, Level(Tree(), [0], subsample._replace(number=len(self.trees)), widths)
 
 
 # Tasks receive these functions with their closure, so executors don't need the package installed.

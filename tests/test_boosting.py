@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 
 from rxledger.operators import boosting
 from rxledger.operators.boosting import BoostingSettings, fit_ensembles
-from rxledger.operators.trees import Tree, histogram
+from rxledger.operators.trees import Block, Growth
 from rxledger.runtime import small_frame
 
 SCHEMA = "model int, id bigint, features array<double>, label double"
@@ -56,9 +56,10 @@ def brute_force_boosting(x, y, settings: BoostingSettings):
     return fitted, gains / gains.sum()
 
 
-def test_sequential_growth_is_textbook_boosting_for_each_model(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
-    settings = BoostingSettings(trees=5, depth=3, subsample=1.0, overlap=False)
+@pytest.mark.parametrize("rows_per_task", [400, 150])
+def test_each_model_is_textbook_boosting_in_one_task_or_several(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", rows_per_task)
+    settings = BoostingSettings(trees=5, depth=3, subsample=1.0)
     datasets = made_up_rows(400), made_up_rows(150, seed=1)
     ensembles = fit_ensembles(as_frame(spark, *datasets), "id", settings)
     for model, (x, y) in enumerate(datasets):
@@ -68,39 +69,46 @@ def test_sequential_growth_is_textbook_boosting_for_each_model(spark, monkeypatc
         assert ensembles[model].importances[2] == 0
 
 
-def test_overlapped_growth_fits_about_as_well_as_textbook_boosting(spark):
-    settings = BoostingSettings(trees=40, subsample=1.0)
-    x, y = made_up_rows(600)
-    [ensemble] = fit_ensembles(as_frame(spark, (x, y)), "id", settings).values()
-    assert [len(tree.leaves) for tree in ensemble.trees] == [16] * 40
-    textbook = 1 - (y - brute_force_boosting(x, y, settings)[0]).var() / y.var()
-    assert 1 - (y - predictions(spark, ensemble, x)).var() / y.var() > textbook - 0.02 > 0.95
-
-
 def test_the_model_depends_on_the_seed_but_not_on_partitions_or_a_lost_cache(spark, monkeypatch):
-    settings = BoostingSettings(trees=4)
+    settings = BoostingSettings(trees=4, depth=2)
     rows = as_frame(spark, made_up_rows(500))
     [plain] = fit_ensembles(rows, "id", settings).values()
     assert fit_ensembles(rows, "id", replace(settings, seed=1)) != {0: plain}
 
     histograms, drawn = boosting._histograms, []
 
-    def lose_the_cache_before_each_pass(blocks, work):
-        totals = histograms(blocks.unpersist(blocking=True), work)
-        drawn.append(totals[0][-1].real.sum() / 3)
+    def lose_the_cache_before_each_pass(blocks, levels):
+        totals = histograms(blocks.unpersist(blocking=True), levels)
+        drawn.append(totals[0].real.sum() / 3)
         return totals
 
     monkeypatch.setattr(boosting, "_histograms", lose_the_cache_before_each_pass)
     monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 80)
     monkeypatch.setattr(boosting, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     assert fit_ensembles(rows.orderBy("label"), "id", settings) == {0: plain}
-    assert len(set(drawn[:4])) > 1 and drawn[:4] == pytest.approx([400] * 4, abs=36)
+    roots, children = drawn[::2], drawn[1::2]
+    assert len(set(roots)) > 1 and roots == pytest.approx([400] * 4, abs=36)
+    assert all(child <= root / 2 for root, child in zip(roots, children))
+
+
+def test_each_finished_tree_is_applied_to_a_row_once(spark, monkeypatch):
+    applied, after = spark.sparkContext.accumulator(0), Block.after
+
+    def counted(block, tree):
+        applied.add(len(block.residual))
+        return after(block, tree)
+
+    monkeypatch.setattr(Block, "after", counted)
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    fit_ensembles(as_frame(spark, made_up_rows(200)), "id", BoostingSettings(trees=5, depth=2))
+    assert applied.value == 4 * 200
 
 
 def test_many_distinct_values_are_binned_at_their_quantiles(spark):
     x = np.random.default_rng(5).lognormal(0, 4, (1_000, 1))
-    settings = BoostingSettings(trees=1, max_bins=10)
+    settings = BoostingSettings(trees=1, numerical_bins=10)
     [ensemble] = fit_ensembles(as_frame(spark, (x, np.zeros(1_000))), "id", settings).values()
     assert np.bincount(np.searchsorted(ensemble.edges[0], x[:, 0])) == pytest.approx([100] * 10, abs=1)
     assert ensemble.importances == [0] and not predictions(spark, ensemble, x).any()
@@ -108,10 +116,10 @@ def test_many_distinct_values_are_binned_at_their_quantiles(spark):
 
 def test_what_tasks_receive_loads_without_the_package(tmp_path):
     load = "import pickle, sys; sys.modules['rxledger'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((histogram, Tree())), cwd=tmp_path, check=True)
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((Growth, Block)), cwd=tmp_path, check=True)
 
 
-@pytest.mark.parametrize("wrong", [{"trees": 0}, {"subsample": 0}, {"learning_rate": 2}, {"max_bins": 10**6}], ids=str)
+@pytest.mark.parametrize("wrong", [{"trees": 0}, {"subsample": 0}, {"learning_rate": 2}, {"numerical_bins": 1}], ids=str)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         BoostingSettings(**wrong)
