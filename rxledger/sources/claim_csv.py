@@ -2,6 +2,9 @@
 
 Curation binds fields by position and ignores the header. Reports and training bind them by header name
 and know the usual tokens for a missing value. Either way nothing is inferred and a bad line gives a row.
+
+In a file every record is one line, so that the file can be split and a broken quote harms no other record. A
+line feed within a record is therefore written as an escape sequence, which the readers here turn back.
 """
 
 import csv
@@ -33,6 +36,17 @@ ANALYSIS_COLUMNS = (
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LINE_FEED = "\n"
+# A noncharacter, which Unicode sets aside for such uses. It is followed by "n" for a line feed, or "e" for itself.
+_ESCAPE = "\ufdd0"
+
+
+def _escaped(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(_ESCAPE), F.lit(f"{_ESCAPE}e")), F.lit(LINE_FEED), F.lit(f"{_ESCAPE}n"))
+
+
+def unescaped(text: Column) -> Column:
+    """A line or field of a file as it was before ``write_lines``."""
+    return F.replace(F.replace(text, F.lit(f"{_ESCAPE}n"), F.lit(LINE_FEED)), F.lit(f"{_ESCAPE}e"), F.lit(_ESCAPE))
 
 
 def row_in_task() -> Column:
@@ -72,6 +86,24 @@ def _analysis_columns(layout: Sequence[str], missing_tokens: Sequence[str]) -> l
     return [value(name).alias(name) for name in ANALYSIS_COLUMNS]
 
 
+def _scan_fields(
+    spark: SparkSession, path: str, names: Sequence[str], position: str | None, line_end: str | None, check_header: bool
+) -> DataFrame:
+    """The text fields of every line below the header that isn't empty or only spaces."""
+    reader = spark.read.schema(_text_schema(names)).options(**CSV_OPTIONS)
+    records = reader.csv(path, header=True, enforceSchema=not check_header, lineSep=line_end)
+    # Spark's CSV reader also skips lines of tabs and other control characters. As these have no measures, the
+    # optimizer drops this second scan from every plan that asks for claims or a cost.
+    skipped = spark.read.text(path, lineSep=line_end)
+    if position:
+        part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).try_cast("int").alias("part")
+        place = F.struct(part, F.col("_metadata.file_block_start").alias("split"), row_in_task().alias("row"))
+        records, skipped = records.withColumn(position, place), skipped.withColumn(position, place)
+    skipped = skipped.where(F.col("value").rlike(r"\A *+[\x00-\x20]++\z")).withColumnRenamed("value", names[0])
+    fields = records.unionByName(skipped, allowMissingColumns=True)
+    return fields.withColumns({name: unescaped(F.col(name)) for name in names})
+
+
 def scan_typed_csv(
     spark: SparkSession,
     path: str,
@@ -85,17 +117,15 @@ def scan_typed_csv(
     number is null. ``position`` names an extra column that sorts the rows as they stand in the files.
     With ``check_header``, a file whose header differs fails the read. A ``line_end`` of None accepts any.
     """
-    reader = spark.read.schema(_text_schema(RAW_COLUMNS)).options(**CSV_OPTIONS)
-    fields = reader.csv(path, header=True, enforceSchema=not check_header, lineSep=line_end)
-    if position:
-        part = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).try_cast("int").alias("part")
-        split = F.col("_metadata.file_block_start").alias("split")
-        fields = fields.withColumn(position, F.struct(part, split, row_in_task().alias("row")))
-    return _parse_measures(fields)
+    return _parse_measures(_scan_fields(spark, path, RAW_COLUMNS, position, line_end, check_header))
 
 
 def scan_header_csv(
-    spark: SparkSession, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS, line_end: str | None = LINE_FEED
+    spark: SparkSession,
+    path: str,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    line_end: str | None = LINE_FEED,
+    position: str | None = None,
 ) -> DataFrame:
     """Read one delivery's CSV file or folder into the analysis columns, binding fields by header name.
 
@@ -103,8 +133,8 @@ def scan_header_csv(
     """
     first_line = spark.read.text(path, lineSep=line_end).first()
     layout = _layout(first_line.value if first_line else "")
-    fields = spark.read.schema(_text_schema(layout)).options(**CSV_OPTIONS).csv(path, header=True, lineSep=line_end)
-    return fields.select(_analysis_columns(layout, missing_tokens))
+    fields = _scan_fields(spark, path, layout, position, line_end, check_header=False)
+    return fields.select(*_analysis_columns(layout, missing_tokens), *([position] if position else []))
 
 
 def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -135,7 +165,7 @@ def line_totals(text: str) -> list[Column]:
 
 
 def write_lines(lines: DataFrame, header: str, path: str, keep_order: bool = True) -> dict:
-    """Replace the folder ``path`` by files that hold ``line_text`` unchanged, each below ``header``.
+    """Replace the folder ``path`` by files that hold each ``line_text`` as one line, each below ``header``.
 
     With ``keep_order`` the lines follow ``line_id`` through the numbered files; without it, nothing is
     shuffled. Returns the ``line_totals``, ``last_line_id`` and non-blank ``record_count`` of what was written.
@@ -153,6 +183,7 @@ def write_lines(lines: DataFrame, header: str, path: str, keep_order: bool = Tru
         .select(F.when(row_in_task() == 0, F.lit(header)).alias("header"), "line_text")
         .select(F.explode(F.array("header", "line_text")).alias("value"))
         .where(F.col("value").isNotNull())
+        .select(_escaped(F.col("value")))
         .write.mode("overwrite")
         .text(path, lineSep=LINE_FEED)
     )

@@ -9,9 +9,10 @@ import zlib
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxledger.sources import files
-from rxledger.sources.claim_csv import BYTE_ORDER_MARK, LINE_FEED, line_totals
+from rxledger.sources.claim_csv import BYTE_ORDER_MARK, LINE_FEED, line_totals, unescaped
 
 
 class LandingError(RuntimeError):
@@ -95,7 +96,7 @@ class RawZone:
         """Every line under ``path`` as a ``value``, blank lines and the header of each part included."""
         if not any(files.visible_files(self.spark, path)):
             raise LandingError(f"Nothing is landed at {path}.")
-        return self.spark.read.text(path, lineSep=LINE_FEED)
+        return self.spark.read.text(path, lineSep=LINE_FEED).withColumn("value", unescaped(F.col("value")))
 
     def verify(self, manifest: Manifest) -> None:
         """Read the landed files back, and fail unless they hold the lines that ``manifest`` describes."""

@@ -46,6 +46,9 @@ _LINES = [
     HEADER,
     "",
     "   ",
+    "\t",
+    " \x01 ",
+    line(npi="15", drug='"Two\nlines"'),
     ",",
     "#9," + line()[2:],
     line(npi='""', drug='"x"'),

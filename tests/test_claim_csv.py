@@ -33,7 +33,7 @@ def as_line(fields: list[str], quoting: int) -> str:
 def test_any_well_quoted_line_gives_its_fields_back(read_both_ways):
     rng = random.Random(6)
     records = [
-        [str(at), *("".join(rng.choices('a ,"\\\t\r#é\xa0', k=rng.randrange(5))) for _ in range(rng.randrange(26)))]
+        [str(at), *("".join(rng.choices('a ,"\\\t\r\n#é\xa0', k=rng.randrange(5))) for _ in range(rng.randrange(26)))]
         for at in range(2_000)
     ]
     texts = [as_line(record, rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])) for record in records]
@@ -50,6 +50,12 @@ def test_a_broken_line_gives_one_row_and_leaves_its_neighbours_alone(read_both_w
         assert {row["tot_drug_cst"] for row in found if row["prscrbr_npi"] == "sound"} == {100}
 
 
+def test_only_empty_lines_and_lines_of_spaces_give_no_row(read_both_ways):
+    from_files, from_column = read_both_ways(["", "  ", "\t", " \t ", "\x1f", line(drug='"\n"')])
+    assert sorted(row["prscrbr_npi"] for row in from_files) == ["\t", "\x1f", " \t ", "1"]
+    assert_same_rows(from_column, from_files)
+
+
 def test_a_plain_file_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     path = tmp_path / "claims.csv"
     record = line(npi="007", brand="NA", ge65_bene_sprsn_flag="*")
