@@ -25,19 +25,19 @@ def latest_revisions(revisions: DataFrame, year: int, processed_at: str | None =
 def newer_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of the materialized ``latest`` that are newer than the stored row of their key, or have no stored row.
 
-    Adds ``states``: the state that the revision puts the row in, and the one that it is in now.
+    Adds the ``file`` of the stored row, and ``states``: the one that the revision puts it in, and the one it is in.
     """
     version = F.struct(*REVISION_TYPES)
     # An outer join can't broadcast its kept side, so the stored rows are first cut down to the revised keys.
     revised = join_on_key(stored, broadcast_if_small(latest.select(*CLAIM_KEY)), CLAIM_KEY, "left_semi")
     current = revised.select(
-        *CLAIM_KEY, version.alias("stored_version"), F.col("prescriber_state").alias("stored_state")
+        *CLAIM_KEY, "file", version.alias("stored_version"), F.col("prescriber_state").alias("stored_state")
     )
     is_new = F.col("stored_version").isNull()
     left_state = F.when(is_new, F.col("prescriber_state")).otherwise(F.col("stored_state"))
     # The version of a row that was never revised holds nulls, which sort before any revision.
     newer = join_on_key(latest, current, CLAIM_KEY, "left").where(is_new | (version > F.col("stored_version")))
-    return newer.select(*latest.columns, F.array("prescriber_state", left_state).alias("states"))
+    return newer.select(*latest.columns, "file", F.array("prescriber_state", left_state).alias("states"))
 
 
 def apply_revisions(curated: DataFrame, latest: DataFrame) -> DataFrame:

@@ -9,15 +9,12 @@ from rxledger.operators.audit import removed_claims
 from rxledger.operators.curation import curate
 from rxledger.operators.selection import head_sample
 from rxledger.sources import files
+from rxledger.sources.catalog import check_count
 from rxledger.sources.claim_csv import scan_typed_csv
 from rxledger.sources.lake import Lake
 from rxledger.sources.results import write_by_outcome
 
 
-class CountMismatch(RuntimeError):
-    """A written table doesn't hold as many rows as were curated."""
-
-
 @dataclass(frozen=True)
 class CurationSummary:
     """The row counts of one run. ``output_rows`` is counted in the registered table."""
@@ -33,12 +30,6 @@ class CurationSummary:
     table: str
 
 
-def check_count(table_name: str, found: int, curated: int) -> None:
-    """Fail unless a table holds the number of rows that were curated for it."""
-    if found != curated:
-        raise CountMismatch(f"{table_name} holds {found} rows, but {curated} were curated.")
-
-
 def _store(curated: DataFrame, lake: Lake, year: int, input_rows: int, last_row_id: int | None) -> CurationSummary:
     table = lake.curated(year)
     clean_rows = table.overwrite(curated)

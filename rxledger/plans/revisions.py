@@ -12,16 +12,16 @@ from rxledger.sources.lake import Lake
 from rxledger.sources.results import append_new
 
 
-def _distinct_states(states: DataFrame) -> list[str | None]:
-    """The values of a one-column DataFrame of states. There are no more than the table has partitions."""
-    return [state for (state,) in states.distinct().collect()]
+def _distinct(names: DataFrame) -> list[str | None]:
+    """The values of one column of states or files. There are no more than the table has partitions or files."""
+    return [name for (name,) in names.distinct().collect()]
 
 
 def merge_revisions(revisions: DataFrame, lake: Lake, year: int) -> list[str | None]:
     """Upsert revisions into a year's curated table, unless the stored row comes from a newer one.
 
-    Only the states that gain or lose a row are rewritten, and returned; merging the same revisions again
-    writes nothing. Invalid revisions are kept in the quarantine.
+    Only the files that hold a replaced row are rewritten, once; merging the same revisions again writes nothing.
+    Returns the states that have changed. Invalid revisions are kept in the quarantine.
     """
     table = lake.revised(year)
     latest, *_ = run_together(
@@ -30,11 +30,11 @@ def merge_revisions(revisions: DataFrame, lake: Lake, year: int) -> list[str | N
         lambda: append_new(ignored_revisions(revisions), lake.ignored_revisions_path(year), "revision_id"),
         table.recover,
     )
-    changes = materialize(newer_revisions(latest, table.read()))
-    states = _distinct_states(changes.select(F.explode("states")))
+    changes = materialize(newer_revisions(latest, table.read_with_files()))
+    states = _distinct(changes.select(F.explode("states")))
     if states:
-        affected = table.read().where(table.in_partitions(states))
-        table.replace_partitions(apply_revisions(affected, changes.drop("states")), states)
+        outdated = _distinct(changes.select("file").dropna())
+        table.replace_files(outdated, apply_revisions(table.read_files(outdated), changes.drop("file", "states")))
     return states
 
 
@@ -54,12 +54,11 @@ def refresh_profiles(merged: DataFrame, revisions: DataFrame, lake: Lake, year:
     fresh, replaced = run_together(
         lake.spark,
         lambda: materialize(prescriber_profiles(merged.join(touched, npi, "left_semi"))),
-        lambda: materialize(table.read().join(touched, npi, "left_semi")),
+        lambda: materialize(table.read_with_files().join(touched, npi, "left_semi")),
     )
-    states = _distinct_states(fresh.unionByName(replaced).select(table.partition_by))
-    if states:
-        untouched = table.read().where(table.in_partitions(states)).join(touched, npi, "left_anti")
-        table.replace_partitions(untouched.unionByName(fresh), states)
+    outdated = _distinct(replaced.select("file"))
+    if outdated or not fresh.isEmpty():
+        table.replace_files(outdated, table.read_files(outdated).join(touched, npi, "left_anti").unionByName(fresh))
 
     before = replaced.select(npi, F.col("total_spend").alias("previous_spend"))
     status = F.when(F.col("previous_spend").isNull(), "inserted").otherwise("updated")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.money import spend
-from rxledger.plans.curation import check_count, curate_landed_year
+from rxledger.plans.curation import curate_landed_year
 from rxledger.plans.landing import land
 from rxledger.runtime import for_each
 from rxledger.sources import files
+from rxledger.sources.catalog import check_count
 from rxledger.sources.deliveries import Delivery, current_deliveries
 from rxledger.sources.lake import Lake
 from rxledger.sources.raw_zone import LandingError, RawZone

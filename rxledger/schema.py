@@ -65,6 +65,14 @@ PROFILE_TYPES = {
     "spend_per_drug": "double",
 }
 
+SEGMENT_TYPES = {
+    **PROFILE_TYPES,
+    "prescriber_last_name": "string",
+    "prescriber_first_name": "string",
+    "cluster": "int",
+    "segment": "string",
+}
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """A schema in SQL notation."""

@@ -1,10 +1,16 @@
-"""Partitioned tables that are registered in the catalog."""
+"""Partitioned tables that are registered in the catalog.
+
+New rows are written once, to a staging folder beside the table, and published by renaming. The renames are noted
+in an intent file first, so the next job can finish them after a stop. What they replace is kept in ``retired``.
+"""
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.runtime import utc_now
@@ -12,6 +18,20 @@ from rxledger.schema import ddl
 from rxledger.sources import files
 
 
+class CountMismatch(RuntimeError):
+    """A written table doesn't hold as many rows as it was given."""
+
+
+def check_count(table_name: str, found: int, given: int) -> None:
+    """Fail unless a table holds the number of rows that it was given."""
+    if found != given:
+        raise CountMismatch(f"{table_name} holds {found} rows, but was given {given}.")
+
+
+def _last_parts(path: str, count: int) -> str:
+    return "/".join(path.split("/")[-count:])
+
+
 def _sql_literal(value: object) -> str:
     # The brace is escaped so that Spark doesn't take ${...} for a variable.
     return "NULL" if value is None else "'" + re.sub(r"(['\\{])", r"\\\1", str(value)) + "'"
@@ -21,7 +41,8 @@ def _sql_literal(value: object) -> str:
 class PartitionedTable:
     """An external table ``database.table`` whose files lie in ``root/folder``, one folder per partition.
 
-    A column that a file lacks reads as null. One job at a time may write to the table.
+    A column that a file lacks reads as null. One job at a time may write to the table. Files are sorted by the
+    first column and hold at most ``rows_per_file``, which bounds what changing one row rewrites.
     """
 
     spark: SparkSession
@@ -32,6 +53,7 @@ class PartitionedTable:
     columns: Mapping[str, str]
     partition_by: str
     format: str = "parquet"
+    rows_per_file: int = 250_000
 
     @property
     def name(self) -> str:
@@ -47,22 +69,32 @@ class PartitionedTable:
         """Read the table by its catalog name. A filter on the partition column skips the other folders."""
         return self.spark.table(self.name).select(*self.columns)
 
+    def read_with_files(self) -> DataFrame:
+        """``read``, with the ``file`` that holds each row."""
+        return self.spark.table(self.name).select(*self.columns, F.col("_metadata.file_path").alias("file"))
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rows in some of the files of ``read_with_files``. The others aren't opened."""
+        return self.read_with_files().where(F.col("file").isin(list(names))).drop("file")
+
+    def exists(self) -> bool:
+        """Whether a finished table lies at ``path``."""
+        return files.exists(self.spark, f"{self.path}/_written.json")
+
+    def is_changing(self) -> bool:
+        """Whether a change is being published, or was stopped while it was."""
+        return bool(files.read_json(self.spark, self._intent_path))
+
     def open(self) -> DataFrame:
         """``read`` a table that another application wrote, which this catalog may not know yet."""
-        if files.read_json(self.spark, self._intent_path):
+        if self.is_changing():
             raise RuntimeError(f"A change to {self.path} is unfinished. If its job was stopped, run it again.")
         self.register()
         return self.read()
 
-    def in_partitions(self, values: Collection) -> Column:
-        """A filter for the given partitions, among which None is the partition of nulls."""
-        column = F.col(self.partition_by)
-        listed = column.isin([value for value in values if value is not None])
-        return listed | column.isNull() if None in values else listed
-
     def register(self) -> None:
         """Create the database and the table if absent, and list exactly the partitions that have a folder."""
-        if not files.exists(self.spark, self._marker_path):
+        if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.path}, or the job that wrote it didn't finish.")
         location = files.qualified(self.spark, self.path)
         # Dropping a database deletes its folder, so it gets one that holds no data.
@@ -83,60 +115,88 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table and register it. Returns the number of rows handed to the writer."""
-        if self.spark.catalog.tableExists(self.name):
-            self._check_location()
-        written = Observation()
-        self._write(self._lay_out(rows).observe(written, F.count("*").alias("rows")), self.path, "static")
-        files.write_json(self.spark, self._marker_path, {"written_at": utc_now()})
-        self.register()
-        return written.get["rows"]
+        with self.replacement(rows) as count:
+            return count
 
-    def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
-        """Make ``rows`` the whole content of the partitions ``values``. They may be read from this table.
+    @contextmanager
+    def replacement(self, rows: DataFrame, origin: Mapping | None = None) -> Iterator[int]:
+        """Stage ``rows``, check their number and give it to the block. If that succeeds too, they replace the table.
 
-        Overwriting a folder is not atomic, so the rows are first staged in full and the intent is noted.
-        From then on ``recover`` can finish the change, wherever it was stopped.
+        Until then, and after any failure, the table stays as it was. ``origin`` is published along with the rows.
         """
-        with files.staging_folder(self.spark, f"{self.path}/_staging") as staged:
-            self._write(self._lay_out(rows), staged, "static")
-            files.write_json(self.spark, self._intent_path, {"staged": staged, "partitions": list(values)})
-            self._publish(staged, values)
+        self._finish_moves()
+        if is_registered := self.spark.catalog.tableExists(self.name):
+            self._check_location()
+        with files.staging_folder(self.spark, f"{self._work_path}/staging") as staging:
+            staged = f"{staging}/rows"
+            count = self._write(rows, staged)
+            stored = self.spark.read.schema(ddl(self.columns)).format(self.format).load(staged)
+            check_count(f"The replacement of {self.name}", stored.count(), count)
+            files.write_json(self.spark, f"{staged}/_written.json", {"written_at": utc_now(), **(origin or {})})
+            yield count
+            if is_registered and self.exists():
+                self._announce_partitions(staged)
+            retired = f"{self._work_path}/retired/{_last_parts(staging, 1)}"
+            self._publish([(self.path, retired)] * files.exists(self.spark, self.path) + [(staged, self.path)])
+
+    def origin(self) -> dict:
+        """When the table was last replaced, and the ``origin`` given then. Empty if there is no table."""
+        return files.read_json(self.spark, f"{self.path}/_written.json") or {}
+
+    def replace_files(self, names: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows``, which may be read from this table, in the place of some files of ``read_with_files``."""
+        with files.staging_folder(self.spark, f"{self._work_path}/staging") as staging:
+            self._write(rows, f"{staging}/rows")
+            partitions = files.visible_files(self.spark, f"{staging}/rows")
+            new = [path for partition in partitions for path in files.visible_files(self.spark, partition)]
+            old = [unquote(_last_parts(name, 2)) for name in names]
+            retired = f"{self._work_path}/retired/{_last_parts(staging, 1)}"
+            self._publish(
+                [(f"{self.path}/{name}", f"{retired}/{name}") for name in old]
+                + [(path, f"{self.path}/{_last_parts(path, 2)}") for path in new]
+            )
 
     def recover(self) -> None:
-        """Register the table, and finish a ``replace_partitions`` that was stopped midway."""
+        """Finish a change that was stopped while it was published, and register the table."""
+        self._finish_moves()
         self.register()
-        intent = files.read_json(self.spark, self._intent_path)
-        if intent:
-            self._publish(intent["staged"], intent["partitions"])
 
     @property
-    def _marker_path(self) -> str:
-        return f"{self.path}/_written.json"
+    def _work_path(self) -> str:
+        return f"{self.root}/work/{self.folder}"
 
     @property
     def _intent_path(self) -> str:
-        return f"{self.path}/_intent.json"
-
-    def _publish(self, staged: str, values: Collection) -> None:
-        rows = self.spark.read.schema(ddl(self.columns)).format(self.format).load(staged)
-        filled = Observation()
-        partitions = F.collect_set(F.array(self.partition_by)).alias("partitions")
-        self._write(rows.observe(filled, partitions), self.path, "dynamic")
-        # A dynamic overwrite doesn't touch a partition that all its rows have left.
-        nulls = ", ".join(["NULL"] * (len(self.columns) - 1))
-        for value in set(values) - {value for (value,) in filled.get["partitions"]}:
-            partition = f"{self.partition_by} = {_sql_literal(value)}"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false")
-        self.register()
-        files.write_json(self.spark, self._intent_path, None)
+        return f"{self._work_path}/intent.json"
+
+    def _publish(self, moves: Sequence[tuple[str, str]]) -> None:
+        files.write_json(self.spark, self._intent_path, moves)
+        self.recover()
+
+    def _finish_moves(self) -> None:
+        if moves := files.read_json(self.spark, self._intent_path):
+            for source, target in moves:
+                files.move(self.spark, source, target)
+            files.write_json(self.spark, self._intent_path, None)
+
+    def _announce_partitions(self, staged: str) -> None:
+        """Register the staged partitions while they are still empty, so that none is hidden just after the swap."""
+        present = {_last_parts(path, 1) for path in files.visible_files(self.spark, self.path)}
+        if coming := {_last_parts(path, 1) for path in files.visible_files(self.spark, staged)} - present:
+            for partition in coming:
+                files.write_bytes(self.spark, f"{self.path}/{partition}/_announced", b"")
+            self.register()
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Give a small partition one file, and spread a large one over as many tasks as its size needs."""
-        return rows.select(*self.columns).hint("rebalance", self.partition_by)
+        """Give a small partition one task, and spread a large one over as many as its size needs."""
+        spread = rows.select(*self.columns).hint("rebalance", self.partition_by)
+        return spread.sortWithinPartitions(self.partition_by, next(iter(self.columns)))
 
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.format(self.format).partitionBy(self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).save(path)
+    def _write(self, rows: DataFrame, path: str) -> int:
+        written = Observation()
+        writer = self._lay_out(rows).observe(written, F.count("*").alias("rows")).write.format(self.format)
+        writer.partitionBy(self.partition_by).option("maxRecordsPerFile", self.rows_per_file).save(path)
+        return written.get["rows"]
 
     def _check_location(self) -> None:
         location = files.qualified(self.spark, self.path)

@@ -12,7 +12,7 @@ from rxledger.runtime import new_id
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # The local file system keeps checksums beside its files, and would refuse a document edited by hand.
     return (system.getRawFileSystem() if system.getUri().getScheme() == "file" else system), location
@@ -38,6 +38,15 @@ def visible_files(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().toString()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless ``target`` exists, as it does when a list of moves is carried out again."""
+    system, destination = _locate(spark, target)
+    if not system.exists(destination):
+        system.mkdirs(destination.getParent())
+        if not system.rename(_locate(spark, source)[1], destination):
+            raise OSError(f"{source} could not be moved to {target}.")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for the file or folder at ``path`` that changes with its size or time of modification."""
     system, location = _locate(spark, path)

@@ -5,19 +5,20 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from rxledger.runtime import new_folder, new_id
-from rxledger.schema import CURATED_TYPES, PROFILE_TYPES, REVISION_TYPES
+from rxledger.schema import CURATED_TYPES, PROFILE_TYPES, REVISION_TYPES, SEGMENT_TYPES
 from rxledger.sources.catalog import PartitionedTable
 from rxledger.sources.raw_zone import RawZone
 
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder, the catalog database that its tables are registered in, and their file format."""
+    """A root folder, the catalog database that its tables are registered in, and how their files are written."""
 
     spark: SparkSession
     root: str
     database: str = "claims"
     format: str = "parquet"
+    rows_per_file: int = PartitionedTable.rows_per_file
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -41,6 +42,10 @@ class Lake:
         """A year's prescriber profiles, partitioned by state."""
         return self._table("prescriber_profiles", year, PROFILE_TYPES, "prescriber_state")
 
+    def segments(self, year: int) -> PartitionedTable:
+        """A year's prescribers with their names, profiles and segments, partitioned by state."""
+        return self._table("prescriber_segments", year, SEGMENT_TYPES, "prescriber_state")
+
     def quarantine_path(self, year: int) -> str:
         """The raw rows that curation removed."""
         return f"{self.root}/quarantine/claims/year={year}"
@@ -55,7 +60,7 @@ class Lake:
         return f"{self.root}/logs"
 
     def _table(self, name: str, year: int, columns: dict[str, str], partition_by: str) -> PartitionedTable:
-        folder = f"processed/{name}/year={year}"
+        table, folder = f"{name}_{year}", f"processed/{name}/year={year}"
         return PartitionedTable(
-            self.spark, self.database, f"{name}_{year}", self.root, folder, columns, partition_by, self.format
+            self.spark, self.database, table, self.root, folder, columns, partition_by, self.format, self.rows_per_file
         )

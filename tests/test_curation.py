@@ -65,7 +65,7 @@ def test_a_table_of_the_same_name_elsewhere_is_not_taken_over(raw, lake, tmp_pat
     assert lake.curated(2023).read().count() == 7
 
 
-def test_a_table_whose_rewrite_failed_is_refused_until_it_is_written_again(raw, lake, monkeypatch):
+def test_a_table_whose_rewrite_failed_stays_as_it_was(raw, lake, monkeypatch):
     def fail_in_the_writing_tasks(_table, curated):
         return curated.withColumn("prescriber_city", F.raise_error(F.lit("stopped")).cast("string"))
 
@@ -73,10 +73,8 @@ def test_a_table_whose_rewrite_failed_is_refused_until_it_is_written_again(raw,
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(PartitionedTable, "_lay_out", fail_in_the_writing_tasks)
         curate_year(raw, lake, 2023)
-    with pytest.raises(FileNotFoundError, match="didn't finish"):
-        lake.curated(2023).open()
-    curate_year(raw, lake, 2023)
-    assert lake.curated(2023).open().count() == 7
+    assert lake.curated(2023).read().count() == lake.curated(2023).open().count() == 7
+    assert curate_year(raw, lake, 2023, sample_rows=5).output_rows == 3
 
 
 def test_the_quarantine_holds_whole_raw_rows(raw, lake):

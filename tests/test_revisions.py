@@ -1,6 +1,6 @@
 """Merging revisions into the stored tables, also when a merge is stopped halfway."""
 
-import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,9 +8,11 @@ import pytest
 from rxledger.operators.cohorts import prescriber_profiles
 from rxledger.plans.curation import curate_year
 from rxledger.plans.revisions import merge_revisions, refresh_profiles, store_profiles
+from rxledger.sources import files
 from rxledger.sources.catalog import PartitionedTable
 from tests.builders import claim, frame, numbered, revision
 from tests.compare import assert_same_rows, rows
+from tests.failures import Stopped, stop_at_call
 
 CLAIMS = [claim("1"), claim("1", "Beta"), claim("2", state="NY"), claim("3", state="TX"), claim("4", None, state=None)]
 REVISIONS = [
@@ -31,10 +33,6 @@ MERGED = {
 }
 
 
-class Stopped(Exception):
-    """Stands for the job being killed."""
-
-
 @pytest.fixture
 def revisions(spark, lake):
     curate_year(frame(spark, "raw_claims", numbered(CLAIMS)), lake, 2023)
@@ -51,12 +49,12 @@ def data_files(lake, state="*") -> set[Path]:
     return set(Path(lake.curated(2023).path).glob(f"prescriber_state={state}/*.parquet"))
 
 
-def test_a_merge_rewrites_only_affected_states_and_a_repeat_nothing(lake, revisions):
-    texas = data_files(lake, "TX")
+def test_a_merge_rewrites_only_files_with_a_replaced_row_and_a_repeat_nothing(lake, revisions):
+    untouched = data_files(lake, "TX") | data_files(lake, "CA")
     assert set(merge_revisions(revisions, lake, 2023)) == {"CA", "NY", "OR", None}
     assert_merged(lake)
-    assert data_files(lake, "TX") == texas
-    assert not list(Path(lake.curated(2023).path, "_staging").iterdir())
+    assert data_files(lake) > untouched
+    assert not list(Path(lake.root, "work").glob("**/staging/*"))
 
     merged = data_files(lake)
     assert merge_revisions(revisions, lake, 2023) == []
@@ -65,13 +63,19 @@ def test_a_merge_rewrites_only_affected_states_and_a_repeat_nothing(lake, revisi
     assert sorted(map(tuple, ignored.collect())) == [(5, "no_claims"), (6, "missing_npi")]
 
 
-def test_a_merge_that_died_while_swapping_partitions_loses_nothing(lake, revisions, monkeypatch):
-    def die_after_the_old_partition_is_gone(table, *_):
-        shutil.rmtree(Path(table.path, "prescriber_state=CA"))
-        raise Stopped
+def test_one_revision_rewrites_one_file_of_its_state_once(spark, lake, monkeypatch):
+    lake, write, written = replace(lake, rows_per_file=5), PartitionedTable._write, []
+    curate_year(frame(spark, "raw_claims", numbered(claim(f"{npi:02}") for npi in range(40))), lake, 2023)
+    before = data_files(lake, "CA")
+    monkeypatch.setattr(PartitionedTable, "_write", lambda *arguments: written.append(write(*arguments)))
+    merge_revisions(frame(spark, "claim_revisions", [revision(1, 1, npi="17", cost=1)]), lake, 2023)
+    assert (len(before), len(before & data_files(lake, "CA")), written) == (8, 7, [5])
+    assert sorted(row.total_drug_cost for row in lake.curated(2023).read().collect()) == [1] + [100] * 39
+
 
+def test_a_merge_that_died_while_swapping_files_loses_nothing(lake, revisions, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(PartitionedTable, "_publish", die_after_the_old_partition_is_gone)
+        patch.setattr(files, "move", stop_at_call(3, files.move))
         merge_revisions(revisions, lake, 2023)
     with pytest.raises(RuntimeError, match="unfinished"):
         lake.curated(2023).open()

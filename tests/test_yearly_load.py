@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from rxledger.plans.curation import CountMismatch
 from rxledger.plans.landing import land_years
 from rxledger.plans.yearly_load import load_years, read_receipt
-from rxledger.sources.catalog import PartitionedTable
+from rxledger.sources.catalog import CountMismatch, PartitionedTable
 from tests.builders import delivery, frame, line, lines
 
 DELIVERIES = [delivery(1, 2020), delivery(2, 2021)]
