@@ -1,6 +1,8 @@
 """Writing result tables in ways that are safe to repeat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxledger.sources import files
 
@@ -9,12 +11,37 @@ def write_by_outcome(rows: DataFrame, path: str, outcome: str, format: str = "pa
     """Replace ``path`` by ``rows``, in one folder per value of ``outcome``, and return them as read back.
 
     One pass thus writes both the good rows and those set aside, and either can be read without the other.
+    A line of JSON may be passed on by itself, so it has the outcome too.
     """
-    writer = rows.write.format(format).partitionBy(outcome)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    if format == "json":
+        writer = rows.select(F.to_json(F.struct("*")), outcome).write.format("text")
+    else:
+        writer = rows.write.format(format)
+    writer.partitionBy(outcome).mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     return rows.sparkSession.read.format(format).schema(rows.schema).load(path).select(rows.columns)
 
 
+def _snapshots(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """The number (0 if it is unfinished) and path of the two copies in ``folder``, the older one first."""
+    paths = [f"{folder}/{name}" for name in ("a", "b")]
+    return sorted((files.read_json(spark, f"{path}.json") or 0, path) for path in paths)
+
+
+def write_snapshot(rows: DataFrame, folder: str) -> None:
+    """Replace a small table that changes often. Two copies take turns, so the last one survives a failed write."""
+    spark = rows.sparkSession
+    (_, path), (newest, _) = _snapshots(spark, folder)
+    files.write_json(spark, f"{path}.json", None)
+    rows.write.mode("overwrite").parquet(path)
+    files.write_json(spark, f"{path}.json", newest + 1)
+
+
+def read_snapshot(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of the last finished ``write_snapshot``; none before the first."""
+    number, path = _snapshots(spark, folder)[-1]
+    return spark.read.schema(schema).parquet(*[path] * bool(number))
+
+
 def append_new(rows: DataFrame, path: str, key: str) -> None:
     """Append to the Parquet table at ``path`` those ``rows`` whose key it doesn't hold yet."""
     spark = rows.sparkSession

@@ -1,6 +1,6 @@
 """What all streaming jobs share: starting a query, and seeing each logged call once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 # RocksDB lets state outgrow the heap. With a changelog, a commit uploads only what has changed.
 _STATE_SETTINGS = {
@@ -34,16 +33,10 @@ class StreamSettings:
 
 @dataclass(frozen=True)
 class StreamedTable:
-    """A running query and the Parquet table that it keeps."""
+    """A running query, and how to ``read`` the table that it keeps as of the last finished micro-batch."""
 
     query: StreamingQuery
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished micro-batch."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+    read: Callable[[], DataFrame]
 
     def await_rows(self) -> DataFrame:
         """Wait for the query to end, then ``read``."""

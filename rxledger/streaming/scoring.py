@@ -15,7 +15,8 @@ from rxledger.streaming.common import StreamedTable, StreamSettings, first_arriv
 def _append(rows: DataFrame, outcome: str, output: str, settings: StreamSettings) -> StreamedTable:
     spark = rows.sparkSession
     writer = rows.writeStream.format("parquet").partitionBy(outcome).option("path", output)
-    return StreamedTable(start(spark, writer, settings), spark, output, rows.schema)
+    reader = spark.read.schema(rows.schema)
+    return StreamedTable(start(spark, writer, settings), lambda: reader.parquet(output).select(rows.columns))
 
 
 def answer_request_stream(log: DataFrame, model_folder: str, folder: str, settings: StreamSettings) -> StreamedTable:

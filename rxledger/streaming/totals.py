@@ -1,10 +1,11 @@
-"""Running totals, each kept in a table of its own in ``folder``."""
+"""Running totals, each kept in a table of its own in ``folder``, which ``read_snapshot`` reads."""
 
 from pyspark.sql import DataFrame
 
 from rxledger.operators.curation import rename_columns
 from rxledger.operators.reports import drug_spend
 from rxledger.operators.requests import hourly_outcomes, request_outcomes
+from rxledger.sources.results import read_snapshot, write_snapshot
 from rxledger.streaming.common import StreamedTable, StreamSettings, first_arrivals, start
 
 
@@ -12,11 +13,11 @@ def _keep_totals(totals: DataFrame, output: str, settings: StreamSettings) -> St
     """Rewrite ``output`` from the aggregation's state after each micro-batch, so a replay changes nothing."""
 
     def store(snapshot: DataFrame, _batch_id: int) -> None:
-        snapshot.write.mode("overwrite").parquet(output)
+        write_snapshot(snapshot, output)
 
     spark = totals.sparkSession
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    return StreamedTable(start(spark, writer, settings), spark, output, totals.schema)
+    return StreamedTable(start(spark, writer, settings), lambda: read_snapshot(spark, output, totals.schema))
 
 
 def track_drug_spend(raw: DataFrame, folder: str, settings: StreamSettings) -> StreamedTable:

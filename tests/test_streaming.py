@@ -10,6 +10,7 @@ from rxledger.plans.curation import curate_year
 from rxledger.plans.yearly_load import read_receipt
 from rxledger.queries import streams_sql
 from rxledger.sources.model_store import ModelNotFound
+from rxledger.sources.results import read_snapshot, write_snapshot
 from rxledger.sources.tables import read_table, stream_table
 from rxledger.streaming.common import StreamSettings
 from rxledger.streaming.loads import load_arriving_files, merge_arriving_revisions
@@ -108,6 +109,15 @@ def test_drug_totals_count_no_row_twice(run_in_waves, tmp_path):
     assert_same_rows(totals, run_sql(streams_sql.STREAM_DRUG_SPEND, str(tmp_path)))
 
 
+def test_totals_survive_a_failed_write(spark, tmp_path):
+    assert read_snapshot(spark, str(tmp_path), "id bigint").count() == 0
+    for size in (1, 2, 3):
+        write_snapshot(spark.range(size, numPartitions=1), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        write_snapshot(spark.range(1).where("raise_error('stopped') IS NULL"), str(tmp_path))
+    assert read_snapshot(spark, str(tmp_path), "id bigint").count() == 3
+
+
 def test_a_late_revision_does_not_undo_a_newer_one(spark, run_in_waves, lake, tmp_path):
     def job(revisions, settings):
         merge_arriving_revisions(revisions, lake, 2023, settings).awaitTermination()
