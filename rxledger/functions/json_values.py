@@ -2,21 +2,20 @@
 
 ``from_json`` reads 6 as the text '6' and can't tell an absent key from a null. Validation needs both
 differences, and a variant keeps them.
+
+Spark's parser calls a document malformed if it is nested over 1,000 deep, or has a key of over 50,000 characters or
+a number of over 1,000. It does so too if an object repeats a key, unless the session sets
+``spark.sql.variant.allowDuplicateKeys``, as ``build_session`` does; then the last one counts.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rxledger.functions.numbers import is_finite, parse_decimal
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win. By default Spark calls such a document malformed."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def parse_with_marker(text: Column) -> Column:
     """Parse ``text`` as the first element of an array that has a marker right behind it, for ``sole_value``.
 

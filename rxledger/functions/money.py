@@ -1,7 +1,7 @@
 """Sums of money.
 
-Amounts are added in cents. Doubles hold whole numbers exactly, so these sums don't drift with the number
-of rows or depend on their order, yet they cost no more than a plain sum and can't overflow.
+Amounts are added as doubles, scaled to cents. Most products are then whole numbers and the rest miss one by a
+rounding error, so a sum can depend on the order of rows in its last bits. ``spend`` rounds these away.
 """
 
 from pyspark.sql import Column

@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.claims import DRUG_TYPES
 from rxledger.functions.generators import computed_once
-from rxledger.functions.json_values import (
-    accept_repeated_keys,
-    as_array,
-    as_number,
-    as_object,
-    as_string,
-    parse_with_marker,
-    sole_value,
-)
+from rxledger.functions.json_values import as_array, as_number, as_object, as_string, parse_with_marker, sole_value
 from rxledger.functions.text import names_where, strip
 from rxledger.operators.features import UNKNOWN
 
@@ -55,7 +47,6 @@ def _faulty_fields() -> Column:
 
 
 def _with_document(calls: DataFrame) -> DataFrame:
-    accept_repeated_keys(calls.sparkSession)
     parsed = calls.withColumn("document", parse_with_marker(F.col("body")))
     return parsed.withColumn("document", sole_value(F.col("document"), F.col("body")))
 
@@ -93,7 +84,7 @@ def validate_items(batches: DataFrame) -> DataFrame:
     return _validate(items, F.col("item"), [*keep, "item_index"])
 
 
-def explode_request_batches(calls: DataFrame, max_size: int = MAX_BATCH_SIZE) -> DataFrame:
+def explode_request_batches(calls: DataFrame, max_size: int = MAX_BATCH_SIZE, keep: Sequence[str] = ()) -> DataFrame:
     """``validate_items`` for the acceptable batches, and one row with its body for each of the others.
 
     ``batch_status`` tells them apart: 'accepted', or the reason 'malformed', 'too_large' or 'empty'.
@@ -102,6 +93,7 @@ def explode_request_batches(calls: DataFrame, max_size: int = MAX_BATCH_SIZE) ->
     reason = F.when(size.isNull(), "malformed").when(size > max_size, "too_large").when(size == 0, "empty")
     batches = parse_batches(calls).select(
         "batch_id",
+        *keep,
         reason.otherwise("accepted").alias("batch_status"),
         F.when(reason.isNotNull(), F.col("body")).alias("rejected_body"),
         F.when(reason.isNull(), F.col("items")).alias("items"),

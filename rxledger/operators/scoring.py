@@ -1,6 +1,6 @@
 """Answering cost requests with a fitted model.
 
-Valid and rejected requests travel through the same plan, so each body is parsed once.
+Each body is parsed once, whether it is answered or rejected.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.predictions import BAND_WIDTH, fixed_band, quoted_cost
 from rxledger.operators.cost_model import CostModel
-from rxledger.operators.requests import MAX_BATCH_SIZE, REQUEST_FIELDS, parse_batches, validate_items, validate_requests
+from rxledger.operators.requests import (
+    MAX_BATCH_SIZE,
+    REQUEST_FIELDS,
+    distinct_calls,
+    parse_batches,
+    validate_items,
+    validate_requests,
+)
+from rxledger.runtime import materialize
 
 CONFIDENCE_NOTE = f"The bounds are a fixed {BAND_WIDTH:.0%} band around the prediction, not a confidence interval."
 
@@ -74,21 +82,17 @@ def add_batch_counts(items: DataFrame) -> DataFrame:
     return items.withColumns({name: count.cast("int") for name, count in counts.items()})
 
 
-def score_whole_batches(log: DataFrame, model: CostModel, max_size: int = MAX_BATCH_SIZE) -> DataFrame:
-    """One response per batch: all its items scored, or none and the ``reason``.
+def judge_batches(log: DataFrame, max_size: int = MAX_BATCH_SIZE) -> DataFrame:
+    """Each batch call once, with its ``status`` and either the ``reason`` for rejecting it or its ``requests``.
 
     A single faulty item makes a batch 'invalid', which goes before 'too_large'. The items of an oversized
-    batch are therefore checked, but they are never gathered. Copies of a call give equal items, so the one
-    shuffle that gathers the items also removes the copies.
+    batch are therefore checked, but they are never gathered.
     """
-    batches = parse_batches(log).select("batch_id", F.array_size("items").alias("size"), "items")
-    items = _answer(validate_items(batches), model)
+    batches = parse_batches(distinct_calls(log, "batch_id"))
+    items = validate_items(batches.select("batch_id", F.array_size("items").alias("size"), "items"))
     size, valid = F.col("size"), F.col("is_valid")
-    result = F.struct(
-        "item_index", F.lit("success").alias("status"), F.col("cost").alias("predicted_cost_per_claim"), "input"
-    )
-    answers = items.groupBy("batch_id", "size").agg(
-        F.sort_array(F.collect_set(F.when(valid & (size <= max_size), result))).alias("results"),
+    gathered = items.groupBy("batch_id", "size").agg(
+        F.collect_list(F.when(valid & (size <= max_size), F.struct("item_index", *REQUEST_FIELDS))).alias("requests"),
         F.min(F.when(~valid & (size > 0), F.struct("item_index", "errors"))).alias("fault"),
     )
     faulty = F.col("fault").isNotNull()
@@ -98,11 +102,26 @@ def score_whole_batches(log: DataFrame, model: CostModel, max_size: int = MAX_BA
         .when(size > max_size, F.format_string(f"%d items, but at most {max_size} are allowed", size))
     )
     status = F.when(size.isNull() | faulty, "invalid").when(size > max_size, "too_large").otherwise("scored")
-    response = {"total": size, "succeeded": F.size("results"), "failed": size - F.size("results")}
-    return answers.select(
-        "batch_id",
-        status.alias("status"),
-        *(F.when(status == "scored", value).alias(name) for name, value in response.items()),
-        F.when(status == "scored", F.col("results")).alias("results"),
-        reason.alias("reason"),
+    requests = F.when(status == "scored", F.col("requests"))
+    return gathered.select("batch_id", status.alias("status"), reason.alias("reason"), requests.alias("requests"))
+
+
+def score_whole_batches(log: DataFrame, model: CostModel, max_size: int = MAX_BATCH_SIZE) -> DataFrame:
+    """One response per batch: all its items scored, or none and the ``reason``.
+
+    The batches are judged first, so no item of a copy or of a rejected batch reaches the model.
+    """
+    judged = materialize(judge_batches(log, max_size))
+    accepted = judged.select("batch_id", "status", F.inline("requests")).withColumn("is_valid", F.lit(True))
+    result = F.struct(
+        "item_index", F.lit("success").alias("status"), F.col("cost").alias("predicted_cost_per_claim"), "input"
+    )
+    results = F.sort_array(F.collect_list(result)).alias("results")
+    answered = _answer(accepted, model).groupBy("batch_id", "status").agg(results)
+    without_items = judged.where(F.coalesce(F.array_size("requests"), F.lit(0)) == 0).select(
+        "batch_id", "status", F.when(F.col("status") == "scored", F.array()).alias("results"), "reason"
     )
+    total = F.array_size("results")
+    counts = total.alias("total"), total.alias("succeeded"), F.when(total.isNotNull(), 0).alias("failed")
+    responses = answered.unionByName(without_items, allowMissingColumns=True)
+    return responses.select("batch_id", "status", *counts, "results", "reason")

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark drops the files of an intermediate result once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # In a request that repeats a key, the last value counts. By default Spark calls it malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,13 +5,15 @@ The requests are made up for the tests, and some are broken on purpose.
 
 import json
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
 from rxledger.operators.requests import validate_requests
+from rxledger.operators.scoring import score_whole_batches
 from rxledger.plans.scoring import accepted_items, answer_batch_items, answer_batches, answer_requests
-from rxledger.sources.model_store import ModelNotFound
+from rxledger.sources.model_store import ModelNotFound, load_cost_model
 from tests.builders import calls, frame, request
 from tests.compare import assert_same_rows, by, rows
 
@@ -100,8 +102,15 @@ def test_whole_batches_are_answered_as_json(batch_log, price_list_model, tmp_pat
     assert scored == [(0, 510), (1, 70), (2, 505)]
     assert (responses[2]["results"], responses[3]["results"]) == ([], None)
     assert responses[4]["reason"] == "item 1: state, total_claims"
-    written = [line for part in tmp_path.glob("batch_responses/*/*.json") for line in part.read_text().splitlines()]
-    assert sorted(json.loads(line)["batch_id"] for line in written) == [1, 2, 3, 4, 5]
+    written = [line for part in tmp_path.glob("batch_responses/*/part-*") for line in part.read_text().splitlines()]
+    statuses = sorted((response["batch_id"], response["status"]) for response in map(json.loads, written))
+    assert statuses == [(key, responses[key]["status"]) for key in range(1, 6)]
+
+
+def test_no_item_of_a_copy_or_a_rejected_batch_reaches_the_model(spark, batch_log, price_list_model):
+    model, asked = load_cost_model(spark, price_list_model), []
+    score_whole_batches(batch_log, SimpleNamespace(predict=lambda items: asked.append(items) or model.predict(items)))
+    assert sorted((item.batch_id, item.item_index) for each in asked for item in each.collect()) == [(1, 0), (1, 1), (1, 2)]
 
 
 def test_items_fail_alone_and_unusable_batches_are_kept(batch_log, price_list_model, tmp_path):
