@@ -2,7 +2,7 @@
 
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import DEFAULT_SEED
@@ -21,17 +21,23 @@ from rxledger.operators.features import (
     trim_upper_quantile,
 )
 from rxledger.runtime import for_each, materialize, on_all_cores, run_together, union_all, utc_now
-from rxledger.sources.claim_csv import parse_header_lines
+from rxledger.sources.claim_csv import LINE_FEED, parse_header_lines, scan_header_csv
 from rxledger.sources.deliveries import Delivery, current_deliveries, lines_of
-from rxledger.sources.model_store import save_cost_model
+from rxledger.sources.model_store import load_metadata, save_cost_model
 
+MODEL_TYPE = "GradientBoostingRegressor"
 MODEL_VERSION = "1.0.0"
+MIN_TRAINING_ROWS = 50
+
+
+def _split(prepared: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    rows = train_test_split(prepared, seed=seed)
+    return tuple(rows.where(F.col("split") == side).drop("split") for side in ("train", "test"))
 
 
 def split_training_set(claims: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """The rows to fit on and the rows held out. Outliers are trimmed before the split."""
-    rows = train_test_split(training_set(claims), seed=seed)
-    return tuple(rows.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    return _split(training_set(claims), seed)
 
 
 def train_model(
@@ -45,17 +51,62 @@ def train_model(
 
     With ``folds=0`` the model is the same, but its metadata has no cross-validation scores.
     """
-    train, test = split_training_set(claims, settings.seed)
+    return _train(training_set(claims), folder, data_source, settings, folds)
+
+
+def train_from_csv(
+    spark: SparkSession,
+    csv_path: str,
+    folder: str,
+    data_source: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    folds: int = FOLDS,
+    line_end: str | None = LINE_FEED,
+) -> dict:
+    """``train_model`` on a claims file, or a folder of its parts, that is read by header name.
+
+    Returns the size of its training set and the ``status``: 'too_few_rows', or 'trained' with a ``model_summary``.
+    """
+    claims = rename_columns(scan_header_csv(spark, csv_path, line_end=line_end, position="row_id"))
+    # Finding the cutoff takes several passes, so the lines are parsed once ahead of them.
+    prepared = trim_upper_quantile(materialize(prepare_features(claims, keep=["row_id"])))
+    sizes = {"prepared_rows": F.count("*"), "drug_count": F.count_distinct("drug_name"), "mean_target": F.avg(TARGET)}
+    summary = dict(zip(sizes, prepared.agg(*sizes.values()).first()))
+    if summary["prepared_rows"] < MIN_TRAINING_ROWS:
+        return {**summary, "status": "too_few_rows"}
+    _train(prepared, folder, data_source or csv_path, settings, folds)
+    return {**summary, "status": "trained", **model_summary(spark, folder), "model_path": folder}
+
+
+def model_summary(spark: SparkSession, folder: str) -> dict:
+    """The saved model's metadata as one flat record. No claims are read, and nothing is fitted or changed.
+
+    ``importances`` follows the order of the features, and ``feature_importance`` ranks them.
+    """
+    metadata = load_metadata(spark, folder)
+    metrics = metadata.pop("metrics")
+    shares = metrics["feature_importance"]
+    ranked = sorted(shares, key=lambda feature: (-shares[feature], feature))
+    return {
+        **metadata,
+        **metrics,
+        "importances": [shares[feature] for feature in metadata["features"]],
+        "feature_importance": [{"feature": feature, "importance": shares[feature]} for feature in ranked],
+    }
+
+
+def _train(prepared: DataFrame, folder: str, data_source: str, settings: BoostingSettings, folds: int) -> CostModel:
+    train, test = _split(prepared, settings.seed)
     train = materialize(on_all_cores(train, "row_id"))
     fit = fit_cost_model(train, settings, folds)
     train_size, holdout, validation = run_together(
-        claims.sparkSession,
+        prepared.sparkSession,
         train.count,
         regression_metrics(fit.model.predict(test)).first,
         lambda: fold_scores(fit.out_of_fold, folds)[0] if folds else {},
     )
     metadata = {
-        "model_type": "gradient-boosted regression trees",
+        "model_type": MODEL_TYPE,
         "model_version": MODEL_VERSION,
         "target": TARGET,
         "features": list(FEATURES),

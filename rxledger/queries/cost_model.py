@@ -3,16 +3,19 @@
 The queries that examine the model load the saved one, which is trained first if there is none yet.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import evaluation, features
 from rxledger.operators.cost_model import CostModel
 from rxledger.operators.features import FEATURES, TARGET, training_set
-from rxledger.plans.training import backtest, cross_validate, split_training_set, train_model
-from rxledger.queries.inputs import delivered_files, model_folder, trained_model_folder, uncleaned_claims
-from rxledger.runtime import small_frame
-from rxledger.sources.model_store import load_cost_model, load_metadata
-from rxledger.sources.tables import table_path
+from rxledger.plans.landing import unpack_deliveries
+from rxledger.plans.training import backtest, cross_validate, model_summary, split_training_set, train_from_csv
+from rxledger.queries.inputs import delivered_files, trained_model_folder, uncleaned_claims
+from rxledger.runtime import for_each, new_folder, small_frame
+from rxledger.sources.deliveries import Delivery, list_deliveries
+from rxledger.sources.model_store import load_cost_model
 
 
 def _saved_model(spark: SparkSession, tables_dir: str) -> CostModel:
@@ -41,17 +44,41 @@ def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Always train anew, with cross-validation, save the model, and return its saved metadata as one row."""
-    folder = model_folder(spark, tables_dir)
-    train_model(uncleaned_claims(spark, tables_dir), folder, table_path(tables_dir, "raw_claims"))
-    metadata = load_metadata(spark, folder)
-    metrics = metadata["metrics"]
-    importances = [metrics["feature_importance"][name] for name in metadata["features"]]
     schema = (
         "target string, model_version string, features array<string>, prepared_rows bigint, train_size bigint, "
         "test_size bigint, mae double, r2 double, cv_r2_mean double, cv_r2_std double, "
         "importances array<double>, trained_at string"
     )
-    return small_frame(spark, [{**metadata, **metrics, "importances": importances}], schema)
+    return small_frame(spark, [model_summary(spark, trained_model_folder(spark, tables_dir, anew=True))], schema)
+
+
+def model_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the saved model is, what it was trained on and how well it did, without fitting it again."""
+    schema = (
+        "model_type string, target string, features array<string>, categorical_features array<string>, "
+        "numerical_features array<string>, mae double, r2 double, cv_r2_mean double, cv_r2_std double, "
+        "train_size bigint, test_size bigint, feature_importance array<struct<feature: string, importance: double>>, "
+        "trained_at string, data_source string, model_version string"
+    )
+    return small_frame(spark, [model_summary(spark, trained_model_folder(spark, tables_dir))], schema)
+
+
+def train_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save a model of its own on every delivered CSV file, whatever the order of its columns."""
+    claim_files, claim_lines = delivered_files(spark, tables_dir)
+    folder = new_folder(spark, "delivery_models")
+
+    def train(delivery: Delivery) -> dict:
+        [csv_path] = unpack_deliveries(claim_lines, [delivery], f"{folder}/files")
+        source = f"{delivery.file_name}, delivery {delivery.file_id}"
+        return asdict(delivery) | train_from_csv(spark, csv_path, f"{folder}/model_{delivery.file_id}", source)
+
+    schema = (
+        "file_id bigint, data_year int, prepared_rows bigint, drug_count bigint, mean_target double, status string, "
+        "train_size bigint, test_size bigint, mae double, r2 double, cv_r2_mean double, cv_r2_std double, "
+        "importances array<double>, model_path string"
+    )
+    return small_frame(spark, for_each(spark, train, list_deliveries(claim_files)), schema)
 
 
 def cross_validate_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:

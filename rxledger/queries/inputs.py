@@ -18,8 +18,9 @@ from rxledger.sources.tables import read_table, table_path
 
 # The year that the raw_claims and claim_revisions tables cover.
 CLAIMS_YEAR = 2023
+CLAIMS_SOURCE = f"CMS Medicare Part D {CLAIMS_YEAR}"
 
-_FIRST_TRAINING = threading.Lock()
+_TRAINING = threading.Lock()
 
 
 def raw_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,11 +62,10 @@ def model_folder(spark: SparkSession, tables_dir: str) -> str:
     return f"{shared_folder(spark)}/cost_model-{files.fingerprint(spark, table_path(tables_dir, 'raw_claims'))}"
 
 
-def trained_model_folder(spark: SparkSession, tables_dir: str) -> str:
-    """``model_folder``, after training the model if no query of this application has done so yet."""
+def trained_model_folder(spark: SparkSession, tables_dir: str, anew: bool = False) -> str:
+    """``model_folder``, after training the model in full, ``anew`` or if no query of this application has done so."""
     folder = model_folder(spark, tables_dir)
-    with _FIRST_TRAINING:
-        if not has_cost_model(spark, folder):
-            source = table_path(tables_dir, "raw_claims")
-            train_model(uncleaned_claims(spark, tables_dir), folder, source, folds=0)
+    with _TRAINING:
+        if anew or not has_cost_model(spark, folder):
+            train_model(uncleaned_claims(spark, tables_dir), folder, CLAIMS_SOURCE)
     return folder

@@ -1,9 +1,11 @@
 """Saving and loading fitted models.
 
-A cost model's folder holds ``code_book/`` (Parquet), ``metadata.json`` and ``trees.json``. A segmentation
-is one JSON document. Nothing is pickled, so loading a model runs no code from it.
+A cost model's folder has a subfolder for every save, with ``code_book/`` (Parquet), ``trees.json`` and, written
+last, ``metadata.json``. The newest complete one is the model, so a save that fails or runs beside a reader or
+another save disturbs nothing. A segmentation is one JSON document. Nothing is pickled, so loading runs no code.
 """
 
+import re
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
@@ -14,7 +16,7 @@ from rxledger.operators.cost_model import CostModel
 from rxledger.operators.scaling import Scaling
 from rxledger.operators.segments import Segmentation
 from rxledger.operators.trees import Tree
-from rxledger.runtime import materialize
+from rxledger.runtime import new_id
 from rxledger.sources import files
 
 _CODE_BOOK_SCHEMA = "feature string, category string, code int, row_count bigint"
@@ -27,31 +29,45 @@ class ModelNotFound(FileNotFoundError):
 def save_cost_model(model: CostModel, folder: str) -> None:
     """Save a model in place of any earlier one."""
     spark = model.code_book.sparkSession
-    # The trees are voided first and written last, so a stop never pairs them with another model's codes.
-    files.write_json(spark, f"{folder}/trees.json", None)
-    model.code_book.write.mode("overwrite").parquet(f"{folder}/code_book")
-    files.write_json(spark, f"{folder}/metadata.json", model.metadata)
-    files.write_json(spark, f"{folder}/trees.json", asdict(model.ensemble))
+    number = 1 + max((number for number, _ in _saves(spark, folder)), default=0)
+    path = f"{folder}/v{number}-{new_id()}"
+    model.code_book.write.parquet(f"{path}/code_book")
+    files.write_json(spark, f"{path}/trees.json", asdict(model.ensemble))
+    files.write_json(spark, f"{path}/metadata.json", model.metadata)
+
+
+def _saves(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """The numbers and paths of all saves that were begun, the newest first."""
+    names = (re.search(r"/v(\d+)-\w+$", path) for path in files.visible_files(spark, folder))
+    return sorted(((int(name[1]), name.string) for name in names if name), reverse=True)
+
+
+def _current(spark: SparkSession, folder: str) -> tuple[str, dict]:
+    for _, path in _saves(spark, folder):
+        if (metadata := files.read_json(spark, f"{path}/metadata.json")) is not None:
+            return path, metadata
+    raise ModelNotFound(f"No cost model is saved in {folder}. Train one with `python -m rxledger train`.")
 
 
 def has_cost_model(spark: SparkSession, folder: str) -> bool:
     """Whether a complete model is saved in ``folder``."""
-    return files.read_json(spark, f"{folder}/trees.json") is not None
+    try:
+        return bool(_current(spark, folder))
+    except ModelNotFound:
+        return False
 
 
 def load_metadata(spark: SparkSession, folder: str) -> dict:
-    """What a saved model is and how well it did; empty if nothing is recorded."""
-    return files.read_json(spark, f"{folder}/metadata.json") or {}
+    """What the saved model is and how well it did."""
+    return _current(spark, folder)[1]
 
 
 def load_cost_model(spark: SparkSession, folder: str) -> CostModel:
-    """Load a saved model with its metadata. It stays usable when a new one is saved in its place."""
-    saved = files.read_json(spark, f"{folder}/trees.json")
-    if saved is None:
-        raise ModelNotFound(f"No cost model is saved in {folder}. Train one with `python -m rxledger train`.")
+    """Load the saved model with its metadata. It stays usable when a new one is saved in its place."""
+    path, metadata = _current(spark, folder)
+    saved = files.read_json(spark, f"{path}/trees.json")
     ensemble = Ensemble(**{**saved, "trees": [Tree(*parts) for parts in saved["trees"]]})
-    code_book = spark.read.schema(_CODE_BOOK_SCHEMA).parquet(f"{folder}/code_book")
-    return CostModel(materialize(code_book), ensemble, load_metadata(spark, folder))
+    return CostModel(spark.read.schema(_CODE_BOOK_SCHEMA).parquet(f"{path}/code_book"), ensemble, metadata)
 
 
 def save_segmentation(spark: SparkSession, segmentation: Segmentation, path: str) -> None:
