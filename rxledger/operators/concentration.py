@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.money import row_spend, spend, spend_cents
 from rxledger.functions.numbers import ratio
+from rxledger.operators.keys import broadcast_if_small
 from rxledger.operators.ranking import is_below_share, rows_in_share, running_totals
 from rxledger.operators.selection import kth_smallest
 from rxledger.runtime import materialize
@@ -39,12 +40,16 @@ def spend_pareto(curated: DataFrame, key: str, core_share: float = CORE_SHARE) -
 
 
 def top_fraction_share(curated: DataFrame, fraction: float = TOP_FRACTION) -> DataFrame:
-    """One row: the share of all spend that the top ``fraction`` of prescribers hold.
+    """One row: the share of all spend that the top ``fraction`` of prescribers hold."""
+    return top_fraction_of(materialize(_cents_by(curated, "prescriber_npi").select("cents")), fraction)
+
+
+def top_fraction_of(prescribers: DataFrame, fraction: float = TOP_FRACTION) -> DataFrame:
+    """``top_fraction_share`` from materialized rows with each prescriber's spend in ``cents``.
 
     Nothing is ranked. The top group is everyone above its lowest member's spend, filled up with as many
     prescribers at exactly that spend as it has room for.
     """
-    prescribers = materialize(_cents_by(curated, "prescriber_npi").select("cents"))
     count = prescribers.count()
     top_count = rows_in_share(count, fraction)
     lowest = kth_smallest(prescribers, "cents", count - top_count + 1, count) if top_count else None
@@ -77,24 +82,35 @@ def state_spend_concentration(curated: DataFrame) -> DataFrame:
 
 
 def drug_prescriber_concentration(curated: DataFrame) -> DataFrame:
-    """Per drug: its top prescriber's share of spend, and the sum of all squared shares (Herfindahl index)."""
-    leader = F.min(F.struct((-row_spend()).alias("rank"), "prescriber_npi"))
-    squares = F.sum(row_spend() * row_spend())
-    return (
-        curated.where(F.col("generic_name").isNotNull())
-        .groupBy("generic_name")
-        .agg(
-            F.count("*").alias("prescriber_count"),
-            spend().alias("total_spend"),
-            leader["prescriber_npi"].alias("top_prescriber_npi"),
-            ratio(F.max(row_spend()), spend()).alias("top_share"),
-            ratio(ratio(squares, spend()), spend()).alias("concentration_index"),
-        )
+    """Per drug: its top prescriber's share of spend, and the sum of all squared shares (Herfindahl index).
+
+    An aggregate of text would have all rows sorted, so the top prescriber is looked for among only the rows at the
+    drug's highest spend. That reads ``curated`` twice, so it should be stored or materialized.
+    """
+    named = curated.where(F.col("generic_name").isNotNull()).withColumn("top_spend", row_spend())
+    drugs = named.groupBy("generic_name").agg(
+        F.count("*").alias("prescriber_count"),
+        spend().alias("total_spend"),
+        F.max("top_spend").alias("top_spend"),
+        ratio(ratio(F.sum(row_spend() * row_spend()), spend()), spend()).alias("concentration_index"),
+    )
+    key = ["generic_name", "top_spend"]
+    leaders = named.select(*key, "prescriber_npi").join(broadcast_if_small(materialize(drugs)), key)
+    return leaders.groupBy(drugs.columns).agg(F.min("prescriber_npi").alias("top_prescriber_npi")).select(
+        "generic_name",
+        "prescriber_count",
+        "total_spend",
+        "top_prescriber_npi",
+        ratio(F.col("top_spend"), F.col("total_spend")).alias("top_share"),
+        "concentration_index",
     )
 
 
 def top_prescribers_by_drug(curated: DataFrame, n: int = 10) -> DataFrame:
-    """Each drug's ``n`` prescribers with the highest spend. No task sends on more than ``n`` rows per drug."""
+    """Each drug's ``n`` prescribers with the highest spend. No task sends on more than ``n`` rows per drug.
+
+    ``curated`` is read twice, so it should be stored or materialized.
+    """
     named = curated.where(F.col("generic_name").isNotNull()).withColumn("total_spend", row_spend())
     by_spend = Window.partitionBy("generic_name").orderBy(F.desc("total_spend"), "prescriber_npi")
     leaders = named.withColumn("rank", F.row_number().over(by_spend)).where(F.col("rank") <= n)

@@ -10,7 +10,7 @@ from rxledger.functions.generators import once_per_dimension
 from rxledger.functions.money import spend, spend_cents
 from rxledger.operators.clustering import Clustering, fit_clusterings, nearest, squared_distances
 from rxledger.operators.cohorts import NAME_COLUMNS, previous_year
-from rxledger.operators.ranking import overall, top_k
+from rxledger.operators.ranking import overall, running_totals, top_k
 from rxledger.operators.scaling import PROFILE_FEATURES, SCALED_FEATURES, Scaling, fit_scaling
 from rxledger.operators.silhouette import SAMPLE_SIZE, sampled_silhouettes
 from rxledger.runtime import materialize
@@ -116,20 +116,26 @@ def segment_mix_by_cohort(segmented: DataFrame) -> DataFrame:
 
 def search_prescribers(
     segmented: DataFrame,
-    text: str,
-    n: int = 100,
+    text: str | None,
+    n: int | None = 100,
     segments: Collection[str] | None = None,
     states: Collection[str] | None = None,
     specialties: Collection[str] | None = None,
 ) -> DataFrame:
-    """The ``n`` highest spenders whose name or number contains ``text``, in any case, and who pass the filters."""
+    """The ``n`` highest spenders whose name or number contains ``text``, in any case, and who pass the filters.
+
+    None stands for any text, for all matches, and for no filter.
+    """
     last, first, number = (F.lower(name).contains(F.lower(F.lit(text))) for name in (*NAME_COLUMNS, "prescriber_npi"))
-    matches = segmented.where(last | first | number)
+    matches = segmented if text is None else segmented.where(last | first | number)
     filters = {"segment": segments, "prescriber_state": states, "prescriber_specialty": specialties}
     for column, allowed in filters.items():
         if allowed is not None:
             matches = matches.where(F.col(column).isin(list(allowed)))
     shown = ["prescriber_npi", *NAME_COLUMNS, "prescriber_state", "prescriber_specialty", "segment", "total_spend"]
+    if n is None:
+        ranked = running_totals(matches.select(shown), "total_spend", "prescriber_npi")
+        return ranked.select(*shown, F.col("rank").alias("result_rank"))
     best = top_k(matches.select(shown), "total_spend", ["prescriber_npi"], n)
     rank = F.row_number().over(Window.orderBy(F.desc("total_spend"), "prescriber_npi"))
     return best.withColumn("result_rank", rank.cast("bigint"))

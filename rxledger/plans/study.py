@@ -1,18 +1,27 @@
 """The segmentation and cohort study: four tables, a reusable segmentation and the headline findings."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.operators.clustering import HIGH_VALUE
 from rxledger.operators.cohorts import STUDIED_COLUMNS, prescriber_profiles, specialty_cohort, state_cohort
-from rxledger.operators.concentration import drug_prescriber_concentration, spend_pareto, top_fraction_share
+from rxledger.operators.concentration import drug_prescriber_concentration, spend_pareto, top_fraction_of
 from rxledger.operators.ranking import top_k
 from rxledger.operators.scaling import SCALED_FEATURES, fit_components
-from rxledger.operators.segments import CANDIDATE_KS, Candidate, Segmentation, compare_cluster_counts, standardize
+from rxledger.operators.segments import (
+    CANDIDATE_KS,
+    Candidate,
+    Segmentation,
+    compare_cluster_counts,
+    search_prescribers,
+    standardize,
+)
 from rxledger.runtime import materialize, run_together
 from rxledger.sources import files
+from rxledger.sources.catalog import PartitionedTable
+from rxledger.sources.lake import Lake
 from rxledger.sources.model_store import save_segmentation
 from rxledger.sources.report_csv import write_report
 
@@ -23,6 +32,17 @@ SUMMARY_SCHEMA = (
 )
 
 
+def _segment(profiles: DataFrame, ks: Sequence[int]) -> tuple[DataFrame, Segmentation, Candidate]:
+    scaled, scaling = standardize(profiles)
+    (best, *_), components = run_together(
+        scaled.sparkSession,
+        lambda: compare_cluster_counts(scaled, scaling.prescribers, ks),
+        lambda: fit_components(scaled),
+    )
+    clustered = best.clustering.apply(scaled.withColumn("k", F.lit(best.clustering.k)))
+    return components.apply(clustered).drop(*SCALED_FEATURES), Segmentation(scaling, best.clustering), best
+
+
 def segment_prescribers(
     curated: DataFrame, folder: str, ks: Sequence[int] = CANDIDATE_KS
 ) -> tuple[DataFrame, Candidate]:
@@ -30,18 +50,30 @@ def segment_prescribers(
 
     Writes ``prescribers_segmented`` and ``segmentation.json``. Returns the table and the winning candidate.
     """
-    spark = curated.sparkSession
-    scaled, scaling = standardize(prescriber_profiles(curated))
-    (best, *_), components = run_together(
-        spark, lambda: compare_cluster_counts(scaled, scaling.prescribers, ks), lambda: fit_components(scaled)
-    )
-    clustered = best.clustering.apply(scaled.withColumn("k", F.lit(best.clustering.k)))
-    segmented = components.apply(clustered).drop(*SCALED_FEATURES)
+    segmented, segmentation, best = _segment(prescriber_profiles(curated), ks)
     write_report(segmented, f"{folder}/prescribers_segmented")
-    save_segmentation(spark, Segmentation(scaling, best.clustering), f"{folder}/segmentation.json")
+    save_segmentation(curated.sparkSession, segmentation, f"{folder}/segmentation.json")
     return segmented, best
 
 
+def store_segments(curated: DataFrame, lake: Lake, year: int, ks: Sequence[int] = CANDIDATE_KS) -> int:
+    """Replace a year's table of prescribers with names, profiles and segments, and return its number of rows."""
+    segmented, *_ = _segment(prescriber_profiles(curated, with_names=True), ks)
+    return lake.segments(year).overwrite(segmented)
+
+
+def search_segments(
+    table: PartitionedTable,
+    text: str | None = None,
+    n: int | None = None,
+    segments: Collection[str] | None = None,
+    states: Collection[str] | None = None,
+    specialties: Collection[str] | None = None,
+) -> DataFrame:
+    """``search_prescribers`` in a table of ``store_segments``. Reads no claims, and no states but those asked for."""
+    return search_prescribers(table.open(), text, n, segments, states, specialties)
+
+
 def _leader(cohorts: DataFrame, key: str, figure: str) -> tuple:
     named = cohorts.where(F.col(key).isNotNull())
     return top_k(named, "total_spend", [key], 1).select(key, figure).first() or (None, None)
@@ -57,11 +89,15 @@ def run_study(curated: DataFrame, folder: str, ks: Sequence[int] = CANDIDATE_KS)
     def segments() -> dict:
         segmented, best = segment_prescribers(claims, folder, ks)
         [high_value] = segmented.where(F.col("segment") == HIGH_VALUE).agg(F.avg("total_spend")).first()
-        return {"best_k": best.clustering.k, "silhouette": best.silhouette, "high_value_avg_spend": high_value}
-
-    def prescribers() -> dict:
-        top = top_fraction_share(claims).withColumnRenamed("spend_share", "top_20pct_share")
-        return top.select("prescriber_count", "total_spend", "top_20pct_share").first().asDict()
+        top = top_fraction_of(segmented.select(F.rint(F.col("total_spend") * 100).alias("cents"))).first()
+        return {
+            "prescriber_count": top.prescriber_count,
+            "total_spend": top.total_spend,
+            "top_20pct_share": top.spend_share,
+            "best_k": best.clustering.k,
+            "silhouette": best.silhouette,
+            "high_value_avg_spend": high_value,
+        }
 
     def drugs() -> dict:
         concentration = drug_prescriber_concentration(claims).drop("total_spend")
@@ -80,7 +116,7 @@ def run_study(curated: DataFrame, folder: str, ks: Sequence[int] = CANDIDATE_KS)
         name, share = _leader(written, "prescriber_state", "spend_share")
         return {"top_state": name, "top_state_share": share}
 
-    parts = run_together(claims.sparkSession, prescribers, segments, drugs, specialties, states)
+    parts = run_together(claims.sparkSession, segments, drugs, specialties, states)
     summary = {name: value for part in parts for name, value in part.items()}
     files.write_json(claims.sparkSession, f"{folder}/analysis_summary.json", summary)
     return summary

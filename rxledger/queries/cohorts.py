@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import cohorts, concentration, sketches
 from rxledger.queries.inputs import curated_claims
+from rxledger.runtime import materialize
+from rxledger.schema import CLAIM_KEY
 
 
 def prescriber_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def brand_premium_by_drug(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drug_prescriber_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each drug's spend hangs on a few prescribers."""
-    return concentration.drug_prescriber_concentration(curated_claims(spark, tables_dir))
+    costs = curated_claims(spark, tables_dir).select(*CLAIM_KEY, "total_drug_cost")
+    return concentration.drug_prescriber_concentration(materialize(costs))
 
 
 def drug_spend_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +66,8 @@ def state_spend_concentration(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def top_prescribers_by_drug(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten prescribers with the highest spend on each drug."""
-    return concentration.top_prescribers_by_drug(curated_claims(spark, tables_dir))
+    claims = curated_claims(spark, tables_dir).select(*cohorts.STUDIED_COLUMNS).drop("drug_type")
+    return concentration.top_prescribers_by_drug(materialize(claims))
 
 
 def approx_spend_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,17 +1,26 @@
 """Segmenting prescribers by their behaviour."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import segments, silhouette
-from rxledger.operators.cohorts import prescriber_profiles
+from rxledger.operators.cohorts import NAME_COLUMNS, prescriber_profiles
 from rxledger.operators.scaling import SCALED_FEATURES, fit_components
 from rxledger.plans import study
-from rxledger.queries.inputs import curated_claims, curated_years
+from rxledger.queries.inputs import CLAIMS_YEAR, curated_claims, curated_years
 from rxledger.runtime import new_folder, small_frame
+from rxledger.sources.lake import Lake
 from rxledger.sources.model_store import load_segmentation, save_segmentation
 
+TARGET_STATES = ("EX", "YK", "EC")
+# A search by name, one within a specialty, and the list of the most valuable targets.
+SAVED_SEARCHES = {
+    "name_rank": {"text": "o'", "n": 100},
+    "specialty_rank": {"text": "7", "specialties": ["Krunnosology"]},
+    "target_rank": {"segments": ["High Value Writers", "Specialty High Cost"], "states": TARGET_STATES},
+}
+
 
 def _profiles(spark: SparkSession, tables_dir: str, with_names: bool = False) -> DataFrame:
     return prescriber_profiles(curated_claims(spark, tables_dir), with_names=with_names)
@@ -94,7 +103,7 @@ def search_prescribers(
     text: str = "AN",
     n: int = 100,
     segment_names: Collection[str] | None = None,
-    states: Collection[str] | None = ("EX", "YK", "EC"),
+    states: Collection[str] | None = TARGET_STATES,
     specialties: Collection[str] | None = None,
 ) -> DataFrame:
     """Look up prescribers by part of their name or number. A filter of None lets everything pass."""
@@ -102,6 +111,21 @@ def search_prescribers(
     return segments.search_prescribers(segmented, text, n, segment_names, states, specialties)
 
 
+def search_stored_segments(
+    spark: SparkSession, tables_dir: str, searches: Mapping[str, Mapping] = SAVED_SEARCHES
+) -> DataFrame:
+    """Store the segmented prescribers once, and return that table with each one's rank in some searches of it."""
+    lake = Lake.scratch(spark)
+    study.store_segments(curated_claims(spark, tables_dir), lake, CLAIMS_YEAR)
+    table, npi = lake.segments(CLAIMS_YEAR), "prescriber_npi"
+    shown = [npi, *NAME_COLUMNS, "prescriber_state", "prescriber_specialty", "total_spend", "cluster", "segment"]
+    result = table.read().select(shown)
+    for name, search in searches.items():
+        ranks = study.search_segments(table, **search).select(npi, "result_rank").toDF(npi, name)
+        result = result.join(ranks, npi, "left")
+    return result
+
+
 def assign_segments_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the current segmentation, load it again, and place the prescribers of earlier years in it."""
     path = f"{new_folder(spark, 'segmentation')}/segmentation.json"

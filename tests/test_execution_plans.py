@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from threading import get_ident
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.operators import audit
+from rxledger.operators.curation import curate
 from rxledger.operators.keys import broadcast_if_small
 from rxledger.operators.requests import distinct_calls, explode_request_batches
 from rxledger.operators.scoring import add_batch_counts, score_items, score_whole_batches
@@ -16,9 +18,10 @@ from rxledger.plans.curation import curate_year
 from rxledger.queries import all_queries
 from rxledger.runtime import run_together, shared_folder
 from rxledger.schema import RAW_TYPES
+from rxledger.sources.claim_csv import scan_typed_csv
 from rxledger.sources.model_store import load_cost_model
 from rxledger.sources.tables import read_table
-from tests.builders import claim, frame, numbered
+from tests.builders import HEADER, claim, frame, numbered
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +30,15 @@ def plan_of(spark, tables_dir):
     return lambda name: plan(all_queries()[name](spark, tables_dir))
 
 
+@pytest.fixture
+def plans_of(spark, plan_of, monkeypatch):
+    """``plan_of`` a query, after the plans of all that it materializes."""
+    kind, plans = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: plans.append((get_ident(), plan(df))) or checkpoint(df))
+    return lambda name: "\n".join([plan_of(name), *(text for thread, text in plans if thread == get_ident())])
+
+
 def plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -41,8 +53,8 @@ def test_reports_filter_and_prune_in_the_scan(plan_of):
     assert columns_read(text) == {"prscrbr_npi", "prscrbr_type", "tot_clms", "tot_drug_cst"}
 
 
-def test_deduplication_thins_out_copies_before_the_shuffle_and_reads_only_what_is_used(plan_of):
-    text = plan_of("drug_prescriber_concentration")
+def test_deduplication_thins_out_copies_before_the_shuffle_and_reads_only_what_is_used(plans_of):
+    text = plans_of("drug_prescriber_concentration")
     assert re.search(r"Exchange hashpartitioning\(prescriber_npi.*\n.*WindowGroupLimit .* Partial", text)
     assert columns_read(text) == {"row_id", "prscrbr_npi", "gnrc_name", "tot_clms", "tot_drug_cst"}
 
@@ -52,6 +64,17 @@ def test_a_hot_drug_sends_only_its_leaders_to_the_final_ranking(plan_of):
     assert re.search(r"Exchange hashpartitioning\(generic_name.*\n.*WindowGroupLimit .* 10, Partial", text)
 
 
+def test_the_leaders_and_the_drug_totals_share_one_deduplication(plans_of):
+    text = plans_of("top_prescribers_by_drug")
+    assert text.count("FileScan") == text.count("Exchange hashpartitioning(prescriber_npi") == 1
+
+
+def test_curation_scans_a_landed_file_once(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text(HEADER)
+    raw = scan_typed_csv(spark, str(tmp_path), position="position")
+    assert plan(curate(raw, 2023, "position")).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("name", ["prescriber_spend_pareto", "state_spend_concentration", "specialty_drug_mix"])
 def test_rankings_never_gather_rows_in_one_task(plan_of, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|EvalPython", plan_of(name))

@@ -39,6 +39,7 @@ QUERIES = [
     "segment_profiles",
     "segment_mix_by_cohort",
     "search_prescribers",
+    "search_stored_segments",
     "assign_segments_by_year",
     "segment_transitions",
     "cluster_separation",
@@ -296,3 +297,23 @@ def test_no_cluster_stays_empty_when_each_outlier_dwarfs_the_next(spark):
 def test_an_absent_segmentation_fails_clearly(spark, tmp_path):
     with pytest.raises(ModelNotFound):
         load_segmentation(spark, str(tmp_path / "segmentation.json"))
+
+
+def test_searches_of_the_stored_segments_follow_from_its_rows(results):
+    stored, fitted = table(results["search_stored_segments"]), table(results["segment_prescribers"])
+    shared = ["prescriber_state", "prescriber_specialty", "total_spend", "cluster", "segment"]
+    assert stored[shared].equals(fitted[shared])
+
+    def containing(text: str) -> pd.Series:
+        fields = stored.assign(npi=stored.index)[[*NAME_COLUMNS, "npi"]].fillna("")
+        return fields.map(lambda field: text in field.lower()).any(axis=1)
+
+    is_target = stored["segment"].isin([HIGH_VALUE, SPECIALTY_HIGH_COST])
+    searches = {
+        "name_rank": (containing("o'"), 100),
+        "specialty_rank": (containing("7") & (stored["prescriber_specialty"] == "Krunnosology"), None),
+        "target_rank": (is_target & stored["prescriber_state"].isin(["EX", "YK", "EC"]), None),
+    }
+    for name, (matches, count) in searches.items():
+        best = stored[matches].sort_values("total_spend", ascending=False, kind="stable").index[:count]
+        assert len(best) and stored[name].dropna().to_dict() == {npi: rank for rank, npi in enumerate(best, 1)}
