@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxledger.operators.boosting import BoostingSettings
 from rxledger.operators.cost_model import FOLDS
 from rxledger.operators.reports import ROW_MEAN_REPORTS, WEIGHTED_REPORTS
-from rxledger.plans import curation, exports, intake, landing, revisions, scoring, study, training, yearly_load
+from rxledger.plans import curation, exports, intake, landing, reload, revisions, scoring, study, training, yearly_load
 from rxledger.queries import all_queries
 from rxledger.queries.inputs import CLAIMS_YEAR, delivered_files, raw_claims, uncleaned_claims
 from rxledger.session import build_session
@@ -31,6 +31,7 @@ _OPTIONS = {
     "--root": {"required": True, "help": "root folder of the raw zone and the stored tables"},
     "--database": {"default": Lake.database, "help": "catalog database of the stored tables"},
     "--format": {"default": Lake.format, "choices": ["parquet", "orc"], "help": "file format of the stored tables"},
+    "--rows-per-file": {"type": int, "default": Lake.rows_per_file, "help": "fewer make a small merge cheaper"},
     "--year": {"type": int, "default": CLAIMS_YEAR, "help": "the year that the claims cover"},
     "--years": {"type": int, "nargs": "+", "help": "by default, all delivered years"},
     "--sample-rows": {"type": int, "default": 0, "help": "take only the first so many rows; 0 takes all"},
@@ -39,13 +40,18 @@ _OPTIONS = {
     "--model": {"required": True, "help": "folder of the cost model"},
     "--trees": {"type": int, "default": BoostingSettings.trees, "help": "number of boosted trees"},
     "--folds": {"type": int, "default": FOLDS, "help": "folds of the cross-validation; 0 skips it"},
+    "--text": {"help": "part of a name or number, in any case"},
+    "--top": {"type": int, "default": 100, "help": "most results to show"},
+    "--segments": {"nargs": "+", "help": "by default, all segments"},
+    "--states": {"nargs": "+", "help": "by default, all states"},
+    "--specialties": {"nargs": "+", "help": "by default, all specialties"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": "trigger interval such as '1 minute'; by default, stop once caught up"},
     "--remember-for": {"help": "how long to recognize copies of a call, such as '30 days'; by default, forever"},
     "--files-per-batch": {"type": int, "help": "most input files in one micro-batch"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "a function of rxledger.queries"},
 }
-_LAKE = ("--root", "--database", "--format")
+_LAKE = ("--root", "--database", "--format", "--rows-per-file")
 _STREAM = ("--tables", "--checkpoint", "--every", "--files-per-batch")
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
@@ -60,7 +66,7 @@ def _command(name: str, *options: str) -> Callable[[Job], Job]:
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.root, args.database, args.format)
+    return Lake(spark, args.root, args.database, args.format, args.rows_per_file)
 
 
 def _arriving(spark: SparkSession, args: Arguments, table: str) -> DataFrame:
@@ -108,6 +114,12 @@ def _load(spark: SparkSession, args: Arguments) -> list:
     return yearly_load.load_years(*delivered_files(spark, args.tables), lake, args.years, args.sample_rows)
 
 
+@_command("reload", "--tables", *_LAKE)
+def _reload(spark: SparkSession, args: Arguments) -> list:
+    """Load every delivery in turn. One that fails leaves its year's last good table in place."""
+    return reload.reload_years(*delivered_files(spark, args.tables), _lake(spark, args))
+
+
 @_command("curate", "--tables", *_LAKE, "--year", "--sample-rows")
 def _curate(spark: SparkSession, args: Arguments) -> curation.CurationSummary:
     """Build a year's curated table from the raw claims."""
@@ -124,7 +136,7 @@ def _quarantine(spark: SparkSession, args: Arguments) -> dict:
 def _merge(spark: SparkSession, args: Arguments) -> dict:
     """Upsert the claim revisions into a year's curated table."""
     states = revisions.merge_revisions(read_table(spark, args.tables, "claim_revisions"), _lake(spark, args), args.year)
-    return {"rewritten_states": states}
+    return {"changed_states": states}
 
 
 @_command("profile", *_LAKE, "--year")
@@ -172,6 +184,21 @@ def _segment(spark: SparkSession, args: Arguments) -> dict:
     return {"k": clusters.k, "silhouette": best.silhouette, "names": clusters.names, "sizes": clusters.sizes}
 
 
+@_command("store-segments", *_LAKE, "--year")
+def _store_segments(spark: SparkSession, args: Arguments) -> dict:
+    """Build the searchable table of prescribers with their names and segments."""
+    lake = _lake(spark, args)
+    return {"prescribers": study.store_segments(lake.curated(args.year).open(), lake, args.year)}
+
+
+@_command("search", *_LAKE, "--year", "--text", "--top", "--segments", "--states", "--specialties")
+def _search(spark: SparkSession, args: Arguments) -> list:
+    """Look up the highest spenders in the stored segments."""
+    table = _lake(spark, args).segments(args.year)
+    found = study.search_segments(table, args.text, args.top, args.segments, args.states, args.specialties)
+    return [match.asDict() for match in found.collect()]
+
+
 @_command("study", *_LAKE, "--year", "--output")
 def _study(spark: SparkSession, args: Arguments) -> dict:
     """Run the segmentation and cohort study on a year's curated table."""
@@ -185,6 +212,13 @@ def _train(spark: SparkSession, args: Arguments) -> dict:
     return training.train_model(claims, args.model, source, BoostingSettings(trees=args.trees), args.folds).metadata
 
 
+@_command("train-csv", "--csv", "--model", "--trees", "--folds")
+def _train_csv(spark: SparkSession, args: Arguments) -> dict:
+    """Train, evaluate and save the cost model straight from a claims file, whatever the order of its columns."""
+    settings = BoostingSettings(trees=args.trees)
+    return training.train_from_csv(spark, args.csv, args.model, settings=settings, folds=args.folds, line_end=None)
+
+
 @_command("model-info", "--model")
 def _model_info(spark: SparkSession, args: Arguments) -> dict:
     """Check that the saved cost model loads, and show its metadata."""

@@ -1,6 +1,6 @@
 """Generators, which turn one row into rows with new columns."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,14 @@ def once_per_dimension(dimensions: Mapping[str, str | Column]) -> Column:
     return F.stack(F.lit(len(dimensions)), *pairs).alias("dimension", "category")
 
 
+def once_per_value(texts: Iterable[str], numbers: Iterable[str], name: str) -> Column:
+    """Repeat a row for each of some columns: its ``name``, and its value as either ``text`` or ``number``."""
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
+    cells = [(F.lit(column), F.col(column), no_number) for column in texts]
+    cells += [(F.lit(column), no_text, F.col(column).cast("double")) for column in numbers]
+    return F.stack(F.lit(len(cells)), *(part for cell in cells for part in cell)).alias(name, "text", "number")
+
+
 def computed_once(struct: Column) -> Column:
     """The fields of a costly struct as columns, computed once per row.
 

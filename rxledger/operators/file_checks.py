@@ -22,6 +22,11 @@ def _field_count(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
+def has_declared_header() -> Column:
+    """Whether a delivery's ``header`` names the 22 claim columns in their order."""
+    return F.col("header").rlike(_HEADER_PATTERN)
+
+
 def check_claim_files(claim_files: DataFrame, claim_lines: DataFrame) -> DataFrame:
     """Per delivery: whether its header is the declared one, and how many lines would not load cleanly.
 
@@ -47,7 +52,7 @@ def check_claim_files(claim_files: DataFrame, claim_lines: DataFrame) -> DataFra
         "repeated_lines": F.when(filled, copies - 1),
     }
     counts = shapes.groupBy("file_id").agg(*(F.sum(tally).alias(name) for name, tally in tallies.items()))
-    header_ok = F.col("header").rlike(_HEADER_PATTERN).alias("header_ok")
+    header_ok = has_declared_header().alias("header_ok")
     headers = claim_files.select("file_id", "data_year", header_ok)
     return headers.join(counts, "file_id", "left").fillna(0, list(tallies))
 

@@ -109,3 +109,46 @@ YEARLY_DRUG_TREND = f"""
     FROM drugs
     LEFT JOIN drugs AS earlier
       ON earlier.generic_name = drugs.generic_name AND earlier.data_year = drugs.data_year - 1"""
+
+RELOAD_KEEP_LAST_GOOD = f"""
+    SELECT file_id, data_year, status,
+           lag(served.rows) OVER history AS previous_rows, lag(served.spend) OVER history AS previous_spend,
+           served.id AS served_file_id, served.rows AS served_rows, served.spend AS served_spend
+    FROM (
+        SELECT *, if(header_ok, 'published', 'failed') AS status,
+               last_value(
+                   CASE WHEN header_ok THEN {{id: file_id, rows: coalesce(n, 0), spend: coalesce(spend, 0)}} END
+                   IGNORE NULLS
+               ) OVER (PARTITION BY data_year ORDER BY delivered_at, file_id) AS served
+        FROM (SELECT *, lower(header) = '{",".join(RAW_COLUMNS)}' AS header_ok FROM claim_files)
+        LEFT JOIN (SELECT file_id, count(*) AS n, {spend()} AS spend FROM {CURATED_DELIVERIES} GROUP BY 1)
+        USING (file_id)
+    )
+    WINDOW history AS (PARTITION BY data_year ORDER BY delivered_at, file_id)"""
+
+_CELLS = ", ".join(
+    f"{{column_name: '{name}', text: NULL::VARCHAR, number: if(isnan({name}), NULL, {name})}}"
+    if name in RAW_MEASURES
+    else f"{{column_name: '{name}', text: {name}, number: NULL::DOUBLE}}"
+    for name in RAW_COLUMNS
+)
+
+PROFILE_CLAIM_COLUMNS = f"""
+    WITH cells AS (
+        SELECT *, count(*) OVER (PARTITION BY file_id, column_name, text, number) AS copies,
+               text IS NULL AND number IS NULL AS is_null
+        FROM (
+            SELECT file_id, unnest([{_CELLS}], recursive := true)
+            FROM (FROM {TYPED_RECORDS} UNION ALL BY NAME FROM raw_claims)
+        )
+    )
+    SELECT source.file_id, names.column_name, count(is_null) AS row_count, count(*) FILTER (is_null) AS null_count,
+           count(DISTINCT text) + count(DISTINCT number) AS distinct_count,
+           coalesce(max(copies) FILTER (NOT is_null), 0) AS top_count,
+           if(names.column_name IN {RAW_MEASURES}, NULL, count(*) FILTER (trim(text, ' ') = '')) AS blank_count,
+           if(names.column_name IN {RAW_MEASURES}, count(*) FILTER (number < 0), NULL) AS negative_count,
+           min(number) AS min_value, max(number) AS max_value, favg(number) AS mean_value, median(number) AS median_value
+    FROM (SELECT file_id FROM claim_files UNION ALL SELECT NULL) AS source
+    CROSS JOIN (SELECT unnest({list(RAW_COLUMNS)}) AS column_name) AS names
+    LEFT JOIN cells ON cells.file_id IS NOT DISTINCT FROM source.file_id AND cells.column_name = names.column_name
+    GROUP BY 1, 2"""

@@ -5,7 +5,7 @@ The queries that answer load the saved model, which is trained first if there is
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.operators import requests
+from rxledger.operators import drift, requests
 from rxledger.operators.features import category_codes, encode, training_set, unseen_categories, unseen_features
 from rxledger.operators.scoring import REJECTION_COLUMNS
 from rxledger.plans.scoring import (
@@ -46,6 +46,12 @@ def unseen_request_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unseen.withColumnRenamed("row_count", "request_count")
 
 
+def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's valid requests, single and in batches, lie from the training set in every feature."""
+    logs = (read_table(spark, tables_dir, name) for name in ("cost_requests", "cost_request_batches"))
+    return drift.request_drift(drift.daily_requests(*logs), training_set(uncleaned_claims(spark, tables_dir)))
+
+
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every single request with a predicted cost and a band around it, or reject it."""
     log = read_table(spark, tables_dir, "cost_requests")

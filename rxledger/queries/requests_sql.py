@@ -1,8 +1,8 @@
 """Request validation and encoding in DuckDB SQL. Predictions are left out."""
 
-from rxledger.operators.features import CATEGORICAL_FEATURES
+from rxledger.operators.features import CATEGORICAL_FEATURES, FEATURES
 from rxledger.operators.requests import REQUEST_FIELDS
-from rxledger.queries.cost_model_sql import CATEGORY_CODES
+from rxledger.queries.cost_model_sql import CATEGORY_CODES, PREPARE_TRAINING_SET
 from rxledger.queries.inputs_sql import WHITE_SPACE, number
 
 _DOCUMENT = "CASE WHEN json_valid(body) THEN body::JSON END"
@@ -103,3 +103,47 @@ UNSEEN_REQUEST_NAMES = f"""
     FROM (FROM ({VALIDATE_REQUESTS}) UNPIVOT (category FOR feature IN (state, specialty, drug_type, drug_name)))
     ANTI JOIN ({CATEGORY_CODES}) USING (feature, category)
     GROUP BY 1, 2"""
+
+
+def _drift(feature: str) -> str:
+    """One feature's rows of the drift, from the shares of every value of either side on every day."""
+    is_text = feature in CATEGORICAL_FEATURES
+    outside = "trained = 0" if is_text else "trained_up_to = 0 OR trained_up_to - trained = training_rows"
+    distance = (
+        "sum(abs(asked / requests - trained / training_rows)) / 2"
+        if is_text
+        else "max(abs(asked_up_to / requests - trained_up_to / training_rows))"
+    )
+    return f"""
+    SELECT request_day, '{feature}' AS feature, sum(asked)::BIGINT AS request_count,
+           CASE WHEN sum(trained) > 0 THEN {distance} END AS distance,
+           CASE WHEN sum(trained) > 0 THEN sum(if({outside}, asked, 0))::BIGINT END AS outside_count
+    FROM (
+        SELECT *, sum(asked) OVER whole AS requests, sum(trained) OVER whole AS training_rows,
+               sum(asked) OVER so_far AS asked_up_to, sum(trained) OVER so_far AS trained_up_to
+        FROM (
+            SELECT request_day, value, sum(asked) AS asked, sum(1 - asked) AS trained
+            FROM (
+                SELECT request_day, {feature} AS value, 1 AS asked FROM valid
+                UNION ALL SELECT request_day, {feature}, 0 FROM training, (SELECT DISTINCT request_day FROM valid)
+            )
+            GROUP BY 1, 2
+        )
+        WINDOW whole AS (PARTITION BY request_day), so_far AS (PARTITION BY request_day ORDER BY value)
+    )
+    GROUP BY 1"""
+
+
+REQUEST_DRIFT = f"""
+    WITH training AS ({PREPARE_TRAINING_SET}),
+    valid AS (
+        SELECT *, make_timestamp(epoch_us(sent_at))::DATE AS request_day
+        FROM (
+            FROM ({VALIDATE_REQUESTS}) JOIN (SELECT DISTINCT request_id, sent_at FROM cost_requests) USING (request_id)
+            UNION ALL BY NAME
+            FROM ({EXPLODE_REQUEST_BATCHES})
+            JOIN (SELECT DISTINCT batch_id, sent_at FROM cost_request_batches) USING (batch_id)
+        )
+        WHERE is_valid
+    )
+    {" UNION ALL ".join(map(_drift, FEATURES))}"""

@@ -44,10 +44,16 @@ class Results:
 
     def __getitem__(self, name: str) -> list[dict]:
         self.start([name])
-        return self._started[name].result()
+        return self._started[name].result()[1]
 
-    def _run(self, name: str) -> list[dict]:
-        return rows(all_queries()[name](self.spark, self.tables_dir))
+    def types(self, name: str) -> list[tuple[str, str]]:
+        """The names and types of a query's columns."""
+        self.start([name])
+        return self._started[name].result()[0]
+
+    def _run(self, name: str) -> tuple[list, list[dict]]:
+        result = all_queries()[name](self.spark, self.tables_dir)
+        return result.dtypes, rows(result)
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from rxledger.cli import build_parser, main
+from rxledger.runtime import small_frame
+from rxledger.schema import SEGMENT_TYPES, ddl
 from tests.builders import HEADER, add_file, calls, claim, delivery, line, lines, numbered, request, revision
 
 
@@ -46,12 +48,32 @@ def test_curated_claims(run):
     assert run("curate TABLES LAKE")["output_rows"] == 20
     assert run("quarantine TABLES LAKE") == {"duplicate": 1}
     assert run("profile LAKE") == {"prescribers": 20}
-    assert run("merge TABLES LAKE") == {"rewritten_states": ["NY"]}
+    assert run("merge TABLES LAKE") == {"changed_states": ["NY"]}
     assert run("refresh-profiles TABLES LAKE") == {"inserted": 1, "unchanged": 20}
     assert [report["row_count"] for report in run("report-curated LAKE OUTPUT")] == [1, 2, 0, 1, 0]
     assert run("query state_summary TABLES OUTPUT")["rows"] == 1
 
 
+def test_searching_reads_only_the_stored_segments(run, lake):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run("search LAKE")
+    people = [("1", "O'Hara", "CA", 5.0), ("2", "o'dell", "NY", 9.0), ("3", "O'Neil", "TX", 7.0), ("4", None, "NY", 8.0)]
+    columns = ("prescriber_npi", "prescriber_last_name", "prescriber_state", "total_spend")
+    records = [dict(zip(columns, person)) for person in people]
+    lake.segments(2023).overwrite(small_frame(lake.spark, records, ddl(SEGMENT_TYPES)))
+    assert [match["prescriber_npi"] for match in run("search LAKE --text O' --states CA NY")] == ["2", "1"]
+    assert [match["prescriber_npi"] for match in run("search LAKE --top 2")] == ["2", "4"]
+
+
+def test_training_on_a_file_with_its_columns_in_another_order(run, tmp_path):
+    path = tmp_path / "claims.csv"
+    records = [f"{100 + 900 * (n % 2)},x,drug {n % 2},1" for n in range(60)]
+    path.write_text("\r\n".join(["Tot_Drug_Cst,Extra,Gnrc_Name,Tot_Clms", *records]))
+    trained = run(f"train-csv MODEL --csv {path} --trees 40 --folds 0")
+    assert (trained["status"], trained["prepared_rows"], trained["data_source"]) == ("trained", 60, str(path))
+    assert trained["r2"] > 0.99
+
+
 def test_cost_model(spark, run, tmp_path):
     trained = run("train TABLES MODEL --trees 2 --folds 0")
     assert trained["settings"]["trees"] == 2 and run("model-info MODEL") == trained

@@ -12,13 +12,16 @@ from rxledger.queries import (
     segments_sql,
     streams_sql,
 )
+from rxledger.queries.requests import request_drift
 from rxledger.schema import INPUT_SCHEMAS
-from tests.builders import add_file
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import add_file, calls, request
+from tests.compare import assert_same_rows, rows, run_sql
 from tests.conftest import Results
 
 STATEMENTS = {
     "check_claim_files": deliveries_sql.CHECK_CLAIM_FILES,
+    "profile_claim_columns": deliveries_sql.PROFILE_CLAIM_COLUMNS,
+    "reload_keep_last_good": deliveries_sql.RELOAD_KEEP_LAST_GOOD,
     "land_claim_files": deliveries_sql.LAND_CLAIM_FILES,
     "land_claim_sample": deliveries_sql.LAND_CLAIM_SAMPLE,
     "verify_landing": deliveries_sql.VERIFY_LANDING,
@@ -71,6 +74,7 @@ STATEMENTS = {
     "explode_request_batches": requests_sql.EXPLODE_REQUEST_BATCHES,
     "encode_requests": requests_sql.ENCODE_REQUESTS,
     "unseen_request_names": requests_sql.UNSEEN_REQUEST_NAMES,
+    "request_drift": requests_sql.REQUEST_DRIFT,
     "score_requests": requests_sql.SCORE_REQUESTS,
     "score_request_batches": requests_sql.SCORE_REQUEST_BATCHES,
     "score_batch_items": requests_sql.SCORE_BATCH_ITEMS,
@@ -111,3 +115,11 @@ def test_on_given_and_odd_rows(results, name):
 def test_on_empty_tables(results_without_rows, name):
     results_without_rows.start(WITHOUT_MODEL)
     assert_same_rows(results_without_rows[name], run_sql(STATEMENTS[name], results_without_rows.tables_dir))
+
+
+def test_drift_is_unknown_without_training_rows(spark, tmp_path):
+    add_file(tmp_path, "cost_requests", calls("request_id", [request()]))
+    for name in ("raw_claims", "cost_request_batches"):
+        add_file(tmp_path, name, [])
+    found = rows(request_drift(spark, str(tmp_path)))
+    assert [(row["request_count"], row["distance"], row["outside_count"]) for row in found] == [(1, None, None)] * 6
