@@ -90,8 +90,8 @@ def edit_distance_within(a: Column, b: Column, threshold: int) -> Column:
 def bigram_sketch(text: Column) -> Column:
     """256 bits, each telling whether the text has an odd number of the character pairs that hash to it."""
 
-    def slots(characters: Column) -> Column:
-        return F.transform(characters, lambda own, at: F.pmod(F.hash(own, F.get(characters, at + 1)), 64 * SKETCH_WORDS))
+    def slots(letters: Column) -> Column:
+        return F.transform(letters, lambda own, at: F.pmod(F.hash(own, F.get(letters, at + 1)), 64 * SKETCH_WORDS))
 
     def word(all_slots: Column, number: int) -> Column:
         def flip(bits: Column, slot: Column) -> Column:

@@ -89,20 +89,19 @@ def _suspects(lines: DataFrame, hashed: DataFrame) -> DataFrame:
 
     Only hashes are shuffled to find them, so the text of most lines never moves.
     """
-    keys = hashed.select("digest", F.explode("keys").alias("key"))
+    keys = hashed.select("digest", "place", F.explode("keys").alias("key"))
     spread = keys.groupBy("key").agg((F.min("digest.high") < F.max("digest.high")).alias("is_shared"))
     shared = broadcast_if_small(materialize(spread.where("is_shared").select("key")))
-    digests = materialize(keys.join(shared, "key", "left_semi").select("digest").distinct())
-    distinct = lines.join(broadcast_if_small(digests), "digest", "left_semi").groupBy("digest", "line")
-    return materialize(distinct.agg(F.min("place").alias("place")).withColumn("sketch", bigram_sketch(F.col("line"))))
+    firsts = keys.join(shared, "key", "left_semi").groupBy("digest").agg(F.min("place").alias("place"))
+    found = lines.join(broadcast_if_small(materialize(firsts.drop("digest"))), "place", "left_semi")
+    return materialize(found.distinct().withColumn("sketch", bigram_sketch(F.col("line"))))
 
 
-def _verified(candidates: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+def _verified(candidates: DataFrame, suspects: DataFrame, distance: Column) -> DataFrame:
     """For each ``probe`` among the candidates, its earliest ``indexed`` line that really is near, as ``match``."""
     pairs = candidates.select(F.col("probe.place").alias("place"), F.col("indexed.place").alias("earlier")).distinct()
     texts = suspects.select("place", "line")
     both = pairs.join(texts.toDF("earlier", "earlier_line"), "earlier").join(texts, "place")
-    distance = edit_distance_within(F.col("line"), F.col("earlier_line"), max_edits).alias("distance")
     near = both.select("place", "earlier", computed_once(F.struct(distance))).where(F.col("distance").isNotNull())
     return near.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("match"))
 
@@ -118,15 +117,17 @@ def _earliest_matches(suspects: DataFrame, settings: LineSettings) -> DataFrame:
     segments = F.explode(F.slice("keys", 1, settings.max_edits + 1))
     index = keyed.where("is_own").select(segments.alias("key"), entry.alias("indexed"))
     blocks = F.ceil(F.count("*") / settings.block_size).alias("blocks")
-    buckets = index.groupBy("key").agg(F.min("indexed").alias("head"), blocks)
+    # Adaptive execution splits a hot key only if neither side of its join is an aggregation, so this one is stored.
+    buckets = materialize(index.groupBy("key").agg(F.min("indexed").alias("head"), blocks))
     probes = keyed.select(F.explode(F.array_distinct("keys")).alias("key"), entry.alias("probe")).join(buckets, "key")
     probes = materialize(probes.where(F.col("head.place") < F.col("probe.place")))
 
     is_plausible = (F.abs(F.col("probe.length") - F.col("indexed.length")) <= settings.max_edits) & may_be_within(
         F.col("probe.sketch"), F.col("indexed.sketch"), settings.max_edits
     )
+    distance = edit_distance_within(F.col("line"), F.col("earlier_line"), settings.max_edits).alias("distance")
     heads = probes.withColumnRenamed("head", "indexed").where(is_plausible)
-    by_heads = materialize(_verified(heads, suspects, settings.max_edits))
+    by_heads = materialize(_verified(heads, suspects, distance))
 
     grid = [F.col("blocks")] * 2
     unsettled = (
@@ -140,8 +141,9 @@ def _earliest_matches(suspects: DataFrame, settings: LineSettings) -> DataFrame:
         .where(F.col("indexed.place") > F.col("head.place"))
         .select("key", F.explode(grid_row("indexed.place", *grid)).alias("cell"), "indexed")
     )
-    candidates = unsettled.join(others, ["key", "cell"]).where(is_plausible & (F.col("indexed.place") < F.col("before")))
-    matches = by_heads.unionByName(_verified(candidates, suspects, settings.max_edits))
+    is_earlier = F.col("indexed.place") < F.col("before")
+    candidates = unsettled.join(others, ["key", "cell"]).where(is_plausible & is_earlier)
+    matches = by_heads.unionByName(_verified(candidates, suspects, distance))
     return matches.join(suspects, "place").groupBy("digest").agg(F.min("match").alias("match"))
 
 
