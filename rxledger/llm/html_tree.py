@@ -31,9 +31,10 @@ FURNITURE_ROLES = frozenset(
     "navigation menu menubar banner contentinfo complementary search form dialog alert alertdialog".split()
 )
 FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar aside "
-    "cookie cookies consent notice popup modal ad ads advert adverts advertisement banner promo sponsor sponsored "
-    "newsletter subscribe signup share social related comment comments replies".split()
+    "nav navbar navigation topnav subnav sidenav menu topbar toolbar breadcrumb breadcrumbs pagination "
+    "header masthead footer copyright sidebar aside cookie cookies consent gdpr notice popup modal "
+    "ad ads adbox adsbygoogle advert adverts advertisement advertising banner promo sponsor sponsored "
+    "newsletter subscribe signup share sharing social related recommended comment comments reply replies".split()
 )
 # Names that use those words for something else: the state or topic of a wrapper, or the article's own heading.
 _HARMLESS_NAME = re.compile(r"(has|with|no|tag|category)[-_]|(article|post|entry|story)[-_]+header$")
@@ -60,6 +61,8 @@ class Element:
 
     tag: str
     start: int
+    parent: "Element | None" = None
+    classes: str = ""
     is_furniture: bool = False
     is_content: bool = False
     end: int = 0
@@ -113,7 +116,8 @@ class Page(HTMLParser):
         if tag not in VOID:
             attributes = {name: value or "" for name, value in attrs}
             is_content = tag in ("main", "article") or attributes.get("role") in ("main", "article")
-            self._open.append(Element(tag, len(self.pieces) - 1, _is_furniture(tag, attributes), is_content))
+            place = len(self.pieces) - 1, self._open[-1], attributes.get("class", "")
+            self._open.append(Element(tag, *place, _is_furniture(tag, attributes), is_content))
             self.elements.append(self._open[-1])
             self._open_tags[tag] += 1
             if tag in BLOCKS:
@@ -145,9 +149,9 @@ class Page(HTMLParser):
         element.end = len(self.pieces)
         element.digest = xxhash.xxh3_64_intdigest(" ".join([element.tag, *element.children]).encode()) - 2**63
         parent = self._open[-1]
-        parent.chars += element.chars
-        parent.link_chars += element.link_chars
-        parent.links += element.links
-        if element.tag not in ("script", "style"):
+        if element.tag not in ("script", "style", "title"):
+            parent.chars += element.chars
+            parent.link_chars += element.link_chars
+            parent.links += element.links
             parent.children.append(f"<{element.digest}>")
         return element.tag

@@ -5,8 +5,10 @@ pages are deleted. Counting can't see what differs on every page, such as reader
 with a page or two. The page's own markup therefore decides about what is left.
 """
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -16,8 +18,13 @@ from pyspark.sql import functions as F
 from rxledger.functions.generators import computed_once
 from rxledger.llm.html_tree import BLOCKS, PROSE, Element, Page
 from rxledger.llm.rows import text_of, unused_name, with_computed, with_results
+from rxledger.operators.keys import broadcast_if_small
 from rxledger.runtime import materialize
 
+# The share of a page's text that makes an element a wrapper, and the share of its own text that an article has.
+WRAPPER_SHARE = 0.8
+ARTICLE_SHARE = 1 / 3
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -56,8 +63,9 @@ def _marked_parts(page: Page) -> tuple[list[Element] | None, list[Element]]:
     headlines = (element for element in page.elements if element.tag == "h1")
     headline = min(headlines, key=lambda h1: (not in_content[h1.start], in_furniture[h1.start]), default=None)
     if headline:
-        # What surrounds an article's headline is a wrapper, whatever it is called. Some sites are one large form.
-        wrappers = {each for each in furniture if in_content[headline.start] or each.tag == "form"}
+        # What surrounds an article's headline, or a headline and most of the page, is a wrapper whatever its name.
+        page_chars = max(element.parent.chars for element in page.elements)
+        wrappers = {each for each in furniture if in_content[headline.start] or each.chars > WRAPPER_SHARE * page_chars}
         furniture = [each for each in furniture if not (each in wrappers and each.holds(headline))]
         if in_content[headline.start]:
             return [[each for each in content if each.holds(headline)][-1]], furniture
@@ -72,6 +80,24 @@ def _is_menu(element: Element) -> bool:
     return element.tag in BLOCKS and element.links > 1 and element.chars - element.link_chars < element.links
 
 
+def _headed_box(page: Page, without: list[Element]) -> list[Element] | None:
+    """On a page that marks no article: the innermost box with the headline and a fair share of the text left.
+
+    A box with a sibling of its own kind is only a part of the article.
+    """
+    gone = page.covered_by(without)
+    before = [0, *accumulate(len(piece.strip()) if piece and not out else 0 for piece, out in zip(page.pieces, gone))]
+    sizes = {element: size for element in page.elements if (size := before[element.end] - before[element.start])}
+    kinds = Counter((element.parent, element.tag, element.classes) for element in sizes)
+    box = headline = next((element for element in sizes if element.tag == "h1"), None)
+    while box in sizes:
+        is_alone = kinds[box.parent, box.tag, box.classes] == 1
+        if is_alone and sizes[box] - sizes[headline] >= ARTICLE_SHARE * (before[-1] - sizes[headline]):
+            return [box]
+        box = box.parent
+    return None
+
+
 def _outline(html: str) -> dict:
     page = Page(html)
     subtrees = {element.digest for element in page.elements if element.tag in BLOCKS and element.chars}
@@ -86,7 +112,8 @@ def _main_text(html: str, layout: Collection[int], prose: Collection[int]) -> st
     sure = [block for block in blocks if block.digest in prose]
     boxes = [each for each in blocks if each.digest in layout and each.tag not in PROSE and not in_content[each.start]]
     # If nothing is left, the recurring box was the article itself, published at several addresses.
-    return page.text(content, sure + boxes + furniture) or page.text(content, sure + furniture)
+    attempts = sure + boxes + furniture, sure + furniture
+    return next(filter(None, (page.text(content or _headed_box(page, gone), gone) for gone in attempts)), "")
 
 
 def find_templates(
@@ -110,11 +137,12 @@ def find_templates(
     counts = stories.select("host", subtree).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     counts = materialize(counts.where(F.col("pages") >= min(settings.layout.pages, settings.prose.pages)))
     sizes = counts.where(F.col("subtree").isNull()).select("host", F.col("pages").alias("host_pages"))
-    lists = [
-        F.collect_list(F.when(rule.holds(F.col("pages"), F.col("host_pages")), F.col("subtree"))).alias(name)
-        for name, rule in (("layout", settings.layout), ("prose", settings.prose))
-    ]
-    return counts.dropna().join(sizes, "host").groupBy("host").agg(*lists)
+    rules = {"layout": settings.layout, "prose": settings.prose}
+    verdicts = {name: rule.holds(F.col("pages"), F.col("host_pages")) for name, rule in rules.items()}
+    recurring = counts.dropna().join(broadcast_if_small(sizes), "host").withColumns(verdicts).where("layout OR prose")
+    # Stored first, so that only a host's template meets in one task, and not all that its pages repeat.
+    lists = (F.collect_list(F.when(F.col(name), F.col("subtree"))).alias(name) for name in rules)
+    return materialize(recurring).groupBy("host").agg(*lists)
 
 
 def extract_main_text(

@@ -58,7 +58,16 @@ CASES = {
                 "</main></form><footer>End</footer>",
                 "Title\nOne two",
             ),
-            ("<ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><p>See <a>this</a> and <a>that</a>", "See this and that"),
+            ("<ul><li><a>Home</a><li><a>Blog</a></ul><p>See <a>this</a> and <a>that</a>", "See this and that"),
+            ("<form><div class='page-sidebar-left'><h1>Title</h1><p>One two</p></div></form>", "Title\nOne two"),
+        ],
+    ),
+    "unmarked boxes that differ on every page": site(
+        "boxes.example",
+        [
+            (f"<div class=a><h1>Title</h1><p>{MOTTO}</div><div class=b><p>Nice post!</div>", f"Title\n{MOTTO}"),
+            (f"<div class=a><h1>Parts</h1><p>{MOTTO}</div><div class=a><p>More</div>", f"Parts\n{MOTTO}\nMore"),
+            (f"<div class=a><h1>Lead</h1><p>By me</div><div class=b><p>{MOTTO}</div>", f"Lead\nBy me\n{MOTTO}"),
         ],
     ),
     "references, white space and blocks": site(
@@ -84,7 +93,8 @@ CASES = {
 def extracted(at_scale):
     cases = [(number, *page) for number, pages in enumerate(CASES.values()) for page in pages]
     pages = small_frame(at_scale, [dict(zip(("page_id", "url", "html", "expected"), case)) for case in cases], SCHEMA)
-    return rows(extract_main_text(pages.coalesce(3).withColumns(dict.fromkeys(["text", "host", "_result"], F.lit("mine")))))
+    clashing = dict.fromkeys(["text", "host", "_result"], F.lit("mine"))
+    return rows(extract_main_text(pages.coalesce(3).withColumns(clashing)))
 
 
 @pytest.mark.parametrize("case", CASES)
