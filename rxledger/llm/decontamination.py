@@ -83,7 +83,7 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: TilingSettings) ->
     length = settings.min_tile_words
     seeds = items.select("item", "item_words", F.posexplode("seeds").alias("position", "seed"))
     uses = seeds.groupBy("seed").agg((F.count_distinct("item") > settings.common_seed_items).alias("is_common"))
-    seeds = seeds.join(uses, "seed")
+    seeds = seeds.join(materialize(uses), "seed")
     # Common seeds are left out of the join and taken as shared with every document, so no pair is lost.
     common_words = _words_under(F.collect_list(F.when(F.col("is_common"), F.col("position"))), length)
     per_item = seeds.groupBy("item", "item_words").agg(common_words.alias("granted"))
@@ -102,8 +102,8 @@ def _tiles(item_col: str, text_col: str, min_length: int) -> Column:
         offsets, found = docs.offsets(), []
         sequences = (np.split(words.hashes(), words.bounds[1:-1]) for words in (items, docs))
         for item, doc, first in zip(*sequences, docs.bounds):
-            tiles = sorted(greedy_tiles(item, doc, min_length))
-            found.append([(at, n, offsets[first + start, 0], offsets[first + start + n - 1, 1]) for at, start, n in tiles])
+            tiles, own = sorted(greedy_tiles(item, doc, min_length)), offsets[first:]
+            found.append([(at, words, own[start, 0], own[start + words - 1, 1]) for at, start, words in tiles])
         return found
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: int' for name in _TILE_FIELDS)}>>")
@@ -166,7 +166,8 @@ def flag_contaminated(
         }
 
     worst = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "tiles")).alias("worst")
-    per_doc = find_leaks(docs, benchmark, id_col, text_col, settings).groupBy("doc").agg(F.count("*").alias("items"), worst)
+    leaks = find_leaks(docs, benchmark, id_col, text_col, settings)
+    per_doc = leaks.groupBy("doc").agg(F.count("*").alias("items"), worst)
     return with_results(docs, doc_key(id_col, text_col), materialize(per_doc), outcome)
 
 

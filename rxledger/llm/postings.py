@@ -107,8 +107,8 @@ class Shard:
         long = long[np.argsort(-self.sizes[terms[long]])]
         partial = self._walk(terms[rows < 0], weights[rows < 0])
         if threshold <= 1:
-            promising = np.argsort(-partial)[: self.bm25.k]
-            threshold = self._raised(threshold, partial[promising] + self._skip_to(promising, rows[long], weights[long]))
+            first = np.argsort(-partial)[: self.bm25.k]
+            threshold = self._raised(threshold, partial[first] + self._skip_to(first, rows[long], weights[long]))
 
         bounds = np.ceil(weights[long] * self.list_maxima[rows[long]]).cumsum()
         lagging, leading = np.split(long, [np.searchsorted(bounds, LAG_SHARE * threshold)])

@@ -62,8 +62,9 @@ def _query_blocks(index: DataFrame, queries: DataFrame, documents: int, block_te
     lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "size")
     idfs = lists.groupBy("term").agg(F.log1p((documents - F.sum("size") + 0.5) / (F.sum("size") + 0.5)).alias("idf"))
     terms = queries.distinct().select("query", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
-    weighted = terms.join(idfs, "term").groupBy("query").agg(F.collect_list(F.struct("term", "idf")).alias("terms"))
-    weighted = materialize(weighted)
+    # Joined to stored rows rather than to the aggregation, a term that every query has is split over many tasks.
+    pairs = terms.join(materialize(idfs), "term")
+    weighted = materialize(pairs.groupBy("query").agg(F.collect_list(F.struct("term", "idf")).alias("terms")))
     count = math.ceil((weighted.agg(F.sum(F.size("terms"))).first()[0] or 1) / block_terms)
     numbered = weighted.withColumn("block", F.pmod(F.hash("query"), F.lit(count))).repartitionById(count, "block")
     return materialize(numbered.groupBy("block").agg(F.collect_list(F.struct("query", "terms")).alias("queries")))
