@@ -47,13 +47,13 @@ def labelled_severity_model(spark: SparkSession, tables_dir: str) -> SeverityMod
     return fit_severity_model(*(read_corpus_table(spark, tables_dir, name) for name in ("documents", "labels")))
 
 
-def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write documents to a new token store in the shared folder, and sum each one up from the files as read back.
+def stored_token_digests(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write documents to a token store, and sum each one up from the files as read back.
 
-    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    ``folder`` defaults to a new one in the shared folder, ``tokenizer_dir`` to the environment variable TOKENIZER_DIR.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    store = write_token_store(docs, new_folder(docs.sparkSession, "tokens"), Vocabulary.from_file(path, END_ID))
+    vocabulary = Vocabulary.from_file(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", END_ID)
+    store = write_token_store(docs, folder or new_folder(docs.sparkSession, "tokens"), vocabulary)
     n_tokens = (F.octet_length("ids") / 4).cast("long")
     return store.read().select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -116,3 +116,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, whether it contains a benchmark item, and where."""
     flagged = flag_contaminated(_documents(spark, tables_dir), read_corpus_table(spark, tables_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "coverage", "leaked_items", "item_id", "tiles")
+
+
+QUERIES = (
+    page_texts,
+    texts_without_repeats,
+    simhash_groups,
+    texts_without_duplicate_lines,
+    toxicity_scores,
+    language_predictions,
+    bm25_neighbours,
+    token_digests,
+    source_mix,
+    benchmark_leaks,
+)

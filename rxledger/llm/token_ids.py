@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import string
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,11 +17,8 @@ from rxledger.llm.arrays import bounds_of, cut_bytes, raw_bytes, to_list, transl
 MAX_KNOWN_PIECES = 1_000_000
 WORDS_PER_SEQUENCE = 256
 
-_LETTER_OR_DIGIT, _PUNCTUATION, _SPACE, _OTHER = range(4)
-_BYTE_KINDS = bytes(
-    _SPACE if byte == 0x20 else _OTHER if not 0x20 < byte < 0x7F else _LETTER_OR_DIGIT if chr(byte).isalnum() else 1
-    for byte in range(256)
-)
+_IS_VISIBLE = bytes(0x20 < byte < 0x7F for byte in range(256))
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -68,12 +66,13 @@ class Encoder:
 
     def _is_plain_byte_level(self) -> bool:
         tokenizer = self._tokenizer
+        word_markers = ("continuing_subword_prefix", "end_of_word_suffix")
         splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
         return (
             splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
             and tokenizer.normalizer is None
             and all(tokenizer.token_to_id(byte) is not None for byte in tokenizer.pre_tokenizer.alphabet())
-            and not any(getattr(tokenizer.model, name, True) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+            and not any(getattr(tokenizer.model, name, True) for name in word_markers)
         )
 
     def _forget(self) -> None:
@@ -96,16 +95,17 @@ class Encoder:
         return packed.view(self.dtype), bounds[first_pieces] // self.dtype.itemsize
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut texts only where the tokenizer is sure to: before a word's space, and between a word and punctuation.
+        """Cut texts only where the tokenizer is sure to, judging by the ASCII characters around the cut.
 
-        A text that spells out one of the tokenizer's added tokens stays in one piece.
+        That is before a space next to a visible character, before punctuation behind a letter or digit, and behind
+        a line feed between visible characters. A text that spells out an added token stays in one piece.
         """
         data, bounds = raw_bytes(texts)
-        kinds = translate(data, _BYTE_KINDS)
-        cuts, is_visible = np.zeros(len(data) + 1, bool), kinds <= _PUNCTUATION
-        cuts[1:-1] = (kinds[1:] == _SPACE) & is_visible[:-1] | (kinds[1:] == _PUNCTUATION) & (kinds[:-1] == _LETTER_OR_DIGIT)
-        cuts[:-2] |= (kinds[:-1] == _SPACE) & is_visible[1:]
-        cuts[2:-1] |= is_visible[:-2] & (data[1:-1] == ord("\n")) & is_visible[2:]
+        visible, punctuation = (translate(data, table).view(bool) for table in (_IS_VISIBLE, _IS_PUNCTUATION))
+        cuts, space = np.zeros(len(data) + 1, bool), data == ord(" ")
+        cuts[1:-1] = visible[:-1] & (space[1:] | punctuation[1:] & ~punctuation[:-1])
+        cuts[:-2] |= space[:-1] & visible[1:]
+        cuts[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
         for token in self._tokenizer.get_added_tokens_decoder().values():
             for at in np.flatnonzero(pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)):
                 cuts[bounds[at] : bounds[at + 1]] = False

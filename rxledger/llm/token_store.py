@@ -31,6 +31,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rxledger.llm.arrays import bounds_of, cut_bytes, slices_within, text_chunks
 from rxledger.llm.rows import doc_key, text_of
@@ -40,7 +41,13 @@ from rxledger.sources import files
 ENCODED_AT_ONCE_BYTES = 4 * 2**20
 DECODED_AT_ONCE_IDS = 2**20
 
-_SHARD_SCHEMA = "number int, name string, first_id bigint, last_id bigint, documents bigint, tokens bigint, bytes bigint"
+_SHARD_SCHEMA = pa.schema(
+    {
+        "number": pa.int32(),
+        "name": pa.string(),
+        **dict.fromkeys(["first_id", "last_id", "documents", "tokens", "bytes"], pa.int64()),
+    }
+)
 _INDEX_SCHEMA = pa.schema(dict.fromkeys(["doc_id", "offset", "length", "n_tokens"], pa.int64()))
 
 
@@ -86,7 +93,8 @@ def _train_dictionary(texts: DataFrame, vocabulary: Vocabulary, settings: StoreS
     sample = short.orderBy(lot).limit(settings.sample_documents).mapInArrow(serialize, "ids binary")
     arrays = sorted(bytes(row.ids) for row in sample.collect())
     with suppress(zstandard.ZstdError):
-        return zstandard.train_dictionary(settings.dictionary_bytes, arrays, k=256, d=6, level=settings.level).as_bytes()
+        trained = zstandard.train_dictionary(settings.dictionary_bytes, arrays, k=256, d=6, level=settings.level)
+        return trained.as_bytes()
     return b""
 
 
@@ -115,7 +123,7 @@ class _Shards:
         pq.write_table(index.replace_schema_metadata(metadata), f"{root}/tokens/{name}.idx", filesystem=system)
         first_id, last_id = pc.min_max(index["doc_id"]).as_py().values()
         totals = {"documents": len(index), "tokens": pc.sum(index["n_tokens"]).as_py(), "bytes": size}
-        return {"number": np.int32(number), "name": name, "first_id": first_id, "last_id": last_id, **totals}
+        return {"number": number, "name": name, "first_id": first_id, "last_id": last_id, **totals}
 
     def read(self, name: str, doc_id: int | None = None) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
         """The documents of a shard in runs of bounded size, or only those with ``doc_id``: their ids and tokens."""
@@ -155,7 +163,7 @@ class TokenStore:
 
     def shards(self) -> DataFrame:
         """One row per shard."""
-        return self.spark.read.schema(f"{_SHARD_SCHEMA}, start bigint").parquet(f"{self.folder}/shards")
+        return self.spark.read.parquet(f"{self.folder}/shards")
 
     def read(self) -> DataFrame:
         """Every document: ``doc_id``, ``start`` (the ids before it), and ``ids`` as little-endian 32-bit integers."""
@@ -202,21 +210,21 @@ def write_token_store(
     files.write_bytes(spark, f"{folder}/dictionary.zdict", shard_files.dictionary)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in batches:
+        if first := next(batches, None):
             number = TaskContext.get().partitionId()
             shard = shard_files.write(chain([first], batches), Encoder(vocabulary), settings.level, number)
-            kinds = [pa.int32(), pa.string(), *[pa.int64()] * 5]
-            yield pa.RecordBatch.from_pylist([shard], pa.schema(zip(shard, kinds)))
+            yield pa.RecordBatch.from_pylist([shard], _SHARD_SCHEMA)
 
     count = settings.shards or max(docs.rdd.getNumPartitions(), 1)
     ordered = texts.repartitionByRange(count, "id", "digest").sortWithinPartitions("id", "digest")
     # This window sees one row per shard.
     before = F.sum("tokens").over(Window.orderBy("number")) - F.col("tokens")
-    shards = ordered.mapInArrow(write_shard, _SHARD_SCHEMA).withColumn("start", before)
+    shards = ordered.mapInArrow(write_shard, from_arrow_schema(_SHARD_SCHEMA)).withColumn("start", before)
     shards.write.mode("overwrite").parquet(f"{folder}/shards")
 
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("documents", "tokens", "bytes"))
     totals = spark.read.schema(shards.schema).parquet(f"{folder}/shards").agg(F.count("*").alias("shards"), *sums)
-    origin = {"dictionary_sha256": shard_files.sha256, "tokenizer_sha256": vocabulary.sha256, "end_id": vocabulary.end_id}
-    files.write_json(spark, f"{folder}/manifest.json", {**origin, **totals.first().asDict()})
+    hashes = {"dictionary_sha256": shard_files.sha256, "tokenizer_sha256": vocabulary.sha256}
+    manifest = {**hashes, "end_id": vocabulary.end_id, **totals.first().asDict()}
+    files.write_json(spark, f"{folder}/manifest.json", manifest)
     return TokenStore(spark, folder)

@@ -143,7 +143,8 @@ def fit_cumulative_link(
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         lower, upper = _sigmoid(edges[ranks] - scores), _sigmoid(edges[ranks + 1] - scores)
         gap = 1 / np.expm1(np.diff(edges))[ranks]
-        by_weight = np.bincount(columns, values * (1 - lower - upper)[rows], width) + settings.l1 + settings.l2 * weights
+        penalty = settings.l1 + settings.l2 * weights
+        by_weight = np.bincount(columns, values * (1 - lower - upper)[rows], width) + penalty
         by_threshold = np.bincount(ranks, lower + gap)[1:] - np.bincount(ranks, 1 - upper + gap)[:-1]
         by_step = by_threshold[::-1].cumsum()[::-1] * np.append(1, np.exp(steps[1:]))
         gradient = np.concatenate([np.where((weights > 0) | (by_weight < 0), by_weight, 0), by_step])
@@ -185,7 +186,7 @@ def fit_severity_model(
     schema = "order bigint, grade bigint, columns array<int>, values array<double>"
     ordered = sample.withColumn("order", F.xxhash64("text", "grade"))
     matrix = ordered.mapInArrow(vectorize, schema).toArrow().sort_by("order")
-    entries = pc.list_parent_indices(matrix["columns"]), *(pc.list_flatten(matrix[name]) for name in ("columns", "values"))
+    entries = pc.list_parent_indices(matrix["columns"]), *map(pc.list_flatten, matrix.columns[2:])
     ranks = np.searchsorted(list(sizes), matrix["grade"].to_numpy())
     weights, thresholds = fit_cumulative_link(*(each.to_numpy() for each in entries), ranks, len(features), settings)
     used = np.flatnonzero(weights)

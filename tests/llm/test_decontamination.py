@@ -38,7 +38,8 @@ def test_tiling_marks_the_longest_matches_first(item, doc, min_length):
 
 
 def test_leaks_are_flagged_in_any_order_and_spelling_and_odd_rows_are_clean(spark):
-    shuffled = f"😀 {' '.join(ITEM[20:]).upper()}. {prose(2, 9)} {', '.join(ITEM[:8])}\n{prose(3, 9)} {' '.join(ITEM[8:20])}"
+    pieces = " ".join(ITEM[20:]).upper(), ", ".join(ITEM[:8]), "\n".join(ITEM[8:20])
+    shuffled = f". 😀 {prose(2, 9)} ".join(pieces)
     leaky = {1: (shuffled, 1), 2: (f"{LONG_TEXT} {' '.join(ITEM)}", 1), 3: (" ".join(ITEM[:15]), 0.5)}
     clean = [(4, " ".join(ITEM[:14] * 3)), (5, " ".join(reversed(ITEM))), (1, "yes"), *ODD_DOCUMENTS]
     docs = documents(spark, [*((doc_id, text) for doc_id, (text, _) in leaky.items()), (1, shuffled), *clean])
@@ -47,9 +48,10 @@ def test_leaks_are_flagged_in_any_order_and_spelling_and_odd_rows_are_clean(spar
     assert len(found) == 4 + len(clean)
     for row in found:
         outcome = row["contaminated"], row["leaked_items"], row["item_id"], row["coverage"]
-        assert outcome == ((False, 0, None, 0) if (row["doc_id"], row["text"]) in clean else (True, 1, 7, leaky[row["doc_id"]][1]))
-        for tile in row["tiles"]:
-            assert words_of(row["text"][tile["doc_start"] : tile["doc_end"]]) == ITEM[tile["item_word"] :][: tile["words"]]
+        is_clean = (row["doc_id"], row["text"]) in clean
+        assert outcome == ((False, 0, None, 0) if is_clean else (True, 1, 7, leaky[row["doc_id"]][1]))
+        for first, count, start, end in map(dict.values, row["tiles"]):
+            assert words_of(row["text"][start:end]) == ITEM[first : first + count]
 
 
 def test_no_pair_is_lost_to_the_seed_filters(at_scale):
@@ -64,5 +66,6 @@ def test_no_pair_is_lost_to_the_seed_filters(at_scale):
         if (coverage := sum(tile[2] for tile in plain_tiles(item, text.split(), 3)) / len(item)) >= 0.6
     }
     tiling = TilingSettings(min_tile_words=3, min_coverage=0.6, common_seed_items=3)
-    found = rows(find_leaks(documents(at_scale, enumerate(texts)), benchmark(at_scale, enumerate(items)), settings=tiling))
+    tables = documents(at_scale, enumerate(texts)), benchmark(at_scale, enumerate(items))
+    found = rows(find_leaks(*tables, settings=tiling))
     assert len(found) > 20 and {(row["doc"]["id"], row["item_id"]): row["coverage"] for row in found} == expected

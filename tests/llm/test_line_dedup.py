@@ -26,9 +26,9 @@ def test_the_bit_parallel_distance_is_levenshteins_and_the_sketch_never_hides_it
     texts = ["".join(rng.choices("ab é", k=rng.choice([0, 1, 3, 9, 90]))) for _ in range(800)]
     records = [{"a": text, "b": edited(rng, text, rng.randint(0, threshold + 3))} for text in texts] + [{"a": "x"}]
     a, b = F.col("a"), F.col("b")
-    found = small_frame(spark, records, "a string, b string").select(
-        F.levenshtein(a, b), edit_distance_within(a, b, threshold), may_be_within(*map(bigram_sketch, (a, b)), threshold)
-    )
+    sketched = may_be_within(bigram_sketch(a), bigram_sketch(b), threshold)
+    pairs = small_frame(spark, records, "a string, b string")
+    found = pairs.select(F.levenshtein(a, b), edit_distance_within(a, b, threshold), sketched)
     for distance, banded, is_plausible in found.collect():
         assert banded == (distance if distance is not None and distance <= threshold else None)
         assert is_plausible or banded is None
@@ -38,17 +38,17 @@ def test_the_bit_parallel_distance_is_levenshteins_and_the_sketch_never_hides_it
 def test_exactly_the_lines_near_an_earlier_one_go(at_scale, settings):
     rng = random.Random(7)
     stock = [prose(length, 99)[:length].strip() for length in (3, 9, 23, 24, 25, 31, 32, 40, 63, 64, 65, 128, 257)]
-    corpus = {n: [edited(rng, rng.choice(stock), rng.randint(0, 5)).strip() or "." for _ in range(6)] for n in range(40)}
-    odd = [*ODD_DOCUMENTS, (9100, f"\n {edited(rng, LONG_TEXT, 2)}\r\n\nend"), (9101, f"{stock[-1]}x\n" * 2 + stock[-1])]
+    lines = [edited(rng, rng.choice(stock), rng.randint(0, 5)).strip() or "." for _ in range(240)]
+    corpus = {doc_id: lines[6 * doc_id :][:6] for doc_id in range(40)}
+    odd = [*ODD_DOCUMENTS, (9100, f"\n {edited(rng, LONG_TEXT, 2)}\r\n\nend"), (9101, "x\n".join([stock[-1]] * 3))]
     docs = documents(at_scale, [*((n, "\n".join(lines)) for n, lines in corpus.items()), *odd])
     result = remove_duplicate_lines(docs.withColumn("original", F.col("text")), settings=settings)
     found = rows(result)
     assert not re.search("Python|Arrow", result._jdf.queryExecution().executedPlan().toString())
 
     places = [(doc_id, line_no) for doc_id in corpus for line_no in range(6)]
-    lines = [line for own in corpus.values() for line in own]
-    table = small_frame(at_scale, [{"lines": lines}], "lines array<string>")
-    [distances] = table.select(F.transform("lines", lambda a: F.transform("lines", lambda b: F.levenshtein(a, b)))).first()
+    all_pairs = F.transform("lines", lambda a: F.transform("lines", lambda b: F.levenshtein(a, b)))
+    [distances] = small_frame(at_scale, [{"lines": lines}], "lines array<string>").select(all_pairs).first()
     removed = {doc_id: [] for doc_id in corpus}
     for at, (doc_id, line_no) in enumerate(places):
         allowed = [settings.max_edits * (min(len(line), len(lines[at])) >= settings.min_length) for line in lines[:at]]
@@ -56,7 +56,8 @@ def test_exactly_the_lines_near_an_earlier_one_go(at_scale, settings):
         removed[doc_id] += [(line_no, *places[other], distances[at][other]) for other in near[:1]]
     assert {line[-1] for own in removed.values() for line in own} == set(range(settings.max_edits + 1))
 
-    assert len(found) == len(corpus) + len(odd) and {row[name] for row in found for name in CLASHING_COLUMNS} == {"mine"}
+    assert len(found) == len(corpus) + len(odd)
+    assert {row[name] for row in found for name in CLASHING_COLUMNS} == {"mine"}
     for row in found:
         if row["doc_id"] in corpus:
             assert [tuple(line.values()) for line in row["removed_lines"]] == removed[row["doc_id"]]

@@ -1,5 +1,6 @@
 """The pipeline on planted cases, and every query on empty tables. Texts and insults are made up for the tests."""
 
+import json
 import subprocess
 import sys
 from collections import Counter
@@ -10,6 +11,7 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from rxledger.llm import decontamination, language_id, queries, search, site_templates, token_store, toxicity
+from rxledger.llm.__main__ import main
 from rxledger.runtime import for_each, small_frame
 from tests.compare import rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
@@ -19,20 +21,7 @@ TOXIC = [(n, f"{prose(n, 100)} {'zorkwad ' * 3}") for n in range(100, 120)]
 CLEAN = [(n, prose(n, 900 if n == 7 else 100)) for n in range(60)]
 PLANTED = [(200, CLEAN[3][1].upper()), (201, f"{CLEAN[7][1]} more"), (202, f"{prose(202, 50)} {ITEM}")]
 CORPUS = CLEAN + TOXIC + PLANTED + ODD_DOCUMENTS
-
-QUERIES = [
-    queries.page_texts,
-    queries.texts_without_repeats,
-    queries.simhash_groups,
-    queries.texts_without_duplicate_lines,
-    queries.toxicity_scores,
-    queries.language_predictions,
-    queries.bm25_neighbours,
-    queries.token_digests,
-    queries.source_mix,
-    queries.benchmark_leaks,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 
 
 def write_tables(spark, folder: Path, **records: list[dict]) -> str:
@@ -78,6 +67,12 @@ def test_empty_tables_give_no_rows(without_rows, query):
     assert without_rows[query].result() == []
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path, capsys):
+    folder = write_tables(spark, tmp_path, pages=[{"page_id": 1, "html": "<p>Hello"}])
+    main(["page_texts", "--tables", folder, "--output", folder])
+    assert spark.read.parquet(json.loads(capsys.readouterr().out)["output_path"]).first().text == "Hello"
+
+
 def test_what_tasks_receive_loads_without_the_package(tmp_path):
     parts = (
         site_templates.Page,

@@ -18,11 +18,11 @@ def score_all(corpus: list[tuple], queries: list[tuple], bm25: Bm25) -> dict:
     bags = [(doc_id, Counter(words_of(text))) for doc_id, text in corpus]
     mean_length = sum(bag.total() for _, bag in bags) / len(bags)
     holders = Counter(term for _, bag in bags for term in bag)
+    idfs = {term: math.log1p((len(bags) - count + 0.5) / (count + 0.5)) for term, count in holders.items()}
 
     def score(terms: set, bag: Counter) -> float:
         damping = bm25.k1 * (1 - bm25.b + bm25.b * bag.total() / mean_length)
-        idfs = {term: math.log1p((len(bags) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in terms & bag.keys()}
-        return math.fsum(idf * bag[term] * (bm25.k1 + 1) / (bag[term] + damping) for term, idf in idfs.items())
+        return math.fsum(idfs[term] * bag[term] * (bm25.k1 + 1) / (bag[term] + damping) for term in terms & bag.keys())
 
     def best(terms: set) -> list:
         hits = [(doc_id, value) for doc_id, bag in bags if (value := score(terms, bag))]
@@ -41,7 +41,8 @@ def assert_same_hits(found: list[dict], expected: dict):
 def test_many_shards_and_query_blocks_give_the_exact_top_k(at_scale, tmp_path):
     corpus = [*((n, prose(n % 250, 5 + n % 250)) for n in range(400)), *((500 - n, "tie ka") for n in range(9))]
     corpus += ODD_DOCUMENTS
-    queries = [*corpus[:400:20], *ODD_DOCUMENTS[:7], *ODD_DOCUMENTS[8:], (1001, "Tie, tie!"), (1002, "absent"), (1003, "ka")]
+    queries = [*corpus[:400:20], *ODD_DOCUMENTS[:7], *ODD_DOCUMENTS[8:]]
+    queries += [(1001, "Tie, tie!"), (1002, "absent"), (1003, "ka")]
     build_index(documents(at_scale, corpus), shard_bytes=40_000).write.parquet(str(tmp_path / "index"))
     index, bm25 = at_scale.read.parquet(str(tmp_path / "index")), Bm25(k=4, block_size=4)
     assert index.count() > 8

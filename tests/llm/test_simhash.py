@@ -22,7 +22,8 @@ from tests.compare import rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 
 NEAR_COPIES = [(10 * group + n, f"{prose(group, 400)} {prose(n, n)}") for group in range(1, 6) for n in range(8)]
-CORPUS = [*NEAR_COPIES, *ODD_DOCUMENTS, (1, "A\x0bB"), (2, " a b "), (3, "É b"), (4, "é b"), (None, "a b"), (5, "a\xa0b")]
+SHORT_TEXTS = [(1, "A\x0bB"), (2, " a b "), (3, "É b"), (4, "é b"), (None, "a b"), (5, "a\xa0b")]
+CORPUS = NEAR_COPIES + ODD_DOCUMENTS + SHORT_TEXTS
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -86,5 +87,5 @@ def test_the_flips_lead_to_all_anchors_within_two_bits_and_first_to_the_nearest(
 
 def test_a_long_chain_and_a_star_are_each_one_component(spark):
     links = [*({"a": n, "b": n + 1} for n in range(60)), *({"a": 100 + n, "b": 100} for n in range(200))]
-    labels = Counter(row["component"] for row in rows(connected_components(small_frame(spark, links, "a long, b long"))))
-    assert sorted(labels.values()) == [61, 200]
+    labels = rows(connected_components(small_frame(spark, links, "a bigint, b bigint")))
+    assert sorted(Counter(row["component"] for row in labels).values()) == [61, 200]

@@ -27,7 +27,7 @@ def cleaned(at_scale):
 
 def test_the_earliest_copy_of_a_long_line_stays_and_short_repeats_are_left_alone(cleaned):
     texts = {row["doc_id"]: row["text"] for row in cleaned}
-    assert [texts[doc_id] for doc_id, _ in LINES] == [LINES[0][1], "Dear all\nbye", f"{prose(4, 21)}\nmiddle\n", LINES[3][1]]
+    assert texts.items() >= {**dict(LINES), 2: "Dear all\nbye", 3: f"{prose(4, 21)}\nmiddle\n"}.items()
 
 
 def test_a_passage_is_found_wherever_it_starts_in_a_line(cleaned):

@@ -39,7 +39,8 @@ def ids_of():
 @pytest.fixture(scope="module")
 def store(at_scale, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tokens") / "a store at 100%"
-    return write_token_store(documents(at_scale, CORPUS), str(folder), load(TOKENIZER_FILE)[0], settings=StoreSettings(4096))
+    vocabulary, _ = load(TOKENIZER_FILE)
+    return write_token_store(documents(at_scale, CORPUS), str(folder), vocabulary, settings=StoreSettings(4096))
 
 
 def local(store: TokenStore) -> Path:

@@ -42,7 +42,8 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     x = rng.random((6_000, 3))
     ranks = np.searchsorted([1.0, 2.5, 4.5], x @ [4.0, 0.0, 1.5] + rng.logistic(size=len(x)))
     weights, thresholds = fit_cumulative_link(*np.nonzero(x), x.ravel(), ranks, 3, ToxicitySettings())
-    assert weights == pytest.approx([4.0, 0.0, 1.5], abs=0.25) and thresholds == pytest.approx([1.0, 2.5, 4.5], abs=0.25)
+    assert weights == pytest.approx([4.0, 0.0, 1.5], abs=0.25)
+    assert thresholds == pytest.approx([1.0, 2.5, 4.5], abs=0.25)
 
 
 def test_held_out_texts_get_their_grade(spark, model):
