@@ -72,7 +72,7 @@ def fit_cost_model(
     folded = train.withColumn("fold", draw_one_of(max(folds, 1), "row_id", "fold", settings.seed))
     copies = folded.withColumn("model", F.explode(F.lit(numbers))).where(F.col("model") != F.col("fold"))
     code_books = materialize(category_codes(copies, by=["model"]))
-    sizes = {(model, feature): size for model, feature, size in code_books.groupBy("model", "feature").count().collect()}
+    sizes = {(row.model, row.feature): row["count"] for row in code_books.groupBy("model", "feature").count().collect()}
     if len(sizes) < len(numbers) * len(CATEGORICAL_FEATURES):
         raise ValueError("There are too few rows with claims and a cost to fit the model.")
     categories = {model: [sizes[model, feature] for feature in CATEGORICAL_FEATURES] for model in numbers}

@@ -147,7 +147,8 @@ PROFILE_CLAIM_COLUMNS = f"""
            coalesce(max(copies) FILTER (NOT is_null), 0) AS top_count,
            if(names.column_name IN {RAW_MEASURES}, NULL, count(*) FILTER (trim(text, ' ') = '')) AS blank_count,
            if(names.column_name IN {RAW_MEASURES}, count(*) FILTER (number < 0), NULL) AS negative_count,
-           min(number) AS min_value, max(number) AS max_value, favg(number) AS mean_value, median(number) AS median_value
+           min(number) AS min_value, max(number) AS max_value,
+           favg(number) AS mean_value, median(number) AS median_value
     FROM (SELECT file_id FROM claim_files UNION ALL SELECT NULL) AS source
     CROSS JOIN (SELECT unnest({list(RAW_COLUMNS)}) AS column_name) AS names
     LEFT JOIN cells ON cells.file_id IS NOT DISTINCT FROM source.file_id AND cells.column_name = names.column_name

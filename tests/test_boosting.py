@@ -119,7 +119,7 @@ def test_what_tasks_receive_loads_without_the_package(tmp_path):
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps((Growth, Block)), cwd=tmp_path, check=True)
 
 
-@pytest.mark.parametrize("wrong", [{"trees": 0}, {"subsample": 0}, {"learning_rate": 2}, {"numerical_bins": 1}], ids=str)
+@pytest.mark.parametrize("wrong", [{"trees": 0}, {"subsample": 0}, {"learning_rate": 2}, {"numerical_bins": 1}])
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         BoostingSettings(**wrong)

@@ -57,7 +57,7 @@ def test_curated_claims(run):
 def test_searching_reads_only_the_stored_segments(run, lake):
     with pytest.raises(FileNotFoundError, match="no table"):
         run("search LAKE")
-    people = [("1", "O'Hara", "CA", 5.0), ("2", "o'dell", "NY", 9.0), ("3", "O'Neil", "TX", 7.0), ("4", None, "NY", 8.0)]
+    people = [("1", "O'Hara", "CA", 5), ("2", "o'dell", "NY", 9), ("3", "O'Neil", "TX", 7), ("4", None, "NY", 8)]
     columns = ("prescriber_npi", "prescriber_last_name", "prescriber_state", "total_spend")
     records = [dict(zip(columns, person)) for person in people]
     lake.segments(2023).overwrite(small_frame(lake.spark, records, ddl(SEGMENT_TYPES)))

@@ -110,7 +110,8 @@ def test_whole_batches_are_answered_as_json(batch_log, price_list_model, tmp_pat
 def test_no_item_of_a_copy_or_a_rejected_batch_reaches_the_model(spark, batch_log, price_list_model):
     model, asked = load_cost_model(spark, price_list_model), []
     score_whole_batches(batch_log, SimpleNamespace(predict=lambda items: asked.append(items) or model.predict(items)))
-    assert sorted((item.batch_id, item.item_index) for each in asked for item in each.collect()) == [(1, 0), (1, 1), (1, 2)]
+    [items] = asked
+    assert sorted((item.batch_id, item.item_index) for item in items.collect()) == [(1, 0), (1, 1), (1, 2)]
 
 
 def test_items_fail_alone_and_unusable_batches_are_kept(batch_log, price_list_model, tmp_path):
