@@ -77,7 +77,7 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def texts_without_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that are within two edits of an earlier one, and which those were."""
-    cleaned = remove_duplicate_lines(_documents(spark, tables_dir))
+    cleaned = remove_duplicate_lines(read_corpus_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").alias("n_removed_lines"), "removed_lines")
 
 
@@ -108,7 +108,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes of every document, preferring prose."""
-    planned = plan_mix(_documents(spark, tables_dir), TRAINING_MIX, prose_share("text"))
+    planned = plan_mix(read_corpus_table(spark, tables_dir, "documents"), TRAINING_MIX, prose_share("text"))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
