@@ -92,11 +92,15 @@ class Page(HTMLParser):
         while len(self._open) > 1:
             self._end_innermost()
 
-    def text(self, within: Iterable[Element] | None, without: Iterable[Element]) -> str:
-        """The blocks ``within`` some elements (None: everywhere) but ``without`` others, each on its own line."""
-        dropped = self.covered_by(without)
+    def select(self, within: Iterable[Element] | None, without: Iterable[Element]) -> list[str | None]:
+        """The pieces, with only the text ``within`` some elements (None: everywhere) but ``without`` others."""
         wanted = [True] * len(self.pieces) if within is None else self.covered_by(within)
-        kept = [piece for piece, inside, gone in zip(self.pieces, wanted, dropped) if not piece or inside and not gone]
+        marked = zip(self.pieces, wanted, self.covered_by(without))
+        return [piece if piece is None or inside and not dropped else "" for piece, inside, dropped in marked]
+
+    def text(self, within: Iterable[Element] | None, without: Iterable[Element]) -> str:
+        """The blocks that ``select`` leaves, each on a line of its own."""
+        kept = self.select(within, without)
         blocks = ("".join(run).split() for is_break, run in groupby(kept, lambda piece: piece is None) if not is_break)
         return "\n".join(" ".join(words) for words in blocks if words)
 

@@ -80,22 +80,23 @@ def _is_menu(element: Element) -> bool:
     return element.tag in BLOCKS and element.links > 1 and element.chars - element.link_chars < element.links
 
 
-def _headed_box(page: Page, without: list[Element]) -> list[Element] | None:
-    """On a page that marks no article: the innermost box with the headline and a fair share of the text left.
+def _article(page: Page, content: list[Element] | None, without: list[Element]) -> list[Element] | None:
+    """The marked article, or else the innermost box with the headline and a fair share of the text that is left.
 
     A box with a sibling of its own kind is only a part of the article.
     """
-    gone = page.covered_by(without)
-    before = [0, *accumulate(len(piece.strip()) if piece and not out else 0 for piece, out in zip(page.pieces, gone))]
+    if any(element.tag == "article" for element in content or ()):
+        return content
+    before = [0, *accumulate(len((piece or "").strip()) for piece in page.select(content, without))]
     sizes = {element: size for element in page.elements if (size := before[element.end] - before[element.start])}
     kinds = Counter((element.parent, element.tag, element.classes) for element in sizes)
     box = headline = next((element for element in sizes if element.tag == "h1"), None)
-    while box in sizes:
+    while box in sizes and box not in (content or ()):
         is_alone = kinds[box.parent, box.tag, box.classes] == 1
         if is_alone and sizes[box] - sizes[headline] >= ARTICLE_SHARE * (before[-1] - sizes[headline]):
             return [box]
         box = box.parent
-    return None
+    return content
 
 
 def _outline(html: str) -> dict:
@@ -113,7 +114,7 @@ def _main_text(html: str, layout: Collection[int], prose: Collection[int]) -> st
     boxes = [each for each in blocks if each.digest in layout and each.tag not in PROSE and not in_content[each.start]]
     # If nothing is left, the recurring box was the article itself, published at several addresses.
     attempts = sure + boxes + furniture, sure + furniture
-    return next(filter(None, (page.text(content or _headed_box(page, gone), gone) for gone in attempts)), "")
+    return next(filter(None, (page.text(_article(page, content, gone), gone) for gone in attempts)), "")
 
 
 def find_templates(
