@@ -28,7 +28,8 @@ from rxledger.runtime import materialize, run_together, task_count
 
 # A histogram doubles in size with every level.
 MAX_DEPTH = 8
-MIN_ROWS_PER_TASK = 500_000
+# With fewer rows than this, about 50 MB, starting a task takes longer than its histogram.
+MIN_ROWS_PER_TASK = 2_000_000
 MAX_ROWS_PER_TASK = 4_000_000
 ARROW_BATCHES_PER_BLOCK = 10
 # The residuals are stored after this many trees, so a lost executor has at most so many to apply again.
