@@ -35,8 +35,18 @@ def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of whole texts with at most ``limit`` bytes, or of a single longer text."""
-    return slices_within(pc.binary_length(texts).to_numpy(), limit)
+    """Slices of whole texts with at most ``limit`` bytes, or of a single longer text.
+
+    Workers outlive their tasks, and their allocators keep what is freed. Around each batch that is handed back.
+    """
+    _release_memory()
+    yield from slices_within(pc.binary_length(texts).to_numpy(), limit)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -87,13 +87,22 @@ class Encoder:
         if len(self._pieces) > MAX_KNOWN_PIECES:
             self._forget()
         pieces, first_pieces = self._cut(texts)
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = coded.dictionary
-        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(self._pieces[known:])])
-        packed, bounds = raw_bytes(self._piece_ids.take(coded.indices[known:]))
+        coded = pieces.dictionary_encode()
+        packed, bounds = raw_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return packed.view(self.dtype), bounds[first_pieces] // self.dtype.itemsize
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, of which only the new ones are encoded."""
+        # Looking up the known pieces among these few, rather than the reverse, needs a far smaller hash table.
+        found = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, self._encode_pieces(new)])
+        return self._piece_ids.take(places)
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts only where the tokenizer is sure to, judging by the ASCII characters around the cut.
 

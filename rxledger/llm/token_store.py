@@ -38,7 +38,6 @@ from rxledger.llm.rows import doc_key, text_of
 from rxledger.llm.token_ids import Encoder, Vocabulary
 from rxledger.sources import files
 
-ENCODED_AT_ONCE_BYTES = 4 * 2**20
 DECODED_AT_ONCE_IDS = 2**20
 
 _SHARD_SCHEMA = pa.schema(
@@ -50,6 +49,9 @@ _SHARD_SCHEMA = pa.schema(
 )
 _INDEX_SCHEMA = pa.schema(dict.fromkeys(["doc_id", "offset", "length", "n_tokens"], pa.int64()))
 
+# Consecutive documents, some at a time: their ids, and each one's tokens.
+Runs = Iterator[tuple[pa.Array, list[np.ndarray]]]
+
 
 @dataclass(frozen=True)
 class StoreSettings:
@@ -74,10 +76,12 @@ def _as_dictionary(content: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(content) if content else None
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Runs:
+    encoder = Encoder(vocabulary)
     for batch in batches:
-        for chunk in text_chunks(batch["text"], ENCODED_AT_ONCE_BYTES):
-            yield batch[chunk], encoder.encode(batch["text"][chunk])
+        for chunk in text_chunks(batch["text"]):
+            # A mere slice of the ids would keep the whole batch in memory.
+            yield pa.concat_arrays([batch["id"][chunk]]), encoder.encode(batch["text"][chunk])
 
 
 def _train_dictionary(texts: DataFrame, vocabulary: Vocabulary, settings: StoreSettings) -> bytes:
@@ -87,7 +91,7 @@ def _train_dictionary(texts: DataFrame, vocabulary: Vocabulary, settings: StoreS
     short = texts.where((lot < share * 2**40) & (F.octet_length("text") <= settings.sample_text_bytes))
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, arrays in _encoded(batches, Encoder(vocabulary)):
+        for _, arrays in _encoded(batches, vocabulary):
             yield pa.record_batch({"ids": [ids.tobytes() for ids in arrays]})
 
     sample = short.orderBy(lot).limit(settings.sample_documents).mapInArrow(serialize, "ids binary")
@@ -105,27 +109,27 @@ class _Shards:
     folder: str
     dictionary: bytes
 
-    def write(self, batches: Iterator[pa.RecordBatch], encoder: Encoder, level: int, number: int) -> dict:
+    def write(self, runs: Runs, level: int, number: int) -> dict:
         """Stream sorted documents into a new shard, and describe it."""
         system, root = _file_system(self.folder)
         system.create_dir(f"{root}/tokens")
         name, parts, size = f"{number:06}-{uuid.uuid4().hex[:12]}", [], 0
         compressor = zstandard.ZstdCompressor(level, _as_dictionary(self.dictionary), write_checksum=True)
         with system.open_output_stream(f"{root}/tokens/{name}.bin") as output:
-            for docs, arrays in _encoded(batches, encoder):
+            for doc_ids, arrays in runs:
                 frames = [compressor.compress(ids.tobytes()) for ids in arrays]
                 offsets = size + bounds_of([len(frame) for frame in frames])
                 size += output.write(b"".join(frames))
-                entries = [docs["id"], offsets[:-1], np.diff(offsets), [len(ids) for ids in arrays]]
-                parts.append(pa.concat_batches([pa.record_batch(entries, _INDEX_SCHEMA)]))
+                entries = [doc_ids, offsets[:-1], np.diff(offsets), [len(ids) for ids in arrays]]
+                parts.append(pa.record_batch(entries, _INDEX_SCHEMA))
         index = pa.Table.from_batches(parts)
-        metadata = {"dictionary_sha256": self.sha256, "dtype": encoder.dtype.str}
+        metadata = {"dictionary_sha256": self.sha256, "dtype": arrays[0].dtype.str}
         pq.write_table(index.replace_schema_metadata(metadata), f"{root}/tokens/{name}.idx", filesystem=system)
         first_id, last_id = pc.min_max(index["doc_id"]).as_py().values()
         totals = {"documents": len(index), "tokens": pc.sum(index["n_tokens"]).as_py(), "bytes": size}
         return {"number": number, "name": name, "first_id": first_id, "last_id": last_id, **totals}
 
-    def read(self, name: str, doc_id: int | None = None) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    def read(self, name: str, doc_id: int | None = None) -> Runs:
         """The documents of a shard in runs of bounded size, or only those with ``doc_id``: their ids and tokens."""
         system, root = _file_system(self.folder)
         with system.open_input_file(f"{root}/tokens/{name}.idx") as source:
@@ -210,9 +214,9 @@ def write_token_store(
     files.write_bytes(spark, f"{folder}/dictionary.zdict", shard_files.dictionary)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if first := next(batches, None):
-            number = TaskContext.get().partitionId()
-            shard = shard_files.write(chain([first], batches), Encoder(vocabulary), settings.level, number)
+        encoded = _encoded(batches, vocabulary)
+        if first := next(encoded, None):
+            shard = shard_files.write(chain([first], encoded), settings.level, TaskContext.get().partitionId())
             yield pa.RecordBatch.from_pylist([shard], _SHARD_SCHEMA)
 
     count = settings.shards or max(docs.rdd.getNumPartitions(), 1)
