@@ -30,15 +30,16 @@ TYPICAL_WORDS, FEWEST_WORDS = 100, 30
 class ToxicitySettings:
     """The model is fitted on at most ``max_rows`` labelled texts, chosen by the hash of their id.
 
-    It has at most ``max_features``, each in ``min_texts`` or more and with a trend to higher grades of at least
-    ``min_trend`` standard errors. ``l1`` and ``l2`` penalise the weights, which are never negative, so no polite
-    word can excuse an insult.
+    It has at most ``max_features``. Each is in ``min_texts`` or more, whose mean grade is above that of all by
+    ``min_trend`` standard errors and by ``min_effect`` standard deviations; the latter keeps everyday words out.
+    ``l1`` and ``l2`` penalise the weights, which are never negative, so no polite word can excuse an insult.
     """
 
     max_rows: int = 40_000
     max_features: int = 2_000
     min_texts: int = 3
     min_trend: float = 3.0
+    min_effect: float = 0.25
     l1: float = 0.1
     l2: float = 0.01
     steps: int = 300
@@ -120,10 +121,12 @@ def _telling_features(sample: DataFrame, grades: np.ndarray, settings: ToxicityS
 
     counts = sample.mapInArrow(count, "feature string, texts bigint, grades double").dropna()
     totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("grades").alias("grades"))
-    texts, mean, variance = F.col("texts"), float(grades.mean()), float(grades.var())
-    trend = F.try_divide(F.col("grades") - texts * mean, F.sqrt(variance * texts * (1 - texts / len(grades))))
-    best = totals.where((texts >= settings.min_texts) & (trend >= settings.min_trend)).orderBy(trend.desc(), "feature")
-    return [row.feature for row in best.limit(settings.max_features).collect()]
+    texts = F.col("texts")
+    effect = (F.col("grades") / texts - float(grades.mean())) / float(grades.std())
+    trend = F.try_divide(effect * F.sqrt(texts), F.sqrt(1 - texts / len(grades)))
+    is_telling = (texts >= settings.min_texts) & (effect >= settings.min_effect) & (trend >= settings.min_trend)
+    best = totals.where(is_telling).orderBy(trend.desc(), "feature").limit(settings.max_features)
+    return [row.feature for row in best.collect()]
 
 
 def fit_cumulative_link(
