@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from rxledger.operators.cohorts import prescriber_profiles
+from rxledger.operators.curation import curate
 from rxledger.plans.curation import curate_year
 from rxledger.plans.revisions import merge_revisions, refresh_profiles, store_profiles
 from rxledger.sources import files
@@ -100,3 +101,12 @@ def test_refreshed_profiles_equal_rebuilt_ones_however_often_they_are_refreshed(
         "5": ("inserted", None),
     }
     assert_same_rows(rows(refresh_profiles(merged, revisions, lake, 2023)), rebuilt)
+
+
+def test_a_refresh_that_died_while_swapping_files_is_finished_by_the_next(lake, revisions, monkeypatch):
+    store_profiles(lake.curated(2023).read(), lake, 2023)
+    merged = frame(lake.spark, "raw_claims", numbered([*REVISIONS, *CLAIMS])).transform(curate, 2023)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", stop_at_call(2, files.move))
+        refresh_profiles(merged, revisions, lake, 2023)
+    assert_same_rows(rows(refresh_profiles(merged, revisions, lake, 2023)), rows(prescriber_profiles(merged)))
