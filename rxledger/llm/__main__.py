@@ -17,11 +17,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     for query in QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
         command.add_argument("--tables", required=True, help="folder of the input tables")
-        command.add_argument("--output", required=True, help="folder in which the query writes or replaces its result")
+        command.add_argument("--output", required=True, help="folder in which the query makes a new one for its result")
         command.set_defaults(query=query)
     args = parser.parse_args(argv)
     spark, path = SparkSession.getActiveSession() or build_session(), f"{args.output}/{args.query.__name__}"
-    args.query(spark, args.tables).write.mode("overwrite").parquet(path)
+    args.query(spark, args.tables).write.parquet(path)
     print(json.dumps({"rows": spark.read.parquet(path).count(), "output_path": path}, indent=2))
 
 

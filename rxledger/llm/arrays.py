@@ -37,7 +37,7 @@ def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts with at most ``limit`` bytes, or of a single longer text.
 
-    Workers outlive their tasks, and their allocators keep what is freed. Around each batch that is handed back.
+    Workers outlive their tasks, and their allocators keep what is freed. It is handed back around each batch.
     """
     _release_memory()
     yield from slices_within(pc.binary_length(texts).to_numpy(), limit)

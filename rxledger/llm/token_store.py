@@ -7,11 +7,11 @@ Short frames compress poorly alone, so all share a dictionary that is trained on
 - ``tokens/NAME.bin``, a shard's frames in ascending id order, which ``zstd -d -D dictionary.zdict`` can unpack;
 - ``tokens/NAME.idx``, a Parquet file with each frame's ``doc_id``, ``offset``, ``length`` and ``n_tokens``, and in
   its metadata the dictionary's SHA-256 and the integer type;
-- ``shards/``, a Parquet table with each shard's name, range of ids and number of ids before it;
-- ``manifest.json``, which is written last.
+- ``shards-ID/``, a Parquet table with each shard's name, range of ids and number of ids before it;
+- ``manifest.json``, which names that table and is written last.
 
 Tasks write and read shards through PyArrow's file systems (local, HDFS, S3, GCS, Azure). Each attempt of a task
-takes a new name and only ``shards/`` says which count, so a lost executor can't spoil the store.
+takes a new name and only the table says which count, so a lost executor can't spoil the store.
 """
 
 import hashlib
@@ -36,6 +36,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rxledger.llm.arrays import bounds_of, cut_bytes, slices_within, text_chunks
 from rxledger.llm.rows import doc_key, text_of
 from rxledger.llm.token_ids import Encoder, Vocabulary
+from rxledger.runtime import new_id
 from rxledger.sources import files
 
 DECODED_AT_ONCE_IDS = 2**20
@@ -167,7 +168,7 @@ class TokenStore:
 
     def shards(self) -> DataFrame:
         """One row per shard."""
-        return self.spark.read.parquet(f"{self.folder}/shards")
+        return self.spark.read.parquet(f"{self.folder}/{self.manifest['shard_table']}")
 
     def read(self) -> DataFrame:
         """Every document: ``doc_id``, ``start`` (the ids before it), and ``ids`` as little-endian 32-bit integers."""
@@ -203,7 +204,8 @@ def write_token_store(
     """Encode every row into a store in ``folder``, which must not hold a finished one.
 
     A null or empty text is just the end id. Rows without an id come first, rows with the same id are ordered
-    by a hash of their text, and a repeated row is written each time. Other columns are ignored.
+    by a hash of their text, and a repeated row is written each time. Other columns are ignored. ``docs`` is read
+    several times, so it should be stored.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
@@ -224,11 +226,12 @@ def write_token_store(
     # This window sees one row per shard.
     before = F.sum("tokens").over(Window.orderBy("number")) - F.col("tokens")
     shards = ordered.mapInArrow(write_shard, from_arrow_schema(_SHARD_SCHEMA)).withColumn("start", before)
-    shards.write.mode("overwrite").parquet(f"{folder}/shards")
+    table = f"shards-{new_id()}"
+    shards.write.parquet(f"{folder}/{table}")
 
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("documents", "tokens", "bytes"))
-    totals = spark.read.schema(shards.schema).parquet(f"{folder}/shards").agg(F.count("*").alias("shards"), *sums)
+    totals = spark.read.schema(shards.schema).parquet(f"{folder}/{table}").agg(F.count("*").alias("shards"), *sums)
     hashes = {"dictionary_sha256": shard_files.sha256, "tokenizer_sha256": vocabulary.sha256}
-    manifest = {**hashes, "end_id": vocabulary.end_id, **totals.first().asDict()}
+    manifest = {**hashes, "end_id": vocabulary.end_id, "shard_table": table, **totals.first().asDict()}
     files.write_json(spark, f"{folder}/manifest.json", manifest)
     return TokenStore(spark, folder)
