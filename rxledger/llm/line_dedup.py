@@ -195,4 +195,5 @@ def remove_duplicate_lines(
 
     repeats = duplicate_lines(docs, id_col, text_col, settings)
     lines = F.sort_array(F.collect_set(F.struct(*repeats.columns[1:]))).alias("lines")
-    return with_results(docs, doc_key(id_col, text_col), materialize(repeats.groupBy("doc").agg(lines)), outcome)
+    per_doc = materialize(repeats.groupBy("doc").agg(lines))
+    return with_results(docs, doc_key(id_col, text_col), per_doc, outcome, may_broadcast=False)

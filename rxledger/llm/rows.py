@@ -36,13 +36,17 @@ def with_computed(rows: DataFrame, value: Column, columns: NewColumns) -> DataFr
     return rows.select("*", F.explode(F.array(value)).alias(name)).withColumns(columns(F.col(name))).drop(name)
 
 
-def with_results(rows: DataFrame, key: Column, results: DataFrame, columns: NewColumns) -> DataFrame:
+def with_results(
+    rows: DataFrame, key: Column, results: DataFrame, columns: NewColumns, may_broadcast: bool = True
+) -> DataFrame:
     """Look up each row's ``key`` in the first column of ``results``, and add the ``columns`` made from what is found.
 
     That is a struct of the result's columns, or null. ``results`` should be materialized, with one row per key.
+    Results that grow with the text itself aren't worth measuring: without ``may_broadcast`` the join is shuffled.
     """
     name = unused_name(rows, "_found")
-    found = broadcast_if_small(results.select(F.struct("*").alias(name)))
+    packed = results.select(F.struct("*").alias(name))
+    found = broadcast_if_small(packed) if may_broadcast else packed.hint("merge")
     joined = rows.join(found, key == F.col(name)[results.columns[0]], "left")
     return joined.withColumns(columns(F.col(name))).drop(name)
 
