@@ -183,7 +183,7 @@ def remove_repeated_text(
 
     repeats = repeated_units(docs, id_col, text_col, rank, settings)
     per_doc = repeats.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("units"))
-    name = unused_name(docs)
-    marked = with_results(docs, doc_key(id_col, text_col), materialize(per_doc), lambda found: {name: found["units"]})
+    key, name = doc_key(id_col, text_col), unused_name(docs)
+    marked = with_results(docs, key, materialize(per_doc), lambda found: {name: found["units"]}, may_broadcast=False)
     affected = F.when(F.col(name).isNotNull(), text_of(text_col))
     return with_computed(marked, cut(affected, name), outcome).drop(name)
