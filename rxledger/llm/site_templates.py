@@ -71,6 +71,9 @@ def _marked_parts(page: Page) -> tuple[list[Element] | None, list[Element]]:
             return [[each for each in content if each.holds(headline)][-1]], furniture
     in_furniture = page.covered_by(furniture)
     if content := [element for element in content if not in_furniture[element.start]]:
+        articles = [element for element in content if element.tag == "article"]
+        if sum(each.chars for each in articles) > ARTICLE_SHARE * max(each.chars for each in content):
+            content = articles
         return content + ([headline] if headline else []), furniture
     return None, furniture + list(filter(_is_menu, page.elements))
 
@@ -139,8 +142,8 @@ def find_templates(
     counts = materialize(counts.where(F.col("pages") >= min(settings.layout.pages, settings.prose.pages)))
     sizes = counts.where(F.col("subtree").isNull()).select("host", F.col("pages").alias("host_pages"))
     rules = {"layout": settings.layout, "prose": settings.prose}
-    verdicts = {name: rule.holds(F.col("pages"), F.col("host_pages")) for name, rule in rules.items()}
-    recurring = counts.dropna().join(broadcast_if_small(sizes), "host").withColumns(verdicts).where("layout OR prose")
+    recurs = {name: rule.holds(F.col("pages"), F.col("host_pages")) for name, rule in rules.items()}
+    recurring = counts.dropna().join(broadcast_if_small(sizes), "host").withColumns(recurs).where("layout OR prose")
     # Stored first, so that only a host's template meets in one task, and not all that its pages repeat.
     lists = (F.collect_list(F.when(F.col(name), F.col("subtree"))).alias(name) for name in rules)
     return materialize(recurring).groupBy("host").agg(*lists)

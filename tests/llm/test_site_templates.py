@@ -67,6 +67,7 @@ CASES = {
         [
             (f"<div class=a><h1>Title</h1><p>{MOTTO}</div><div class=b><p>Nice post!</div>", f"Title\n{MOTTO}"),
             (f"<main><div class=a><h1>Main</h1><p>{MOTTO}</div><div>Well said</div></main>", f"Main\n{MOTTO}"),
+            ("<main><article><h2>No headline</h2><p>Text</article><div>Agreed</div></main>", "No headline\nText"),
             (f"<div class=a><h1>Parts</h1><p>{MOTTO}</div><div class=a><p>More</div>", f"Parts\n{MOTTO}\nMore"),
             (f"<div class=a><h1>Lead</h1><p>By me</div><div class=b><p>{MOTTO}</div>", f"Lead\nBy me\n{MOTTO}"),
         ],
