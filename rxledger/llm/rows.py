@@ -44,11 +44,12 @@ def with_results(
     That is a struct of the result's columns, or null. ``results`` should be materialized, with one row per key.
     Results that grow with the text itself aren't worth measuring: without ``may_broadcast`` the join is shuffled.
     """
-    name = unused_name(rows, "_found")
+    name, key_name = unused_name(rows, "_found"), unused_name(rows, "_key")
     packed = results.select(F.struct("*").alias(name))
     found = broadcast_if_small(packed) if may_broadcast else packed.hint("merge")
-    joined = rows.join(found, key == F.col(name)[results.columns[0]], "left")
-    return joined.withColumns(columns(F.col(name))).drop(name)
+    # With the key as a column of its own, a text that is needed only for the key stays out of the shuffle.
+    joined = rows.withColumn(key_name, key).join(found, F.col(key_name) == F.col(name)[results.columns[0]], "left")
+    return joined.withColumns(columns(F.col(name))).drop(name, key_name)
 
 
 def rows_by_key(rows: DataFrame, key: Column, keys: DataFrame, listed: bool) -> DataFrame:
