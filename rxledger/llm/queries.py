@@ -65,7 +65,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the long lines and passages that occur earlier in the corpus, and where they stood."""
+    """Every document without the lines and passages that occur earlier in the corpus, and where they stood."""
     cleaned = remove_repeated_text(_documents(spark, tables_dir))
     return cleaned.select("doc_id", "text", "removed_chars", "removed_spans")
 

@@ -33,14 +33,14 @@ _CUT_TYPE = "struct<text: string, spans: array<struct<start: int, end: int>>>"
 
 @dataclass(frozen=True)
 class SubstringSettings:
-    """A ``unit`` is a line or a paragraph of at least ``min_words``; shorter ones repeat by chance.
+    """A ``unit`` is a line or a paragraph. Each one with a word counts, unless ``min_words`` is raised to spare some.
 
     Every repeated passage of ``passage_words`` or more holds a window of ``window_words``, and at most the
     difference of the two is left of it at either end. With ``window_words=None`` only whole units count.
     """
 
     unit: str = "line"
-    min_words: int = 20
+    min_words: int = 1
     window_words: int | None = 40
     passage_words: int = 50
 

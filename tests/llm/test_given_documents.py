@@ -1,5 +1,6 @@
 """Leaks and repeated passages in the given documents, against a plain search for shared runs of words."""
 
+import re
 from collections.abc import Iterator
 
 import pytest
@@ -28,6 +29,17 @@ def with_an_earlier_run(texts: dict[int, str], length: int) -> set[int]:
     return found
 
 
+def repeated_lines(texts: dict[int, str]) -> Iterator[tuple[int, int, int]]:
+    """The document, start and end of every line with the same words as an earlier one."""
+    seen = set()
+    for doc_id in sorted(texts):
+        for line in re.finditer(r".+", texts[doc_id] or ""):
+            if words := tuple(words_of(line[0])):
+                if words in seen:
+                    yield doc_id, *line.span()
+                seen.add(words)
+
+
 @pytest.fixture(scope="module")
 def texts(spark, corpus_dir) -> dict[int, str]:
     return {row["doc_id"]: row["text"] for row in rows(read_corpus_table(spark, corpus_dir, "documents"))}
@@ -41,9 +53,12 @@ def test_exactly_the_documents_that_quote_the_benchmark_are_flagged(spark, corpu
     assert expected and flagged == expected
 
 
-def test_every_repeated_passage_is_cut_and_documents_without_repeats_stay_whole(spark, corpus_dir, texts):
+def test_every_repeated_line_and_passage_is_cut_and_documents_without_repeats_stay_whole(spark, corpus_dir, texts):
     settings = SubstringSettings()
-    cleaned = {row["doc_id"]: row["text"] for row in rows(texts_without_repeats(spark, corpus_dir))}
-    changed = {doc_id for doc_id, text in texts.items() if cleaned[doc_id] != text}
-    must, may = (with_an_earlier_run(texts, length) for length in (settings.passage_words, settings.min_words))
-    assert must and must <= changed <= may
+    cleaned = {row["doc_id"]: row for row in rows(texts_without_repeats(spark, corpus_dir))}
+    changed = {doc_id for doc_id, text in texts.items() if cleaned[doc_id]["text"] != text}
+    must, may = (with_an_earlier_run(texts, length) for length in (settings.passage_words, settings.window_words))
+    lines = list(repeated_lines(texts))
+    assert must and lines and must <= changed <= may | {doc_id for doc_id, _, _ in lines}
+    for doc_id, start, end in lines:
+        assert any(span["start"] <= start and end <= span["end"] for span in cleaned[doc_id]["removed_spans"])

@@ -25,9 +25,18 @@ def cleaned(at_scale):
     return rows(remove_repeated_text(docs.withColumn("original", F.col("text"))))
 
 
-def test_the_earliest_copy_of_a_long_line_stays_and_short_repeats_are_left_alone(cleaned):
+def test_only_the_earliest_copy_of_a_line_stays(cleaned):
     texts = {row["doc_id"]: row["text"] for row in cleaned}
-    assert texts.items() >= {**dict(LINES), 2: "Dear all\nbye", 3: f"{prose(4, 21)}\nmiddle\n"}.items()
+    assert texts.items() >= {**dict(LINES), 2: "bye", 3: f"{prose(4, 21)}\nmiddle\n"}.items()
+
+
+def test_a_repeated_line_goes_however_short_it_is(at_scale):
+    lines = {count: prose(300 + count, count) for count in range(1, 21)}
+    first = "\n".join(lines.values())
+    copies = [(100 + count, f"above {count}\n\n{line.upper()}!\nbelow {count}") for count, line in lines.items()]
+    found = rows(remove_repeated_text(documents(at_scale, [*copies, *lines.items(), (0, first)])))
+    around = {100 + count: f"above {count}\n\nbelow {count}" for count in lines}
+    assert {row["doc_id"]: row["text"] for row in found} == {0: first, **dict.fromkeys(lines, ""), **around}
 
 
 def test_a_passage_is_found_wherever_it_starts_in_a_line(cleaned):
