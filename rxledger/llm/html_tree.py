@@ -65,6 +65,7 @@ class Element:
     classes: str = ""
     is_furniture: bool = False
     is_content: bool = False
+    is_article: bool = False
     end: int = 0
     digest: int = 0
     chars: int = 0
@@ -119,9 +120,10 @@ class Page(HTMLParser):
         self.pieces.append(None if tag in BLOCKS or tag == "br" else "")
         if tag not in VOID:
             attributes = {name: value or "" for name, value in attrs}
-            is_content = tag in ("main", "article") or attributes.get("role") in ("main", "article")
+            is_article = "article" in (tag, attributes.get("role"))
+            is_content = is_article or "main" in (tag, attributes.get("role"))
             place = len(self.pieces) - 1, self._open[-1], attributes.get("class", "")
-            self._open.append(Element(tag, *place, _is_furniture(tag, attributes), is_content))
+            self._open.append(Element(tag, *place, _is_furniture(tag, attributes), is_content, is_article))
             self.elements.append(self._open[-1])
             self._open_tags[tag] += 1
             if tag in BLOCKS:

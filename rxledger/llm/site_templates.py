@@ -40,13 +40,15 @@ class Recurrence:
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """When a box of the ``layout`` is template, and when ``prose`` or anything inside a marked article is.
+    """When a block is template: ``layout`` holds for those around an article, and ``prose`` for those within it.
 
-    The second takes more, because the articles of a site also repeat sentences of their own.
+    The second takes more, because the articles of a site also repeat sentences of their own. Outside a marked
+    article, a block on ``common_pages`` pages is template too, however small a share of the host they are.
     """
 
     layout: Recurrence = Recurrence(pages=3, share=0.1)
     prose: Recurrence = Recurrence(pages=5, share=0.6)
+    common_pages: int = 1_000
 
 
 def host_of(url_col: str) -> Column:
@@ -55,6 +57,10 @@ def host_of(url_col: str) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
+def _page_key(url_col: str, html_col: str) -> Column:
+    return F.struct(host_of(url_col).alias("host"), F.xxhash64(html_col).alias("digest"))
+
+
 def _marked_parts(page: Page) -> tuple[list[Element] | None, list[Element]]:
     """What the markup calls the article (None if it doesn't say), and what it calls something else."""
     furniture = [element for element in page.elements if element.is_furniture]
@@ -108,24 +114,48 @@ def _outline(html: str) -> dict:
     return {"story": xxhash.xxh3_128_digest(page.text(*_marked_parts(page)).encode()), "subtrees": sorted(subtrees)}
 
 
-def _main_text(html: str, layout: Collection[int], prose: Collection[int]) -> str:
+def _around_story(page: Page, recurring: list[Element], story: list[Element], gone: list[Element]) -> list[Element]:
+    """The ``recurring`` blocks that are neither in the ``story`` nor prose of an unmarked article.
+
+    That is a box with prose of the page's own, or one that outweighs the page's own text and recurs only in parts.
+    """
+    if not recurring:
+        return []
+    before = [0, *accumulate(len("".join((piece or "").split())) for piece in page.select(None, recurring + gone))]
+    with_own_text = {each for each in page.elements if before[each.end] > before[each.start]}
+    composed = {each.parent for each in recurring}.difference(recurring, with_own_text)
+    boxes = {each.parent for each in with_own_text if each.tag in PROSE}
+    boxes |= {box for box in composed if box.chars > before[-1]}
+    articles, in_story = {box for box in boxes if box.tag not in ("", "html", "body")}, page.covered_by(story)
+    return [each for each in recurring if not (in_story[each.start] or each.tag in PROSE and each.parent in articles)]
+
+
+def _main_text(html: str, layout: Collection[int], prose: Collection[int], common: Collection[int]) -> str:
     page = Page(html)
     content, furniture = _marked_parts(page)
-    in_content = page.covered_by(content or ())
     blocks = [element for element in page.elements if element.tag in BLOCKS]
-    sure = [block for block in blocks if block.digest in prose]
-    boxes = [each for each in blocks if each.digest in layout and each.tag not in PROSE and not in_content[each.start]]
+    sure = furniture + [block for block in blocks if block.digest in prose]
+    story = _article(page, content, sure)
+    if content and all(element.is_article for element in content):
+        return page.text(story, sure)
+    in_article = page.covered_by(element for element in page.elements if element.is_article)
+    outside = [block for block in blocks if not in_article[block.start]]
+    gone = sure + [block for block in outside if block.digest in common]
+    # Within a main region, the box with the headline stands for the article.
+    headed = story if content and story is not content else []
+    gone += _around_story(page, [block for block in outside if block.digest in layout], headed, gone)
     # If nothing is left, the recurring box was the article itself, published at several addresses.
-    attempts = sure + boxes + furniture, sure + furniture
-    return next(filter(None, (page.text(_article(page, content, gone), gone) for gone in attempts)), "")
+    return page.text(_article(page, content, gone), gone) or page.text(story, sure)
 
 
 def find_templates(
     pages: DataFrame, url_col: str = "url", html_col: str = "html", settings: TemplateSettings = TemplateSettings()
-) -> DataFrame:
-    """Per ``host`` with a template, the hashes of the subtrees that recur as ``layout`` and as ``prose``.
+) -> tuple[DataFrame, DataFrame]:
+    """The hashes of the subtrees that recur, in a table per ``host`` and one per ``page``.
 
-    Pages with the same article count once. A host's lists can't outgrow its largest page divided by the share.
+    A host lists those on a share of its pages, as ``layout``, ``prose`` and ``common``, so its lists can't outgrow
+    its largest page divided by the share. Its other ``common`` subtrees have no such bound, and are listed with
+    the pages that hold them. Pages with the same article count once.
     """
 
     @F.arrow_udf("struct<story: binary, subtrees: array<bigint>>")
@@ -133,20 +163,30 @@ def find_templates(
         kind = pa.struct({"story": pa.binary(), "subtrees": pa.list_(pa.int64())})
         return pa.array((_outline(html.as_py()) for html in htmls), kind, size=len(htmls))
 
-    hosted = pages.select(host_of(url_col).alias("host"), text_of(html_col).alias("html")).dropna()
-    outlines = hosted.select("host", computed_once(outline("html")))
+    hosted = pages.select(host_of(url_col), _page_key(url_col, html_col)["digest"], text_of(html_col))
+    hosted = hosted.toDF("host", "digest", "html").dropna(subset="host")
+    outlines = materialize(hosted.select("host", "digest", computed_once(outline("html"))))
     stories = outlines.groupBy("host", "story").agg(F.min("subtrees").alias("subtrees"))
     # The null that is added to every page's subtrees counts the host's pages in the same aggregation.
     subtree = F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree")
     counts = stories.select("host", subtree).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    counts = materialize(counts.where(F.col("pages") >= min(settings.layout.pages, settings.prose.pages)))
+    fewest = min(settings.layout.pages, settings.prose.pages, settings.common_pages)
+    counts = materialize(counts.where(F.col("pages") >= fewest))
     sizes = counts.where(F.col("subtree").isNull()).select("host", F.col("pages").alias("host_pages"))
     rules = {"layout": settings.layout, "prose": settings.prose}
     recurs = {name: rule.holds(F.col("pages"), F.col("host_pages")) for name, rule in rules.items()}
-    recurring = counts.dropna().join(broadcast_if_small(sizes), "host").withColumns(recurs).where("layout OR prose")
+    recurs["common"] = F.col("pages") >= settings.common_pages
+    judged = counts.dropna().join(broadcast_if_small(sizes), "host").withColumns(recurs)
     # Stored first, so that only a host's template meets in one task, and not all that its pages repeat.
-    lists = (F.collect_list(F.when(F.col(name), F.col("subtree"))).alias(name) for name in rules)
-    return materialize(recurring).groupBy("host").agg(*lists)
+    recurring = materialize(judged.where("layout OR prose OR common"))
+    has_share = F.col("layout") | F.col("prose")
+    lists = (F.collect_list(F.when(F.col(name), F.col("subtree"))).alias(name) for name in recurs)
+    per_host = recurring.where(has_share).groupBy("host").agg(*lists)
+
+    held = outlines.select("host", F.struct("host", "digest").alias("page"), F.explode("subtrees").alias("subtree"))
+    others = broadcast_if_small(recurring.where(~has_share).select("host", "subtree"))
+    per_page = held.join(others, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("common"))
+    return per_host, per_page
 
 
 def extract_main_text(
@@ -160,12 +200,15 @@ def extract_main_text(
     """
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, layouts: pa.Array, proses: pa.Array) -> pa.Array:
-        rows = zip(htmls, layouts, proses)
+    def main_text(htmls: pa.Array, layouts: pa.Array, proses: pa.Array, commons: pa.Array) -> pa.Array:
+        rows = zip(htmls, layouts, proses, commons)
         texts = [_main_text(html.as_py(), *(set(each.as_py() or ()) for each in lists)) for html, *lists in rows]
         return pa.array(texts, pa.string())
 
-    templates, name = materialize(find_templates(pages, url_col, html_col, settings)), unused_name(pages)
-    known = with_results(pages, host_of(url_col), templates, lambda template: {name: template})
-    text = main_text(text_of(html_col), F.col(name)["layout"], F.col(name)["prose"])
-    return with_computed(known, text, lambda own: {"text": own, "n_chars": F.length(own).cast("long")}).drop(name)
+    per_host, per_page = map(materialize, find_templates(pages, url_col, html_col, settings))
+    site, page = unused_name(pages, "_site"), unused_name(pages, "_page")
+    known = with_results(pages, host_of(url_col), per_host, lambda template: {site: template})
+    known = with_results(known, _page_key(url_col, html_col), per_page, lambda template: {page: template})
+    common = F.concat(*(F.coalesce(F.col(name)["common"], F.array()) for name in (site, page)))
+    text = main_text(text_of(html_col), F.col(site)["layout"], F.col(site)["prose"], common)
+    return with_computed(known, text, lambda own: {"text": own, "n_chars": F.length(own).cast("long")}).drop(site, page)

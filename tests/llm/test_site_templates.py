@@ -35,7 +35,28 @@ def paragraphs(blocks: list[str]) -> str:
     return "".join(f"<p>{block}</p>" for block in blocks)
 
 
+def sections(host: str, layout: str, notice: str) -> list[tuple]:
+    """A site with a ``notice`` on half of its pages."""
+    pages = [layout.format(story=paragraphs(story(n)), notice=notice * (n % 2)) for n in range(16)]
+    return site(host, [(page, "\n".join(story(n))) for n, page in enumerate(pages)])
+
+
 CASES = {
+    "prose in the template of one section": [
+        *sections("p.example", "<div>{story}</div>{notice}", "<p>Closed on Sundays</p>"),
+        *sections("h2.example", "<body>{notice}<div>{story}</div></body>", "<h2>Sports desk</h2>"),
+    ],
+    "a section's template in the main region": sections(
+        "main.example", "<main><div>{story}</div>{notice}</main>", "<div>Open late</div><p>Closed on Sundays</p>"
+    ),
+    "what some marked articles share is text": [
+        *sections("tag.example", "<article>{story}</article>", ""),
+        *site("role.example", [(f"<div role=article>{n}<div>{n % 4}</div></div>", f"{n}\n{n % 4}") for n in range(16)]),
+    ],
+    "one article with different remarks": site(
+        "remarks.example",
+        [(f"<main><div class=a><h1>Title</h1><p>{MOTTO}</div><div>No. {n}</div>", f"Title\n{MOTTO}") for n in range(4)],
+    ),
     "a template that only counting reveals": site(
         "Plain.example:80", [(unmarked(n, paragraphs(story(n))), "\n".join(story(n))) for n in range(16)]
     ),
@@ -108,6 +129,19 @@ def test_main_text(extracted, case):
         assert page["host"] == page["_result"] == "mine"
 
 
+def test_what_a_thousand_pages_share_is_template_however_large_their_host(at_scale):
+    box, notice = "<div>Open late</div>", "<p>Closed on Sundays</p>"
+    section = [(f"{box}<div><p>Story {n}</p>{notice}</div>", f"Story {n}") for n in range(1_000)]
+    others = [(f"<div><p>Story {n}</p></div>", f"Story {n}") for n in range(1_000, 11_000)]
+    quoting = f"<article><p>We quote</p>{notice}</article>", "We quote\nClosed on Sundays"
+    elsewhere = section[0][0], "Open late\nStory 0\nClosed on Sundays"
+    cases = site("large.example", [*section, *others, quoting, section[0]]) + site("small.example", [elsewhere])
+    pages = small_frame(at_scale, [dict(zip(("url", "html", "expected"), case)) for case in cases], SCHEMA)
+    found = rows(extract_main_text(pages.coalesce(3)))
+    assert len(found) == len(cases)
+    assert sum(page["text"] != page["expected"] for page in found) == 0
+
+
 def test_the_given_pages_give_exactly_their_articles(spark, corpus_dir):
     texts = by("page_id", rows(page_texts(spark, corpus_dir)))
     for page in rows(read_corpus_table(spark, corpus_dir, "pages")):
