@@ -5,7 +5,6 @@ its rows into histograms, whose size doesn't depend on the number of rows. All m
 those of the folds, share these passes, where MLlib's ``GBTRegressor`` would make them anew for each.
 
 Sums are exact and subsamples are drawn by row key, so the result doesn't depend on how the rows are partitioned.
-A model whose rows need only one task has no histograms to merge, so that task goes through all levels by itself.
 """
 
 import math
@@ -13,7 +12,7 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby, islice
+from itertools import islice
 from operator import add, itemgetter
 
 import numpy as np
@@ -28,8 +27,10 @@ from rxledger.runtime import materialize, run_together, task_count
 
 # A histogram doubles in size with every level.
 MAX_DEPTH = 8
-# With fewer rows than this, about 50 MB, starting a task takes longer than its histogram.
-MIN_ROWS_PER_TASK = 2_000_000
+# No task holds all rows of a model, whatever their number and that of the cores.
+MIN_TASKS_PER_MODEL = 2
+# Further tasks get about this many rows at least, since each has to be started anew for every level.
+MIN_ROWS_PER_TASK = 500_000
 MAX_ROWS_PER_TASK = 4_000_000
 ARROW_BATCHES_PER_BLOCK = 10
 # The residuals are stored after this many trees, so a lost executor has at most so many to apply again.
@@ -150,11 +151,12 @@ def fit_ensembles(
     }
     cores = rows.sparkSession.sparkContext.defaultParallelism
     most_rows = max(each.rows for each in outlines.values())
-    tasks = task_count(most_rows, math.lcm(cores, len(models)) // len(models), MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
-    grow = _grow_within_tasks if tasks == 1 else _grow_across_tasks
+    preferred = math.lcm(cores, len(models)) // len(models)
+    tasks = max(MIN_TASKS_PER_MODEL, task_count(most_rows, preferred, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK))
+    blocks = _blocks(rows, key, outlines, tasks, settings.seed)
     return {
         model: Ensemble(outlines[model].edges, outlines[model].base, gains.tolist(), list(map(Tree._make, trees)))
-        for model, gains, trees in grow(_blocks(rows, key, outlines, tasks, settings.seed), models, settings.trees)
+        for model, gains, trees in _grow_across_tasks(blocks, models, settings.trees)
     }
 
 
@@ -204,21 +206,6 @@ def _blocks(rows: DataFrame, key: str, outlines: Mapping[int, Outline], tasks: i
     return materialize(columns.mapInArrow(pack, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
 
 
-def _grow_within_tasks(blocks: RDD, models: Mapping[int, Growth], trees: int) -> list[tuple]:
-    """Each model with its gains and trees, if each has a single task."""
-
-    def grow(stored: Iterator[tuple]) -> Iterator[tuple]:
-        for model, own in groupby(stored, itemgetter(0)):
-            growth, own = models[model], list(map(Block._make, own))
-            for _ in range(trees):
-                for _ in range(growth.depth):
-                    growth.add_level(sum(map(growth.level.histogram, own)))
-                own = [block.after(growth.trees[-1]) for block in own]
-            yield model, growth.gains, list(map(tuple, growth.trees))
-
-    return blocks.mapPartitions(grow).collect()
-
-
 def _grow_across_tasks(blocks: RDD, models: Mapping[int, Growth], trees: int) -> list[tuple]:
     """Each model with its gains and trees. Every finished tree is applied to the cached rows once."""
     cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]

@@ -57,7 +57,7 @@ def brute_force_boosting(x, y, settings: BoostingSettings):
 
 
 @pytest.mark.parametrize("rows_per_task", [400, 150])
-def test_each_model_is_textbook_boosting_in_one_task_or_several(spark, monkeypatch, rows_per_task):
+def test_each_model_is_textbook_boosting_however_its_rows_are_spread(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", rows_per_task)
     settings = BoostingSettings(trees=5, depth=3, subsample=1.0)
     datasets = made_up_rows(400), made_up_rows(150, seed=1)
@@ -69,6 +69,19 @@ def test_each_model_is_textbook_boosting_in_one_task_or_several(spark, monkeypat
         assert ensembles[model].importances[2] == 0
 
 
+def test_even_small_models_are_spread_over_tasks_and_summed_for_every_level(spark, monkeypatch):
+    histograms, passes = boosting._histograms, []
+
+    def note_the_models_of_each_task(blocks, levels):
+        passes.append(blocks.mapPartitions(lambda own: {block[0] for block in own}).countByValue())
+        return histograms(blocks, levels)
+
+    monkeypatch.setattr(boosting, "_histograms", note_the_models_of_each_task)
+    fit_ensembles(as_frame(spark, made_up_rows(100), made_up_rows(60)), "id", BoostingSettings(trees=2, depth=2))
+    assert len(passes) == 2 * 2
+    assert all(tasks[0] > 1 and tasks[1] > 1 for tasks in passes)
+
+
 def test_the_model_depends_on_the_seed_but_not_on_partitions_or_a_lost_cache(spark, monkeypatch):
     settings = BoostingSettings(trees=4, depth=2)
     rows = as_frame(spark, made_up_rows(500))
