@@ -2,27 +2,42 @@
 
 Trees grow one after another, each on the residuals of all before it. For every level of a tree, each task sums
 its rows into histograms, whose size doesn't depend on the number of rows. All models, such as the final one and
-those of the folds, share these passes, where MLlib's ``GBTRegressor`` would make them anew for each.
+those of the folds, share these passes, where MLlib's ``GBTRegressor`` would make them anew for each. A row that
+several models are fitted on is stored and read once for all of them.
 
 Sums are exact and subsamples are drawn by row key, so the result doesn't depend on how the rows are partitioned.
 """
 
 import math
 import pickle
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import islice
-from operator import add, itemgetter
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import DEFAULT_SEED, draw, draw_one_of
-from rxledger.operators.trees import Block, Growth, Level, Subsample, Tree, sum_of_trees, to_bins
+from rxledger.operators.trees import (
+    NO_SPLIT,
+    Block,
+    Growth,
+    Level,
+    Splits,
+    Subsample,
+    Tree,
+    add_cells,
+    best_splits,
+    filled_cells,
+    sum_histograms,
+    sum_of_trees,
+    to_bins,
+)
 from rxledger.runtime import materialize, run_together, task_count
 
 # A histogram doubles in size with every level.
@@ -30,13 +45,18 @@ MAX_DEPTH = 8
 # No task holds all rows of a model, whatever their number and that of the cores.
 MIN_TASKS_PER_MODEL = 2
 # Further tasks get about this many rows at least, since each has to be started anew for every level.
-MIN_ROWS_PER_TASK = 500_000
+MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 4_000_000
-ARROW_BATCHES_PER_BLOCK = 10
+ROWS_PER_BLOCK = 50_000
 # The residuals are stored after this many trees, so a lost executor has at most so many to apply again.
 TREES_PER_CHECKPOINT = 25
 # No step of the reduction merges more histograms than this.
 MERGE_FAN_IN = 64
+# Blocks are pickled already. At a serialized level Spark would compress them, and unpack them for every pass.
+_BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
+# For each part of the rows, the models that are fitted on it.
+Sharing = Mapping[int, Sequence[Hashable]]
 
 
 @dataclass(frozen=True)
@@ -117,138 +137,222 @@ def predict_with(ensembles: Mapping[int, Ensemble], model: Column, features: str
 
 
 def outline_models(
-    rows: DataFrame, settings: BoostingSettings, categories: Mapping[int, Sequence[int]] | None = None
-) -> dict[int, Outline]:
+    rows: DataFrame,
+    settings: BoostingSettings,
+    categories: Mapping[Hashable, Sequence[Sequence[int]]] | None = None,
+    sharing: Sharing | None = None,
+) -> dict[Hashable, Outline]:
     """Outline each ``model`` in ``rows`` from its ``label`` and its array of numerical ``features``.
 
-    ``categories`` gives per model the number of codes of each categorical feature. These come before the numerical
-    ones in the fit, but the rows needn't be coded yet.
+    ``categories`` gives per model the codes that it has of each categorical feature. These come before the numerical
+    ones in the fit, but the rows needn't be coded yet. ``sharing`` is as for ``fit_ensembles``.
     """
-    labels = rows.groupBy("model").agg(F.count("*"), F.avg("label"), F.max(F.abs("label")))
-    summary, edges = run_together(rows.sparkSession, labels.collect, lambda: _bin_edges(rows, settings.numerical_bins))
+    rows = rows if sharing else rows.withColumn("part", F.col("model"))
+    labels = rows.groupBy("part").agg(F.count("*"), F.sum("label"), F.max(F.abs("label")))
+    summary, values = run_together(rows.sparkSession, labels.collect, lambda: _value_counts(rows))
     if not all(math.isfinite(largest) for *_, largest in summary):
         raise ValueError("The labels must be finite.")
-    for model, counts in (categories or {}).items():
-        edges[model][:0] = [np.arange(0.5, count - 1).tolist() for count in counts]
-    return {model: Outline(*figures, edges[model]) for model, *figures in summary}
+    summaries = defaultdict(list)
+    for row in summary:
+        for model in sharing[row.part] if sharing else [row.part]:
+            summaries[model].append(row)
+
+    outlines = {}
+    for model, own in summaries.items():
+        parts, counts, sums, largest = zip(*own)
+        edges = [(np.sort(codes)[:-1] + 0.5).tolist() for codes in (categories or {}).get(model, ())]
+        for _, feature in values[values["part"].isin(parts)].groupby("feature"):
+            edges.append(_bin_edges(feature.groupby("value")["count"].sum(), settings.numerical_bins))
+        outlines[model] = Outline(sum(counts), math.fsum(sums) / sum(counts), max(largest), edges)
+    return outlines
 
 
 def fit_ensembles(
-    rows: DataFrame, key: str, settings: BoostingSettings, outlines: Mapping[int, Outline] | None = None
-) -> dict[int, Ensemble]:
+    rows: DataFrame,
+    key: str,
+    settings: BoostingSettings,
+    outlines: Mapping[Hashable, Outline] | None = None,
+    sharing: Sharing | None = None,
+) -> dict[Hashable, Ensemble]:
     """Fit an ensemble for each ``model`` in ``rows`` to its ``label``, from its ``features`` array.
 
     ``key`` identifies a row within a model. Features and labels must be finite. Without ``outlines``, all
-    features are numerical.
+    features are numerical. With ``sharing``, a row has a ``part`` in place of its ``model``, and counts for all
+    the models of that part.
     """
-    outlines = outline_models(rows, settings) if outlines is None else outlines
+    outlines = outline_models(rows, settings, sharing=sharing) if outlines is None else outlines
     if not outlines:
         return {}
-    first = Subsample(settings.seed, 0, settings.subsample)
-    models = {
-        model: Growth([len(cuts) + 1 for cuts in each.edges], each.unit, settings.depth, settings.learning_rate, first)
-        for model, each in outlines.items()
-    }
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    most_rows = max(each.rows for each in outlines.values())
-    preferred = math.lcm(cores, len(models)) // len(models)
-    tasks = max(MIN_TASKS_PER_MODEL, task_count(most_rows, preferred, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK))
-    blocks = _blocks(rows, key, outlines, tasks, settings.seed)
-    return {
-        model: Ensemble(outlines[model].edges, outlines[model].base, gains.tolist(), list(map(Tree._make, trees)))
-        for model, gains, trees in _grow_across_tasks(blocks, models, settings.trees)
-    }
-
-
-def _bin_edges(rows: DataFrame, max_bins: int) -> dict[int, list[list[float]]]:
-    """Per model and feature, the midpoints between its values, thinned to quantiles if there are too many."""
+    if not sharing:
+        rows, sharing = rows.withColumn("part", F.col("model")), {model: [model] for model in outlines}
+    edges, first = _common_edges(outlines, sharing), Subsample(settings.seed, 0, settings.subsample)
+    models = {}
+    for model, outline in outlines.items():
+        cuts = [np.append(np.isin(common, own), False) for common, own in zip(edges[model], outline.edges)]
+        models[model] = Growth(cuts, settings.depth, settings.learning_rate, first)
+    blocks = _blocks(_spread(rows, key, outlines, sharing, settings.seed), outlines, sharing, edges)
+    _grow_across_tasks(blocks, models, settings.trees)
+    return {model: _ensemble(growth, outlines[model], edges[model]) for model, growth in models.items()}
+
+
+def _value_counts(rows: DataFrame) -> pd.DataFrame:
+    """The ``count`` of each ``value`` per ``part`` and ``feature``."""
     value = F.col("value")
     # Counting values at 13 significant bits bounds the result, and keeps whole numbers up to 8,192 apart.
     step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(value))) - 12)
     is_small_and_whole = (value == F.rint(value)) & (F.abs(value) <= 2**13)
     coarse = F.when(is_small_and_whole, value).otherwise(F.rint(value / step) * step).alias("value")
-    counts = rows.select("model", F.posexplode("features").alias("feature", "value"))
-    table = counts.groupBy("model", "feature", coarse).count().toArrow().to_pandas().sort_values("value")
+    counts = rows.select("part", F.posexplode("features").alias("feature", "value"))
+    return counts.groupBy("part", "feature", coarse).count().toArrow().to_pandas()
+
+
+def _bin_edges(counts: pd.Series, max_bins: int) -> list[float]:
+    """The midpoints between the rising values that were counted, thinned to quantiles if there are too many."""
+    values, ranks = counts.index.to_numpy(), counts.to_numpy().cumsum()
+    cuts = (values[:-1] + values[1:]) / 2
+    if len(values) > max_bins:
+        quantiles = np.searchsorted(ranks, ranks[-1] * np.arange(1, max_bins) / max_bins)
+        cuts = cuts[np.unique(np.minimum(quantiles, len(cuts) - 1))]
+    return cuts.tolist()
+
+
+def _common_edges(outlines: Mapping[Hashable, Outline], sharing: Sharing) -> dict[Hashable, list[np.ndarray]]:
+    """Per model, the edges by which its rows are binned: those of all the models that shared rows link it to."""
+    linked = {model: frozenset([model]) for model in outlines}
+    for models in sharing.values():
+        group = frozenset().union(*(linked[model] for model in models))
+        linked.update(dict.fromkeys(group, group))
+    edges = {
+        group: [np.unique(np.concatenate(each)) for each in zip(*(outlines[model].edges for model in group))]
+        for group in set(linked.values())
+    }
+    return {model: edges[group] for model, group in linked.items()}
+
+
+def _ensemble(growth: Growth, outline: Outline, common: Sequence[np.ndarray]) -> Ensemble:
+    """A grown model on its own bins instead of the ``common`` ones, and on the scale of its labels."""
+    own_bins = [np.searchsorted(own, edges) for own, edges in zip(outline.edges, common)]
+    trees = [
+        Tree(
+            list(features),
+            [at if at == NO_SPLIT else int(own_bins[feature][at]) for feature, at in zip(features, thresholds)],
+            [leaf * outline.unit for leaf in leaves],
+        )
+        for features, thresholds, leaves in growth.trees
+    ]
+    return Ensemble(outline.edges, outline.base, (growth.gains * outline.unit**2).tolist(), trees)
+
+
+def _spread(rows: DataFrame, key: str, outlines: Mapping[Hashable, Outline], sharing: Sharing, seed: int) -> DataFrame:
+    """Deal the rows out evenly, so that each task has few parts and thus makes the histograms of few models."""
+    part_counts = Counter(model for models in sharing.values() for model in models)
+    sizes = np.array([outlines[model].rows / part_counts[model] for model, *_ in sharing.values()])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(MIN_TASKS_PER_MODEL, task_count(sizes.sum(), cores, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK))
+    if tasks > cores:
+        tasks = math.ceil(tasks / cores) * cores
 
-    edges = defaultdict(list)
-    for (model, _), group in table.groupby(["model", "feature"]):
-        values, ranks = group["value"].to_numpy(), group["count"].to_numpy().cumsum()
-        cuts = (values[:-1] + values[1:]) / 2
-        if len(values) > max_bins:
-            quantiles = np.searchsorted(ranks, ranks[-1] * np.arange(1, max_bins) / max_bins)
-            cuts = cuts[np.unique(np.minimum(quantiles, len(cuts) - 1))]
-        edges[model].append(cuts.tolist())
-    return edges
+    # The parts lie side by side, each as wide as its share of the rows, and that line is laid out repeatedly.
+    shares, slot = sizes / sizes.sum(), F.array_position(F.lit(list(sharing)), F.col("part")) - 1
+    start, share = (F.lit(each.tolist())[slot] for each in (shares.cumsum() - shares, shares))
+    place = draw_one_of(MIN_TASKS_PER_MODEL, key, "line", seed) + start + share * draw(key, "task", seed)
+    spread = rows.repartitionById(tasks, F.floor(place * tasks / MIN_TASKS_PER_MODEL).cast("int"))
+    return spread.select("part", "features", "label", draw(key, "subsample", seed).alias("chance"))
 
 
-def _blocks(rows: DataFrame, key: str, outlines: Mapping[int, Outline], tasks: int, seed: int) -> RDD:
+def _blocks(
+    rows: DataFrame, outlines: Mapping[Hashable, Outline], sharing: Sharing, edges: Mapping[Hashable, Sequence]
+) -> RDD:
     """The rows as stored blocks of arrays, each a plain tuple of the fields of a ``Block``.
 
-    Each model gets ``tasks`` of its own, so a task makes the histograms of a single model. The passes run on
-    an RDD because it hands cached arrays to Python as they are, and needs no query planning each time.
+    The passes run on an RDD because it hands cached arrays to Python as they are, and needs no query planning
+    each time. Handing them over is much of a pass, so every array has the narrowest type that will do.
     """
-    slot = F.array_position(F.lit(list(outlines)), F.col("model")) - 1
-    task = (slot * tasks + draw_one_of(tasks, key, "task", seed)).cast("int")
-    scales = {model: (each.edges, each.base, each.unit) for model, each in outlines.items()}
+    scales = {model: (each.base, each.unit) for model, each in outlines.items()}
+
+    def to_block(part: int, batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+        table, models = pa.Table.from_batches(batches), sharing[part]
+        common, labels = edges[models[0]], table["label"].to_numpy()
+        values = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), len(common))
+        bins = [each.astype(np.min_scalar_type(len(cuts))) for each, cuts in zip(to_bins(values, common), common)]
+        chance = (table["chance"].to_numpy() * 2**32).astype(np.uint32)
+        residual = np.array([np.rint(labels / unit) - base / unit for base, unit in map(scales.get, models)], np.int32)
+        return pa.record_batch({"block": [pickle.dumps((part, models, chance, bins, residual.T))]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, ARROW_BATCHES_PER_BLOCK)):
-            table = pa.Table.from_batches(some)
-            model = table["model"][0].as_py()
-            edges, base, unit = scales[model]
-            values = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), len(edges))
-            chance = (table["chance"].to_numpy() * 2**32).astype(np.uint32)
-            residual = np.rint(table["label"].to_numpy() / unit) * unit - base
-            yield pa.record_batch({"block": [pickle.dumps((model, chance, to_bins(values, edges), residual))]})
-
-    spread = rows.repartitionById(tasks * len(outlines), task)
-    columns = spread.select("model", "features", "label", draw(key, "subsample", seed).alias("chance"))
-    return materialize(columns.mapInArrow(pack, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
-
-
-def _grow_across_tasks(blocks: RDD, models: Mapping[int, Growth], trees: int) -> list[tuple]:
-    """Each model with its gains and trees. Every finished tree is applied to the cached rows once."""
-    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        waiting = defaultdict(list)
+        for batch in batches:
+            parts = batch["part"].to_numpy()
+            for part in np.unique(parts).tolist():
+                waiting[part].append(batch.filter(parts == part))
+                if sum(map(len, waiting[part])) >= ROWS_PER_BLOCK:
+                    yield to_block(part, waiting.pop(part))
+        yield from map(to_block, waiting, waiting.values())
+
+    return materialize(rows.mapInArrow(pack, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _grow_across_tasks(blocks: RDD, models: Mapping[Hashable, Growth], trees: int) -> None:
+    """Add so many trees to each model. Every finished tree is applied to the cached rows once."""
+    cached = [blocks.persist(_BLOCK_STORAGE)]
     try:
         for number in range(trees):
             if number:
                 cached.append(_after(cached[-1], {model: growth.trees[-1] for model, growth in models.items()}))
                 if number % TREES_PER_CHECKPOINT == 0:
                     cached[-1].checkpoint()
-            for _ in range(max(growth.depth for growth in models.values())):
-                totals = _histograms(cached[-1], {model: growth.level for model, growth in models.items()})
+            for splits in _split_on_driver(cached[-1], models):
                 for model, growth in models.items():
-                    growth.add_level(totals[model])
+                    growth.add_level(splits[model])
                 if len(cached) > 1:
                     cached.pop(0).unpersist()
     finally:
         for each in cached:
             each.unpersist()
-    return [(model, growth.gains, growth.trees) for model, growth in models.items()]
 
 
-def _after(blocks: RDD, trees: Mapping[int, Tree]) -> RDD:
-    return blocks.map(lambda block: tuple(Block(*block).after(trees[block[0]]))).persist(StorageLevel.MEMORY_AND_DISK)
+def _after(blocks: RDD, trees: Mapping[Hashable, Tree]) -> RDD:
+    return blocks.map(lambda block: tuple(Block(*block).after(trees))).persist(_BLOCK_STORAGE)
+
+
+def _levels(models: Mapping[Hashable, Growth]) -> Iterator[dict[Hashable, Level]]:
+    """The passes for one tree of each model. The models have to get their splits before the next is asked for."""
+    for _ in range(max(growth.depth for growth in models.values())):
+        yield {model: growth.level for model, growth in models.items()}
 
 
-def _histograms(blocks: RDD, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
+def _split_on_driver(blocks: RDD, models: Mapping[Hashable, Growth]) -> Iterator[dict[Hashable, Splits]]:
+    """The splits for each of the ``_levels``, chosen from collected histograms."""
+    passes = []
+    for levels in _levels(models):
+        passes.append(_histograms(blocks, levels))
+        yield {model: best_splits(level, [totals[model] for totals in passes]) for model, level in levels.items()}
+
+
+def _histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable, np.ndarray]:
     """One pass: per model, the sum of all its blocks' histograms."""
+    received = defaultdict(list)
+    for model, cells in _task_histograms(blocks, levels).collect():
+        received[model].append(cells)
+    return {model: add_cells(parts) for model, parts in received.items()}
+
+
+def _task_histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> RDD:
+    """Pairs of a model and the ``filled_cells`` of some of its rows, at most ``MERGE_FAN_IN`` for each model."""
 
     def sum_up(task: int, own_blocks: Iterator[tuple]) -> Iterable[tuple]:
-        sums = defaultdict(int)
-        for block in map(Block._make, own_blocks):
-            sums[task, block.model] += levels[block.model].histogram(block)
-        return sums.items()
+        sums = sum_histograms(map(Block._make, own_blocks), levels)
+        return [((task, model), filled_cells(histogram)) for model, histogram in sums.items()]
 
     def to_next_level(part: tuple) -> tuple:
-        (task, model), sums = part
-        return (task // MERGE_FAN_IN, model), sums
+        (task, model), cells = part
+        return (task // MERGE_FAN_IN, model), cells
+
+    def merge(*both: tuple) -> tuple:
+        return filled_cells(add_cells(both))
 
-    # Neighbouring tasks work on the same model. treeReduce would mix the models, and move several times as much.
+    # Neighbouring tasks work on the same models. treeReduce would mix the models, and move several times as much.
     parts = blocks.mapPartitionsWithIndex(sum_up)
     while (tasks := parts.getNumPartitions()) > MERGE_FAN_IN:
-        parts = parts.map(to_next_level).reduceByKey(add, math.ceil(tasks / MERGE_FAN_IN), itemgetter(0))
-    totals = defaultdict(int)
-    for (_, model), sums in parts.collect():
-        totals[model] += sums
-    return totals
+        parts = parts.map(to_next_level).reduceByKey(merge, math.ceil(tasks / MERGE_FAN_IN), itemgetter(0))
+    return parts.map(lambda part: (part[0][1], part[1]))

@@ -1,13 +1,22 @@
 """The model that predicts cost per claim: a code book and boosted trees, fitted together."""
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import draw_one_of
-from rxledger.operators.boosting import BoostingSettings, Ensemble, fit_ensembles, outline_models, predict_with
+from rxledger.operators.boosting import (
+    BoostingSettings,
+    Ensemble,
+    Outline,
+    Sharing,
+    fit_ensembles,
+    outline_models,
+    predict_with,
+)
 from rxledger.operators.features import (
     CATEGORICAL_FEATURES,
     FEATURES,
@@ -59,6 +68,21 @@ class Fit:
     out_of_fold: DataFrame | None
 
 
+@dataclass(frozen=True)
+class _Folds:
+    """A training set that is ready for the fit.
+
+    ``coded`` has each of the ``rows`` once, with its fold as ``part`` and the codes of the whole set. They are in the
+    same order as each model's own codes, so its outline bins them into just those.
+    """
+
+    rows: DataFrame
+    code_books: DataFrame
+    coded: DataFrame
+    sharing: Sharing
+    outlines: Mapping[int, Outline]
+
+
 def fit_cost_model(
     train: DataFrame, settings: BoostingSettings = BoostingSettings(), folds: int = 0, final: bool = True
 ) -> Fit:
@@ -66,23 +90,39 @@ def fit_cost_model(
 
     Every model gets its own code book and bins, made only from the rows that it is fitted on.
     """
+    ready = _prepare_folds(train, settings, folds, final)
+    return _as_fit(ready, fit_ensembles(ready.coded, "row_id", settings, ready.outlines, ready.sharing))
+
+
+def _prepare_folds(train: DataFrame, settings: BoostingSettings, folds: int, final: bool) -> _Folds:
     if folds < 2 and (folds or not final):
         raise ValueError("Cross-validation takes at least two folds.")
     numbers = [_FINAL] * final + list(range(folds))
-    folded = train.withColumn("fold", draw_one_of(max(folds, 1), "row_id", "fold", settings.seed))
-    copies = folded.withColumn("model", F.explode(F.lit(numbers))).where(F.col("model") != F.col("fold"))
-    code_books = materialize(category_codes(copies, by=["model"]))
-    sizes = {(row.model, row.feature): row["count"] for row in code_books.groupBy("model", "feature").count().collect()}
-    if len(sizes) < len(numbers) * len(CATEGORICAL_FEATURES):
+    sharing = {fold: [model for model in numbers if model != fold] for fold in range(max(folds, 1))}
+    folded = train.withColumn("fold", draw_one_of(len(sharing), "row_id", "fold", settings.seed))
+    books = F.array_remove(F.lit([_FINAL, *range(folds)]), F.col("fold"))
+    code_books = materialize(category_codes(folded, ["fold"], books).withColumnRenamed("book", "model"))
+    whole_book = code_books.where(F.col("model") == _FINAL).select("feature", "category", "code")
+    entries = code_books.drop("code").join(whole_book, ["feature", "category"]).select("model", "feature", "code")
+    codes = {key: own.to_numpy() for key, own in entries.toArrow().to_pandas().groupby(["model", "feature"])["code"]}
+    if len(codes) < (1 + folds) * len(CATEGORICAL_FEATURES):
         raise ValueError("There are too few rows with claims and a cost to fit the model.")
-    categories = {model: [sizes[model, feature] for feature in CATEGORICAL_FEATURES] for model in numbers}
-    labelled = copies.withColumnRenamed(TARGET, "label")
-    outlines = outline_models(labelled.withColumn("features", F.array(*NUMERICAL_FEATURES)), settings, categories)
-    ensembles = fit_ensembles(encode(labelled, code_books, by=["model"]), "row_id", settings, outlines)
-
-    final_codes = code_books.where(F.col("model") == _FINAL).drop("model")
-    left_out = encode(folded.withColumn("model", F.col("fold")), code_books, by=["model"])
-    return Fit(
-        CostModel(final_codes, ensembles[_FINAL]) if final else None,
-        left_out.withColumn("prediction", predict_with(ensembles, F.col("model"), "features")) if folds else None,
-    )
+    categories = {model: [codes[model, feature] for feature in CATEGORICAL_FEATURES] for model in numbers}
+    labelled = folded.select("row_id", *FEATURES, F.col(TARGET).alias("label"), F.col("fold").alias("part"))
+    numerical = labelled.withColumn("features", F.array(*NUMERICAL_FEATURES))
+    outlines = outline_models(numerical, settings, categories, sharing)
+    return _Folds(folded, code_books, encode(labelled, whole_book), sharing, outlines)
+
+
+def _as_fit(folds: _Folds, fitted: Mapping[int, Ensemble]) -> Fit:
+    """Put the models on the codes of their own books, and predict each fold by the model that left it out."""
+    ensembles = {}
+    for model, ensemble in fitted.items():
+        own = [[code + 0.5 for code in range(len(cuts))] for cuts in ensemble.edges[: len(CATEGORICAL_FEATURES)]]
+        ensembles[model] = replace(ensemble, edges=own + ensemble.edges[len(own) :])
+    final_codes = folds.code_books.where(F.col("model") == _FINAL).drop("model")
+    final = CostModel(final_codes, ensembles.pop(_FINAL)) if _FINAL in ensembles else None
+    if not ensembles:
+        return Fit(final, None)
+    left_out = encode(folds.rows.withColumn("model", F.col("fold")), folds.code_books, by=["model"])
+    return Fit(final, left_out.withColumn("prediction", predict_with(ensembles, F.col("model"), "features")))

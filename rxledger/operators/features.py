@@ -75,10 +75,18 @@ def _category_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return values.groupBy(*by, "feature", "category").agg(F.count("*").alias("row_count"))
 
 
-def category_codes(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The code book: each feature's categories, numbered from 0 in sorted order. One book per ``by`` group."""
+def category_codes(df: DataFrame, by: Sequence[str] = (), books: Column | None = None) -> DataFrame:
+    """The code book: each feature's categories, numbered from 0 in sorted order. One book per ``by`` group.
+
+    For books that overlap, ``books`` gives each group the array of those that it counts for. The result then has a
+    ``book`` in place of the ``by`` columns.
+    """
+    counts = _category_counts(df, by)
+    if books is not None:
+        repeated, by = counts.withColumn("book", F.explode(books)), ["book"]
+        counts = repeated.groupBy("book", "feature", "category").agg(F.sum("row_count").alias("row_count"))
     code = F.row_number().over(Window.partitionBy(*by, "feature").orderBy("category")) - 1
-    return _category_counts(df, by).select(*by, "feature", "category", code.alias("code"), "row_count")
+    return counts.select(*by, "feature", "category", code.alias("code"), "row_count")
 
 
 def encode(df: DataFrame, code_book: DataFrame, by: Sequence[str] = ()) -> DataFrame:

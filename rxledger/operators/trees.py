@@ -1,11 +1,12 @@
 """Regression trees on binned features: the array arithmetic that tasks run on a block of rows.
 
-``bins`` always has one row per feature and one column per data row.
+``bins`` always has one array per feature, with one entry per data row.
 """
 
 import math
 import sys
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +30,9 @@ def to_bins(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     return np.array(bins, dtype=np.min_scalar_type(max(map(len, edges))))
 
 
-def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
+def route(tree: Tree, bins: Sequence[np.ndarray]) -> np.ndarray:
     """For each row, which node it reaches below the tree's last level, counted from the left."""
-    node = np.zeros(bins.shape[1], np.min_scalar_type(len(tree.features) + 1))
+    node = np.zeros(len(bins[0]), np.min_scalar_type(len(tree.features) + 1))
     first = 0
     while first < len(tree.features):
         # Comparing whole columns for every node is several times faster than looking up each row's node.
@@ -39,7 +40,7 @@ def route(tree: Tree, bins: np.ndarray) -> np.ndarray:
         for offset in range(first + 1):
             above = bins[tree.features[first + offset]] > tree.thresholds[first + offset]
             goes_right |= above & (node == offset)
-        node = node + node + goes_right
+        node = node + node + goes_right.view(np.uint8)
         first = 2 * first + 1
     return node
 
@@ -53,16 +54,27 @@ def sum_of_trees(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
 
 
 class Block(NamedTuple):
-    """Some rows of one ``model``: a 32-bit random number each, their bins, and what the trees so far leave over."""
+    """Some rows of one ``part``, held once for all the ``models`` that are fitted on it.
 
-    model: int
+    Each has a 32-bit random number and its bins. ``residual`` has a column per model with what its trees so far
+    leave over, in whole units.
+    """
+
+    part: int
+    models: Sequence[Hashable]
     chance: np.ndarray
-    bins: np.ndarray
+    bins: Sequence[np.ndarray]
     residual: np.ndarray
 
-    def after(self, tree: Tree) -> "Block":
-        """The block with one more finished tree taken off its residuals."""
-        return self._replace(residual=self.residual - sum_of_trees([tree], self.bins))
+    def after(self, trees: Mapping[Hashable, Tree]) -> "Block":
+        """The block with one more finished tree of each model taken off its residuals."""
+        own = [trees[model] for model in self.models]
+        largest = max(int(self.residual.max()), -int(self.residual.min()))
+        kind = np.int32 if largest + max(abs(leaf) for tree in own for leaf in tree.leaves) < 2**31 else np.int64
+        residual = self.residual.astype(kind, order="F")
+        for column, tree in zip(residual.T, own):
+            column -= np.array(tree.leaves, kind).take(route(tree, self.bins))
+        return self._replace(residual=residual)
 
 
 class Subsample(NamedTuple):
@@ -79,28 +91,63 @@ class Subsample(NamedTuple):
 
 
 class Level(NamedTuple):
-    """The work of one pass: the histograms of some ``nodes`` below the last level of a growing ``tree``."""
+    """The work of one pass: the histograms of some nodes below the last level of a growing ``tree``.
+
+    ``measured`` names these nodes for every pass of the tree, this one last. ``cuts`` has a bit per bin of each
+    feature in turn, which is set if the model may split above that bin.
+    """
 
-    tree: Tree
-    nodes: Sequence[int]
     subsample: Subsample
     widths: Sequence[int]
+    cuts: bytes
+    tree: Tree = Tree()
+    measured: Sequence[Sequence[int]] = ((0,),)
+
 
-    def histogram(self, block: Block) -> np.ndarray:
-        """Sum up a block's drawn rows: one row per node, one column per bin of each feature in turn.
+def sum_histograms(blocks: Iterable[Block], levels: Mapping[Hashable, Level]) -> dict[Hashable, np.ndarray]:
+    """Per model, sum up the blocks' drawn rows: one row per node, one column per bin of each feature in turn.
 
-        A cell's real part counts its rows and its imaginary part sums their residuals, so one scatter does both.
-        """
-        columns = sum(self.widths)
-        row_starts = np.full(len(self.tree.features) + 1, -1)
-        row_starts[self.nodes] = np.arange(len(self.nodes)) * columns
-        row_start = row_starts[route(self.tree, block.bins)]
-        wanted = np.flatnonzero((row_start >= 0) & self.subsample.holds(block.chance))
-        row_start, amounts = row_start[wanted], 1 + 1j * block.residual[wanted]
-        cells = np.zeros(len(self.nodes) * columns, complex)
-        for feature, first_column in zip(block.bins, np.cumsum([0, *self.widths])):
-            np.add.at(cells[first_column:], row_start + feature[wanted], amounts)
-        return cells.reshape(-1, columns)
+    A cell's real part counts its rows and its imaginary part sums their residuals, so one scatter does both.
+    Models whose trees agree so far, as all do at the root, share the search for rows and cells.
+    """
+    cells = {}
+    for block in blocks:
+        alike = defaultdict(dict)
+        for model, residual in zip(block.models, block.residual.T):
+            level = levels[model]
+            alike[level._replace(cuts=None)][model] = residual
+            if model not in cells:
+                cells[model] = np.zeros((len(level.measured[-1]), sum(level.widths)), complex)
+        drawn = {subsample: subsample.holds(block.chance) for subsample in {level.subsample for level in alike}}
+        for level, residuals in alike.items():
+            node = route(level.tree, block.bins)
+            is_measured = np.logical_or.reduce([node == each for each in level.measured[-1]])
+            wanted = np.flatnonzero(is_measured & drawn[level.subsample])
+            start = (node.take(wanted) >> 1).astype(np.intp) * sum(level.widths)
+            amounts = np.ones((len(residuals), len(wanted)), complex)
+            for amount, residual in zip(amounts, residuals.values()):
+                amount.imag = residual.take(wanted)
+            for feature, first_column in zip(block.bins, np.cumsum([0, *level.widths])):
+                at = start + feature.take(wanted)
+                for model, amount in zip(residuals, amounts):
+                    np.add.at(cells[model].ravel()[first_column:], at, amount)
+    return cells
+
+
+def filled_cells(histogram: np.ndarray) -> tuple:
+    """A histogram for sending: its shape, and the places, counts and sums of the cells that have rows."""
+    at = np.flatnonzero(histogram.real > 0)
+    cells = histogram.take(at)
+    counts = cells.real.astype(np.min_scalar_type(int(cells.real.max(initial=0))))
+    return histogram.shape, at.astype(np.min_scalar_type(histogram.size)), counts, cells.imag.copy()
+
+
+def add_cells(parts: Sequence[tuple]) -> np.ndarray:
+    """The histogram that is the sum of one or more ``filled_cells``."""
+    total = np.zeros(parts[0][0], complex)
+    for _, at, counts, sums in parts:
+        np.add.at(total.ravel(), at.astype(np.intp), counts + 1j * sums)
+    return total
 
 
 class Splits(NamedTuple):
@@ -113,13 +160,21 @@ class Splits(NamedTuple):
     right_is_smaller: np.ndarray
 
 
-def best_splits(totals: np.ndarray, widths: Sequence[int]) -> Splits:
-    """Choose a split for each node of a ``histogram`` that has been summed over all rows."""
-    starts = np.cumsum([0, *widths[:-1]])
+def best_splits(level: Level, histograms: Sequence[np.ndarray]) -> Splits:
+    """Choose a split for each open node, given the histograms of all rows from every pass of the tree so far.
+
+    Only the smaller child of each split is measured. The other is its parent less that one.
+    """
+    totals = histograms[0]
+    for nodes, histogram in zip(level.measured[1:], histograms[1:], strict=True):
+        totals = np.repeat(totals - histogram, 2, axis=0)
+        totals[list(nodes)] = histogram
+    starts = np.cumsum([0, *level.widths[:-1]])
     left = np.hstack([part.cumsum(axis=1) for part in np.split(totals, starts[1:], axis=1)])
     right = left[:, -1:] - left
     left_mean, right_mean = (side.imag / np.maximum(side.real, 1) for side in (left, right))
     gain = left.real * right.real / np.maximum(left.real + right.real, 1) * (left_mean - right_mean) ** 2
+    gain *= np.unpackbits(np.frombuffer(level.cuts, np.uint8), count=gain.shape[1])
 
     best = np.arange(len(gain)), gain.argmax(axis=1)
     features = np.searchsorted(starts, best[1], side="right") - 1
@@ -133,36 +188,26 @@ class Growth:
     """One model while it is fitted: its finished ``trees``, and the one that still lacks levels.
 
     ``gains`` is the squared error that the splits on each feature removed from their trees' subsamples. Leaves
-    are multiples of ``unit``, as the labels are, which makes sums of residuals exact in any order.
+    are whole units, as the labels are, which makes sums of residuals exact in any order.
     """
 
-    def __init__(self, widths: Sequence[int], unit: float, depth: int, learning_rate: float, first: Subsample):
-        self.unit, self.depth, self.learning_rate = unit, depth, learning_rate
+    def __init__(self, cuts: Sequence[np.ndarray], depth: int, learning_rate: float, first: Subsample):
+        self.depth, self.learning_rate = depth, learning_rate
         self.trees: list[Tree] = []
-        self.gains = np.zeros(len(widths))
-        self.level = Level(Tree(), [0], first, widths)
-        self._parents = None
-
-    def add_level(self, measured: np.ndarray) -> None:
-        """Split the open nodes, given the sum of all blocks' histograms for ``level``, and set the next ``level``.
-
-        Only the smaller child of each split is measured. The other is its parent less that one.
-        """
-        tree, nodes, subsample, widths = self.level
-        totals = measured
-        if tree.features:
-            totals = np.repeat(self._parents - measured, 2, axis=0)
-            totals[nodes] = measured
-        splits = best_splits(totals, widths)
+        self.gains = np.zeros(len(cuts))
+        self.level = Level(first, tuple(map(len, cuts)), np.packbits(np.concatenate(cuts)).tobytes())
+
+    def add_level(self, splits: Splits) -> None:
+        """Split the open nodes, given the ``best_splits`` for ``level``, and set the next ``level``."""
+        subsample, widths, cuts, tree, measured = self.level
         self.gains += np.bincount(splits.features, splits.gains, len(widths))
-        tree = Tree([*tree.features, *splits.features.tolist()], [*tree.thresholds, *splits.thresholds.tolist()])
-        if len(tree.features) + 1 < 2**self.depth:
-            smaller = 2 * np.arange(len(totals)) + splits.right_is_smaller
-            self._parents, self.level = totals, Level(tree, smaller, subsample, widths)
+        tree = Tree((*tree.features, *splits.features.tolist()), (*tree.thresholds, *splits.thresholds.tolist()))
+        if len(measured) < self.depth:
+            smaller = 2 * np.arange(len(splits.features)) + splits.right_is_smaller
+            self.level = Level(subsample, widths, cuts, tree, (*measured, tuple(smaller.tolist())))
         else:
-            leaves = np.rint(splits.means * self.learning_rate / self.unit) * self.unit
-            self.trees.append(tree._replace(leaves=leaves.tolist()))
-            self._parents, self.level = None, Level(Tree(), [0], subsample._replace(number=len(self.trees)), widths)
+            self.trees.append(tree._replace(leaves=np.rint(splits.means * self.learning_rate).tolist()))
+            self.level = Level(subsample._replace(number=len(self.trees)), widths, cuts)
 
 
 # Tasks receive these functions with their closure, so executors don't need the package installed.
