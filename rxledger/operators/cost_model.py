@@ -1,6 +1,6 @@
 """The model that predicts cost per claim: a code book and boosted trees, fitted together."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -25,7 +25,7 @@ from rxledger.operators.features import (
     category_codes,
     encode,
 )
-from rxledger.runtime import materialize, small_frame
+from rxledger.runtime import for_each, materialize, small_frame, union_all
 
 FOLDS = 5
 # Models are numbered by the fold that they leave out. The final model leaves none out.
@@ -90,8 +90,27 @@ def fit_cost_model(
 
     Every model gets its own code book and bins, made only from the rows that it is fitted on.
     """
-    ready = _prepare_folds(train, settings, folds, final)
-    return _as_fit(ready, fit_ensembles(ready.coded, "row_id", settings, ready.outlines, ready.sharing))
+    [fit] = fit_cost_models([train], settings, folds, final)
+    return fit
+
+
+def fit_cost_models(
+    trains: Sequence[DataFrame], settings: BoostingSettings = BoostingSettings(), folds: int = 0, final: bool = True
+) -> list[Fit]:
+    """``fit_cost_model`` for each of several training sets on its own, in the passes that one of them would take."""
+    if not trains:
+        return []
+    spark = trains[0].sparkSession
+    sets = dict(enumerate(for_each(spark, lambda train: _prepare_folds(train, settings, folds, final), trains)))
+    rows, sharing, outlines = [], {}, {}
+    for at, each in sets.items():
+        first = len(sharing)
+        rows.append(each.coded.select("row_id", "features", "label", (F.col("part") + first).alias("part")))
+        sharing |= {first + part: [(at, model) for model in models] for part, models in each.sharing.items()}
+        outlines |= {(at, model): outline for model, outline in each.outlines.items()}
+    fitted = fit_ensembles(union_all(rows), "row_id", settings, outlines, sharing)
+    own = {at: {model: fitted[at, model] for model in each.outlines} for at, each in sets.items()}
+    return for_each(spark, lambda at: _as_fit(sets[at], own[at]), sets)
 
 
 def _prepare_folds(train: DataFrame, settings: BoostingSettings, folds: int, final: bool) -> _Folds:

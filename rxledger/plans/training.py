@@ -1,13 +1,14 @@
 """Training, evaluating and saving the cost model."""
 
-from dataclasses import asdict, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.draws import DEFAULT_SEED
 from rxledger.operators.boosting import BoostingSettings
-from rxledger.operators.cost_model import FOLDS, CostModel, fit_cost_model
+from rxledger.operators.cost_model import FOLDS, CostModel, Fit, fit_cost_model, fit_cost_models
 from rxledger.operators.curation import rename_columns
 from rxledger.operators.evaluation import backtest_metrics, fold_scores, regression_metrics
 from rxledger.operators.features import (
@@ -30,11 +31,25 @@ MODEL_VERSION = "1.0.0"
 MIN_TRAINING_ROWS = 50
 
 
+@dataclass(frozen=True)
+class TrainingFile:
+    """A claims file or a folder of its parts, where to save its model, and what to call it there if not by its path."""
+
+    csv_path: str
+    folder: str
+    data_source: str | None = None
+
+
 def _split(prepared: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     rows = train_test_split(prepared, seed=seed)
     return tuple(rows.where(F.col("split") == side).drop("split") for side in ("train", "test"))
 
 
+def _split_for_fit(prepared: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    train, test = _split(prepared, seed)
+    return materialize(on_all_cores(train, "row_id")), test
+
+
 def split_training_set(claims: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
     """The rows to fit on and the rows held out. Outliers are trimmed before the split."""
     return _split(training_set(claims), seed)
@@ -51,7 +66,8 @@ def train_model(
 
     With ``folds=0`` the model is the same, but its metadata has no cross-validation scores.
     """
-    return _train(training_set(claims), folder, data_source, settings, folds)
+    train, test = _split_for_fit(training_set(claims), settings.seed)
+    return _measure_and_save(fit_cost_model(train, settings, folds), train, test, folder, data_source, settings, folds)
 
 
 def train_from_csv(
@@ -67,15 +83,39 @@ def train_from_csv(
 
     Returns the size of its training set and the ``status``: 'too_few_rows', or 'trained' with a ``model_summary``.
     """
-    claims = rename_columns(scan_header_csv(spark, csv_path, line_end=line_end, position="row_id"))
-    # Finding the cutoff takes several passes, so the lines are parsed once ahead of them.
-    prepared = trim_upper_quantile(materialize(prepare_features(claims, keep=["row_id"])))
-    sizes = {"prepared_rows": F.count("*"), "drug_count": F.count_distinct("drug_name"), "mean_target": F.avg(TARGET)}
-    summary = dict(zip(sizes, prepared.agg(*sizes.values()).first()))
-    if summary["prepared_rows"] < MIN_TRAINING_ROWS:
-        return {**summary, "status": "too_few_rows"}
-    _train(prepared, folder, data_source or csv_path, settings, folds)
-    return {**summary, "status": "trained", **model_summary(spark, folder), "model_path": folder}
+    [summary] = train_from_csvs(spark, [TrainingFile(csv_path, folder, data_source)], settings, folds, line_end)
+    return summary
+
+
+def train_from_csvs(
+    spark: SparkSession,
+    sources: Sequence[TrainingFile],
+    settings: BoostingSettings = BoostingSettings(),
+    folds: int = FOLDS,
+    line_end: str | None = LINE_FEED,
+) -> list[dict]:
+    """``train_from_csv`` for each of several files. Every model sees its own file alone, but all share the passes."""
+
+    def prepare(source: TrainingFile) -> tuple[dict, tuple[DataFrame, DataFrame] | None]:
+        claims = rename_columns(scan_header_csv(spark, source.csv_path, line_end=line_end, position="row_id"))
+        # Finding the cutoff takes several passes, so the lines are parsed once ahead of them.
+        prepared = trim_upper_quantile(materialize(prepare_features(claims, keep=["row_id"])))
+        rows, drugs, mean = prepared.agg(F.count("*"), F.count_distinct("drug_name"), F.avg(TARGET)).first()
+        summary = {"prepared_rows": rows, "drug_count": drugs, "mean_target": mean}
+        return summary, _split_for_fit(prepared, settings.seed) if rows >= MIN_TRAINING_ROWS else None
+
+    sets = for_each(spark, prepare, sources)
+    trains = {at: split[0] for at, (_, split) in enumerate(sets) if split}
+    fits = dict(zip(trains, fit_cost_models(list(trains.values()), settings, folds)))
+
+    def finish(at: int) -> dict:
+        source, (summary, split) = sources[at], sets[at]
+        if not split:
+            return {**summary, "status": "too_few_rows"}
+        _measure_and_save(fits[at], *split, source.folder, source.data_source or source.csv_path, settings, folds)
+        return {**summary, "status": "trained", **model_summary(spark, source.folder), "model_path": source.folder}
+
+    return for_each(spark, finish, range(len(sources)))
 
 
 def model_summary(spark: SparkSession, folder: str) -> dict:
@@ -95,12 +135,11 @@ def model_summary(spark: SparkSession, folder: str) -> dict:
     }
 
 
-def _train(prepared: DataFrame, folder: str, data_source: str, settings: BoostingSettings, folds: int) -> CostModel:
-    train, test = _split(prepared, settings.seed)
-    train = materialize(on_all_cores(train, "row_id"))
-    fit = fit_cost_model(train, settings, folds)
+def _measure_and_save(
+    fit: Fit, train: DataFrame, test: DataFrame, folder: str, data_source: str, settings: BoostingSettings, folds: int
+) -> CostModel:
     train_size, holdout, validation = run_together(
-        prepared.sparkSession,
+        train.sparkSession,
         train.count,
         regression_metrics(fit.model.predict(test)).first,
         lambda: fold_scores(fit.out_of_fold, folds)[0] if folds else {},

@@ -11,7 +11,14 @@ from rxledger.operators import evaluation, features
 from rxledger.operators.cost_model import CostModel
 from rxledger.operators.features import FEATURES, TARGET, training_set
 from rxledger.plans.landing import unpack_deliveries
-from rxledger.plans.training import backtest, cross_validate, model_summary, split_training_set, train_from_csv
+from rxledger.plans.training import (
+    TrainingFile,
+    backtest,
+    cross_validate,
+    model_summary,
+    split_training_set,
+    train_from_csvs,
+)
 from rxledger.queries.inputs import delivered_files, trained_model_folder, uncleaned_claims
 from rxledger.runtime import for_each, new_folder, small_frame
 from rxledger.sources.deliveries import Delivery, list_deliveries
@@ -68,17 +75,19 @@ def train_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     claim_files, claim_lines = delivered_files(spark, tables_dir)
     folder = new_folder(spark, "delivery_models")
 
-    def train(delivery: Delivery) -> dict:
+    def unpack(delivery: Delivery) -> TrainingFile:
         [csv_path] = unpack_deliveries(claim_lines, [delivery], f"{folder}/files")
         source = f"{delivery.file_name}, delivery {delivery.file_id}"
-        return asdict(delivery) | train_from_csv(spark, csv_path, f"{folder}/model_{delivery.file_id}", source)
+        return TrainingFile(csv_path, f"{folder}/model_{delivery.file_id}", source)
 
+    deliveries = list_deliveries(claim_files)
+    summaries = train_from_csvs(spark, for_each(spark, unpack, deliveries))
     schema = (
         "file_id bigint, data_year int, prepared_rows bigint, drug_count bigint, mean_target double, status string, "
         "train_size bigint, test_size bigint, mae double, r2 double, cv_r2_mean double, cv_r2_std double, "
         "importances array<double>, model_path string"
     )
-    return small_frame(spark, for_each(spark, train, list_deliveries(claim_files)), schema)
+    return small_frame(spark, [asdict(each) | summary for each, summary in zip(deliveries, summaries)], schema)
 
 
 def cross_validate_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from rxledger.operators import boosting
 from rxledger.operators.boosting import BoostingSettings
 from rxledger.operators.cost_model import fit_cost_model
 from rxledger.operators.trees import Block, Tree
+from rxledger.plans.training import TrainingFile, train_from_csv, train_from_csvs
+from rxledger.schema import RAW_TYPES
+from tests.builders import HEADER, claim
 
 FEW_TREES = BoostingSettings(trees=3, depth=3, numerical_bins=16)
 
@@ -47,3 +50,20 @@ def test_a_fold_is_predicted_as_by_a_model_that_was_fitted_on_the_other_rows_alo
 def test_residuals_that_outgrow_32_bits_stay_exact():
     block = Block(0, [0], np.zeros(2, np.uint32), [np.array([0, 1])], np.array([[2**31 - 1], [5]], np.int32))
     assert block.after({0: Tree([0], [0], [-3.0, 1.0])}).residual.tolist() == [[2**31 + 2], [4]]
+
+
+def test_several_files_share_the_passes_and_get_the_models_that_they_get_alone(spark, tmp_path, monkeypatch):
+    sources = []
+    for size in (60, 10, 90):
+        claims = [claim(drug=f"drug {n % (size // 10)}", cost=float(n * size % 701)) for n in range(size)]
+        lines = [",".join(str(each.get(name) or "") for name in RAW_TYPES) for each in claims]
+        (tmp_path / f"{size}.csv").write_text("\n".join([HEADER, *lines]))
+        sources.append(TrainingFile(f"{tmp_path}/{size}.csv", f"{tmp_path}/model_{size}"))
+    one_pass, passes = boosting._task_histograms, []
+    monkeypatch.setattr(boosting, "_task_histograms", lambda *arguments: passes.append(1) or one_pass(*arguments))
+
+    together = train_from_csvs(spark, sources, FEW_TREES, folds=2)
+    assert [each["status"] for each in together] == ["trained", "too_few_rows", "trained"]
+    assert len(passes) == FEW_TREES.trees * FEW_TREES.depth
+    alone = train_from_csv(spark, sources[2].csv_path, sources[2].folder, settings=FEW_TREES, folds=2)
+    assert together[2] | {"trained_at": None} == alone | {"trained_at": None}
