@@ -52,6 +52,8 @@ ROWS_PER_BLOCK = 50_000
 TREES_PER_CHECKPOINT = 25
 # No step of the reduction merges more histograms than this.
 MERGE_FAN_IN = 64
+# The driver chooses the splits, which saves a shuffle per level, only if all tasks together have so few bins.
+MAX_BINS_FOR_DRIVER = 100_000
 # Blocks are pickled already. At a serialized level Spark would compress them, and unpack them for every pass.
 _BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
@@ -296,12 +298,13 @@ def _grow_across_tasks(blocks: RDD, models: Mapping[Hashable, Growth], trees: in
     """Add so many trees to each model. Every finished tree is applied to the cached rows once."""
     cached = [blocks.persist(_BLOCK_STORAGE)]
     try:
+        split = _split_on_driver if _bins_in_tasks(blocks, models) <= MAX_BINS_FOR_DRIVER else _split_in_tasks
         for number in range(trees):
             if number:
                 cached.append(_after(cached[-1], {model: growth.trees[-1] for model, growth in models.items()}))
                 if number % TREES_PER_CHECKPOINT == 0:
                     cached[-1].checkpoint()
-            for splits in _split_on_driver(cached[-1], models):
+            for splits in split(cached[-1], models):
                 for model, growth in models.items():
                     growth.add_level(splits[model])
                 if len(cached) > 1:
@@ -311,6 +314,13 @@ def _grow_across_tasks(blocks: RDD, models: Mapping[Hashable, Growth], trees: in
             each.unpersist()
 
 
+def _bins_in_tasks(blocks: RDD, models: Mapping[Hashable, Growth]) -> int:
+    """How many cells the histograms of all tasks have at the root of a tree."""
+    bins = {model: sum(growth.level.widths) for model, growth in models.items()}
+    held = blocks.mapPartitions(lambda own: {model for block in own for model in Block(*block).models})
+    return held.map(bins.get).sum()
+
+
 def _after(blocks: RDD, trees: Mapping[Hashable, Tree]) -> RDD:
     return blocks.map(lambda block: tuple(Block(*block).after(trees))).persist(_BLOCK_STORAGE)
 
@@ -329,6 +339,34 @@ def _split_on_driver(blocks: RDD, models: Mapping[Hashable, Growth]) -> Iterator
         yield {model: best_splits(level, [totals[model] for totals in passes]) for model, level in levels.items()}
 
 
+def _split_in_tasks(blocks: RDD, models: Mapping[Hashable, Growth]) -> Iterator[dict[Hashable, Splits]]:
+    """The same splits, but the histograms are shuffled by model and only the splits reach the driver.
+
+    The histograms of a node's ancestors come from the shuffles of the earlier levels, which go with the tree.
+    """
+    context, passes = blocks.context, []
+    tasks = min(len(models), context.defaultParallelism)
+    # A union keeps the partitions of its inputs together only if the very same function made them.
+    slot_of = {model: slot for slot, model in enumerate(models)}.get
+    for depth, levels in enumerate(_levels(models)):
+        cells = _task_histograms(blocks, levels).mapValues(lambda cells, depth=depth: (depth, cells))
+        passes.append(cells.partitionBy(tasks, slot_of))
+        so_far = context.union(passes)
+        yield _choose_splits(so_far, levels)
+    so_far.cleanShuffleDependencies()
+
+
+def _choose_splits(passes: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable, Splits]:
+    def choose(own: Iterator[tuple]) -> Iterator[tuple]:
+        received = defaultdict(lambda: defaultdict(list))
+        for model, (depth, cells) in own:
+            received[model][depth].append(cells)
+        for model, parts in received.items():
+            yield model, tuple(best_splits(levels[model], [add_cells(parts[depth]) for depth in sorted(parts)]))
+
+    return {model: Splits(*splits) for model, splits in passes.mapPartitions(choose).collect()}
+
+
 def _histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable, np.ndarray]:
     """One pass: per model, the sum of all its blocks' histograms."""
     received = defaultdict(list)

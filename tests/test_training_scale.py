@@ -13,6 +13,7 @@ from rxledger.operators.trees import Block, Tree
 from rxledger.plans.training import TrainingFile, train_from_csv, train_from_csvs
 from rxledger.schema import RAW_TYPES
 from tests.builders import HEADER, claim
+from tests.task_metrics import task_metrics
 
 FEW_TREES = BoostingSettings(trees=3, depth=3, numerical_bins=16)
 
@@ -67,3 +68,16 @@ def test_several_files_share_the_passes_and_get_the_models_that_they_get_alone(s
     assert len(passes) == FEW_TREES.trees * FEW_TREES.depth
     alone = train_from_csv(spark, sources[2].csv_path, sources[2].folder, settings=FEW_TREES, folds=2)
     assert together[2] | {"trained_at": None} == alone | {"trained_at": None}
+
+
+def test_large_histograms_stay_off_the_driver_and_give_the_same_trees(spark, monkeypatch):
+    columns = [F.array(draw("id", "a") * 1e4, draw("id", "b") * 1e4), draw("id", "label"), F.col("id") % 8]
+    rows = spark.range(80_000).select("id", *columns).toDF("id", "features", "label", "model")
+    settings = BoostingSettings(trees=3)
+    outlines = boosting.outline_models(rows, settings)
+    with task_metrics(spark) as moved:
+        in_tasks = boosting.fit_ensembles(rows, "id", settings, outlines)
+    assert 0 < moved["resultSize"] < 2**20
+
+    monkeypatch.setattr(boosting, "MAX_BINS_FOR_DRIVER", 10**9)
+    assert boosting.fit_ensembles(rows, "id", settings, outlines) == in_tasks
