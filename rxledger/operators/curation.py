@@ -13,7 +13,7 @@ from rxledger.functions.claims import (
     senior_claim_rate,
 )
 from rxledger.functions.numbers import exceeds, is_known, nan_to_null, parse_decimal, round_half_up
-from rxledger.operators.keys import first_per_key
+from rxledger.operators.keys import first_per_key, sieve_repeats
 from rxledger.runtime import utc_now
 from rxledger.schema import CLAIM_KEY, CURATED_NAMES, CURATED_TYPES, MEASURES
 
@@ -76,9 +76,18 @@ def clean_claims(raw: DataFrame) -> DataFrame:
     return decode_suppression(standardize_text(coerce_numeric(filter_valid_claims(rename_columns(raw)))))
 
 
-def dedupe_claims(claims: DataFrame, position: str = "row_id", within: Sequence[str] = ()) -> DataFrame:
-    """Keep the earliest row of each prescriber and drug. Later rows are dropped, even for another brand."""
-    return first_per_key(claims, [*CLAIM_KEY, *within], position)
+def dedupe_claims(
+    claims: DataFrame, position: str = "row_id", within: Sequence[str] = (), reread: bool = False
+) -> DataFrame:
+    """Keep the earliest row of each prescriber and drug. Later rows are dropped, even for another brand.
+
+    With ``reread``, the claims are scanned three times, and only the rows whose key may repeat are shuffled.
+    """
+    keys = [*CLAIM_KEY, *within]
+    if not reread:
+        return first_per_key(claims, keys, position)
+    repeated, single = sieve_repeats(claims, keys)
+    return single.unionByName(first_per_key(repeated, keys, position))
 
 
 def add_measures(claims: DataFrame) -> DataFrame:
@@ -111,12 +120,14 @@ def curate(
     position: str = "row_id",
     within: Sequence[str] = (),
     processed_at: str | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """Clean, deduplicate and enrich raw claims into the 30 curated columns, with one shuffle.
 
     ``position`` orders the rows as the file does. To curate several files at once but each on its own,
-    name the columns that tell them apart in ``within``; they are kept.
+    name the columns that tell them apart in ``within``; they are kept. ``reread`` keeps most rows out of the
+    shuffle, which pays if ``raw`` is a columnar table and all columns are wanted.
     """
-    unique = dedupe_claims(clean_claims(raw), position, within)
+    unique = dedupe_claims(clean_claims(raw), position, within, reread)
     columns = dict.fromkeys([*CURATED_TYPES, *within])
     return add_lineage(add_measures(unique), year, processed_at).select(*columns)

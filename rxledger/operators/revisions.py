@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.money import spend_cents
 from rxledger.operators.curation import add_lineage, add_measures, claim_fault, clean_claims, rename_columns
-from rxledger.operators.keys import broadcast_if_small, first_per_key, join_on_key
+from rxledger.operators.keys import broadcast_if_small, first_per_key, join_on_key, sieve
 from rxledger.runtime import materialize
 from rxledger.schema import CLAIM_KEY, CURATED_TYPES, REVISION_TYPES
 
@@ -28,8 +28,7 @@ def newer_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
     Adds the ``file`` of the stored row, and ``states``: the one that the revision puts it in, and the one it is in.
     """
     version = F.struct(*REVISION_TYPES)
-    # An outer join can't broadcast its kept side, so the stored rows are first cut down to the revised keys.
-    revised = join_on_key(stored, broadcast_if_small(latest.select(*CLAIM_KEY)), CLAIM_KEY, "left_semi")
+    revised, _ = sieve(stored, latest, CLAIM_KEY)
     current = revised.select(
         *CLAIM_KEY, "file", version.alias("stored_version"), F.col("prescriber_state").alias("stored_state")
     )
@@ -41,9 +40,13 @@ def newer_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def apply_revisions(curated: DataFrame, latest: DataFrame) -> DataFrame:
-    """``curated`` with the rows of ``latest``, which should be materialized, put in or added."""
-    untouched = join_on_key(curated, broadcast_if_small(latest.select(*CLAIM_KEY)), CLAIM_KEY, "left_anti")
-    return untouched.unionByName(latest, allowMissingColumns=True)
+    """``curated`` with the rows of ``latest`` put in or added. Both should be stored or materialized.
+
+    However many revisions there are, only the rows that they may replace are shuffled to meet them.
+    """
+    candidates, untouched = sieve(curated, latest, CLAIM_KEY)
+    spared = join_on_key(candidates, latest.select(*CLAIM_KEY), CLAIM_KEY, "left_anti")
+    return untouched.unionByName(spared).unionByName(latest, allowMissingColumns=True)
 
 
 def revision_impact(curated: DataFrame, latest: DataFrame) -> DataFrame:

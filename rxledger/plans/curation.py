@@ -58,7 +58,7 @@ def curate_year(raw: DataFrame, lake: Lake, year: int, sample_rows: int = 0) ->
     taken = head_sample(raw, sample_rows, "row_id")
     # This reads one column. A count observed ahead of the write's shuffle would include retried tasks twice.
     input_rows, last_row_id = taken.agg(F.count("*"), F.max("row_id")).first()
-    return _store(curate(taken, year), lake, year, input_rows, last_row_id)
+    return _store(curate(taken, year, reread=True), lake, year, input_rows, last_row_id)
 
 
 def curate_landed_year(lake: Lake, year: int, sample: bool = False) -> CurationSummary:
