@@ -8,7 +8,10 @@ from rxledger.operators import keys
 from rxledger.plans.curation import curate_year
 from rxledger.plans.revisions import merge_revisions
 from rxledger.schema import RAW_TYPES
-from tests.builders import frame, revision
+from rxledger.sources.tables import stream_table
+from rxledger.streaming.common import StreamSettings
+from rxledger.streaming.loads import merge_arriving_revisions
+from tests.builders import add_file, frame, revision
 from tests.task_metrics import task_metrics
 
 ROWS, REPEATS = 5_000, 50
@@ -50,3 +53,20 @@ def test_curating_and_merging_shuffle_whole_rows_only_to_lay_them_out(spark, wid
     assert lake.revised(2023).read().agg(F.count("*"), F.sum("total_drug_cost")).first() == (ROWS - REPEATS, 140)
     assert 0 < curating["shuffleWriteBytes"] < 1.5 * ONE_SHUFFLE
     assert 0 < merging["shuffleWriteBytes"] < 1.5 * ONE_SHUFFLE
+
+
+def test_a_streamed_merge_shuffles_whole_rows_only_to_lay_them_out(spark, wide_claims, lake, tmp_path, monkeypatch):
+    shuffled = []
+
+    def measured_merge(*arguments):
+        with task_metrics(spark) as merging:
+            merge_revisions(*arguments)
+        shuffled.append(merging["shuffleWriteBytes"])
+
+    monkeypatch.setattr("rxledger.streaming.loads.merge_revisions", measured_merge)
+    curate_year(wide_claims, lake, 2023)
+    add_file(tmp_path, "claim_revisions", REVISIONS)
+    arriving = stream_table(spark, str(tmp_path), "claim_revisions")
+    merge_arriving_revisions(arriving, lake, 2023, StreamSettings(f"{tmp_path}/progress")).awaitTermination()
+    assert lake.revised(2023).read().agg(F.count("*"), F.sum("total_drug_cost")).first() == (ROWS - REPEATS, 140)
+    assert 0 < sum(shuffled) < 1.5 * ONE_SHUFFLE
