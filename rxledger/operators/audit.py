@@ -12,7 +12,7 @@ from rxledger.operators.curation import (
     rename_columns,
     standardize_text,
 )
-from rxledger.operators.keys import broadcast_if_small, join_on_key
+from rxledger.operators.keys import broadcast_if_small, join_on_key, sieve
 from rxledger.runtime import materialize, union_all
 from rxledger.schema import CLAIM_KEY, CURATED_NAMES
 
@@ -22,17 +22,20 @@ def removed_claims(raw: DataFrame) -> DataFrame:
 
     A window would send all copies of a key to one task. Here the keys that repeat are found from three
     columns and joined back: by broadcast if they are few, else by a join that Spark splits where it is skewed.
+    A sieve keeps nearly all rows of the other keys out of that join.
     """
     claims = coerce_numeric(rename_columns(raw)).withColumn("reason", claim_fault())
-    repeated_keys = (
+    key = ["prescriber_npi", "drug"]
+    repeated_keys = materialize(
         clean_claims(raw)
         .groupBy("prescriber_npi", F.col("generic_name").alias("drug"))
         .agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
     valid = claims.where(F.col("reason").isNull()).withColumn("drug", F.trim("generic_name"))
+    candidates, _ = sieve(valid, repeated_keys, key)
     duplicates = (
-        join_on_key(valid, broadcast_if_small(materialize(repeated_keys)), ["prescriber_npi", "drug"], "inner")
+        join_on_key(candidates, broadcast_if_small(repeated_keys), key, "inner")
         .where(F.col("row_id") > F.col("kept_row_id"))
         .withColumn("reason", F.lit("duplicate"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.operators import keys
-from rxledger.plans.curation import curate_year
+from rxledger.plans.curation import curate_year, quarantine_year
 from rxledger.plans.revisions import merge_revisions
 from rxledger.schema import RAW_TYPES
 from rxledger.sources.tables import stream_table
@@ -70,3 +70,10 @@ def test_a_streamed_merge_shuffles_whole_rows_only_to_lay_them_out(spark, wide_c
     merge_arriving_revisions(arriving, lake, 2023, StreamSettings(f"{tmp_path}/progress")).awaitTermination()
     assert lake.revised(2023).read().agg(F.count("*"), F.sum("total_drug_cost")).first() == (ROWS - REPEATS, 140)
     assert 0 < sum(shuffled) < 1.5 * ONE_SHUFFLE
+
+
+def test_the_quarantine_shuffles_only_the_rows_of_repeated_keys(spark, wide_claims, lake):
+    with task_metrics(spark) as moved:
+        removed = quarantine_year(wide_claims, lake, 2023)
+    assert dict(removed.select("kept_row_id", "row_id").collect()) == {n: ROWS - REPEATS + n for n in range(REPEATS)}
+    assert 0 < moved["shuffleWriteBytes"] < 0.2 * ONE_SHUFFLE
