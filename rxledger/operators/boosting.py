@@ -34,6 +34,7 @@ from rxledger.operators.trees import (
     add_cells,
     best_splits,
     filled_cells,
+    sorted_blocks,
     sum_histograms,
     sum_of_trees,
     to_bins,
@@ -48,6 +49,8 @@ MIN_TASKS_PER_MODEL = 2
 MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 4_000_000
 ROWS_PER_BLOCK = 50_000
+# A task sorts about this many rows of a part at a time before it cuts them into blocks.
+ROWS_PER_SORT = 2_000_000
 # The residuals are stored after this many trees, so a lost executor has at most so many to apply again.
 TREES_PER_CHECKPOINT = 25
 # No step of the reduction merges more histograms than this.
@@ -272,24 +275,29 @@ def _blocks(
     """
     scales = {model: (each.base, each.unit) for model, each in outlines.items()}
 
-    def to_block(part: int, batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
-        table, models = pa.Table.from_batches(batches), sharing[part]
-        common, labels = edges[models[0]], table["label"].to_numpy()
-        values = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), len(common))
+    def to_block(part: int, batch: pa.RecordBatch) -> Block:
+        models = sharing[part]
+        common, labels = edges[models[0]], batch["label"].to_numpy()
+        values = batch["features"].flatten().to_numpy().reshape(len(batch), len(common))
         bins = [each.astype(np.min_scalar_type(len(cuts))) for each, cuts in zip(to_bins(values, common), common)]
-        chance = (table["chance"].to_numpy() * 2**32).astype(np.uint32)
+        chance = (batch["chance"].to_numpy() * 2**32).astype(np.uint32)
         residual = np.array([np.rint(labels / unit) - base / unit for base, unit in map(scales.get, models)], np.int32)
-        return pa.record_batch({"block": [pickle.dumps((part, models, chance, bins, residual.T))]})
+        return Block(part, models, chance, bins, residual.T)
+
+    def stored(pieces: Sequence[Block]) -> Iterator[pa.RecordBatch]:
+        for block in sorted_blocks(pieces, ROWS_PER_BLOCK):
+            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
         for batch in batches:
             parts = batch["part"].to_numpy()
             for part in np.unique(parts).tolist():
-                waiting[part].append(batch.filter(parts == part))
-                if sum(map(len, waiting[part])) >= ROWS_PER_BLOCK:
-                    yield to_block(part, waiting.pop(part))
-        yield from map(to_block, waiting, waiting.values())
+                waiting[part].append(to_block(part, batch.filter(parts == part)))
+                if sum(len(piece.chance) for piece in waiting[part]) >= ROWS_PER_SORT:
+                    yield from stored(waiting.pop(part))
+        for pieces in waiting.values():
+            yield from stored(pieces)
 
     return materialize(rows.mapInArrow(pack, "block binary")).rdd.map(lambda row: pickle.loads(row.block))
 

@@ -6,7 +6,7 @@
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 
 # No bin lies above this one, so a node with it as threshold sends all its rows left.
 NO_SPLIT = 2**32 - 1
+# Neighbouring rows of one cell are summed first if such runs have this many rows on average.
+MIN_RUN_LENGTH = 8
 
 
 class Tree(NamedTuple):
@@ -53,6 +55,43 @@ def sum_of_trees(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
     return total
 
 
+def bin_ranges(bins: Sequence[np.ndarray]) -> list[tuple[int, int]]:
+    """The lowest and the highest bin of each feature."""
+    return [(int(feature.min()), int(feature.max())) for feature in bins]
+
+
+def open_paths(tree: Tree, ranges: Sequence[tuple[int, int]]) -> dict[int, tuple]:
+    """The nodes below the tree's last level that rows within ``ranges`` may reach, each with the way there.
+
+    A way has a feature, a threshold and whether to go right, for only those splits that the ranges don't decide.
+    """
+    paths, first = {0: ()}, 0
+    while first < len(tree.features):
+        above, paths = paths, {}
+        for node, path in above.items():
+            feature, threshold = tree.features[first + node], tree.thresholds[first + node]
+            low, high = ranges[feature]
+            if low <= threshold < high:
+                paths[2 * node] = (*path, (feature, threshold, False))
+                paths[2 * node + 1] = (*path, (feature, threshold, True))
+            else:
+                paths[2 * node + (low > threshold)] = path
+        first = 2 * first + 1
+    return paths
+
+
+def _along(paths: Iterable[tuple[int, tuple]], bins: Sequence[np.ndarray]) -> np.ndarray:
+    """Given some ``open_paths``, each after a number below 256: the number of the one that each row takes, else 0."""
+    numbers, takes = np.zeros(len(bins[0]), np.uint8), {(): np.ones(len(bins[0]), bool)}
+    for number, path in paths:
+        for done, (feature, threshold, right) in enumerate(path):
+            if path[: done + 1] not in takes:
+                side = bins[feature] > threshold if right else bins[feature] <= threshold
+                takes[path[: done + 1]] = takes[path[:done]] & side
+        numbers += takes[path].view(np.uint8) * number
+    return numbers
+
+
 class Block(NamedTuple):
     """Some rows of one ``part``, held once for all the ``models`` that are fitted on it.
 
@@ -72,11 +111,38 @@ class Block(NamedTuple):
         largest = max(int(self.residual.max()), -int(self.residual.min()))
         kind = np.int32 if largest + max(abs(leaf) for tree in own for leaf in tree.leaves) < 2**31 else np.int64
         residual = self.residual.astype(kind, order="F")
+        ranges = bin_ranges(self.bins)
         for column, tree in zip(residual.T, own):
-            column -= np.array(tree.leaves, kind).take(route(tree, self.bins))
+            leaves, paths = np.array(tree.leaves, kind), open_paths(tree, ranges)
+            column -= leaves.take(_along(paths.items(), self.bins) if len(paths) > 1 else list(paths))
         return self._replace(residual=residual)
 
 
+def _leading_features(bins: Sequence[np.ndarray], residual: np.ndarray) -> Iterator[np.ndarray]:
+    """The feature whose bins explain most of the ``residual``, and the one that explains most of the rest."""
+    for _ in range(2):
+        sums, counts = ([np.bincount(feature, weights) for feature in bins] for weights in (residual, None))
+        means = [total / np.maximum(count, 1) for total, count in zip(sums, counts)]
+        # Many bins explain some of it by chance, and take many splits to tell apart.
+        best = np.argmax([(total * mean).sum() / math.log2(len(total) + 1) for total, mean in zip(sums, means)])
+        residual = residual - means[best][bins[best]]
+        yield bins[best]
+
+
+def sorted_blocks(pieces: Sequence[Block], size: int) -> Iterator[Block]:
+    """The rows of some blocks of one part, sorted by the two features that explain most and cut to at most ``size``.
+
+    Trees split mostly on these, so most splits send a whole block one way. The order changes no result.
+    """
+    part, models, *_ = pieces[0]
+    chance = np.concatenate([piece.chance for piece in pieces])
+    bins = [np.concatenate(feature) for feature in zip(*(piece.bins for piece in pieces))]
+    residuals = np.concatenate([piece.residual.T for piece in pieces], axis=1)
+    order = np.lexsort(sorted(_leading_features(bins, residuals[0]), key=np.max, reverse=True))
+    for own in np.array_split(order, math.ceil(len(order) / size)):
+        yield Block(part, models, chance[own], [feature[own] for feature in bins], residuals.take(own, axis=1).T)
+
+
 class Subsample(NamedTuple):
     """The ``share`` of the rows that the tree with this ``number`` is fitted on."""
 
@@ -107,33 +173,59 @@ class Level(NamedTuple):
 def sum_histograms(blocks: Iterable[Block], levels: Mapping[Hashable, Level]) -> dict[Hashable, np.ndarray]:
     """Per model, sum up the blocks' drawn rows: one row per node, one column per bin of each feature in turn.
 
-    A cell's real part counts its rows and its imaginary part sums their residuals, so one scatter does both.
-    Models whose trees agree so far, as all do at the root, share the search for rows and cells.
+    A cell's real part counts its rows and its imaginary part sums their residuals. Models whose trees agree on a
+    block, as all do at the root, share the search for its rows and their counts. A block that can't reach a
+    measured node is passed over.
     """
     cells = {}
     for block in blocks:
-        alike = defaultdict(dict)
+        alike, ranges = defaultdict(list), bin_ranges(block.bins)
         for model, residual in zip(block.models, block.residual.T):
-            level = levels[model]
-            alike[level._replace(cuts=None)][model] = residual
+            subsample, widths, _, tree, measured = levels[model]
             if model not in cells:
-                cells[model] = np.zeros((len(level.measured[-1]), sum(level.widths)), complex)
-        drawn = {subsample: subsample.holds(block.chance) for subsample in {level.subsample for level in alike}}
-        for level, residuals in alike.items():
-            node = route(level.tree, block.bins)
-            is_measured = np.logical_or.reduce([node == each for each in level.measured[-1]])
-            wanted = np.flatnonzero(is_measured & drawn[level.subsample])
-            start = (node.take(wanted) >> 1).astype(np.intp) * sum(level.widths)
-            amounts = np.ones((len(residuals), len(wanted)), complex)
-            for amount, residual in zip(amounts, residuals.values()):
-                amount.imag = residual.take(wanted)
-            for feature, first_column in zip(block.bins, np.cumsum([0, *level.widths])):
-                at = start + feature.take(wanted)
-                for model, amount in zip(residuals, amounts):
-                    np.add.at(cells[model].ravel()[first_column:], at, amount)
+                cells[model] = np.zeros((len(measured[-1]), sum(widths)), complex)
+            if paths := {node >> 1: path for node, path in open_paths(tree, ranges).items() if node in measured[-1]}:
+                alike[subsample, widths, tuple(paths.values())].append((cells[model], list(paths), residual))
+        drawn = {subsample: subsample.holds(block.chance) for subsample in {key[0] for key in alike}}
+        for (subsample, widths, paths), targets in alike.items():
+            taken = _along(enumerate(paths, start=1), block.bins)
+            wanted = np.flatnonzero((taken > 0) & drawn[subsample])
+            way = taken.take(wanted).astype(np.intp) - 1 if len(paths) > 1 else 0
+            add = _count_rows if len(wanted) > sum(widths) else _scatter_rows
+            add(targets, wanted, way, [feature.take(wanted) for feature in block.bins], widths)
     return cells
 
 
+def _scatter_rows(
+    targets: Sequence[tuple], wanted: np.ndarray, way: np.ndarray | int, bins: Sequence, widths: Sequence[int]
+) -> None:
+    """Add the ``wanted`` rows one by one. A target is a histogram, its row for each ``way``, and the residuals."""
+    columns = np.array(bins, np.intp) + np.cumsum([0, *widths[:-1]])[:, None]
+    for histogram, nodes, residual in targets:
+        at = columns + np.array(nodes)[way] * histogram.shape[1]
+        np.add.at(histogram.ravel(), at.ravel(), np.tile(1 + 1j * residual.take(wanted), len(widths)))
+
+
+def _count_rows(
+    targets: Sequence[tuple], wanted: np.ndarray, way: np.ndarray | int, bins: Sequence, widths: Sequence[int]
+) -> None:
+    """The same as ``_scatter_rows``, but faster where there are more rows than bins."""
+    residuals = [residual.take(wanted).astype(float) for *_, residual in targets]
+    ways = len(targets[0][1])
+    for feature, width, first in zip(bins, widths, np.cumsum([0, *widths])):
+        at, rows, sums = way * width + feature, None, residuals
+        changes = at[1:] != at[:-1]
+        if np.count_nonzero(changes) * MIN_RUN_LENGTH < len(at):
+            runs = np.append(0, np.flatnonzero(changes) + 1)
+            at, rows, sums = at[runs], np.diff(runs, append=len(at)), [np.add.reduceat(own, runs) for own in sums]
+        at = at.astype(np.intp, copy=False)
+        counts = np.bincount(at, rows, ways * width)
+        for (histogram, nodes, _), own in zip(targets, sums):
+            found = counts.astype(complex)
+            found.imag = np.bincount(at, own, ways * width)
+            histogram[nodes, first : first + width] += found.reshape(ways, width)
+
+
 def filled_cells(histogram: np.ndarray) -> tuple:
     """A histogram for sending: its shape, and the places, counts and sums of the cells that have rows."""
     at = np.flatnonzero(histogram.real > 0)
