@@ -34,6 +34,7 @@ from rxledger.operators.trees import (
     add_cells,
     best_splits,
     filled_cells,
+    leaf_table,
     sorted_blocks,
     sum_histograms,
     sum_of_trees,
@@ -128,14 +129,18 @@ class Ensemble:
 def predict_with(ensembles: Mapping[int, Ensemble], model: Column, features: str) -> Column:
     """The prediction for an array of feature values, by the ensemble that the row's ``model`` names."""
     parts = {number: (list(map(np.array, each.edges)), each.base, each.trees) for number, each in ensembles.items()}
+    # Each task builds the tables that it needs, as they are much larger than the trees.
+    tables = {}
 
     @F.arrow_udf("double")
     def boosted_trees(models: pa.Array, rows: pa.Array) -> pa.Array:
         values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
         predictions = np.empty(len(rows))
         for number, (edges, base, trees) in parts.items():
+            if number not in tables:
+                tables[number] = leaf_table(trees, len(edges))
             own = models.to_numpy() == number
-            predictions[own] = base + sum_of_trees(trees, to_bins(values[own], edges))
+            predictions[own] = base + sum_of_trees(tables[number], to_bins(values[own], edges))
         return pa.array(predictions)
 
     return boosted_trees(model, features)

@@ -7,6 +7,8 @@ import math
 import sys
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,8 @@ from pyspark import cloudpickle
 NO_SPLIT = 2**32 - 1
 # Neighbouring rows of one cell are summed first if such runs have this many rows on average.
 MIN_RUN_LENGTH = 8
+# Predicting takes so few rows at a time that their leaves in all trees stay in the processor's cache.
+ROWS_PER_LOOKUP = 256
 
 
 class Tree(NamedTuple):
@@ -32,29 +36,6 @@ def to_bins(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     return np.array(bins, dtype=np.min_scalar_type(max(map(len, edges))))
 
 
-def route(tree: Tree, bins: Sequence[np.ndarray]) -> np.ndarray:
-    """For each row, which node it reaches below the tree's last level, counted from the left."""
-    node = np.zeros(len(bins[0]), np.min_scalar_type(len(tree.features) + 1))
-    first = 0
-    while first < len(tree.features):
-        # Comparing whole columns for every node is several times faster than looking up each row's node.
-        goes_right = np.zeros(len(node), bool)
-        for offset in range(first + 1):
-            above = bins[tree.features[first + offset]] > tree.thresholds[first + offset]
-            goes_right |= above & (node == offset)
-        node = node + node + goes_right.view(np.uint8)
-        first = 2 * first + 1
-    return node
-
-
-def sum_of_trees(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
-    """For each row, the sum of the leaves that it reaches."""
-    total = np.zeros(bins.shape[1])
-    for tree in trees:
-        total += np.asarray(tree.leaves)[route(tree, bins)]
-    return total
-
-
 def bin_ranges(bins: Sequence[np.ndarray]) -> list[tuple[int, int]]:
     """The lowest and the highest bin of each feature."""
     return [(int(feature.min()), int(feature.max())) for feature in bins]
@@ -92,6 +73,53 @@ def _along(paths: Iterable[tuple[int, tuple]], bins: Sequence[np.ndarray]) -> np
     return numbers
 
 
+class LeafTable(NamedTuple):
+    """The leaves of many trees in groups of 16, each with a row of ``values`` that ends in a 0 for none of them.
+
+    Each feature's bins fall into spans that end at its ``cuts``. Its ``masks`` have a word per span and group, with
+    a bit for every leaf that the span allows.
+    """
+
+    cuts: Sequence[np.ndarray]
+    masks: Sequence[np.ndarray]
+    values: np.ndarray
+
+
+def leaf_table(trees: Iterable[Tree], features: int) -> LeafTable:
+    """Arrange finished trees so that a row finds its leaves in all of them with one lookup per feature."""
+    groups = []
+    for tree in trees:
+        paths = open_paths(tree, [(0, NO_SPLIT)] * features)
+        groups += batched(((tree.leaves[node], path) for node, path in paths.items()), 16)
+    values = np.zeros((len(groups), 17))
+    above, up_to = np.full((2, features, len(groups), 16), NO_SPLIT)
+    for group, leaves in enumerate(groups):
+        above[:, group, : len(leaves)] = -1
+        for leaf, (value, path) in enumerate(leaves):
+            values[group, leaf] = value
+            for feature, threshold, right in path:
+                bounds, tighter = (above, max) if right else (up_to, min)
+                bounds[feature, group, leaf] = tighter(bounds[feature, group, leaf], threshold)
+    cuts = [np.union1d(ends, NO_SPLIT) for ends in up_to]
+    masks = [np.zeros((len(ends), len(groups)), np.uint16) for ends in cuts]
+    for ends, mask, low, high in zip(cuts, masks, above, up_to):
+        for leaf in range(16):
+            mask |= ((low[:, leaf] < ends[:, None]) & (ends[:, None] <= high[:, leaf])).astype(np.uint16) << leaf
+    return LeafTable(cuts, masks, values)
+
+
+def sum_of_trees(table: LeafTable, bins: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the leaves that it reaches."""
+    spans = [np.searchsorted(ends, feature) for ends, feature in zip(table.cuts, bins)]
+    total, first_values = np.empty(bins.shape[1]), np.arange(0, table.values.size, 17)
+    for start in range(0, len(total), ROWS_PER_LOOKUP):
+        own = slice(start, start + ROWS_PER_LOOKUP)
+        reached = reduce(np.bitwise_and, (mask.take(span[own], axis=0) for mask, span in zip(table.masks, spans)))
+        # At most one bit is left in a word, and the number of bits below it is the leaf's place.
+        total[own] = table.values.take(first_values + np.bitwise_count(reached - 1)).sum(axis=1)
+    return total
+
+
 class Block(NamedTuple):
     """Some rows of one ``part``, held once for all the ``models`` that are fitted on it.
 
