@@ -11,14 +11,15 @@ Sums are exact and subsamples are drawn by row key, so the result doesn't depend
 import math
 import pickle
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -369,13 +370,22 @@ def _split_in_tasks(blocks: RDD, models: Mapping[Hashable, Growth]) -> Iterator[
     so_far.cleanShuffleDependencies()
 
 
+@cache
+def _pickled(*functions: Callable) -> bytes:
+    """Functions that the tasks of every pass need. The cluster would idle if they were pickled anew each time."""
+    return cloudpickle.dumps(functions)
+
+
 def _choose_splits(passes: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable, Splits]:
+    code = _pickled(best_splits, add_cells)
+
     def choose(own: Iterator[tuple]) -> Iterator[tuple]:
+        best, add = pickle.loads(code)
         received = defaultdict(lambda: defaultdict(list))
         for model, (depth, cells) in own:
             received[model][depth].append(cells)
         for model, parts in received.items():
-            yield model, tuple(best_splits(levels[model], [add_cells(parts[depth]) for depth in sorted(parts)]))
+            yield model, tuple(best(levels[model], [add(parts[depth]) for depth in sorted(parts)]))
 
     return {model: Splits(*splits) for model, splits in passes.mapPartitions(choose).collect()}
 
@@ -390,10 +400,12 @@ def _histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable,
 
 def _task_histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> RDD:
     """Pairs of a model and the ``filled_cells`` of some of its rows, at most ``MERGE_FAN_IN`` for each model."""
+    code = _pickled(Block._make, sum_histograms, filled_cells)
 
     def sum_up(task: int, own_blocks: Iterator[tuple]) -> Iterable[tuple]:
-        sums = sum_histograms(map(Block._make, own_blocks), levels)
-        return [((task, model), filled_cells(histogram)) for model, histogram in sums.items()]
+        as_block, histograms, filled = pickle.loads(code)
+        sums = histograms(map(as_block, own_blocks), levels)
+        return [((task, model), filled(histogram)) for model, histogram in sums.items()]
 
     def to_next_level(part: tuple) -> tuple:
         (task, model), cells = part

@@ -1,5 +1,7 @@
 """What training stores, sends and repeats, which decides how it scales."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from rxledger.functions.draws import draw, draw_one_of
 from rxledger.operators import boosting
 from rxledger.operators.boosting import BoostingSettings
 from rxledger.operators.cost_model import fit_cost_model
-from rxledger.operators.trees import Block, Tree
+from rxledger.operators.trees import Block, Tree, sum_histograms
 from rxledger.plans.training import TrainingFile, train_from_csv, train_from_csvs
 from rxledger.schema import RAW_TYPES
 from tests.builders import HEADER, claim
@@ -81,3 +83,16 @@ def test_large_histograms_stay_off_the_driver_and_give_the_same_trees(spark, mon
 
     monkeypatch.setattr(boosting, "MAX_BINS_FOR_DRIVER", 10**9)
     assert boosting.fit_ensembles(rows, "id", settings, outlines) == in_tasks
+
+
+def test_the_code_of_the_passes_is_pickled_once_for_all_trees(spark, monkeypatch):
+    pickled = []
+
+    class Counted:
+        def __reduce__(self):
+            pickled.append(1)
+            return partial, (sum_histograms,)
+
+    monkeypatch.setattr(boosting, "sum_histograms", Counted())
+    model = fit_cost_model(made_up_training_set(spark, 100, 5), BoostingSettings(trees=2, depth=2)).model
+    assert (len(model.ensemble.trees), len(pickled)) == (2, 1)
