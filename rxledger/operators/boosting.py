@@ -41,6 +41,7 @@ from rxledger.operators.trees import (
     sum_of_trees,
     to_bins,
 )
+from rxledger.operators.workers import freeze_loaded_modules
 from rxledger.runtime import materialize, run_together, task_count
 
 # A histogram doubles in size with every level.
@@ -377,10 +378,11 @@ def _pickled(*functions: Callable) -> bytes:
 
 
 def _choose_splits(passes: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable, Splits]:
-    code = _pickled(best_splits, add_cells)
+    code = _pickled(freeze_loaded_modules, best_splits, add_cells)
 
     def choose(own: Iterator[tuple]) -> Iterator[tuple]:
-        best, add = pickle.loads(code)
+        freeze, best, add = pickle.loads(code)
+        freeze()
         received = defaultdict(lambda: defaultdict(list))
         for model, (depth, cells) in own:
             received[model][depth].append(cells)
@@ -400,10 +402,11 @@ def _histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable,
 
 def _task_histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> RDD:
     """Pairs of a model and the ``filled_cells`` of some of its rows, at most ``MERGE_FAN_IN`` for each model."""
-    code = _pickled(Block._make, sum_histograms, filled_cells)
+    code = _pickled(freeze_loaded_modules, Block._make, sum_histograms, filled_cells)
 
     def sum_up(task: int, own_blocks: Iterator[tuple]) -> Iterable[tuple]:
-        as_block, histograms, filled = pickle.loads(code)
+        freeze, as_block, histograms, filled = pickle.loads(code)
+        freeze()
         sums = histograms(map(as_block, own_blocks), levels)
         return [((task, model), filled(histogram)) for model, histogram in sums.items()]
 
