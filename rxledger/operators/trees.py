@@ -8,7 +8,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,11 @@ def to_bins(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     return np.array(bins, dtype=np.min_scalar_type(max(map(len, edges))))
 
 
+def _pick(values: np.ndarray, places: Sequence[int]) -> np.ndarray:
+    """The values at places that are known to exist. Checking each place would take as long as fetching it."""
+    return values.take(places, mode="clip")
+
+
 def bin_ranges(bins: Sequence[np.ndarray]) -> list[tuple[int, int]]:
     """The lowest and the highest bin of each feature."""
     return [(int(feature.min()), int(feature.max())) for feature in bins]
@@ -218,9 +223,9 @@ def sum_histograms(blocks: Iterable[Block], levels: Mapping[Hashable, Level]) ->
         for (subsample, widths, paths), targets in alike.items():
             taken = _along(enumerate(paths, start=1), block.bins)
             wanted = np.flatnonzero((taken > 0) & drawn[subsample])
-            way = taken.take(wanted).astype(np.intp) - 1 if len(paths) > 1 else 0
-            add = _count_rows if len(wanted) > sum(widths) else _scatter_rows
-            add(targets, wanted, way, [feature.take(wanted) for feature in block.bins], widths)
+            way = _pick(taken, wanted).astype(np.intp) - 1 if len(paths) > 1 else 0
+            add = _count_rows if len(wanted) * len(widths) > sum(widths) else _scatter_rows
+            add(targets, wanted, way, [_pick(feature, wanted) for feature in block.bins], widths)
     return cells
 
 
@@ -237,21 +242,24 @@ def _scatter_rows(
 def _count_rows(
     targets: Sequence[tuple], wanted: np.ndarray, way: np.ndarray | int, bins: Sequence, widths: Sequence[int]
 ) -> None:
-    """The same as ``_scatter_rows``, but faster where there are more rows than bins."""
-    residuals = [residual.take(wanted).astype(float) for *_, residual in targets]
+    """The same as ``_scatter_rows``, but faster for many rows. Each row of a histogram is written to once."""
+    residuals = [_pick(residual, wanted).astype(float) for *_, residual in targets]
     ways = len(targets[0][1])
-    for feature, width, first in zip(bins, widths, np.cumsum([0, *widths])):
-        at, rows, sums = way * width + feature, None, residuals
+    found = np.empty((1 + len(targets), ways, sum(widths)))
+    for feature, width, first in zip(bins, widths, accumulate(widths, initial=0)):
+        at, rows, sums = way * width + feature if ways > 1 else feature, None, residuals
         changes = at[1:] != at[:-1]
         if np.count_nonzero(changes) * MIN_RUN_LENGTH < len(at):
-            runs = np.append(0, np.flatnonzero(changes) + 1)
-            at, rows, sums = at[runs], np.diff(runs, append=len(at)), [np.add.reduceat(own, runs) for own in sums]
+            bounds = np.concatenate([[0], changes.nonzero()[0] + 1, [len(at)]])
+            runs = bounds[:-1]
+            at, rows, sums = at[runs], bounds[1:] - runs, [np.add.reduceat(own, runs) for own in sums]
         at = at.astype(np.intp, copy=False)
-        counts = np.bincount(at, rows, ways * width)
-        for (histogram, nodes, _), own in zip(targets, sums):
-            found = counts.astype(complex)
-            found.imag = np.bincount(at, own, ways * width)
-            histogram[nodes, first : first + width] += found.reshape(ways, width)
+        for totals, weights in zip(found, [rows, *sums]):
+            totals[:, first : first + width] = np.bincount(at, weights, ways * width).reshape(ways, width)
+    for (histogram, nodes, _), sums in zip(targets, found[1:]):
+        for node, own_counts, own_sums in zip(nodes, found[0], sums):
+            histogram.real[node] += own_counts
+            histogram.imag[node] += own_sums
 
 
 def filled_cells(histogram: np.ndarray) -> tuple:

@@ -56,3 +56,13 @@ def test_sorted_blocks_give_the_histograms_of_their_rows(size):
         for row in np.flatnonzero(subsample.holds(chance) & np.isin(leaves, (0, 3))):
             expected[leaves[row] // 2, bins[:, row] + [0, 3, 43]] += 1 + 1j * (residual[row] - tree.leaves[leaves[row]])
         assert np.array_equal(found[model], expected)
+
+
+def test_rows_that_are_nearly_as_many_as_the_bins_are_not_added_one_by_one(monkeypatch):
+    bins = np.array([np.arange(40) % width for width in WIDTHS], np.uint8)
+    block = Block(0, ["one"], np.zeros(40, np.uint32), list(bins), np.arange(40, dtype=np.int32)[:, None])
+    expected = np.zeros((1, sum(WIDTHS)), complex)
+    trees._scatter_rows([(expected, [0], block.residual[:, 0])], np.arange(40), 0, block.bins, WIDTHS)
+    monkeypatch.setattr(trees, "_scatter_rows", None)
+    found = trees.sum_histograms([block], {"one": Level(Subsample(42, 0, 1.0), WIDTHS, b"")})
+    assert np.array_equal(found["one"], expected)
