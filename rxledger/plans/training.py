@@ -25,6 +25,7 @@ from rxledger.runtime import for_each, materialize, on_all_cores, run_together,
 from rxledger.sources.claim_csv import LINE_FEED, parse_header_lines, scan_header_csv
 from rxledger.sources.deliveries import Delivery, current_deliveries, lines_of
 from rxledger.sources.model_store import load_metadata, save_cost_model
+from rxledger.sources.results import stored_by_column
 
 MODEL_TYPE = "GradientBoostingRegressor"
 MODEL_VERSION = "1.0.0"
@@ -66,8 +67,10 @@ def train_model(
 
     With ``folds=0`` the model is the same, but its metadata has no cross-validation scores.
     """
-    train, test = _split_for_fit(training_set(claims), settings.seed)
-    return _measure_and_save(fit_cost_model(train, settings, folds), train, test, folder, data_source, settings, folds)
+    train, test = split_training_set(claims, settings.seed)
+    with stored_by_column(on_all_cores(train, "row_id")) as stored:
+        fit = fit_cost_model(stored, settings, folds)
+        return _measure_and_save(fit, stored, test, folder, data_source, settings, folds)
 
 
 def train_from_csv(

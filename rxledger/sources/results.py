@@ -1,9 +1,13 @@
 """Writing result tables in ways that are safe to repeat."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rxledger.runtime import shared_folder
 from rxledger.sources import files
 
 
@@ -21,6 +25,18 @@ def write_by_outcome(rows: DataFrame, path: str, outcome: str, format: str = "pa
     return rows.sparkSession.read.format(format).schema(rows.schema).load(path).select(rows.columns)
 
 
+@contextmanager
+def stored_by_column(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into Parquet files that last as long as the block.
+
+    For many rows that are scanned several times this beats a checkpoint, which is read back row by row and in full.
+    """
+    spark = rows.sparkSession
+    with files.staging_folder(spark, f"{shared_folder(spark)}/columns") as staging:
+        rows.write.parquet(f"{staging}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{staging}/rows")
+
+
 def _snapshots(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     """The number (0 if it is unfinished) and path of the two copies in ``folder``, the older one first."""
     paths = [f"{folder}/{name}" for name in ("a", "b")]

@@ -11,10 +11,13 @@ from rxledger.functions.draws import draw, draw_one_of
 from rxledger.operators import boosting
 from rxledger.operators.boosting import BoostingSettings
 from rxledger.operators.cost_model import fit_cost_model
+from rxledger.operators.curation import rename_columns
 from rxledger.operators.trees import Block, Tree, sum_histograms
+from rxledger.plans import training
 from rxledger.plans.training import TrainingFile, train_from_csv, train_from_csvs
 from rxledger.schema import RAW_TYPES
-from tests.builders import HEADER, claim
+from rxledger.sources import files
+from tests.builders import HEADER, claim, frame, numbered
 from tests.task_metrics import task_metrics
 
 FEW_TREES = BoostingSettings(trees=3, depth=3, numerical_bins=16)
@@ -96,3 +99,18 @@ def test_the_code_of_the_passes_is_pickled_once_for_all_trees(spark, monkeypatch
     monkeypatch.setattr(boosting, "sum_histograms", Counted())
     model = fit_cost_model(made_up_training_set(spark, 100, 5), BoostingSettings(trees=2, depth=2)).model
     assert (len(model.ensemble.trees), len(pickled)) == (2, 1)
+
+
+def test_training_rows_are_kept_by_column_and_only_until_the_model_is_saved(spark, tmp_path, monkeypatch):
+    read = []
+
+    def note_files(train, *arguments):
+        read.extend(train.inputFiles())
+        return fit_cost_model(train, *arguments)
+
+    monkeypatch.setattr(training, "fit_cost_model", note_files)
+    claims = rename_columns(frame(spark, "raw_claims", numbered(claim(drug=f"{n % 5}", cost=n) for n in range(80))))
+    model = training.train_model(claims, str(tmp_path), "test", BoostingSettings(trees=1, depth=1), folds=2)
+    assert read and all(name.endswith(".parquet") and not files.exists(spark, name) for name in read)
+    _, held_out = training.split_training_set(claims)
+    assert len(model.predict(held_out).dropna().collect()) == model.metadata["metrics"]["test_size"] > 0
