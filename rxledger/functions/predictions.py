@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rxledger.functions.numbers import round_decimal_half_even
+
 BAND_WIDTH = 0.2
 
 
 def quoted_cost(prediction: Column) -> Column:
     """A prediction in whole cents and never negative. Null stays null."""
-    return F.when(prediction <= 0, 0.0).otherwise(F.bround(prediction, 2))
+    return F.when(prediction <= 0, 0.0).otherwise(round_decimal_half_even(prediction, 2))
 
 
 def fixed_band(cost: Column, width: float = BAND_WIDTH) -> tuple[Column, Column]:
