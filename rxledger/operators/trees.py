@@ -143,11 +143,13 @@ class Block(NamedTuple):
         own = [trees[model] for model in self.models]
         largest = max(int(self.residual.max()), -int(self.residual.min()))
         kind = np.int32 if largest + max(abs(leaf) for tree in own for leaf in tree.leaves) < 2**31 else np.int64
-        residual = self.residual.astype(kind, order="F")
-        ranges = bin_ranges(self.bins)
-        for column, tree in zip(residual.T, own):
-            leaves, paths = np.array(tree.leaves, kind), open_paths(tree, ranges)
-            column -= leaves.take(_along(paths.items(), self.bins) if len(paths) > 1 else list(paths))
+        residual, ranges, reached = np.empty(self.residual.shape, kind, order="F"), bin_ranges(self.bins), {}
+        for before, column, tree in zip(self.residual.T, residual.T, own):
+            nodes, paths = zip(*open_paths(tree, ranges).items())
+            # Models that share rows mostly split them alike, and differ only in their leaves.
+            if paths not in reached:
+                reached[paths] = _along(enumerate(paths), self.bins).astype(np.intp) if len(paths) > 1 else [0]
+            np.subtract(before, _pick(np.array(tree.leaves, kind).take(nodes), reached[paths]), out=column)
         return self._replace(residual=residual)
 
 

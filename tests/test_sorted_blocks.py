@@ -66,3 +66,13 @@ def test_rows_that_are_nearly_as_many_as_the_bins_are_not_added_one_by_one(monke
     monkeypatch.setattr(trees, "_scatter_rows", None)
     found = trees.sum_histograms([block], {"one": Level(Subsample(42, 0, 1.0), WIDTHS, b"")})
     assert np.array_equal(found["one"], expected)
+
+
+def test_trees_that_split_a_block_alike_share_the_search_for_its_leaves(monkeypatch):
+    bins = np.array([np.arange(200) % width for width in WIDTHS], np.uint8)
+    block = Block(0, list(TREES), np.zeros(200, np.uint32), list(bins), np.zeros((200, 3), np.int32))
+    along, searches = trees._along, []
+    monkeypatch.setattr(trees, "_along", lambda *arguments: searches.append(1) or along(*arguments))
+    for residual, tree in zip(block.after(TREES).residual.T, TREES.values()):
+        assert np.array_equal(-residual, np.take(tree.leaves, leaves_of(tree, bins)))
+    assert len(searches) == 2 and not block.residual.any()
