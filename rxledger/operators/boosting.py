@@ -36,10 +36,12 @@ from rxledger.operators.trees import (
     best_splits,
     filled_cells,
     leaf_table,
+    pack_levels,
     sorted_blocks,
     sum_histograms,
     sum_of_trees,
     to_bins,
+    unpack_levels,
 )
 from rxledger.operators.workers import freeze_loaded_modules
 from rxledger.runtime import materialize, run_together, task_count
@@ -337,7 +339,16 @@ def _bins_in_tasks(blocks: RDD, models: Mapping[Hashable, Growth]) -> int:
 
 
 def _after(blocks: RDD, trees: Mapping[Hashable, Tree]) -> RDD:
-    return blocks.map(lambda block: tuple(Block(*block).after(trees))).persist(_BLOCK_STORAGE)
+    code = _pickled(freeze_loaded_modules, Tree._make, Block._make, Block.after)
+    packed = {model: tuple(tree) for model, tree in trees.items()}
+
+    def apply(own_blocks: Iterator[tuple]) -> Iterator[tuple]:
+        freeze, as_tree, as_block, after = pickle.loads(code)
+        freeze()
+        finished = {model: as_tree(tree) for model, tree in packed.items()}
+        return (tuple(after(as_block(block), finished)) for block in own_blocks)
+
+    return blocks.mapPartitions(apply).persist(_BLOCK_STORAGE)
 
 
 def _levels(models: Mapping[Hashable, Growth]) -> Iterator[dict[Hashable, Level]]:
@@ -378,16 +389,17 @@ def _pickled(*functions: Callable) -> bytes:
 
 
 def _choose_splits(passes: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable, Splits]:
-    code = _pickled(freeze_loaded_modules, best_splits, add_cells)
+    code = _pickled(freeze_loaded_modules, unpack_levels, best_splits, add_cells)
+    packed = pack_levels(levels)
 
     def choose(own: Iterator[tuple]) -> Iterator[tuple]:
-        freeze, best, add = pickle.loads(code)
+        freeze, unpack, best, add = pickle.loads(code)
         freeze()
-        received = defaultdict(lambda: defaultdict(list))
+        level_of, received = unpack(packed), defaultdict(lambda: defaultdict(list))
         for model, (depth, cells) in own:
             received[model][depth].append(cells)
         for model, parts in received.items():
-            yield model, tuple(best(levels[model], [add(parts[depth]) for depth in sorted(parts)]))
+            yield model, tuple(best(level_of[model], [add(parts[depth]) for depth in sorted(parts)]))
 
     return {model: Splits(*splits) for model, splits in passes.mapPartitions(choose).collect()}
 
@@ -402,12 +414,13 @@ def _histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> dict[Hashable,
 
 def _task_histograms(blocks: RDD, levels: Mapping[Hashable, Level]) -> RDD:
     """Pairs of a model and the ``filled_cells`` of some of its rows, at most ``MERGE_FAN_IN`` for each model."""
-    code = _pickled(freeze_loaded_modules, Block._make, sum_histograms, filled_cells)
+    code = _pickled(freeze_loaded_modules, unpack_levels, Block._make, sum_histograms, filled_cells)
+    packed = pack_levels(levels)
 
     def sum_up(task: int, own_blocks: Iterator[tuple]) -> Iterable[tuple]:
-        freeze, as_block, histograms, filled = pickle.loads(code)
+        freeze, unpack, as_block, histograms, filled = pickle.loads(code)
         freeze()
-        sums = histograms(map(as_block, own_blocks), levels)
+        sums = histograms(map(as_block, own_blocks), unpack(packed))
         return [((task, model), filled(histogram)) for model, histogram in sums.items()]
 
     def to_next_level(part: tuple) -> tuple:

@@ -205,6 +205,22 @@ class Level(NamedTuple):
     measured: Sequence[Sequence[int]] = ((0,),)
 
 
+def pack_levels(levels: Mapping[Hashable, Level]) -> dict[Hashable, tuple]:
+    """The levels as plain tuples, which are pickled without the code of their classes."""
+    return {
+        model: (tuple(subsample), widths, cuts, tuple(tree), measured)
+        for model, (subsample, widths, cuts, tree, measured) in levels.items()
+    }
+
+
+def unpack_levels(packed: Mapping[Hashable, tuple]) -> dict[Hashable, Level]:
+    """The levels that were given to ``pack_levels``."""
+    return {
+        model: Level(Subsample(*subsample), widths, cuts, Tree(*tree), measured)
+        for model, (subsample, widths, cuts, tree, measured) in packed.items()
+    }
+
+
 def sum_histograms(blocks: Iterable[Block], levels: Mapping[Hashable, Level]) -> dict[Hashable, np.ndarray]:
     """Per model, sum up the blocks' drawn rows: one row per node, one column per bin of each feature in turn.
 

@@ -1,6 +1,6 @@
 """What training stores, sends and repeats, which decides how it scales."""
 
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from rxledger.operators import boosting
 from rxledger.operators.boosting import BoostingSettings
 from rxledger.operators.cost_model import fit_cost_model
 from rxledger.operators.curation import rename_columns
-from rxledger.operators.trees import Block, Tree, sum_histograms
+from rxledger.operators.trees import Block, Level, Tree, sum_histograms
 from rxledger.plans import training
 from rxledger.plans.training import TrainingFile, train_from_csv, train_from_csvs
 from rxledger.schema import RAW_TYPES
@@ -114,3 +114,23 @@ def test_training_rows_are_kept_by_column_and_only_until_the_model_is_saved(spar
     assert read and all(name.endswith(".parquet") and not files.exists(spark, name) for name in read)
     _, held_out = training.split_training_set(claims)
     assert len(model.predict(held_out).dropna().collect()) == model.metadata["metrics"]["test_size"] > 0
+
+
+def test_further_trees_pickle_no_classes_again(spark, monkeypatch):
+    pickled, counts = [], []
+
+    class Counted:
+        def __reduce__(self):
+            pickled.append(1)
+            return int, ()
+
+    for kind in (Block, Level, Tree):
+        monkeypatch.setattr(kind, "mark", Counted(), raising=False)
+    monkeypatch.setattr(boosting, "_pickled", cache(boosting._pickled.__wrapped__))
+    monkeypatch.setattr(boosting, "MAX_BINS_FOR_DRIVER", 0)
+    rows = spark.range(50).withColumns({"model": F.lit(0), "label": F.col("id") / 2, "features": F.array("label")})
+    for trees in (2, 2, 4):
+        pickled.clear()
+        boosting.fit_ensembles(rows, "id", BoostingSettings(trees=trees, depth=1))
+        counts.append(len(pickled))
+    assert counts[0] > counts[1] == counts[2]
