@@ -7,7 +7,7 @@ from rxledger.functions.money import spend_cents
 from rxledger.operators.curation import add_lineage, add_measures, claim_fault, clean_claims, rename_columns
 from rxledger.operators.keys import broadcast_if_small, first_per_key, join_on_key, sieve
 from rxledger.runtime import materialize
-from rxledger.schema import CLAIM_KEY, CURATED_TYPES, REVISION_TYPES
+from rxledger.schema import CLAIM_KEY, CURATED_TYPES, IN_PLACE, REVISION_TYPES
 
 
 def ignored_revisions(revisions: DataFrame) -> DataFrame:
@@ -42,11 +42,12 @@ def newer_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
 def apply_revisions(curated: DataFrame, latest: DataFrame) -> DataFrame:
     """``curated`` with the rows of ``latest`` put in or added. Both should be stored or materialized.
 
-    However many revisions there are, only the rows that they may replace are shuffled to meet them.
+    However many revisions there are, only the rows that they may replace are shuffled to meet them. These are no
+    longer ``IN_PLACE``.
     """
     candidates, untouched = sieve(curated, latest, CLAIM_KEY)
-    spared = join_on_key(candidates, latest.select(*CLAIM_KEY), CLAIM_KEY, "left_anti")
-    return untouched.unionByName(spared).unionByName(latest, allowMissingColumns=True)
+    spared = join_on_key(candidates, latest.select(*CLAIM_KEY), CLAIM_KEY, "left_anti").drop(IN_PLACE)
+    return untouched.unionByName(spared, allowMissingColumns=True).unionByName(latest, allowMissingColumns=True)
 
 
 def revision_impact(curated: DataFrame, latest: DataFrame) -> DataFrame:

@@ -13,10 +13,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.runtime import utc_now
-from rxledger.schema import ddl
+from rxledger.runtime import session_with, utc_now
+from rxledger.schema import IN_PLACE, ddl
 from rxledger.sources import files
 
+# Smaller files are merged with the new rows of their partition when they are rewritten, so that they don't pile up.
+MIN_BYTES_IN_PLACE = 2**20
+
 
 class CountMismatch(RuntimeError):
     """A written table doesn't hold as many rows as it was given."""
@@ -77,6 +80,21 @@ class PartitionedTable:
         """The rows in some of the files of ``read_with_files``. The others aren't opened."""
         return self.read_with_files().where(F.col("file").isin(list(names))).drop("file")
 
+    def read_for_rewrite(self, names: Collection[str]) -> DataFrame:
+        """``read_files`` with a task per file. The rows of all but small files are marked as ``IN_PLACE``.
+
+        ``replace_files`` neither shuffles nor sorts these, so a step that moves a row should take its mark away.
+        """
+        settings = {
+            "spark.sql.files.openCostInBytes": self.spark.conf.get("spark.sql.files.maxPartitionBytes"),
+            # A task then sorts its rows for the write only if it meets a second partition.
+            "spark.sql.maxConcurrentOutputFileWriters": "2",
+        }
+        stored = session_with(self.spark, settings).table(self.name)
+        is_large = F.col("_metadata.file_size") >= MIN_BYTES_IN_PLACE
+        own = stored.where(F.col("_metadata.file_path").isin(list(names)))
+        return own.select(*self.columns, is_large.alias(IN_PLACE))
+
     def exists(self) -> bool:
         """Whether a finished table lies at ``path``."""
         return files.exists(self.spark, f"{self.path}/_written.json")
@@ -188,7 +206,13 @@ class PartitionedTable:
             self.register()
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Give a small partition one task, and spread a large one over as many as its size needs."""
+        """Give a small partition one task, and spread a large one over as many as its size needs.
+
+        Rows that are marked as ``IN_PLACE`` are laid out already.
+        """
+        if IN_PLACE in rows.columns:
+            stays = F.col(IN_PLACE).eqNullSafe(True)
+            return rows.where(stays).select(*self.columns).unionByName(self._lay_out(rows.where(~stays).drop(IN_PLACE)))
         spread = rows.select(*self.columns).hint("rebalance", self.partition_by)
         return spread.sortWithinPartitions(self.partition_by, next(iter(self.columns)))
 

@@ -1,5 +1,10 @@
 """Jobs that concern a few claims must not shuffle all of them, even if their keys are too many to broadcast."""
 
+from collections import Counter
+from dataclasses import replace
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,3 +82,21 @@ def test_the_quarantine_shuffles_only_the_rows_of_repeated_keys(spark, wide_clai
         removed = quarantine_year(wide_claims, lake, 2023)
     assert dict(removed.select("kept_row_id", "row_id").collect()) == {n: ROWS - REPEATS + n for n in range(REPEATS)}
     assert 0 < moved["shuffleWriteBytes"] < 0.2 * ONE_SHUFFLE
+
+
+def test_a_merge_copies_the_unrevised_rows_of_large_files_in_order_and_without_a_shuffle(spark, wide_claims, lake):
+    lake = replace(lake, rows_per_file=1_000)
+    state = F.when(F.col("row_id") % 2 == 0, "A/B")
+    curate_year(wide_claims.withColumn("prscrbr_state_abrvtn", state), lake, 2023)
+    unrevised = F.col("prescriber_npi").cast("int") >= len(REVISIONS)
+    before = lake.curated(2023).read().where(unrevised).collect()
+    settings = spark.conf.getAll
+    with task_metrics(spark) as merging:
+        merge_revisions(frame(spark, "claim_revisions", REVISIONS), lake, 2023)
+    assert 0 < merging["shuffleWriteBytes"] < 0.05 * ONE_SHUFFLE
+    assert Counter(lake.curated(2023).read().where(unrevised).collect()) == Counter(before)
+    assert lake.curated(2023).read().where(~unrevised).select("total_drug_cost").collect() == [(7,)] * len(REVISIONS)
+    for path in Path(lake.curated(2023).path).glob("*/*.parquet"):
+        npis = pq.ParquetFile(path).read(["prescriber_npi"])[0].to_pylist()
+        assert npis == sorted(npis) and len(npis) <= 1_000
+    assert spark.conf.getAll == settings
