@@ -20,9 +20,9 @@ def _distinct(names: DataFrame) -> list[str | None]:
 def merge_revisions(revisions: DataFrame, lake: Lake, year: int) -> list[str | None]:
     """Upsert revisions into a year's curated table, unless the stored row comes from a newer one.
 
-    Only the files that hold a replaced row are rewritten, once; merging the same revisions again writes nothing.
-    The other rows of a large file are copied without a shuffle or a sort. Returns the states that have changed.
-    Invalid revisions are kept in the quarantine.
+    The files that hold a replaced row are rewritten, once, and at most one small file of their state to take up the
+    new rows. The other rows of a large file are copied without a shuffle or a sort. Merging the same revisions again
+    writes nothing. Returns the states that have changed. Invalid revisions are kept in the quarantine.
     """
     table = lake.revised(year)
     latest, *_ = run_together(
@@ -35,6 +35,7 @@ def merge_revisions(revisions: DataFrame, lake: Lake, year: int) -> list[str | N
     states = _distinct(changes.select(F.explode("states")))
     if states:
         outdated = _distinct(changes.select("file").dropna())
+        outdated += table.files_to_fill(outdated)
         table.replace_files(outdated, apply_revisions(table.read_for_rewrite(outdated), changes.drop("file", "states")))
     return states
 

@@ -95,6 +95,18 @@ class PartitionedTable:
         own = stored.where(F.col("_metadata.file_path").isin(list(names)))
         return own.select(*self.columns, is_large.alias(IN_PLACE))
 
+    def files_to_fill(self, names: Collection[str]) -> list[str]:
+        """The smallest file, if it is small, of each partition whose files in ``names`` are all rewritten in place.
+
+        Rewritten with them, it takes up the new rows. Otherwise every micro-batch would leave one more small file.
+        """
+        columns = self.partition_by, "_metadata.file_path", "_metadata.file_size"
+        size, named = F.col("file_size"), F.col("file_path").isin(list(names))
+        has_room = (F.min(size) < MIN_BYTES_IN_PLACE) & (F.min(F.when(named, size)) >= MIN_BYTES_IN_PLACE)
+        partitions = self.spark.table(self.name).select(*columns).distinct().groupBy(self.partition_by)
+        chosen = partitions.agg(F.when(has_room, F.min_by("file_path", size)).alias("file"))
+        return [row.file for row in chosen.dropna(subset="file").collect()]
+
     def exists(self) -> bool:
         """Whether a finished table lies at ``path``."""
         return files.exists(self.spark, f"{self.path}/_written.json")

@@ -100,3 +100,23 @@ def test_a_merge_copies_the_unrevised_rows_of_large_files_in_order_and_without_a
         npis = pq.ParquetFile(path).read(["prescriber_npi"])[0].to_pylist()
         assert npis == sorted(npis) and len(npis) <= 1_000
     assert spark.conf.getAll == settings
+
+
+def test_micro_batches_shuffle_no_large_file_and_pile_up_no_small_ones(spark, wide_claims, lake, tmp_path, monkeypatch):
+    shuffled, file_counts = [], []
+
+    def measured_merge(*arguments):
+        with task_metrics(spark) as merging:
+            merge_revisions(*arguments)
+        shuffled.append(merging["shuffleWriteBytes"])
+        file_counts.append(len(list(Path(lake.curated(2023).path).glob("*/*.parquet"))))
+
+    monkeypatch.setattr("rxledger.streaming.loads.merge_revisions", measured_merge)
+    curate_year(wide_claims.withColumn("prscrbr_state_abrvtn", F.lit("CA")), lake, 2023)
+    for half in (REVISIONS[:10], REVISIONS[10:]):
+        add_file(tmp_path, "claim_revisions", half)
+    arriving = stream_table(spark, str(tmp_path), "claim_revisions", files_per_batch=1)
+    merge_arriving_revisions(arriving, lake, 2023, StreamSettings(f"{tmp_path}/progress")).awaitTermination()
+    assert lake.revised(2023).read().agg(F.count("*"), F.sum("total_drug_cost")).first() == (ROWS - REPEATS, 140)
+    assert 0 < sum(shuffled) < 0.05 * ONE_SHUFFLE
+    assert file_counts == [2, 2]
