@@ -85,7 +85,7 @@ def test_the_quarantine_shuffles_only_the_rows_of_repeated_keys(spark, wide_clai
 
 
 def test_a_merge_copies_the_unrevised_rows_of_large_files_in_order_and_without_a_shuffle(spark, wide_claims, lake):
-    lake = replace(lake, rows_per_file=1_000)
+    lake = replace(lake, rows_per_file=900)
     state = F.when(F.col("row_id") % 2 == 0, "A/B")
     curate_year(wide_claims.withColumn("prscrbr_state_abrvtn", state), lake, 2023)
     unrevised = F.col("prescriber_npi").cast("int") >= len(REVISIONS)
@@ -98,7 +98,7 @@ def test_a_merge_copies_the_unrevised_rows_of_large_files_in_order_and_without_a
     assert lake.curated(2023).read().where(~unrevised).select("total_drug_cost").collect() == [(7,)] * len(REVISIONS)
     for path in Path(lake.curated(2023).path).glob("*/*.parquet"):
         npis = pq.ParquetFile(path).read(["prescriber_npi"])[0].to_pylist()
-        assert npis == sorted(npis) and len(npis) <= 1_000
+        assert npis == sorted(npis) and len(npis) <= 900
     assert spark.conf.getAll == settings
 
 
