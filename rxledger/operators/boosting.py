@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, CPickleSerializer, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +64,8 @@ MERGE_FAN_IN = 64
 MAX_BINS_FOR_DRIVER = 100_000
 # Blocks are pickled already. At a serialized level Spark would compress them, and unpack them for every pass.
 _BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+# So many fields at the start of a block stay as they are from one checkpoint to the next.
+_FIXED_FIELDS = Block._fields.index("group")
 
 # For each part of the rows, the models that are fitted on it.
 Sharing = Mapping[int, Sequence[Hashable]]
@@ -312,25 +314,39 @@ def _blocks(
 
 
 def _grow_across_tasks(blocks: RDD, models: Mapping[Hashable, Growth], trees: int) -> None:
-    """Add so many trees to each model. Every finished tree is applied to the cached rows once."""
-    cached = [blocks.persist(_BLOCK_STORAGE)]
+    """Add so many trees to each model. Every finished tree is applied to the cached rows once.
+
+    The blocks themselves are cached anew only at a checkpoint. In between, what the trees change lies beside them.
+    """
+    blocks = settled = _cached(blocks)
+    cached = [settled]
     try:
         split = _split_on_driver if _bins_in_tasks(blocks, models) <= MAX_BINS_FOR_DRIVER else _split_in_tasks
         for number in range(trees):
             if number:
-                cached.append(_after(cached[-1], {model: growth.trees[-1] for model, growth in models.items()}))
-                if number % TREES_PER_CHECKPOINT == 0:
-                    cached[-1].checkpoint()
-            for splits in split(cached[-1], models):
+                updated = _after(blocks, {model: growth.trees[-1] for model, growth in models.items()})
+                if number % TREES_PER_CHECKPOINT:
+                    cached.append(_cached(updated.map(itemgetter(slice(_FIXED_FIELDS, None)))))
+                    blocks = settled.zip(cached[-1]).map(lambda pair: pair[0][:_FIXED_FIELDS] + pair[1])
+                else:
+                    blocks = settled = _cached(_settled(updated))
+                    settled.checkpoint()
+                    cached.append(settled)
+            for splits in split(blocks, models):
                 for model, growth in models.items():
                     growth.add_level(splits[model])
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
+                for outdated in [each for each in cached[:-1] if each is not settled]:
+                    cached.remove(outdated.unpersist())
     finally:
         for each in cached:
             each.unpersist()
 
 
+def _cached(blocks: RDD) -> RDD:
+    # Unless both sides are pickled one element at a time, every zip sends them through Python once more.
+    return blocks._reserialize(CPickleSerializer()).persist(_BLOCK_STORAGE)
+
+
 def _bins_in_tasks(blocks: RDD, models: Mapping[Hashable, Growth]) -> int:
     """How many cells the histograms of all tasks have at the root of a tree."""
     bins = {model: sum(growth.level.widths) for model, growth in models.items()}
@@ -348,7 +364,11 @@ def _after(blocks: RDD, trees: Mapping[Hashable, Tree]) -> RDD:
         finished = {model: as_tree(tree) for model, tree in packed.items()}
         return (tuple(after(as_block(block), finished)) for block in own_blocks)
 
-    return blocks.mapPartitions(apply).persist(_BLOCK_STORAGE)
+    return blocks.mapPartitions(apply)
+
+
+def _settled(blocks: RDD) -> RDD:
+    return blocks.map(lambda block: tuple(Block(*block).settled()))
 
 
 def _levels(models: Mapping[Hashable, Growth]) -> Iterator[dict[Hashable, Level]]:

@@ -128,29 +128,71 @@ def sum_of_trees(table: LeafTable, bins: np.ndarray) -> np.ndarray:
 class Block(NamedTuple):
     """Some rows of one ``part``, held once for all the ``models`` that are fitted on it.
 
-    Each has a 32-bit random number and its bins. ``residual`` has a column per model with what its trees so far
-    leave over, in whole units.
+    Each has a 32-bit random number and its bins. ``earlier`` has a column per model with what its trees left over when
+    the block was last ``settled``, in whole units. Rows that no tree since then tells apart have the same ``group``,
+    and ``recent`` has a row per model with the sum of those trees for each group.
     """
 
     part: int
     models: Sequence[Hashable]
     chance: np.ndarray
     bins: Sequence[np.ndarray]
-    residual: np.ndarray
+    earlier: np.ndarray
+    group: np.ndarray | None = None
+    recent: np.ndarray | None = None
+
+    @property
+    def residual(self) -> np.ndarray:
+        """A column per model with what all its trees so far leave over."""
+        if self.recent is None:
+            return self.earlier
+        return (self.earlier.T - (self.recent if self.group is None else self.recent.take(self.group, axis=1))).T
+
+    def residuals_at(self, rows: np.ndarray, columns: Iterable[int]) -> list[np.ndarray]:
+        """Some ``rows`` of some ``columns`` of the ``residual``, as floats."""
+        found = {column: _pick(self.earlier[:, column], rows).astype(float) for column in columns}
+        if self.recent is not None:
+            groups = [0] if self.group is None else _pick(self.group, rows).astype(np.intp)
+            for column, values in found.items():
+                values -= _pick(self.recent[column].astype(float), groups)
+        return list(found.values())
 
     def after(self, trees: Mapping[Hashable, Tree]) -> "Block":
-        """The block with one more finished tree of each model taken off its residuals."""
-        own = [trees[model] for model in self.models]
-        largest = max(int(self.residual.max()), -int(self.residual.min()))
-        kind = np.int32 if largest + max(abs(leaf) for tree in own for leaf in tree.leaves) < 2**31 else np.int64
-        residual, ranges, reached = np.empty(self.residual.shape, kind, order="F"), bin_ranges(self.bins), {}
-        for before, column, tree in zip(self.residual.T, residual.T, own):
-            nodes, paths = zip(*open_paths(tree, ranges).items())
-            # Models that share rows mostly split them alike, and differ only in their leaves.
-            if paths not in reached:
-                reached[paths] = _along(enumerate(paths), self.bins).astype(np.intp) if len(paths) > 1 else [0]
-            np.subtract(before, _pick(np.array(tree.leaves, kind).take(nodes), reached[paths]), out=column)
-        return self._replace(residual=residual)
+        """The block with one more finished tree of each model. Only ``group`` and ``recent`` change."""
+        group, ranges, alike = self.group, bin_ranges(self.bins), defaultdict(list)
+        recent = np.zeros((len(self.models), 1), np.int64) if self.recent is None else self.recent.astype(np.int64)
+        # Models that share rows mostly split them alike, and differ only in their leaves.
+        for column, model in enumerate(self.models):
+            nodes, paths = zip(*open_paths(trees[model], ranges).items())
+            alike[paths].append((column, np.array(trees[model].leaves, np.int64).take(nodes)))
+        for paths, own in alike.items():
+            way = 0
+            if len(paths) > 1:
+                group, parent, way = _subdivide(group, recent.shape[1], _along(enumerate(paths), self.bins), len(paths))
+                recent = recent.take(parent, axis=1)
+            for column, leaves in own:
+                recent[column] += leaves[way]
+        return self._replace(group=group, recent=_narrow(recent))
+
+    def settled(self) -> "Block":
+        """The block with its recent trees taken off every row, so that its groups start afresh."""
+        return self._replace(earlier=_narrow(self.residual), group=None, recent=None)
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in 32 bits, if they all fit."""
+    return numbers.astype(np.int32) if -(2**31) <= numbers.min() and numbers.max() < 2**31 else numbers
+
+
+def _subdivide(group: np.ndarray | None, groups: int, way: np.ndarray, ways: int) -> tuple[np.ndarray, ...]:
+    """Divide groups by the ``way`` of their rows. Returns each row's new group, and each new group's parent and way."""
+    pair = way.astype(np.intp) if group is None else group.astype(np.intp) * ways + way
+    occurs = np.zeros(groups * ways, bool)
+    occurs[pair] = True
+    kept = np.flatnonzero(occurs)
+    numbers = np.empty(len(occurs), np.min_scalar_type(len(kept)))
+    numbers[kept] = np.arange(len(kept))
+    return _pick(numbers, pair), *np.divmod(kept, ways)
 
 
 def _leading_features(bins: Sequence[np.ndarray], residual: np.ndarray) -> Iterator[np.ndarray]:
@@ -231,40 +273,43 @@ def sum_histograms(blocks: Iterable[Block], levels: Mapping[Hashable, Level]) ->
     cells = {}
     for block in blocks:
         alike, ranges = defaultdict(list), bin_ranges(block.bins)
-        for model, residual in zip(block.models, block.residual.T):
+        for column, model in enumerate(block.models):
             subsample, widths, _, tree, measured = levels[model]
             if model not in cells:
                 cells[model] = np.zeros((len(measured[-1]), sum(widths)), complex)
             if paths := {node >> 1: path for node, path in open_paths(tree, ranges).items() if node in measured[-1]}:
-                alike[subsample, widths, tuple(paths.values())].append((cells[model], list(paths), residual))
+                alike[subsample, widths, tuple(paths.values())].append((cells[model], list(paths), column))
         drawn = {subsample: subsample.holds(block.chance) for subsample in {key[0] for key in alike}}
-        for (subsample, widths, paths), targets in alike.items():
+        for (subsample, widths, paths), own in alike.items():
             taken = _along(enumerate(paths, start=1), block.bins)
             wanted = np.flatnonzero((taken > 0) & drawn[subsample])
             way = _pick(taken, wanted).astype(np.intp) - 1 if len(paths) > 1 else 0
+            histograms, nodes, columns = zip(*own)
+            targets = list(zip(histograms, nodes, block.residuals_at(wanted, columns)))
             add = _count_rows if len(wanted) * len(widths) > sum(widths) else _scatter_rows
-            add(targets, wanted, way, [_pick(feature, wanted) for feature in block.bins], widths)
+            add(targets, wanted, way, block.bins, widths)
     return cells
 
 
 def _scatter_rows(
     targets: Sequence[tuple], wanted: np.ndarray, way: np.ndarray | int, bins: Sequence, widths: Sequence[int]
 ) -> None:
-    """Add the ``wanted`` rows one by one. A target is a histogram, its row for each ``way``, and the residuals."""
-    columns = np.array(bins, np.intp) + np.cumsum([0, *widths[:-1]])[:, None]
+    """Add the ``wanted`` rows one by one. A target is a histogram, its row for each ``way``, and their residuals."""
+    columns = np.array([_pick(feature, wanted) for feature in bins], np.intp) + np.cumsum([0, *widths[:-1]])[:, None]
     for histogram, nodes, residual in targets:
         at = columns + np.array(nodes)[way] * histogram.shape[1]
-        np.add.at(histogram.ravel(), at.ravel(), np.tile(1 + 1j * residual.take(wanted), len(widths)))
+        np.add.at(histogram.ravel(), at.ravel(), np.tile(1 + 1j * residual, len(widths)))
 
 
 def _count_rows(
     targets: Sequence[tuple], wanted: np.ndarray, way: np.ndarray | int, bins: Sequence, widths: Sequence[int]
 ) -> None:
     """The same as ``_scatter_rows``, but faster for many rows. Each row of a histogram is written to once."""
-    residuals = [_pick(residual, wanted).astype(float) for *_, residual in targets]
+    residuals = [residual for *_, residual in targets]
     ways = len(targets[0][1])
     found = np.empty((1 + len(targets), ways, sum(widths)))
-    for feature, width, first in zip(bins, widths, accumulate(widths, initial=0)):
+    for whole, width, first in zip(bins, widths, accumulate(widths, initial=0)):
+        feature = _pick(whole, wanted)
         at, rows, sums = way * width + feature if ways > 1 else feature, None, residuals
         changes = at[1:] != at[:-1]
         if np.count_nonzero(changes) * MIN_RUN_LENGTH < len(at):
