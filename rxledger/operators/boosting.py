@@ -64,8 +64,9 @@ MERGE_FAN_IN = 64
 MAX_BINS_FOR_DRIVER = 100_000
 # Blocks are pickled already. At a serialized level Spark would compress them, and unpack them for every pass.
 _BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
-# So many fields at the start of a block stay as they are from one checkpoint to the next.
-_FIXED_FIELDS = Block._fields.index("group")
+# The fields of a block that stay as they are from one checkpoint to the next, and those that every tree changes.
+_fixed_fields = itemgetter(slice(Block._fields.index("group")))
+_recent_fields = itemgetter(slice(Block._fields.index("group"), None))
 
 # For each part of the rows, the models that are fitted on it.
 Sharing = Mapping[int, Sequence[Hashable]]
@@ -297,7 +298,7 @@ def _blocks(
 
     def stored(pieces: Sequence[Block]) -> Iterator[pa.RecordBatch]:
         for block in sorted_blocks(pieces, ROWS_PER_BLOCK):
-            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+            yield pa.record_batch({"block": [pickle.dumps(tuple(block.shared()))]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
@@ -318,24 +319,25 @@ def _grow_across_tasks(blocks: RDD, models: Mapping[Hashable, Growth], trees: in
 
     The blocks themselves are cached anew only at a checkpoint. In between, what the trees change lies beside them.
     """
-    blocks = settled = _cached(blocks)
-    cached = [settled]
+    blocks = fixed = recent = _cached(blocks)
+    cached = {fixed}
     try:
         split = _split_on_driver if _bins_in_tasks(blocks, models) <= MAX_BINS_FOR_DRIVER else _split_in_tasks
         for number in range(trees):
             if number:
                 updated = _after(blocks, {model: growth.trees[-1] for model, growth in models.items()})
                 if number % TREES_PER_CHECKPOINT:
-                    cached.append(_cached(updated.map(itemgetter(slice(_FIXED_FIELDS, None)))))
-                    blocks = settled.zip(cached[-1]).map(lambda pair: pair[0][:_FIXED_FIELDS] + pair[1])
+                    recent = _cached(updated.map(_recent_fields))
                 else:
-                    blocks = settled = _cached(_settled(updated))
-                    settled.checkpoint()
-                    cached.append(settled)
+                    fixed, recent = (_cached(_settled(updated).map(own)) for own in (_fixed_fields, _recent_fields))
+                    fixed.checkpoint()
+                    recent.checkpoint()
+                cached |= {fixed, recent}
+                blocks = fixed.zip(recent).map(lambda pair: _fixed_fields(pair[0]) + pair[1])
             for splits in split(blocks, models):
                 for model, growth in models.items():
                     growth.add_level(splits[model])
-                for outdated in [each for each in cached[:-1] if each is not settled]:
+                for outdated in cached - {fixed, recent}:
                     cached.remove(outdated.unpersist())
     finally:
         for each in cached:

@@ -20,6 +20,8 @@ NO_SPLIT = 2**32 - 1
 MIN_RUN_LENGTH = 8
 # Predicting takes so few rows at a time that their leaves in all trees stay in the processor's cache.
 ROWS_PER_LOOKUP = 256
+# Models keep sharing one column of a block while its groups have this many rows on average.
+MIN_ROWS_PER_GROUP = 4
 
 
 class Tree(NamedTuple):
@@ -130,7 +132,8 @@ class Block(NamedTuple):
 
     Each has a 32-bit random number and its bins. ``earlier`` has a column per model with what its trees left over when
     the block was last ``settled``, in whole units. Rows that no tree since then tells apart have the same ``group``,
-    and ``recent`` has a row per model with the sum of those trees for each group.
+    and ``recent`` has a row per model with the sum of those trees for each group. In a ``shared`` block, one column of
+    ``earlier`` stands for all models.
     """
 
     part: int
@@ -148,14 +151,16 @@ class Block(NamedTuple):
             return self.earlier
         return (self.earlier.T - (self.recent if self.group is None else self.recent.take(self.group, axis=1))).T
 
-    def residuals_at(self, rows: np.ndarray, columns: Iterable[int]) -> list[np.ndarray]:
+    def residuals_at(self, rows: np.ndarray, columns: Sequence[int]) -> list[np.ndarray]:
         """Some ``rows`` of some ``columns`` of the ``residual``, as floats."""
-        found = {column: _pick(self.earlier[:, column], rows).astype(float) for column in columns}
-        if self.recent is not None:
-            groups = [0] if self.group is None else _pick(self.group, rows).astype(np.intp)
-            for column, values in found.items():
-                values -= _pick(self.recent[column].astype(float), groups)
-        return list(found.values())
+        if self.earlier.shape[1] == 1:
+            found = [_pick(self.earlier[:, 0], rows).astype(float)] * len(columns)
+        else:
+            found = [_pick(self.earlier[:, column], rows).astype(float) for column in columns]
+        if self.recent is None:
+            return found
+        groups = [0] if self.group is None else _pick(self.group, rows).astype(np.intp)
+        return [values - _pick(self.recent[column].astype(float), groups) for column, values in zip(columns, found)]
 
     def after(self, trees: Mapping[Hashable, Tree]) -> "Block":
         """The block with one more finished tree of each model. Only ``group`` and ``recent`` change."""
@@ -174,8 +179,22 @@ class Block(NamedTuple):
                 recent[column] += leaves[way]
         return self._replace(group=group, recent=_narrow(recent))
 
+    def shared(self) -> "Block":
+        """The block with one column for all models if their residuals differ by constants, as before the first tree."""
+        residual = self.residual
+        offsets = residual[:, :1].astype(np.int64) - residual
+        if (offsets != offsets[0]).any():
+            return self
+        return self._replace(earlier=residual[:, :1].copy(), group=None, recent=offsets[:1].T.copy())
+
     def settled(self) -> "Block":
-        """The block with its recent trees taken off every row, so that its groups start afresh."""
+        """The block with its recent trees taken off every row, so that its groups start afresh.
+
+        That takes a column per model, so a ``shared`` block stays as it is until its groups are many.
+        """
+        is_shared = self.earlier.shape[1] < len(self.models)
+        if is_shared and self.recent.shape[1] * MIN_ROWS_PER_GROUP <= len(self.chance):
+            return self
         return self._replace(earlier=_narrow(self.residual), group=None, recent=None)
 
 

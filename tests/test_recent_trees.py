@@ -68,3 +68,23 @@ def test_residuals_stay_exact_however_many_trees_tell_the_rows_apart(largest_lea
         expected -= np.column_stack([tree.leaves[leaves_of(tree, bins)] for tree in trees])
         assert np.array_equal(block.residual, expected)
         assert np.array_equal(block.residuals_at(np.arange(0, 2_000, 7), [1, 0]), expected[::7, ::-1].T)
+
+
+def test_five_models_read_no_more_of_a_row_than_one_does(shared_rows, cached):
+    for sharing in ({0: [0]}, SHARING):
+        fit_ensembles(shared_rows, "id", BoostingSettings(trees=1, depth=1), sharing=sharing)
+    one, five = map(size_of, cached)
+    assert one <= five < one + ROWS
+
+
+def test_models_get_columns_of_their_own_once_the_groups_are_many():
+    labels = np.arange(40, dtype=np.int32)
+    plain = Block(0, [0, 1], np.zeros(40, np.uint32), [labels], np.column_stack([labels - 3, labels + 2**30]))
+    block, columns = plain.shared(), []
+    for cut in range(12):
+        trees = {model: Tree([0], [cut], [model + 1.0, -7.0]) for model in plain.models}
+        block, plain = block.after(trees).settled(), plain.after(trees).settled()
+        assert np.array_equal(block.residuals_at(labels, [0, 1]), plain.earlier.T)
+        assert plain.shared() is plain
+        columns.append(block.earlier.shape[1])
+    assert columns == [1] * 9 + [2] * 3
