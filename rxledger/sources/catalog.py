@@ -13,12 +13,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rxledger.runtime import session_with, utc_now
+from rxledger.runtime import in_tasks_of_at_most, session_with, utc_now
 from rxledger.schema import IN_PLACE, ddl
 from rxledger.sources import files
 
 # Smaller files are merged with the new rows of their partition when they are rewritten, so that they don't pile up.
 MIN_BYTES_IN_PLACE = 2**20
+# Rows take about four times their shuffled size while they are sorted. At Spark's 64 MiB, small executors spill.
+SHUFFLE_BYTES_PER_SORT = 16 * 2**20
 
 
 class CountMismatch(RuntimeError):
@@ -229,8 +231,8 @@ class PartitionedTable:
         return spread.sortWithinPartitions(self.partition_by, next(iter(self.columns)))
 
     def _write(self, rows: DataFrame, path: str) -> int:
-        written = Observation()
-        writer = self._lay_out(rows).observe(written, F.count("*").alias("rows")).write.format(self.format)
+        written, laid_out = Observation(), self._lay_out(in_tasks_of_at_most(rows, SHUFFLE_BYTES_PER_SORT))
+        writer = laid_out.observe(written, F.count("*").alias("rows")).write.format(self.format)
         writer.partitionBy(self.partition_by).option("maxRecordsPerFile", self.rows_per_file).save(path)
         return written.get["rows"]
 
