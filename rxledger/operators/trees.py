@@ -149,7 +149,8 @@ class Block(NamedTuple):
         """A column per model with what all its trees so far leave over."""
         if self.recent is None:
             return self.earlier
-        return (self.earlier.T - (self.recent if self.group is None else self.recent.take(self.group, axis=1))).T
+        taken = self.recent if self.group is None else self.recent.take(self.group, axis=1)
+        return np.subtract(self.earlier.T, taken, dtype=np.int64).T
 
     def residuals_at(self, rows: np.ndarray, columns: Sequence[int]) -> list[np.ndarray]:
         """Some ``rows`` of some ``columns`` of the ``residual``, as floats."""
