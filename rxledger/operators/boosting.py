@@ -329,7 +329,9 @@ def _grow_across_tasks(blocks: RDD, models: Mapping[Hashable, Growth], trees: in
                 if number % TREES_PER_CHECKPOINT:
                     recent = _cached(updated.map(_recent_fields))
                 else:
-                    fixed, recent = (_cached(_settled(updated).map(own)) for own in (_fixed_fields, _recent_fields))
+                    settled = _cached(_settled(updated))
+                    cached.add(settled)
+                    fixed, recent = (_cached(settled.map(own)) for own in (_fixed_fields, _recent_fields))
                     fixed.checkpoint()
                     recent.checkpoint()
                 cached |= {fixed, recent}
